@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.plans.inputs import read_messages, read_names, read_orders
 from airtally.records import notifications, offsets, provinces
 from airtally.reports import partitions
-from airtally.reports.partitions import BATCH_SECONDS, INTAKE_LIMIT
+from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT
 from airtally.sources.tables import read_table
 from airtally.storage.folder import Output, open_store
 from airtally.storage.store import TAKEOVER

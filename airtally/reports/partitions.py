@@ -15,9 +15,6 @@ from airtally.sources.tables import PARTITION
 from airtally.storage.scratch import materialize
 from airtally.storage.store import Table
 
-BATCH_SECONDS = 3
-INTAKE_LIMIT = 100
-
 BATCH_FAILURES = Table(
     "batch_failures",
     "batch_no bigint, hour string, province string, failures bigint, running_failures bigint",

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from airtally.sources.tables import MESSAGE_SCHEMA
 from airtally.storage.paths import HadoopPath
 
+# By default a consumer reads a batch every 3 seconds, and at most 100 messages a second from each partition.
+BATCH_SECONDS = 3
+INTAKE_LIMIT = 100
+
 # Without an intake limit, a backlog is still cut into batches that the cluster can hold.
 _BACKLOG_BYTES_PER_CORE = 512 * 1024 * 1024
 

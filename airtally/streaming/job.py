@@ -10,9 +10,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.reports.partitions import BATCH_SECONDS, INTAKE_LIMIT
 from airtally.session import default_settings
-from airtally.sources.brokers import Broker
+from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT, Broker
 from airtally.storage.paths import HadoopPath
 from airtally.storage.store import Change, Store
 

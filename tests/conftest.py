@@ -35,3 +35,9 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """Both data sets in turn."""
+    return request.getfixturevalue(request.param)

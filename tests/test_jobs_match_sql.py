@@ -9,10 +9,5 @@ JOBS_WITH_SQL = [name for name in jobs() if defining_sql(name)]
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(jobs()[name](spark, awkward_dir), name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_on_sample_traffic(spark, sample_dir, name):
-    assert_matches_sql(jobs()[name](spark, sample_dir), name, sample_dir)
+def test_job_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(jobs()[name](spark, data_dir), name, data_dir)
