@@ -12,6 +12,7 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 _HOUR_AND_MINUTE = "(?:[01][0-9]|2[0-3])[0-5][0-9]"
+_INSTANT = rf"\A(?!0000)[0-9]{{8}}{_HOUR_AND_MINUTE}[0-5][0-9]{{4}}"
 
 
 def _leading_date(digits: Column) -> Column:
@@ -23,15 +24,18 @@ def parse_day(day: Column) -> Column:
     return F.when(day.rlike(r"\A(?!0000)[0-9]{8}\z"), _leading_date(day))
 
 
-def parse_instant(digits: Column) -> Column:
-    """Read `yyyyMMddHHmmssSSS` as epoch milliseconds; null unless it is a real time in the years 1 to 9999."""
+def parse_instant(digits: Column, allow_suffix: bool = False) -> Column:
+    """Read `yyyyMMddHHmmssSSS` as epoch milliseconds; null unless it is a real time in the years 1 to 9999.
+
+    With `allow_suffix`, anything may follow the 17 digits, as the serial does in a request id.
+    """
     instant = (
         F.unix_date(_leading_date(digits)).cast("bigint") * DAY_MS
         + digits.substr(9, 2).try_cast("int") * HOUR_MS
         + digits.substr(11, 2).try_cast("int") * MINUTE_MS
         + digits.substr(13, 5).try_cast("int")
     )
-    return F.when(digits.rlike(rf"\A(?!0000)[0-9]{{8}}{_HOUR_AND_MINUTE}[0-5][0-9]{{4}}\z"), instant)
+    return F.when(digits.rlike(_INSTANT if allow_suffix else rf"{_INSTANT}\z"), instant)
 
 
 def is_clock_minute(minute: Column) -> Column:

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.records import notifications, provinces
+from airtally.session import tune
 from airtally.sources.brokers import FolderBroker
 from airtally.sources.tables import read_table, table_path
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages of all topics."""
-    return read_table(spark, data_dir, "topup_messages")
+    return read_table(tune(spark), data_dir, "topup_messages")
 
 
 def message_broker(spark: SparkSession, data_dir: str) -> FolderBroker:
     """The same messages as topics that can be streamed where they lie."""
-    return FolderBroker(spark, table_path(data_dir, "topup_messages"))
+    return FolderBroker(tune(spark), table_path(data_dir, "topup_messages"))
 
 
 def read_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,29 +18,32 @@ QUARANTINE_COUNTS = Table("quarantine_counts", "reason string, still_counted boo
 
 
 def fault_reasons() -> Column:
-    """The array of reasons that apply to a parsed message; empty for a sound one."""
-    is_order = F.col("is_order")
-    is_successful_order = is_order & F.col("is_success")
-    faults = {
-        "not_record": ~F.col("is_record"),
-        "no_service": F.col("is_record") & F.col("service_name").isNull(),
-        "no_interface_result": F.col("is_notification") & F.col("interface_result").isNull(),
-        "bad_request_id": F.col("is_accepted") & ~is_order,
-        "no_business_result": is_order & F.col("business_result").isNull(),
-        "bad_start": is_order & F.col("start_ms").isNull(),
-        "bad_amount": is_successful_order & F.col("amount").isNull(),
-        "bad_end": is_successful_order & F.col("end_ms").isNull(),
-    }
-    # concat_ws skips nulls in generated code, which array_compact cannot.
-    names = F.concat_ws(" ", *(F.when(applies, reason) for reason, applies in faults.items()))
-    return F.regexp_extract_all(names, F.lit(r"\S+"), 0)
+    """The reasons that apply to a parsed message, separated by spaces; null for a sound one.
+
+    A message that is no order has one reason at most. An order may have several flaws, and counts in spite of them.
+    """
+    is_success = F.col("is_success")
+    flaws = F.concat_ws(
+        " ",
+        F.when(F.col("business_result").isNull(), "no_business_result"),
+        F.when(F.col("start_ms").isNull(), "bad_start"),
+        F.when(is_success & F.col("amount").isNull(), "bad_amount"),
+        F.when(is_success & F.col("end_ms").isNull(), "bad_end"),
+    )
+    return (
+        F.when(F.col("is_order"), F.nullif(flaws, F.lit("")))
+        .when(~F.col("is_record"), "not_record")
+        .when(F.col("service_name").isNull(), "no_service")
+        .when(F.col("interface_result").isNull() & F.col("is_notification"), "no_interface_result")
+        .when(F.col("is_accepted"), "bad_request_id")
+    )
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
-    """One row per message and entry of its array `reasons`. A faulty order is `still_counted` by the indicators."""
-    return checked.select(
-        *POSITION, F.explode("reasons").alias("reason"), F.col("is_order").alias("still_counted"), "payload", sent_day()
-    )
+    """One row per message and each of its `reasons`. A faulty order is `still_counted` by the indicators."""
+    reason = F.explode(F.split("reasons", " ")).alias("reason")
+    faulty = checked.where(F.col("reasons").isNotNull())
+    return faulty.select(*POSITION, reason, F.col("is_order").alias("still_counted"), "payload", sent_day())
 
 
 def faulty_messages(parsed: DataFrame) -> DataFrame:

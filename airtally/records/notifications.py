@@ -86,7 +86,10 @@ def digest(text: str) -> Column:
 
 def _may_mention(text: str) -> Column:
     """False only for payloads that cannot hold `text` in any case or escaping, which then need no parsing."""
-    return F.lower("payload").contains(text.lower()) | F.col("payload").contains("\\u")
+    payload = F.col("payload")
+    in_other_case = F.lit(False) if text.isdigit() else F.lower(payload).contains(text.lower())
+    # Lowering a payload costs a quarter of parsing it, so the usual spelling is tried first.
+    return payload.contains(text) | in_other_case | payload.contains("\\u")
 
 
 @lru_cache(maxsize=1)
@@ -111,7 +114,7 @@ def _parsing_steps(context: SparkContext) -> list[list[Column]]:
             request_id.substr(1, 8).alias("day"),
             request_id.substr(1, 10).alias("hour"),
             request_id.substr(1, 12).alias("minute"),
-            parse_instant(request_id.substr(1, 17)).alias("start_ms"),
+            parse_instant(request_id, allow_suffix=True).alias("start_ms"),
             parse_instant(F.col("receive_time")).alias("end_ms"),
         ],
         [

@@ -10,38 +10,43 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results depend on none of these; they only make the jobs faster and their output easier to read.
-_DEFAULTS = {
+# Results depend on none of these settings; they only make the jobs faster and their output easier to read.
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Payloads compress tenfold and are costly to parse, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
     # Every micro-batch and every fitting step runs the same generated code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Payloads compress tenfold and are costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs; `settings` override its defaults."""
-    builder = SparkSession.builder.appName("airtally").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("airtally").config(map={**_START_UP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the speed settings that a running session leaves unset. Those that it does set are kept."""
+    _fill_in(spark, _TUNING)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
 
 
@@ -50,3 +55,10 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

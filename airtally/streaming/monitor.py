@@ -104,7 +104,7 @@ def _checked(batch: DataFrame) -> DataFrame:
     return (
         as_measures(notifications.parse(batch))
         .withColumn("reasons", faults.fault_reasons())
-        .withColumn("payload", F.when(F.size("reasons") > 0, F.col("payload")))
+        .withColumn("payload", F.when(F.col("reasons").isNotNull(), F.col("payload")))
         .select(*ARRIVAL_ORDER, "payload", "reasons", "is_order", "day", "hour", "minute", "province_code", *MEASURES)
     )
 
