@@ -6,19 +6,22 @@ import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from airtally.plans.catalog import jobs
+from airtally.plans.catalog import STREAMS, jobs
 from airtally.records import provinces
 from airtally.session import build_session
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT, Broker, FolderBroker, KafkaBroker
 from airtally.sources.loader import publish_files
+from airtally.sources.tables import SCHEMAS, read_table
 from airtally.sources.text_files import read_numbered_lines
 from airtally.storage.folder import FolderStore
 from airtally.storage.jdbc import JdbcStore
+from airtally.storage.scratch import materialize
 from airtally.storage.store import Store
-from airtally.streaming.job import Subscription
-from airtally.streaming.monitor import DEFAULT_GROUP, Monitor
+from airtally.streaming.archive import start_archiving
+from airtally.streaming.job import StreamJob, Subscription
+from airtally.streaming.monitor import DEFAULT_GROUP, Monitor, take_over
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,16 +32,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     store = _store(spark, options)
-    lines = read_numbered_lines(spark, options.dictionary)
-    store.replace(provinces.UNUSABLE_LINES, provinces.unusable_lines(lines))
-    subscription = Subscription(
-        _broker(spark, options, options.topics), options.topics, options.batch_seconds, options.intake_limit or None
-    )
-    monitor = Monitor(subscription, store, provinces.dictionary(lines), options.group)
-    if options.until_caught_up:
-        monitor.catch_up()
-    else:
-        monitor.start().awaitTermination()
+    if options.take_over:
+        take_over(store, *(read_table(spark, options.take_over, name) for name in ("offset_hashes", "day_hashes")))
+    names = _dictionary(spark, options.dictionary, store)
+    _keep_running(Monitor(_subscription(spark, options), store, names, options.group), options)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = _store(spark, options)
+    inputs = {}
+    if "dictionary" in options:
+        inputs["names"] = _dictionary(spark, options.dictionary, store)
+    if "corrections" in options:
+        inputs["read_updates"] = lambda: spark.read.schema(SCHEMAS["province_updates"]).parquet(options.corrections)
+    _keep_running(options.stream(_subscription(spark, options), store, **inputs), options)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    start_archiving(_subscription(spark, options), options.output, options.until_caught_up).awaitTermination()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,6 +67,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _keep_running(job: StreamJob, options: argparse.Namespace) -> None:
+    if options.until_caught_up:
+        job.catch_up()
+    else:
+        job.start().awaitTermination()
+
+
+def _dictionary(spark: SparkSession, path: str, store: Store) -> DataFrame:
+    lines = read_numbered_lines(spark, path)
+    store.replace(provinces.UNUSABLE_LINES, provinces.unusable_lines(lines))
+    return materialize(provinces.dictionary(lines))
+
+
+def _subscription(spark: SparkSession, options: argparse.Namespace) -> Subscription:
+    broker = _broker(spark, options, options.topics)
+    return Subscription(broker, options.topics, options.batch_seconds, options.intake_limit or None)
+
+
 def _broker(spark: SparkSession, options: argparse.Namespace, topics: Sequence[str]) -> Broker:
     if options.kafka:
         partitions = dict.fromkeys(topics, options.partitions)
@@ -80,39 +109,46 @@ def _settings_of(job: Callable) -> list[inspect.Parameter]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airtally", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
     monitor = commands.add_parser("monitor", help="keep the indicator tables current from the topics")
     monitor.set_defaults(command=_monitor)
-    monitor.add_argument("--topics", nargs="+", required=True)
     monitor.add_argument("--group", default=DEFAULT_GROUP, help="consumer group (default: %(default)s)")
-    monitor.add_argument("--dictionary", required=True, help="text file with one 'code name' line per province")
-    monitor.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS, help="default: %(default)s")
     monitor.add_argument(
-        "--intake-limit",
-        type=int,
-        default=INTAKE_LIMIT,
-        help="messages a second per partition, 0 for no limit (default: %(default)s)",
+        "--take-over", metavar="FOLDER", help="data folder with the offsets and day counters to continue from"
     )
-    monitor.add_argument("--until-caught-up", action="store_true", help="stop once the backlog is read")
-    _add_broker_options(monitor)
+    _add_dictionary_option(monitor)
+    _add_subscription_options(monitor)
     _add_store_options(monitor, required=True)
 
+    stream = commands.add_parser("stream", help="keep another table current from the topics")
+    streams = stream.add_subparsers(required=True, metavar="stream")
+    for job in STREAMS:
+        _add_stream_options(_described(streams, job.name, job), job)
+
+    archive = commands.add_parser("archive", help="copy the raw topics into folders by arrival day")
+    archive.set_defaults(command=_archive)
+    archive.add_argument("--output", required=True, help="folder of the archive")
+    _add_subscription_options(archive)
+
     load = commands.add_parser("load", help="publish every line of log files to a topic")
     load.set_defaults(command=_load)
     load.add_argument("files", nargs="+", help="files, folders or patterns")
     load.add_argument("--topic", required=True)
     _add_broker_options(load)
 
-    named_jobs = commands.add_parser("run", help="run a job over a data folder").add_subparsers(
-        required=True, metavar="job"
-    )
+    run = commands.add_parser("run", help="run a job over a data folder")
+    named_jobs = run.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        _add_job_options(named_jobs.add_parser(name, help=description.splitlines()[0], description=description), job)
+        _add_job_options(_described(named_jobs, name, job), job)
     return parser
 
 
+def _described(choices, name: str, documented: object) -> argparse.ArgumentParser:
+    description = inspect.getdoc(documented)
+    return choices.add_parser(name, help=description.splitlines()[0], description=description)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.set_defaults(command=_run, job=job)
     parser.add_argument("--data", required=True, help="folder of the input tables")
@@ -126,6 +162,34 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
+def _add_stream_options(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
+    parser.set_defaults(command=_stream, stream=job)
+    needs = inspect.signature(job).parameters
+    if "names" in needs:
+        _add_dictionary_option(parser)
+    if "read_updates" in needs:
+        parser.add_argument("--corrections", required=True, help="Parquet table of corrections to the dictionary")
+    _add_subscription_options(parser)
+    _add_store_options(parser, required=True)
+
+
+def _add_dictionary_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--dictionary", required=True, help="text file with one 'code name' line per province")
+
+
+def _add_subscription_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--topics", nargs="+", required=True)
+    parser.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS, help="default: %(default)s")
+    parser.add_argument(
+        "--intake-limit",
+        type=int,
+        default=INTAKE_LIMIT,
+        help="messages a second per partition, 0 for no limit (default: %(default)s)",
+    )
+    parser.add_argument("--until-caught-up", action="store_true", help="stop once the backlog is read")
+    _add_broker_options(parser)
+
+
 def _add_broker_options(parser: argparse.ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")

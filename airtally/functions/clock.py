@@ -3,6 +3,8 @@
 Everything here is date arithmetic, so the session's time zone cannot change a result.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,11 @@ def date_of(instant: Column) -> Column:
     return F.date_from_unix_date((floor_to(instant, DAY_MS) / DAY_MS).cast("int"))
 
 
+def midnight_ms(day: datetime.date) -> int:
+    """The epoch milliseconds at which a day begins."""
+    return (day - datetime.date(1970, 1, 1)).days * DAY_MS
+
+
 def date_key(date: Column) -> Column:
     """Write a date as `yyyyMMdd`."""
     return F.replace(date.cast("string"), F.lit("-"))

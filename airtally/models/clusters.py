@@ -18,6 +18,7 @@ _STARTS = 8
 def load_shapes(timed_orders: DataFrame, min_orders: int) -> DataFrame:
     """Per province and day with at least `min_orders`, the `shape`: the 24 fractions that start in each hour."""
     hour = hour_of_day(F.col("start_ms")).alias("hour_of_day")
+    shape = F.transform(F.lit(list(_HOURS)), lambda h: F.coalesce(F.col("hours")[h], F.lit(0)) / F.col("total"))
     return (
         timed_orders.groupBy("province", "day", hour)
         .count()
@@ -27,9 +28,7 @@ def load_shapes(timed_orders: DataFrame, min_orders: int) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("hour_of_day", "count"))).alias("hours"),
         )
         .where(F.col("total") >= min_orders)
-        .withColumn(
-            "shape", F.transform(F.lit(list(_HOURS)), lambda h: F.coalesce(F.col("hours")[h], F.lit(0)) / F.col("total"))
-        )
+        .withColumn("shape", shape)
         .drop("hours")
     )
 
@@ -39,7 +38,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
 
     k-means finds only a local optimum, so it runs to convergence from several starts and the best one is kept.
     """
-    points = materialize(shapes.sortWithinPartitions("province", "day")).withColumn("features", array_to_vector("shape"))
+    in_fixed_order = materialize(shapes.sortWithinPartitions("province", "day"))
+    points = in_fixed_order.withColumn("features", array_to_vector("shape"))
     if points.isEmpty():
         nothing = {"cluster_no": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}
         return points.withColumns(nothing).drop("shape", "features")
@@ -53,8 +53,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
 
     means = labelled.groupBy("label").agg(F.array(*(F.avg(F.col("shape")[h]) for h in _HOURS)).alias("mean"))
     squares = F.zip_with("shape", "mean", lambda own, mean: (own - mean) * (own - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     return (
         labelled.join(means, "label")
-        .withColumns({"cluster_no": F.col("label"), "distance": F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))})
+        .withColumns({"cluster_no": F.col("label"), "distance": distance})
         .drop("label", "shape", "mean")
     )

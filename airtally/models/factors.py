@@ -13,8 +13,10 @@ def failure_factors(timed_orders: DataFrame, iterations: int) -> DataFrame:
     The orders are read once. The iterations work on at most 24 rows per province.
     """
     hour = hour_of_day(F.col("start_ms")).alias("hour_of_day")
-    cells = roll_up(as_measures(timed_orders), "province", hour).select(
-        "province", "hour_of_day", "total", failures(), F.lit(1.0).alias("province_factor"), F.lit(1.0).alias("hour_factor")
+    cells = (
+        roll_up(as_measures(timed_orders), "province", hour)
+        .select("province", "hour_of_day", "total", failures())
+        .withColumns({"province_factor": F.lit(1.0), "hour_factor": F.lit(1.0)})
     )
     province_factor = _factor("province", given="hour_factor")
     hour_factor = _factor("hour_of_day", given="province_factor")

@@ -100,7 +100,9 @@ def _against_calm_hours(periods: DataFrame) -> DataFrame:
         .join(calm_rates, route)
         .select("incident_ms", *_DIMENSIONS, (F.col("total") * F.col("rate")).alias("expected"))
     )
-    observed = periods.where(~is_calm & has_failures).select("incident_ms", *_DIMENSIONS, F.col("total").alias("observed"))
+    observed = periods.where(~is_calm & has_failures).select(
+        "incident_ms", *_DIMENSIONS, F.col("total").alias("observed")
+    )
     return observed.unionByName(expected, allowMissingColumns=True).fillna(0)
 
 
@@ -136,4 +138,5 @@ def _most_surprising(evidence: DataFrame) -> DataFrame:
         .withColumn("surprise", surprise)
     )
     unnamed = sum(F.col(name).isNull().cast("int") for name in _DIMENSIONS)
-    return top_per_group(candidates, ["incident_ms"], [F.desc("surprise"), F.desc("observed"), unnamed, *_DIMENSIONS], 1)
+    best_first = [F.desc("surprise"), F.desc("observed"), unnamed, *_DIMENSIONS]
+    return top_per_group(candidates, ["incident_ms"], best_first, 1)

@@ -4,9 +4,11 @@ Categories are hashed rather than indexed, so missing and unseen values need no
 vocabulary has to be gathered. The fitted models are plain MLlib pipelines.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -16,21 +18,21 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTE_MS, floor_to, hour_of_day, sent_ms
 from airtally.operators.lookup import lookup
+from airtally.session import run_together
 from airtally.sources.tables import POSITION
 from airtally.storage.scratch import materialize
 
 _HASHED_FEATURES = 1 << 14
 _OWN_FEATURES = ("province", "channel", "hour_of_day", "amount_band")
-# Name, what the orders have in common, and how many minutes back their outcomes are counted.
-_RECENT_OUTCOMES = (
-    ("province_now", ("province",), 10),
-    ("province_lately", ("province",), 45),
-    ("channel_lately", ("channel",), 45),
-)
+# For what orders have in common: the features made of their outcomes, and how many minutes back each one looks.
+_RECENT_OUTCOMES = {"province": {"province_now": 10, "province_lately": 45}, "channel": {"channel_lately": 45}}
+_RECENT_FEATURES = [name for spans in _RECENT_OUTCOMES.values() for name in spans]
 _RETRY_MS = 30 * MINUTE_MS
 _FRESH_MS = 30 * MINUTE_MS
 # Recent failure rates start from this rate, held as firmly as if it had been seen in this many orders.
 _PRIOR_RATE, _PRIOR_ORDERS = 0.08, 4
+_PRIOR_DURATIONS_MS = (500, 1000, 2000)
+_RIDGE_ORDERS = 50
 _ROC_STEPS = 10_000
 
 
@@ -41,27 +43,24 @@ def risk_features(timed_orders: DataFrame) -> DataFrame:
     has just had a failure. A notification counts as news only if it was sent after its own start, so no order
     can learn anything from its own request.
     """
+    is_failure = (~F.col("is_success")).alias("is_failure")
     orders = materialize(
-        timed_orders.select(
-            *POSITION, "start_ms", "sent_at", "subscriber_no", (~F.col("is_success")).alias("is_failure"), *_own_features()
-        )
+        timed_orders.select(*POSITION, "start_ms", "sent_at", "subscriber_no", is_failure, *_own_features())
     )
-    news = orders.where((sent_ms() - F.col("start_ms")).between(0, _FRESH_MS))
+    orders = orders.withColumn("is_news", (sent_ms() - F.col("start_ms")).between(0, _FRESH_MS))
     rows = orders.withColumn("minute_ms", floor_to(F.col("start_ms"), MINUTE_MS))
-    for name, keys, minutes in _RECENT_OUTCOMES:
-        rows = lookup(rows, _recent_log_odds(news, name, keys, minutes), [*keys, "minute_ms"], spread_by="msg_offset")
-    return materialize(
-        _with_retry_flag(rows, news)
-        .fillna(0.0, subset=[name for name, _, _ in _RECENT_OUTCOMES])
-        .drop("minute_ms", "sent_at", "subscriber_no")
-    )
+    recent = run_together(orders.sparkSession, [partial(_recent_log_odds, orders, key) for key in _RECENT_OUTCOMES])
+    for key, log_odds in zip(_RECENT_OUTCOMES, recent, strict=True):
+        rows = lookup(rows, log_odds, [key, "minute_ms"], spread_by="msg_offset")
+    flagged = _with_retry_flag(rows, orders.where("is_news"))
+    return materialize(flagged.drop("minute_ms", "sent_at", "subscriber_no", "is_news"))
 
 
 def fit_risk(features: DataFrame) -> PipelineModel:
     """Fit a logistic regression of `is_failure` on the rows of `risk_features`."""
-    inputs = [*_OWN_FEATURES, *(name for name, _, _ in _RECENT_OUTCOMES), "is_retry"]
-    regression = LogisticRegression(family="binomial", regParam=_ridge(features), maxIter=40, tol=1e-4)
-    return _fit(inputs, regression, features.withColumn("label", F.col("is_failure").cast("double")))
+    inputs = [*_OWN_FEATURES, *_RECENT_FEATURES, "is_retry"]
+    labelled = features.withColumn("label", F.col("is_failure").cast("double"))
+    return _fit(inputs, LogisticRegression(family="binomial"), labelled, {1.0: _PRIOR_RATE, 0.0: 1 - _PRIOR_RATE})
 
 
 def predict_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -101,8 +100,9 @@ def duration_features(measured_orders: DataFrame) -> DataFrame:
 
 def fit_duration(features: DataFrame) -> PipelineModel:
     """Fit the logarithm of `cost_ms` with the Huber loss, which the few queued top-ups cannot pull upwards."""
-    regression = LinearRegression(loss="huber", epsilon=1.1, regParam=_ridge(features), maxIter=40, tol=1e-4)
-    return _fit(_OWN_FEATURES, regression, features.withColumn("label", F.log("cost_ms")))
+    to_nearest_percent = features.withColumn("label", F.rint(F.log("cost_ms") * 100) / 100)
+    prior = {math.log(duration): 1 / len(_PRIOR_DURATIONS_MS) for duration in _PRIOR_DURATIONS_MS}
+    return _fit(_OWN_FEATURES, LinearRegression(loss="huber", epsilon=1.1), to_nearest_percent, prior)
 
 
 def predict_duration(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -129,19 +129,27 @@ def _own_features() -> list[Column]:
     ]
 
 
-def _recent_log_odds(news: DataFrame, name: str, keys: Sequence[str], minutes: int) -> DataFrame:
-    """Per keys and minute, how far the log odds of failure in the `minutes` before it lie above the prior."""
-    sums = [F.sum("failed").alias("failed"), F.sum("passed").alias("passed")]
-    failed, minute = F.col("is_failure").cast("int"), F.col("minute_ms")
-    odds = (F.col("failed") / _PRIOR_RATE + _PRIOR_ORDERS) / (F.col("passed") / (1 - _PRIOR_RATE) + _PRIOR_ORDERS)
-    return (
-        news.withColumns({"minute_ms": floor_to(sent_ms(), MINUTE_MS), "failed": failed, "passed": 1 - failed})
-        .groupBy(*keys, minute)
-        .agg(*sums)
-        .withColumn("minute_ms", F.explode(F.sequence(minute + MINUTE_MS, minute + minutes * MINUTE_MS, F.lit(MINUTE_MS))))
-        .groupBy(*keys, minute)
-        .agg(*sums)
-        .select(*keys, minute, F.log(odds).alias(name))
+def _recent_log_odds(orders: DataFrame, key: str) -> DataFrame:
+    """Per `key` and minute, how far the log odds of failure in the news before that minute lie above the prior.
+
+    An order marks the minute of its start, where the answer is needed, and counts in the minute in which it was sent.
+    """
+    minutes = F.array(floor_to(F.col("start_ms"), MINUTE_MS), floor_to(sent_ms(), MINUTE_MS))
+    counts = (F.col("as_sent") == 1) & F.col("is_news")
+
+    def log_odds(name: str, span: int) -> Column:
+        before = Window.partitionBy(key).orderBy("minute_ms").rangeBetween(-span * MINUTE_MS, -1)
+        failed, passed = (F.coalesce(F.sum(outcome).over(before), F.lit(0)) for outcome in ("failed", "passed"))
+        return F.log((failed / _PRIOR_RATE + _PRIOR_ORDERS) / (passed / (1 - _PRIOR_RATE) + _PRIOR_ORDERS)).alias(name)
+
+    return materialize(
+        orders.select(key, "is_news", "is_failure", F.posexplode(minutes).alias("as_sent", "minute_ms"))
+        .groupBy(key, "minute_ms")
+        .agg(
+            F.count_if(counts & F.col("is_failure")).alias("failed"),
+            F.count_if(counts & ~F.col("is_failure")).alias("passed"),
+        )
+        .select(key, "minute_ms", *(log_odds(name, span) for name, span in _RECENT_OUTCOMES[key].items()))
     )
 
 
@@ -170,14 +178,17 @@ def _with_retry_flag(orders: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def _ridge(training: DataFrame) -> float:
-    """A penalty that matters for a few thousand orders and fades as there are more."""
-    count = training.count()
-    if not count:
-        raise ValueError("there are no orders to train on")
-    return 50 / count
-
+def _fit(inputs: Sequence[str], regression: Estimator, labelled: DataFrame, prior: dict[float, float]) -> PipelineModel:
+    """Train on one weighted row per distinct example, so that an iteration costs far less than a pass over the orders.
 
-def _fit(inputs: Sequence[str], regression, labelled: DataFrame) -> PipelineModel:
+    `prior` maps labels to weights that count as one more order, which keeps predictions finite where the history
+    is empty or all alike. The ridge penalty matters for a few thousand orders and fades as there are more.
+    """
+    beliefs = F.create_map(*(F.lit(part) for entry in prior.items() for part in entry))
+    assumed = labelled.sparkSession.range(0, 1, 1, 1).select(F.explode(beliefs).alias("label", "orders"))
+    seen = labelled.groupBy(*inputs, "label").agg(F.count("*").alias("orders"))
+    examples = materialize(seen.unionByName(assumed, allowMissingColumns=True))
+    ridge = _RIDGE_ORDERS / examples.agg(F.sum("orders")).first()[0]
+    regression.setParams(weightCol="orders", regParam=ridge, maxIter=40, tol=1e-4)
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    return Pipeline(stages=[hasher, regression]).fit(examples)

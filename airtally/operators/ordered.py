@@ -8,9 +8,9 @@ chunk. Group keys must not be null.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.storage.scratch import materialize
@@ -40,6 +40,10 @@ class OrderedGroups:
         ranges = rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
         return cls(materialize(ranges), keys, order)
 
+    def looking_back(self, name: str, value: Column) -> OrderedGroups:
+        """Add `name`: the `value` of the row before. It costs no further shuffle, but is null where a chunk begins."""
+        return replace(self, chunked=self.chunked.withColumn(name, F.lag(value).over(self._within_chunk())))
+
     def with_running_total(self, name: str, amount: Column) -> DataFrame:
         """Add `name`: the sum of `amount` over the group's rows up to and including this one."""
         earlier = Window.partitionBy(*self.keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,5 +76,5 @@ class OrderedGroups:
             .drop("_chunk", "_carried")
         )
 
-    def _within_chunk(self):
+    def _within_chunk(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_chunk").orderBy(*self.order)

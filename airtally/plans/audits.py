@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.amounts import money_as_double
 from airtally.functions.clock import MINUTE_MS
-from airtally.plans.inputs import read_messages, read_orders, read_province_orders
+from airtally.plans.inputs import parse_orders, read_messages, read_orders, read_province_orders
 from airtally.records.notifications import orders_and_submits
 from airtally.reports import estimates, logs, requests
 from airtally.sources.tables import read_table
@@ -18,7 +18,7 @@ def log_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much repeated notifications inflate each day's orders and money."""
-    return money_as_double(requests.duplicate_inflation(read_orders(spark, data_dir)))
+    return money_as_double(requests.duplicate_inflation(parse_orders(spark, data_dir)))
 
 
 def conflicting_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

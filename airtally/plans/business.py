@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.amounts import money_as_double
 from airtally.plans.inputs import read_orders, read_province_orders
+from airtally.records import legacy
 from airtally.records.notifications import timed
 from airtally.reports import indicators, trends
 from airtally.reports.indicators import as_measures, roll_up
@@ -15,6 +16,11 @@ def day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(indicators.day_totals(as_measures(read_orders(spark, data_dir))))
 
 
+def export_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the day totals as fields of a key-value store, for dashboards that still read them from one."""
+    return legacy.as_day_hashes(indicators.day_totals(as_measures(read_orders(spark, data_dir))))
+
+
 def day_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the five measures per day and hour."""
     return money_as_double(roll_up(as_measures(read_orders(spark, data_dir)), "day", "hour"))
@@ -25,6 +31,11 @@ def minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(roll_up(as_measures(read_orders(spark, data_dir)), "minute"))
 
 
+def hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each minute's payments to the hour that they count in, which is null for a minute on no clock."""
+    return money_as_double(indicators.minute_payments(as_measures(read_orders(spark, data_dir))))
+
+
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the five measures per province."""
     return money_as_double(roll_up(as_measures(read_province_orders(spark, data_dir)), "province"))
@@ -44,7 +55,7 @@ def province_success_rate(spark: SparkSession, data_dir: str, output: Output = N
 
 def hour_paid(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Publish paid orders and money per hour."""
-    rows = indicators.hour_paid(as_measures(read_orders(spark, data_dir)))
+    rows = indicators.hour_paid(as_measures(read_orders(spark, data_dir).where(indicators.is_on_clock())))
     return money_as_double(open_store(spark, output).publish(indicators.HOUR_PAID, rows).drop("day"))
 
 

@@ -1,4 +1,4 @@
-"""All jobs by name, and the SQL that defines their results."""
+"""All jobs and streams, and the SQL that defines their results."""
 
 import inspect
 from collections.abc import Callable
@@ -7,12 +7,31 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from airtally.plans import audits, business, consumers, intake, live, modelling, repairs, service
+from airtally.streaming import alerts, keyed, order_feed, pairing, totals
 
 AREAS = (live, business, intake, consumers, repairs, audits, service, modelling)
+# The streams that can run beside the monitor.
+STREAMS = (
+    order_feed.OrderFeed,
+    keyed.OrderState,
+    keyed.SubscriberSessions,
+    pairing.SubmitPairing,
+    totals.ProvinceMinuteTotals,
+    totals.DistinctMinuteTotals,
+    totals.SlidingFailureRate,
+    totals.ClosedHours,
+    totals.CorrectedProvinceTotals,
+    totals.FailureHistory,
+    alerts.LiveAlerts,
+)
 
 _SQL = resources.files("airtally.plans") / "sql"
 # However a stream is cut into batches, it must end at the result of the plain job.
-_SAME_RESULT = {"stream_day_totals": "day_totals"}
+_SAME_RESULT = {
+    "stream_day_totals": "day_totals",
+    "stream_all_indicators": "indicator_rollup",
+    "stream_order_table": "base_measures",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

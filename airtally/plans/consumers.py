@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.plans.inputs import read_messages, read_names, read_orders
+from airtally.plans.inputs import parse_orders, read_messages, read_names
 from airtally.records import notifications, offsets, provinces
 from airtally.reports import partitions
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT
@@ -85,4 +85,4 @@ def partition_peak_load(
 
 def day_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index which offsets must be replayed to recompute a business day, and how much such a replay reads."""
-    return partitions.replay_ranges(read_orders(spark, data_dir), read_messages(spark, data_dir))
+    return partitions.replay_ranges(parse_orders(spark, data_dir), read_messages(spark, data_dir))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.records import notifications, provinces
+from airtally.records import notifications, order_table, provinces
 from airtally.session import tune
 from airtally.sources.brokers import FolderBroker
 from airtally.sources.tables import read_table, table_path
+from airtally.storage.folder import FolderStore
+from airtally.streaming.job import Subscription
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,9 +15,9 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(tune(spark), data_dir, "topup_messages")
 
 
-def message_broker(spark: SparkSession, data_dir: str) -> FolderBroker:
-    """The same messages as topics that can be streamed where they lie."""
-    return FolderBroker(tune(spark), table_path(data_dir, "topup_messages"))
+def message_backlog(spark: SparkSession, data_dir: str) -> Subscription:
+    """The same messages as a stream, read where they lie and without an intake limit."""
+    return Subscription.backlog(FolderBroker(tune(spark), table_path(data_dir, "topup_messages")))
 
 
 def read_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +25,19 @@ def read_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return provinces.dictionary(read_table(spark, data_dir, "province_lines"))
 
 
-def read_orders(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """All orders, or those of one day."""
+def parse_orders(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """All orders, or those of one day, parsed from the messages."""
     return notifications.orders(read_messages(spark, data_dir), day)
 
 
+def read_orders(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """All orders, or those of one day: from the order table if the data folder has one, or else parsed."""
+    store = FolderStore(tune(spark), data_dir)
+    if store.holds(order_table.ORDERS):
+        return order_table.topic_orders(store, day).drop("province")
+    return parse_orders(spark, data_dir, day)
+
+
 def read_province_orders(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """All orders, or those of one day, with their `province`."""
+    """The same orders with the `province` that the dictionary gives them now."""
     return provinces.with_province(read_orders(spark, data_dir, day), read_names(spark, data_dir))

@@ -1,12 +1,11 @@
 """Jobs that parse and check the feed and the province dictionary."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally.functions.amounts import money_as_double
-from airtally.plans.inputs import read_messages, read_names, read_orders, read_province_orders
-from airtally.records import faults, notifications, provinces
-from airtally.reports import logs, quality
+from airtally.plans.inputs import parse_orders, read_messages, read_names, read_orders, read_province_orders
+from airtally.records import faults, notifications, order_table, provinces
+from airtally.reports import quality
 from airtally.sources.tables import POSITION, read_table
 from airtally.storage.folder import Output, open_store
 
@@ -28,28 +27,35 @@ def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the notifications that passed the interface, with their province and their times as instants."""
+    """List the top-up notifications that passed the interface, and whether each counts as an order."""
     accepted = notifications.accepted(read_messages(spark, data_dir))
-    return money_as_double(
-        provinces.with_province(accepted, read_names(spark, data_dir)).select(
-            *POSITION,
-            "request_id",
-            "is_order",
-            "business_result",
-            "amount",
-            "province_code",
-            "province",
-            "start_ms",
-            "end_ms",
-            (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
-        )
-    )
+    return money_as_double(accepted.select(*POSITION, "is_order", *_CORE_FIELDS))
+
+
+def time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the day, hour and minute under which each order is counted, and its start if that is a real time."""
+    return read_orders(spark, data_dir).select(*POSITION, "request_id", "day", "hour", "minute", "start_ms")
+
+
+def duration_ms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the start, end and processing time of every successful top-up whose times are real."""
+    measured = notifications.measured(read_orders(spark, data_dir))
+    return measured.select(*POSITION, "request_id", "start_ms", "end_ms", "cost_ms")
+
+
+def province_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the province that each order's code resolves to."""
+    return read_province_orders(spark, data_dir).select(*POSITION, "request_id", "province_code", "province")
 
 
 def base_measures(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Publish the order table, one folder per day: time keys, province and measures of every order."""
-    orders = open_store(spark, output).publish(logs.ORDERS, read_province_orders(spark, data_dir))
-    return money_as_double(orders.drop("file_name", "line_no", "request_id"))
+    """Publish the order table, one folder per day, and return each order's time keys, province and measures.
+
+    With the data folder itself as `output`, later reports read this table instead of parsing the messages.
+    """
+    orders = provinces.with_province(parse_orders(spark, data_dir), read_names(spark, data_dir))
+    stored = open_store(spark, output).publish(order_table.ORDERS, orders)
+    return money_as_double(stored.select(*order_table.BASE_COLUMNS))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

@@ -4,29 +4,37 @@ They lift the intake limit, since they work off a backlog. Given the same `outpu
 files that were added meanwhile. Give each job an output of its own.
 """
 
+from threading import Event
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.amounts import money_as_double
-from airtally.plans.inputs import message_broker, read_messages, read_names
-from airtally.records import legacy, offsets
-from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAILURES, PROVINCE_SUCCESS_RATE
-from airtally.session import run_together
+from airtally.plans.inputs import message_backlog, read_messages, read_names
+from airtally.records import legacy, order_table
+from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAILURES, PROVINCE_SUCCESS_RATE, all_grains
 from airtally.sources import text_files
 from airtally.sources.brokers import Broker, FolderBroker
 from airtally.sources.loader import publish_files
 from airtally.sources.tables import POSITION, read_table
 from airtally.storage.folder import Output, open_store
 from airtally.storage.scratch import scratch_folder
-from airtally.storage.store import TAKEOVER, Store
+from airtally.storage.store import Store
 from airtally.streaming import archive
 from airtally.streaming.alerts import LiveAlerts
 from airtally.streaming.job import Subscription
 from airtally.streaming.keyed import OrderState, SubscriberSessions
-from airtally.streaming.monitor import DEFAULT_GROUP, DayCounter, Monitor
+from airtally.streaming.monitor import DEFAULT_GROUP, DayCounter, Monitor, take_over
+from airtally.streaming.order_feed import OrderFeed
 from airtally.streaming.pairing import SubmitPairing
-from airtally.streaming.totals import ClosedHours, CorrectedProvinceTotals, DistinctMinuteTotals, SlidingFailureRate
+from airtally.streaming.totals import (
+    ClosedHours,
+    CorrectedProvinceTotals,
+    DistinctMinuteTotals,
+    ProvinceMinuteTotals,
+    SlidingFailureRate,
+)
 
 
 class PlannedStop(Exception):
@@ -36,7 +44,7 @@ class PlannedStop(Exception):
 def topup_monitor(spark: SparkSession, data_dir: str, output: Output = None, group: str = DEFAULT_GROUP) -> DataFrame:
     """Run the monitoring job over all topics and return its four indicator tables, stacked."""
     store = open_store(spark, output)
-    Monitor(_backlog(message_broker(spark, data_dir)), store, read_names(spark, data_dir), group).catch_up()
+    Monitor(message_backlog(spark, data_dir), store, read_names(spark, data_dir), group).catch_up()
     return money_as_double(_stacked_indicators(store))
 
 
@@ -51,9 +59,12 @@ def topup_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_names(spark, data_dir)
 
     def run_monitor(before_commit=None) -> None:
-        Monitor(_backlog(broker), open_store(spark, folder), names, before_commit=before_commit).catch_up()
+        Monitor(Subscription.backlog(broker), open_store(spark, folder), names, before_commit=before_commit).catch_up()
+
+    stopped = Event()
 
     def stop(batch_no: int) -> None:
+        stopped.set()
         raise PlannedStop(f"batch {batch_no} is written but not committed")
 
     first, second, third = archive.instalments(read_messages(spark, data_dir), 3)
@@ -62,8 +73,8 @@ def topup_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     broker.deliver(second)
     try:
         run_monitor(before_commit=stop)
-    except StreamingQueryException as failure:
-        if PlannedStop.__name__ not in str(failure):
+    except StreamingQueryException:
+        if not stopped.is_set():
             raise
     broker.deliver(third)
     run_monitor()
@@ -75,16 +86,11 @@ def topup_monitor_resume(
 ) -> DataFrame:
     """Take over a running installation: go on from its stored offsets and add to its stored day counters."""
     store = open_store(spark, output)
-    inherited = legacy.day_counters(read_table(spark, data_dir, "day_hashes"))
-    run_together(
-        spark,
-        [
-            lambda: store.replace(DAY_TOTALS, inherited, change=TAKEOVER),
-            lambda: store.replace(offsets.OFFSETS, read_table(spark, data_dir, "offset_hashes"), change=TAKEOVER),
-        ],
-    )
-    DayCounter(_backlog(message_broker(spark, data_dir)), store, group).catch_up()
+    day_hashes = read_table(spark, data_dir, "day_hashes")
+    take_over(store, read_table(spark, data_dir, "offset_hashes"), day_hashes)
+    DayCounter(message_backlog(spark, data_dir), store, group).catch_up()
 
+    inherited = legacy.day_counters(day_hashes)
     before = F.col("total_before")
     action = F.when(before.isNull(), "inserted").when(before == F.col("total"), "kept").otherwise("updated")
     return money_as_double(
@@ -97,7 +103,13 @@ def topup_monitor_resume(
 
 def stream_day_totals(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep running counters per day of orders, successes, money and processing time."""
-    return _count_days(message_broker(spark, data_dir), open_store(spark, output))
+    return _count_days(*_feed(spark, data_dir, output))
+
+
+def stream_all_indicators(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Keep the five measures per minute and province current, and roll them up to every coarser grain."""
+    job = ProvinceMinuteTotals(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up()
+    return money_as_double(all_grains(job.measures()))
 
 
 def publish_log_lines(spark: SparkSession, data_dir: str, topic: str = "topup") -> DataFrame:
@@ -107,7 +119,7 @@ def publish_log_lines(spark: SparkSession, data_dir: str, topic: str = "topup")
 
 def log_files_to_day_totals(spark: SparkSession, data_dir: str, topic: str = "topup") -> DataFrame:
     """Go from end to end: load the gateway logs into an empty topic, consume it and total the days."""
-    return _count_days(_load_logs(spark, data_dir, topic), open_store(spark, None))
+    return _count_days(Subscription.backlog(_load_logs(spark, data_dir, topic)), open_store(spark, None))
 
 
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +128,16 @@ def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     for half in archive.instalments(read_messages(spark, data_dir), 2):
         broker.deliver(half)
-        archive.start_archiving(_backlog(broker), folder, until_caught_up=True).awaitTermination()
+        archive.start_archiving(Subscription.backlog(broker), folder, until_caught_up=True).awaitTermination()
     return archive.inventory(archive.read_archive(spark, folder))
 
 
+def stream_order_table(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Keep the order table current, parsing only the messages that are new since the last run."""
+    job = OrderFeed(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up()
+    return money_as_double(order_table.topic_orders(job.store).select(*order_table.BASE_COLUMNS))
+
+
 def stream_order_state(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep a table of each request's latest outcome that notifications out of order cannot set back."""
     job = OrderState(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up()
@@ -167,16 +185,12 @@ def stream_live_alerts(spark: SparkSession, data_dir: str, output: Output = None
     return LiveAlerts(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up().events()
 
 
-def _backlog(broker: Broker) -> Subscription:
-    return Subscription(broker, intake_limit=None)
-
-
 def _feed(spark: SparkSession, data_dir: str, output: Output) -> tuple[Subscription, Store]:
-    return _backlog(message_broker(spark, data_dir)), open_store(spark, output)
+    return message_backlog(spark, data_dir), open_store(spark, output)
 
 
-def _count_days(broker: Broker, store: Store) -> DataFrame:
-    DayCounter(_backlog(broker), store).catch_up()
+def _count_days(subscription: Subscription, store: Store) -> DataFrame:
+    DayCounter(subscription, store).catch_up()
     return money_as_double(store.read(DAY_TOTALS))
 
 

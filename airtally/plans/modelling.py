@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import date_of
+from airtally.functions.clock import midnight_ms
 from airtally.models import clusters, duration_fits, factors, forecast, incidents, predictors
 from airtally.models.registry import ModelFolder
 from airtally.plans.inputs import read_province_orders
 from airtally.records.notifications import measured, timed
-from airtally.storage.scratch import scratch_folder
+from airtally.storage.scratch import materialize, scratch_folder
 
 
 def clipped_duration_baseline(
@@ -56,7 +56,7 @@ def failure_risk_model(
     """Learn how likely a top-up is to fail, store the model with its quality, and score the held-out orders."""
     training, held_out = _split(predictors.risk_features(timed(read_province_orders(spark, data_dir))), held_out_from)
     model = predictors.fit_risk(training)
-    predicted = predictors.predict_risk(model, held_out)
+    predicted = materialize(predictors.predict_risk(model, held_out))
     _models(spark, model_dir, "failure_risk").save(model, predictors.risk_quality(predicted, training))
     return predicted
 
@@ -68,13 +68,13 @@ def duration_model(
     features = predictors.duration_features(measured(read_province_orders(spark, data_dir)))
     training, held_out = _split(features, held_out_from)
     model = predictors.fit_duration(training)
-    predicted = predictors.predict_duration(model, held_out)
+    predicted = materialize(predictors.predict_duration(model, held_out))
     _models(spark, model_dir, "duration").save(model, predictors.duration_quality(predicted, training))
     return predicted
 
 
 def _split(features: DataFrame, held_out_from: str) -> tuple[DataFrame, DataFrame]:
-    is_training = date_of(F.col("start_ms")) < date.fromisoformat(held_out_from)
+    is_training = F.col("start_ms") < midnight_ms(date.fromisoformat(held_out_from))
     return features.where(is_training), features.where(~is_training)
 
 

@@ -1,3 +1,3 @@
-SELECT topic, partition_no, msg_offset, request_id, is_order, business_result, amount::DOUBLE AS amount,
-    province_code, province, start_ms, end_ms, end_ms - start_ms AS duration_ms
+SELECT topic, partition_no, msg_offset, is_order, service_name, interface_result, business_result,
+    amount::DOUBLE AS amount, request_id, receive_time, province_code
 FROM messages WHERE is_accepted

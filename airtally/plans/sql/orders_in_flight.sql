@@ -1,5 +1,6 @@
 WITH flights AS (SELECT province, hour, start_ms, end_ms FROM timed_topups WHERE end_ms > start_ms)
-SELECT province, hour, count(*) AS started, max(level) AS peak, first(start_ms ORDER BY level DESC, start_ms) AS peak_at_ms
+SELECT province, hour, count(*) AS started, max(level) AS peak,
+    first(start_ms ORDER BY level DESC, start_ms) AS peak_at_ms
 FROM (
     SELECT *, (
         SELECT count(*) FROM flights o

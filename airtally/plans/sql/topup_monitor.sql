@@ -1,4 +1,5 @@
-SELECT 'day_totals' AS indicator, day AS period, 'ALL' AS province, count(*) AS total, count(*) FILTER (is_success) AS success,
+SELECT 'day_totals' AS indicator, day AS period, 'ALL' AS province,
+    count(*) AS total, count(*) FILTER (is_success) AS success,
     sum(fee)::DOUBLE AS money, sum(cost_ms)::BIGINT AS time_ms,
     NULL::BIGINT AS failures, NULL::DOUBLE AS success_pct, NULL::BIGINT AS paid
 FROM topups GROUP BY day

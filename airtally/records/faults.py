@@ -1,6 +1,6 @@
 """Faulty messages, which are set aside with their reasons instead of stopping a job."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import sent_day
@@ -17,8 +17,8 @@ QUARANTINE = Table(
 QUARANTINE_COUNTS = Table("quarantine_counts", "reason string, still_counted boolean, messages bigint", key=("reason",))
 
 
-def fault_reasons() -> Column:
-    """The reasons that apply to a parsed message, separated by spaces; null for a sound one.
+def with_reasons(parsed: DataFrame) -> DataFrame:
+    """Add the `reasons` that apply to each parsed message, separated by spaces; null for a sound one.
 
     A message that is no order has one reason at most. An order may have several flaws, and counts in spite of them.
     """
@@ -30,25 +30,25 @@ def fault_reasons() -> Column:
         F.when(is_success & F.col("amount").isNull(), "bad_amount"),
         F.when(is_success & F.col("end_ms").isNull(), "bad_end"),
     )
-    return (
+    reasons = (
         F.when(F.col("is_order"), F.nullif(flaws, F.lit("")))
         .when(~F.col("is_record"), "not_record")
         .when(F.col("service_name").isNull(), "no_service")
         .when(F.col("interface_result").isNull() & F.col("is_notification"), "no_interface_result")
         .when(F.col("is_accepted"), "bad_request_id")
     )
+    return parsed.withColumn("reasons", reasons)
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
     """One row per message and each of its `reasons`. A faulty order is `still_counted` by the indicators."""
     reason = F.explode(F.split("reasons", " ")).alias("reason")
-    faulty = checked.where(F.col("reasons").isNotNull())
-    return faulty.select(*POSITION, reason, F.col("is_order").alias("still_counted"), "payload", sent_day())
+    return checked.select(*POSITION, reason, F.col("is_order").alias("still_counted"), "payload", sent_day())
 
 
 def faulty_messages(parsed: DataFrame) -> DataFrame:
     """One row per parsed message and reason that applies to it."""
-    return quarantined(parsed.withColumn("reasons", fault_reasons()))
+    return quarantined(with_reasons(parsed))
 
 
 def counts_per_reason(faulty: DataFrame) -> DataFrame:

@@ -66,12 +66,21 @@ def orders_and_submits(messages: DataFrame) -> DataFrame:
 
 def timed(order_rows: DataFrame) -> DataFrame:
     """The orders whose start is a real time."""
-    return order_rows.where(F.col("start_ms").isNotNull())
+    return computed_once(order_rows, "start_ms").where(F.col("start_ms").isNotNull())
 
 
 def measured(order_rows: DataFrame) -> DataFrame:
     """The successes whose start and end are real times, so that `cost_ms` is a true duration."""
-    return timed(order_rows).where(F.col("is_success") & F.col("end_ms").isNotNull())
+    successes = computed_once(order_rows.where("is_success"), "start_ms", "end_ms", "cost_ms")
+    return successes.where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, ready to be filtered on the costly columns `names`.
+
+    Spark copies the expression behind a column into every filter that mentions it, unless a generator made it.
+    """
+    return rows.select(*(name for name in rows.columns if name not in names), F.inline(F.array(F.struct(*names))))
 
 
 def first_per_request(order_rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.lookup import lookup
-from airtally.sources.tables import PARTITION, POSITION, SCHEMAS
+from airtally.sources.tables import PARTITION, SCHEMAS
 from airtally.storage.store import Change, Store, Table
 
 OFFSETS = Table("consumer_offsets", SCHEMAS["offset_hashes"], key=("group_name", "field_name"))
@@ -53,12 +53,6 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("until_offset"))
 
 
-def fingerprint(messages: DataFrame) -> str:
-    """A name for this set of positions that does not depend on how the messages are ordered or split into files."""
-    count, mixed = messages.agg(F.count("*"), F.bit_xor(F.xxhash64(*POSITION))).first()
-    return f"messages-{count}-{mixed}"
-
-
 def pack(group_positions: DataFrame, group: str) -> DataFrame:
     """Write positions as entries of the offset store."""
     return group_positions.select(

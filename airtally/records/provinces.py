@@ -55,8 +55,8 @@ def with_province(rows: DataFrame, names: DataFrame, spread_by: str = "msg_offse
     return named.withColumn("province", or_unknown(F.col("province")))
 
 
-def with_province_when_sent(order_rows: DataFrame, names: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add the `province` in force at each order's `sent_at`: its latest correction by then, or else its name.
+def as_named_when_sent(order_rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """Replace each order's `province` by its code's latest correction in force at `sent_at`, if there is one.
 
     Each code's few corrections travel as one sorted array, so an order stays one row throughout.
     """
@@ -64,7 +64,7 @@ def with_province_when_sent(order_rows: DataFrame, names: DataFrame, updates: Da
     history = usable_lines(updates).groupBy("province_code").agg(in_order.alias("corrections"))
     in_force = F.filter("corrections", lambda correction: correction.valid_from <= F.col("sent_at"))
     return (
-        lookup(with_province(order_rows, names), history, ["province_code"], spread_by="msg_offset")
+        lookup(order_rows, history, ["province_code"], spread_by="msg_offset")
         .withColumn("province", F.coalesce(F.try_element_at(in_force, F.lit(-1)).province, "province"))
         .drop("corrections")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import hour_key
 from airtally.operators.ordered import OrderedGroups
 from airtally.operators.ranking import top_per_group
-from airtally.records.notifications import first_per_request
+from airtally.records.notifications import computed_once, first_per_request
 
 
 def histogram(measured_orders: DataFrame, *keys: str) -> DataFrame:
@@ -48,7 +48,8 @@ def in_flight(orders: DataFrame) -> DataFrame:
     """
     at, level = F.col("at_ms"), F.col("in_flight")
     changes = (
-        orders.where(F.col("end_ms") > F.col("start_ms"))
+        computed_once(orders, "start_ms", "end_ms")
+        .where(F.col("end_ms") > F.col("start_ms"))
         .select("province", F.posexplode(F.array("start_ms", "end_ms")).alias("is_end", "at_ms"))
         .groupBy("province", at)
         .agg(F.sum(1 - F.col("is_end")).alias("started"), F.sum("is_end").alias("ended"))

@@ -6,6 +6,9 @@ finer grain. So a table scan and a pre-aggregated micro-batch go through the sam
 taken before the shuffle, a busy province or minute costs no more than a quiet one.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from airtally.operators.ranking import top_per_group
 from airtally.storage.store import Table
 
 MEASURES = ("total", "success", "money", "time_ms", "paid")
-_MEASURE_COLUMNS = "total bigint, success bigint, money decimal(30,2), time_ms bigint, paid bigint"
+MEASURE_COLUMNS = "total bigint, success bigint, money decimal(30,2), time_ms bigint, paid bigint"
 
 DAY_TOTALS = Table(
     "day_totals",
@@ -43,12 +46,9 @@ PROVINCE_FAILURES = Table(
     key=("day", "province"),
     partition_by="day",
 )
-MINUTE_TOTALS = Table(
-    "minute_totals", f"day string, minute string, {_MEASURE_COLUMNS}", key=("minute",), partition_by="day"
-)
 ROLLUP = Table(
     "indicator_rollup",
-    f"grain string, period string, province string, {_MEASURE_COLUMNS}",
+    f"grain string, period string, province string, {MEASURE_COLUMNS}",
     key=("grain", "period", "province"),
     partition_by="grain",
 )
@@ -103,10 +103,20 @@ def province_success_rate(measures: DataFrame) -> DataFrame:
     return roll_up(measures, "province").select("province", "total", "success", success_pct(), place.alias("place"))
 
 
-def hour_paid(measures: DataFrame) -> DataFrame:
-    """Paid orders and money per hour, from the minutes that exist on a clock."""
-    hours = roll_up(measures.where(is_clock_minute(F.col("minute"))), "day", "hour")
-    return hours.select("day", "hour", F.col("paid").alias("paid_count"), "money")
+def is_on_clock() -> Column:
+    """Whether an order's minute is a time of day that exists. Only such orders count in the hourly payments."""
+    return is_clock_minute(F.col("minute"))
+
+
+def minute_payments(measures: DataFrame) -> DataFrame:
+    """Paid orders and money per minute, with the `hour` of the hourly payments that includes them, if any does."""
+    hour = F.when(is_on_clock(), F.col("hour")).alias("hour")
+    return roll_up(measures, "minute", "hour").select("minute", hour, "paid", "money")
+
+
+def hour_paid(measures_on_clock: DataFrame) -> DataFrame:
+    """Paid orders and money per hour."""
+    return roll_up(measures_on_clock, "day", "hour").select("day", "hour", F.col("paid").alias("paid_count"), "money")
 
 
 def province_failures(measures: DataFrame) -> DataFrame:
@@ -140,6 +150,14 @@ def all_grains(measures: DataFrame) -> DataFrame:
     )
 
 
+def drift(stored: DataFrame, measures: DataFrame, *keys: str) -> DataFrame:
+    """Stored totals minus those of `measures`, for the keys where any of them differ. An absent side counts as 0."""
+    names = [name for name in MEASURES if name in stored.columns]
+    negated = roll_up(measures, *keys).select(*keys, *((-F.col(name)).alias(name) for name in names))
+    differs = reduce(operator.or_, (F.col(name) != 0 for name in names))
+    return roll_up(stored.select(*keys, *names).unionByName(negated), *keys).where(differs)
+
+
 def _sums(measures: DataFrame) -> list[Column]:
     present = measures.columns
     return [F.sum(name).alias(name) for name in MEASURES if name in present]

@@ -1,30 +1,10 @@
-"""Comparing the gateways' log files with what reached the topics, and the order table that both feed."""
+"""Comparing the gateways' log files with what reached the topics."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.ranking import first_per_group
 from airtally.records import notifications
-from airtally.records.provinces import with_province
 from airtally.storage.scratch import materialize
-from airtally.storage.store import Table
-
-# An order comes from a position in a topic or from a line of a log file; the other origin's columns are null.
-ORDERS = Table(
-    "orders",
-    "topic string, partition_no int, msg_offset bigint, file_name string, line_no bigint, request_id string,"
-    " day string, hour string, minute string, province string, is_success boolean, fee decimal(18,2),"
-    " is_paid boolean, cost_ms bigint",
-    partition_by="day",
-)
-
-
-def logged_orders(lines: DataFrame, names: DataFrame) -> DataFrame:
-    """The first order of each request in the log files, as rows of the order table."""
-    orders = notifications.orders(lines.withColumnRenamed("line_text", "payload"))
-    rows = ORDERS.conform(with_province(orders, names, spread_by="line_no"))
-    details = [name for name in rows.columns if name != "request_id"]
-    return first_per_group(rows, ["request_id"], ["file_name", "line_no"], details)
 
 
 def delivery_per_file(lines: DataFrame, messages: DataFrame) -> DataFrame:

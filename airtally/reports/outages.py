@@ -71,14 +71,17 @@ def spikes(orders: DataFrame, min_orders: int, min_z: float) -> DataFrame:
 def streaks(timed_orders: DataFrame, min_length: int) -> DataFrame:
     """Each province's unbroken runs of at least `min_length` failures, and the start of the success after each.
 
-    Failures that have equally many successes before them form one run, which the next success closes.
+    Failures that have equally many successes before them form one run, which the next success closes. Further
+    successes, which are most of the orders, are left out before the runs are grouped.
     """
     order = ["start_ms", *ARRIVAL_ORDER]
     start, is_success = F.col("start_ms"), F.col("is_success")
     outcomes = materialize(timed_orders.select("province", *order, is_success))
     runs = (
         OrderedGroups.by_range(outcomes, ["province"], order)
+        .looking_back("follows_success", is_success)
         .with_running_total("successes", is_success.cast("int"))
+        .where(~(is_success & F.col("follows_success").eqNullSafe(True)))
         .groupBy("province", (F.col("successes") - is_success.cast("int")).alias("run"))
         .agg(
             F.count_if(~is_success).alias("failures"),

@@ -1,7 +1,6 @@
 """Tables as plain Parquet folders, changed by writing aside and renaming."""
 
 import json
-import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
@@ -10,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.storage.paths import HadoopPath
 from airtally.storage.scratch import scratch_folder
-from airtally.storage.store import Change, Mode, Store, Table
+from airtally.storage.store import Change, Mode, Store, Table, check_covered, checked_partition
 
 Output = Store | str | None
 
+# A partition is rewritten once it has this many files, and they are this small on average.
+_MANY_FILES = 32
+_SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 class FolderStore(Store):
     """Keeps each table in `<root>/<table>`, where any Parquet reader can use it.
 
     A write is staged under `<root>/_changes` together with a note of the changes taken so far. One rename
     commits both, and the staged folders are then moved into the table. If the job dies while moving them,
-    the next write to that table finishes the move first.
+    the next write to that table finishes the move first. The file system must rename folders atomically.
 
     Rows of earlier runs are never deleted: when replaced, they are kept under `<root>/_replaced`.
     """
@@ -39,9 +42,21 @@ class FolderStore(Store):
         schema = table.schema
         return self._spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths).select(*schema.names)
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has ever been written."""
+        return (self._root / table.name).exists()
+
     def checkpoint_folder(self, job: str) -> str:
         return str(self._root / "_checkpoints" / job)
 
+    def tidy(self, table: Table) -> None:
+        """Rewrite the partitions that consist of small files. The larger one grows, the rarer that becomes."""
+        self._settle(table)
+        folder = self._root / table.name
+        partitions = [name for name in _data_names(folder) if name.startswith(f"{table.partition_by}=")]
+        scattered = [name.partition("=")[2] for name in partitions if _is_scattered(folder / name)]
+        self.replace(table, self.read(table, scattered), scattered)
+
     def _settle(self, table: Table) -> dict[str, int]:
         commit = self._last_commit(table)
         if commit is None:
@@ -133,8 +148,7 @@ def _stage(table: Table, rows: DataFrame, folder: HadoopPath, replaced: set[str]
     rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(str(folder))
     if replaced:
         written = set(_data_names(folder))
-        if not written <= replaced:
-            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(written - replaced)}")
+        check_covered(written, replaced)
         for name in replaced - written:
             (folder / name).make_folder()
 
@@ -143,11 +157,14 @@ def _data_names(folder: HadoopPath) -> list[str]:
     return [name for name in folder.child_names() if not name.startswith(("_", "."))]
 
 
+def _is_scattered(partition: HadoopPath) -> bool:
+    files, size = partition.files_and_bytes()
+    return files >= _MANY_FILES and size < files * _SMALL_FILE_BYTES
+
+
 def _read_note(commit: HadoopPath) -> dict:
     return json.loads((commit / "note.json").read_text())
 
 
 def _partition_name(table: Table, value: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", value):
-        raise ValueError(f"{value!r} cannot name a partition of {table.name}")
-    return f"{table.partition_by}={value}"
+    return f"{table.partition_by}={checked_partition(value)}"

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.storage.store import Change, Mode, Store, Table
+from airtally.storage.store import Change, Mode, Store, Table, check_covered, checked_partition
 
 _CHANGES = Table("airtally_changes", "table_name string, writer string, last_number bigint")
 _CHANGE_LABELS = "table_name VARCHAR(128), writer VARCHAR(128)"
@@ -41,29 +41,30 @@ class JdbcStore(Store):
             self._quote_mark = connection.getMetaData().getIdentifierQuoteString()
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
+        """Each partition is read by a task of its own. Filters stay in Spark: a database may ignore case."""
         self._create(table)
-        rows = self._spark.read.jdbc(self._url, table.name, properties=self._properties)
-        if partitions is not None:
-            rows = rows.where(F.col(table.partition_by).isin(list(partitions)))
-        return table.conform(rows)
+        conditions = None
+        if table.partition_by is not None:
+            column = self._quoted(table.partition_by)
+            wanted = self._partitions_of(table, table.name) if partitions is None else partitions
+            conditions = [f"{column} = '{checked_partition(name)}'" for name in wanted]
+        reader = self._spark.read.option("pushDownPredicate", False)
+        return table.conform(reader.jdbc(self._url, table.name, predicates=conditions, properties=self._properties))
 
     def checkpoint_folder(self, job: str) -> str:
         if self._checkpoints is None:
             raise ValueError("a stream into a database needs a checkpoint folder")
         return f"{self._checkpoints}/{job}"
 
+    def tidy(self, table: Table) -> None:
+        """The database looks after its own storage."""
+
     def _settle(self, table: Table) -> dict[str, int]:
         query = (
             f"SELECT {self._quoted('writer', 'last_number')} FROM {_CHANGES.name}"
             f" WHERE {self._quoted('table_name')} = ?"
         )
-        taken = {}
-        with self._transaction() as connection, closing(connection.prepareStatement(query)) as statement:
-            statement.setString(1, table.name)
-            result = statement.executeQuery()
-            while result.next():
-                taken[result.getString(1)] = result.getLong(2)
-        return taken
+        return {writer: int(number) for writer, number in self._select(query, table.name)}
 
     def _write(
         self, table: Table, rows: DataFrame, mode: Mode, partitions: Sequence[str], change: Change | None
@@ -74,6 +75,8 @@ class JdbcStore(Store):
         self._save(table.empty(self._spark), staging, "error", _label_types(table))
         try:
             self._fill(staging, rows)
+            if partitions:
+                check_covered(self._partitions_of(table, staging), partitions)
             with self._transaction() as connection:
                 if mode is Mode.REPLACE_TABLE:
                     _execute(connection, f"DELETE FROM {table.name}")
@@ -95,10 +98,7 @@ class JdbcStore(Store):
             self._save(rows, staging, "append")
         finally:
             rows.unpersist()
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-            result.next()
-            loaded = result.getLong(1)
+        loaded = int(self._select(f"SELECT COUNT(*) FROM {staging}")[0][0])
         if loaded != expected:
             raise RuntimeError(f"staged {loaded} rows instead of {expected}; nothing was changed, so run again")
 
@@ -123,6 +123,17 @@ class JdbcStore(Store):
             writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(self._url, name, mode, self._properties)
 
+    def _partitions_of(self, table: Table, stored_as: str) -> list[str]:
+        query = f"SELECT DISTINCT {self._quoted(table.partition_by)} FROM {stored_as}"
+        return [name for (name,) in self._select(query)]
+
+    def _select(self, sql: str, *values: object) -> list[tuple[str, ...]]:
+        """The few rows of a bookkeeping query, as text."""
+        with self._transaction() as connection, _prepared(connection, sql, values) as statement:
+            result = statement.executeQuery()
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return [tuple(map(result.getString, columns)) for _ in iter(result.next, False)]
+
     def _quoted(self, *names: str) -> str:
         return ", ".join(f"{self._quote_mark}{name}{self._quote_mark}" for name in names)
 
@@ -148,7 +159,13 @@ def _label_types(table: Table) -> str | None:
 
 
 def _execute(connection, sql: str, *values: object) -> int:
+    with _prepared(connection, sql, values) as statement:
+        return statement.executeUpdate()
+
+
+@contextmanager
+def _prepared(connection, sql: str, values: Sequence[object]) -> Iterator:
     with closing(connection.prepareStatement(sql)) as statement:
         for index, value in enumerate(values, start=1):
             statement.setObject(index, value)
-        return statement.executeUpdate()
+        yield statement

@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
 class HadoopPath:
     """A file or folder, reached through the Hadoop file system API with the session's settings."""
 
-    def __init__(self, file_system, path):
-        self._file_system = file_system
-        self._path = path
+    _uri: str
+    _file_system: JavaObject
+    _java_path: JavaClass
 
     @classmethod
     def of(cls, spark: SparkSession, uri: str) -> HadoopPath:
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
+        java_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = java_path(str(uri))
         file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        return cls(file_system, file_system.makeQualified(path))
+        return cls(file_system.makeQualified(path).toString(), file_system, java_path)
 
     def __truediv__(self, name: str) -> HadoopPath:
-        return HadoopPath(self._file_system, self._path.suffix(f"/{name}"))
+        return replace(self, _uri=f"{self._uri.rstrip('/')}/{name}")
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._uri
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._uri.rpartition("/")[2]
 
     @property
     def parent(self) -> HadoopPath:
-        return HadoopPath(self._file_system, self._path.getParent())
+        return replace(self, _uri=self._uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -44,6 +50,11 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """The number of files below this folder, and their total size."""
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         if not self._file_system.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
@@ -73,3 +84,7 @@ class HadoopPath:
 
     def delete_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java_path(self._uri)

@@ -1,7 +1,8 @@
 """Output tables, and the writes that jobs make to them whether they live in folders or in a database."""
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
@@ -39,6 +40,19 @@ class Table:
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
 
+def checked_partition(name: str) -> str:
+    """A partition's name, once it is known to be safe inside a path or an SQL string."""
+    if not re.fullmatch(r"[A-Za-z0-9_+-]+", name):
+        raise ValueError(f"{name!r} cannot name a partition")
+    return name
+
+
+def check_covered(written: Iterable[str], replaced: Iterable[str]) -> None:
+    """Refuse to replace some partitions by rows that fall in others too."""
+    if outside := set(written) - set(replaced):
+        raise ValueError(f"rows fall outside the partitions being replaced: {sorted(outside)}")
+
+
 @dataclass(frozen=True)
 class Change:
     """Names a write so that it happens once: a table ignores a writer's numbers up to the last one it took."""
@@ -74,6 +88,10 @@ class Store(ABC):
     def checkpoint_folder(self, job: str) -> str:
         """Where the stream called `job` keeps its progress in feeding this store."""
 
+    @abstractmethod
+    def tidy(self, table: Table) -> None:
+        """Undo the fragmentation that many small appends cause. The table's rows stay the same."""
+
     @abstractmethod
     def _settle(self, table: Table) -> dict[str, int]:
         """Finish any interrupted write, and return the last change number taken from each writer."""

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, day_key, floor_to, sent_day, sent_ms
 from airtally.functions.ratios import poisson_surprise, smoothed_rate
-from airtally.records import notifications, provinces
 from airtally.reports.indicators import as_measures, roll_up
 from airtally.storage.store import Change, Store, Table
-from airtally.streaming.job import StreamJob, Subscription, cached
+from airtally.streaming.job import ProvinceStreamJob, Subscription, cached
 
 PULSE = Table(
     "province_pulse",
@@ -47,7 +46,7 @@ class AlertRules:
     stale_after_ms: int = HOUR_MS
 
 
-class LiveAlerts(StreamJob):
+class LiveAlerts(ProvinceStreamJob):
     """Keeps a table of `raised` and `cleared` events, judged at the end of every tick of the senders' clock.
 
     Each batch is reduced to counts per province and tick. The rules are then run again from the first tick that
@@ -57,8 +56,7 @@ class LiveAlerts(StreamJob):
     name = "live-alerts"
 
     def __init__(self, subscription: Subscription, store: Store, names: DataFrame, rules: AlertRules | None = None):
-        super().__init__(subscription, store)
-        self._names = names
+        super().__init__(subscription, store, names)
         self._rules = rules or AlertRules()
 
     def events(self) -> DataFrame:
@@ -69,11 +67,11 @@ class LiveAlerts(StreamJob):
         rules = self._rules
         # Reloaded old orders say nothing about the present, and a clock set to the future must not end all ticks.
         age = F.coalesce(sent_ms() - F.col("start_ms"), F.lit(0))
-        orders = notifications.orders(batch).where(
+        orders = self._orders(batch).where(
             (age <= rules.stale_after_ms) & (sent_ms() <= F.unix_millis(F.current_timestamp()) + rules.tick_ms)
         )
         tick = floor_to(sent_ms(), rules.tick_ms).alias("tick_ms")
-        counts = roll_up(as_measures(provinces.with_province(orders, self._names)), sent_day(), tick, "province")
+        counts = roll_up(as_measures(orders), sent_day(), tick, "province")
         with cached(PULSE.conform(counts)) as ticks:
             first_tick, days = ticks.agg(F.min("tick_ms"), F.collect_set("sent_day")).first()
             self.store.increment(PULSE, ticks, change, days)
@@ -155,11 +153,12 @@ def _with_usual(pulse: DataFrame, days: int) -> DataFrame:
 def _every_tick(pulse: DataFrame, rules: AlertRules) -> DataFrame:
     """Follow each tick with orders (`active_ms`) by its empty ticks. The newest tick is unfinished and left out."""
     active = F.col("active_ms")
+    is_active = F.col("tick_ms") == active
     next_active = F.lead(active).over(Window.partitionBy("province").orderBy(active))
     return (
         pulse.withColumnRenamed("tick_ms", "active_ms")
         .withColumn("last_ms", F.least(next_active - rules.tick_ms, active + rules.max_quiet_ms))
         .withColumn("tick_ms", F.explode(F.sequence(active, "last_ms", F.lit(rules.tick_ms))))
         .where(F.col("tick_ms") < pulse.agg(F.max("tick_ms")).scalar())
-        .withColumns({name: F.when(F.col("tick_ms") == active, F.col(name)).otherwise(0) for name in ("total", "success")})
+        .withColumns({name: F.when(is_active, F.col(name)).otherwise(0) for name in ("total", "success")})
     )

@@ -10,10 +10,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.records import notifications, provinces
 from airtally.session import default_settings
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT, Broker
 from airtally.storage.paths import HadoopPath
-from airtally.storage.store import Change, Store
+from airtally.storage.store import Change, Store, Table
 
 # State that never expires belongs on disk, and only its changes in the checkpoint.
 _STATE_SETTINGS = {
@@ -36,6 +37,11 @@ class Subscription:
     batch_seconds: int = BATCH_SECONDS
     intake_limit: int | None = INTAKE_LIMIT
 
+    @classmethod
+    def backlog(cls, broker: Broker) -> Self:
+        """All topics, as fast as the cluster can read them."""
+        return cls(broker, intake_limit=None)
+
     def messages(self, skip_to: DataFrame | None = None) -> DataFrame:
         """The stream of messages."""
         per_partition = None if self.intake_limit is None else self.intake_limit * self.batch_seconds
@@ -47,9 +53,13 @@ class StreamJob(ABC):
 
     After a failure Spark runs the last batch again. Its writes carry the same `Change` as before, so the tables
     that already took them ignore them.
+
+    Every `upkeep_every` batches, the job tidies the tables that it `appends_to`.
     """
 
     name: str
+    appends_to: Sequence[Table] = ()
+    upkeep_every = 200
     _output_mode = "append"
 
     def __init__(self, subscription: Subscription, store: Store):
@@ -70,6 +80,11 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def upkeep(self) -> None:
+        """Keep a stream that runs for months from piling up small files."""
+        for table in self.appends_to:
+            self.store.tidy(table)
+
     def _rows(self) -> DataFrame:
         """The stream whose batches `_process` gets."""
         return self.subscription.messages()
@@ -85,12 +100,25 @@ class StreamJob(ABC):
             # Batch numbers start again with a new checkpoint, so they count only together with its id.
             stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
             self._process(batch, Change(stream_id, batch_no))
+            if (batch_no + 1) % self.upkeep_every == 0:
+                self.upkeep()
 
         writer = self._rows().writeStream.outputMode(self._output_mode).foreachBatch(process).trigger(**trigger)
         with default_settings(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
+class ProvinceStreamJob(StreamJob):
+    """A stream over orders and their provinces, which come from the dictionary `names`."""
+
+    def __init__(self, subscription: Subscription, store: Store, names: DataFrame):
+        super().__init__(subscription, store)
+        self._names = names
+
+    def _orders(self, batch: DataFrame) -> DataFrame:
+        return provinces.with_province(notifications.orders(batch), self._names)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share part of a batch among several writes, and release it afterwards."""

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTE_MS, day_key, floor_to
-from airtally.records import notifications, provinces
+from airtally.records import notifications
 from airtally.reports.indicators import as_measures
 from airtally.sources.tables import ARRIVAL_ORDER
 from airtally.storage.store import Change, Store, Table
-from airtally.streaming.job import StreamJob, Subscription
+from airtally.streaming.job import ProvinceStreamJob, StreamJob, Subscription
 
 ORDER_STATE = Table(
     "order_state",
@@ -29,17 +29,18 @@ SUBSCRIBER_ACTIVITY = Table(
 )
 
 _COMPACTED = -1
+# Waiting until a day has grown by this fraction means that a row is rewritten five times at most, on average.
+_GROWTH_WORTH_COMPACTING = 0.25
 
 
 class KeyedUpsert(StreamJob):
     """Upserts by merging on read, so that a batch costs its own size and not that of the table.
 
     A batch stores one row per key it touches. `current` merges a key's rows, and `compact` stores them merged:
-    every `compact_every` batches, and once the stream has caught up.
+    during upkeep, and once the stream has caught up.
     """
 
     table: Table
-    compact_every = 200
 
     @abstractmethod
     def _contributions(self, batch: DataFrame) -> DataFrame:
@@ -53,14 +54,21 @@ class KeyedUpsert(StreamJob):
         """The table with one row per key."""
         return self._merge(self.store.read(self.table))
 
-    def compact(self) -> None:
-        """Rewrite, merged, the days that hold rows of more than one batch."""
-        spans = self.store.read(self.table).groupBy("day").agg((F.min("batch_no") < F.max("batch_no")).alias("mixed"))
-        days = self.table.partitions_in(spans.where("mixed"))
+    def compact(self, min_growth: float = 0.0) -> None:
+        """Rewrite, merged, the days that hold several batches and have grown by `min_growth` since the last time."""
+        is_compacted = F.col("batch_no") == _COMPACTED
+        has_grown = F.count_if(~is_compacted) >= F.count_if(is_compacted) * min_growth
+        is_due = (F.min("batch_no") < F.max("batch_no")) & has_grown
+        states = self.store.read(self.table).groupBy("day").agg(is_due.alias("is_due"))
+        days = self.table.partitions_in(states.where("is_due"))
         if days:
             merged = self._merge(self.store.read(self.table, days))
             self.store.replace(self.table, merged.withColumn("batch_no", F.lit(_COMPACTED)), days)
 
+    def upkeep(self) -> None:
+        self.compact(_GROWTH_WORTH_COMPACTING)
+        self.store.tidy(self.table)
+
     def catch_up(self) -> Self:
         super().catch_up().compact()
         return self
@@ -68,22 +76,16 @@ class KeyedUpsert(StreamJob):
     def _process(self, batch: DataFrame, change: Change) -> None:
         rows = self._merge(self._contributions(batch)).withColumn("batch_no", F.lit(change.number))
         self.store.append(self.table, rows, change)
-        if (change.number + 1) % self.compact_every == 0:
-            self.compact()
 
 
-class OrderState(KeyedUpsert):
+class OrderState(KeyedUpsert, ProvinceStreamJob):
     """Each request's latest outcome: that of its order with the latest end, or on a tie the last to be sent."""
 
     name = "order-state"
     table = ORDER_STATE
 
-    def __init__(self, subscription: Subscription, store: Store, names: DataFrame):
-        super().__init__(subscription, store)
-        self._names = names
-
     def _contributions(self, batch: DataFrame) -> DataFrame:
-        return provinces.with_province(notifications.orders(batch), self._names).withColumn("notifications", F.lit(1))
+        return self._orders(batch).withColumn("notifications", F.lit(1))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("end_ms", *ARRIVAL_ORDER, "province", "business_result", "fee"))

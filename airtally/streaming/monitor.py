@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.records import faults, notifications, offsets, provinces
+from airtally.records import faults, legacy, notifications, offsets, provinces
 from airtally.reports import indicators
-from airtally.reports.indicators import MEASURES, as_measures, roll_up
+from airtally.reports.indicators import MEASURES, as_measures
 from airtally.session import run_together
-from airtally.sources.tables import ARRIVAL_ORDER
+from airtally.sources.tables import PARTITION
 from airtally.storage.folder import FolderStore
 from airtally.storage.scratch import materialize
 from airtally.storage.store import TAKEOVER, Change, Store
@@ -19,16 +19,29 @@ from airtally.streaming.job import StreamJob, Subscription, cached
 DEFAULT_GROUP = "monitor-main"
 
 
+def take_over(store: Store, offset_hashes: DataFrame, day_hashes: DataFrame) -> None:
+    """Start a store from the offsets and day counters of an earlier installation. A second call does nothing."""
+    run_together(
+        day_hashes.sparkSession,
+        [
+            partial(store.replace, offsets.OFFSETS, offset_hashes, change=TAKEOVER),
+            partial(store.replace, indicators.DAY_TOTALS, legacy.day_counters(day_hashes), change=TAKEOVER),
+        ],
+    )
+
+
 class DayCounter(StreamJob):
     """A consumer group that keeps the day totals.
 
-    Each batch is parsed once. Its faulty messages go to the quarantine and its orders into the tables, and only
-    then are its offsets committed. `before_commit` is called with the batch number between those two steps.
+    Each batch is read and parsed once. Its faulty messages go to the quarantine and its orders into the tables,
+    and only then are its offsets committed. `before_commit` is called with the batch number between those steps.
 
     A stream without a checkpoint starts at the group's stored offsets, and at the earliest message of partitions
     that have none.
     """
 
+    appends_to = (faults.QUARANTINE,)
+
     def __init__(
         self,
         subscription: Subscription,
@@ -41,9 +54,9 @@ class DayCounter(StreamJob):
         self._group = group
         self._before_commit = before_commit
 
-    def _totals(self, measures: DataFrame) -> DataFrame:
-        """A batch's measures at the finest grain that any table needs."""
-        return roll_up(measures, "day")
+    def _summary(self, batch: DataFrame) -> DataFrame:
+        """A batch reduced to the finest grain that any table needs."""
+        return _summarize(batch, day=F.col("day"))
 
     def _updates(self, totals: DataFrame, change: Change, days: Sequence[str]) -> list[Callable[[], None]]:
         """The independent writes that bring the tables up to date."""
@@ -55,17 +68,20 @@ class DayCounter(StreamJob):
         origin = FolderStore(self.spark, f"{self.store.checkpoint_folder(self.name)}/origin")
         origin.replace(offsets.OFFSETS, self.store.read(offsets.OFFSETS), change=TAKEOVER)
         positions = offsets.positions(origin.read(offsets.OFFSETS), self._group)
+        if positions.isEmpty():
+            return self.subscription.messages()
         return offsets.unread(self.subscription.messages(skip_to=positions), positions)
 
     def _process(self, batch: DataFrame, change: Change) -> None:
-        with cached(_checked(batch)) as checked:
-            with cached(self._totals(checked.where("is_order"))) as totals:
-                days = indicators.DAY_TOTALS.partitions_in(totals)
-                quarantine = partial(self.store.append, faults.QUARANTINE, faults.quarantined(checked), change)
-                run_together(self.spark, [quarantine, *self._updates(totals, change, days)])
+        with cached(self._summary(batch)) as summary:
+            totals = summary.where("is_order")
+            days = indicators.DAY_TOTALS.partitions_in(totals)
+            faulty = faults.quarantined(summary.select(*PARTITION, "is_order", "fault.*"))
+            quarantine = partial(self.store.append, faults.QUARANTINE, faulty, change)
+            run_together(self.spark, [quarantine, *self._updates(totals, change, days)])
             if self._before_commit:
                 self._before_commit(change.number)
-            offsets.commit(self.store, self._group, checked, change)
+            offsets.commit(self.store, self._group, summary, change)
 
 
 class Monitor(DayCounter):
@@ -86,26 +102,35 @@ class Monitor(DayCounter):
         super().__init__(subscription, store, group, before_commit)
         self._names = materialize(names)
 
-    def _totals(self, measures: DataFrame) -> DataFrame:
-        return roll_up(provinces.with_province(measures, self._names), "day", "hour", "minute", "province")
+    def _summary(self, batch: DataFrame) -> DataFrame:
+        hours = _summarize(
+            batch, hour=F.col("hour"), on_clock=indicators.is_on_clock(), province_code=F.col("province_code")
+        )
+        return provinces.with_province(hours, self._names).withColumn("day", F.col("hour").substr(1, 8))
 
     def _updates(self, totals: DataFrame, change: Change, days: Sequence[str]) -> list[Callable[[], None]]:
         increment = partial(self.store.increment, change=change, partitions=days)
         return [
             *super()._updates(totals, change, days),
-            partial(increment, indicators.HOUR_PROVINCE_FAILURES, indicators.hour_province_failures(totals)),
-            partial(increment, indicators.HOUR_PAID, indicators.hour_paid(totals)),
-            partial(self.store.merge, indicators.PROVINCE_SUCCESS_RATE, totals, _rank_anew, change),
+            lambda: increment(indicators.HOUR_PROVINCE_FAILURES, indicators.hour_province_failures(totals)),
+            lambda: increment(indicators.HOUR_PAID, indicators.hour_paid(totals.where("on_clock"))),
+            lambda: self.store.merge(indicators.PROVINCE_SUCCESS_RATE, totals, _rank_anew, change),
         ]
 
 
-def _checked(batch: DataFrame) -> DataFrame:
-    """All that the outputs need of a batch. Payloads, which make up most of it, are kept for faulty messages only."""
+def _summarize(batch: DataFrame, **grain: Column) -> DataFrame:
+    """All that the outputs need of a batch, as one aggregate.
+
+    Orders are totalled per partition and `grain`, each row carrying the highest `msg_offset` behind it. Only a
+    faulty message stays a row of its own, with its payload in the struct `fault`.
+    """
+    is_order = F.col("is_order")
+    keys = [F.when(is_order, key).alias(name) for name, key in grain.items()]
+    fault = F.when(F.col("reasons").isNotNull(), F.struct("msg_offset", "sent_at", "payload", "reasons"))
     return (
-        as_measures(notifications.parse(batch))
-        .withColumn("reasons", faults.fault_reasons())
-        .withColumn("payload", F.when(F.col("reasons").isNotNull(), F.col("payload")))
-        .select(*ARRIVAL_ORDER, "payload", "reasons", "is_order", "day", "hour", "minute", "province_code", *MEASURES)
+        as_measures(faults.with_reasons(notifications.parse(batch)))
+        .groupBy(*PARTITION, is_order, *keys, fault.alias("fault"))
+        .agg(F.max("msg_offset").alias("msg_offset"), *(F.sum(name).alias(name) for name in MEASURES))
     )
 
 

@@ -1,7 +1,5 @@
 """Pairing submits with their notifications as both stream in."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from airtally.streaming.job import StreamJob, Subscription, cached
 
 REQUEST_EVENTS = Table(
     "request_events",
-    "sent_day string, request_id string, sent_at timestamp, is_submit boolean, is_success boolean",
+    "sent_day string, request_id string, sent_at timestamp, sent_ms bigint, is_submit boolean, is_success boolean",
     partition_by="sent_day",
 )
 ANSWERED_SUBMITS = Table(
@@ -27,10 +25,11 @@ class SubmitPairing(StreamJob):
     """Matches each submit with the orders of its request that were sent at most `within_ms` before or after it.
 
     Spark's own outer join of two streams needs watermarks, which would drop a half that is read late. Here both
-    halves are stored, and each batch is matched with itself and with the stored days around it.
+    halves are stored, and each batch is matched with itself and with the stored halves sent around the same time.
     """
 
     name = "submit-pairing"
+    appends_to = (ANSWERED_SUBMITS, REQUEST_EVENTS)
 
     def __init__(self, subscription: Subscription, store: Store, within_ms: int = 10 * MINUTE_MS):
         if not 0 < within_ms <= DAY_MS // 2:
@@ -46,18 +45,21 @@ class SubmitPairing(StreamJob):
         return answered.unionByName(unanswered, allowMissingColumns=True)
 
     def _process(self, batch: DataFrame, change: Change) -> None:
-        events = notifications.orders_and_submits(batch).select("*", sent_day())
+        events = notifications.orders_and_submits(batch).select("*", sent_day(), sent_ms().alias("sent_ms"))
         with cached(REQUEST_EVENTS.conform(events)) as new:
-            earlier = self.store.read(REQUEST_EVENTS, self._days_in_reach(new))
+            earlier = self._stored_in_reach(new)
             matches = self._match(new, earlier.unionByName(new)).unionByName(self._match(earlier, new))
             # In this order, the stored events never include a batch whose matches are still to be written.
             self.store.append(ANSWERED_SUBMITS, matches, change)
             self.store.append(REQUEST_EVENTS, new, change)
 
-    def _days_in_reach(self, events: DataFrame) -> Sequence[str]:
-        reach = F.array(*(floor_to(sent_ms() + shift, DAY_MS) for shift in (-self._within_ms, self._within_ms)))
-        days = events.select(F.explode(reach).alias("day_ms")).distinct()
-        return REQUEST_EVENTS.partitions_in(days.select(day_key(F.col("day_ms")).alias("sent_day")))
+    def _stored_in_reach(self, events: DataFrame) -> DataFrame:
+        """The stored events that `events` may match. Their time span lets the scan skip most files of a day."""
+        first, last = F.col("first_ms") - self._within_ms, F.col("last_ms") + self._within_ms
+        days_touched = F.flatten(F.collect_list(F.array(day_key(first), "sent_day", day_key(last))))
+        spans = events.groupBy("sent_day").agg(F.min("sent_ms").alias("first_ms"), F.max("sent_ms").alias("last_ms"))
+        days, first_ms, last_ms = spans.agg(F.array_distinct(days_touched), F.min(first), F.max(last)).first()
+        return self.store.read(REQUEST_EVENTS, days).where(F.col("sent_ms").between(first_ms, last_ms))
 
     def _match(self, submit_events: DataFrame, order_events: DataFrame) -> DataFrame:
         """Join on the request and a time slot, so that an often repeated request meets only its nearby repeats."""

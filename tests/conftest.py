@@ -1,22 +1,28 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from airtally.session import build_session
 from tests.support.awkward import write_awkward_data
+from tests.support.tables import write_data
 
 pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Tests run many short jobs over many small files, which quick compiling and no checksums speed up.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -37,6 +43,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data(tmp_path_factory.mktemp("empty"), province_lines=[])
+
+
+@pytest.fixture
+def database_url(spark, tmp_path_factory) -> str:
+    """A new Derby database in the memory of Spark's own process. It is no server and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.getbasetemp() / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
 def data_dir(request) -> str:
     """Both data sets in turn."""

@@ -1,7 +1,8 @@
 """Building small input tables. Every payload, subscriber number and province here is made up for the tests."""
 
 import json
-from collections.abc import Iterable, Sequence
+import shutil
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -90,3 +91,20 @@ def write_data(folder: Path, **tables: Sequence[tuple]) -> str:
     for name in _COLUMNS:
         add_rows(folder, name, tables.get(name, []))
     return str(folder)
+
+
+def file_by_file(data_dir: str, folder: Path) -> Iterator[str]:
+    """Copy a data folder, pausing after each file of messages to yield the copy."""
+    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns("topup_messages.parquet"))
+    (folder / "topup_messages.parquet").mkdir()
+    for file in sorted(Path(data_dir, "topup_messages.parquet").iterdir()):
+        shutil.copyfile(file, folder / "topup_messages.parquet" / file.name)
+        yield str(folder)
+
+
+def forget_last_commit(output: Path) -> None:
+    """Leave a stream's checkpoint as if it had died after its last batch's writes, so that it replays that batch."""
+    (commits,) = output.glob("_checkpoints/*/commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)

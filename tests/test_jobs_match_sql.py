@@ -11,3 +11,12 @@ JOBS_WITH_SQL = [name for name in jobs() if defining_sql(name)]
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(jobs()[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_job_copes_with_empty_tables(spark, empty_dir, name):
+    result = jobs()[name](spark, empty_dir)
+    if name in JOBS_WITH_SQL:
+        assert_matches_sql(result, name, empty_dir)
+    else:
+        assert result.isEmpty()

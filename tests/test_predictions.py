@@ -74,9 +74,10 @@ def test_risk_features_use_only_other_requests_sent_before_the_start(spark, tmp_
     assert features_given("known", [(before, failure(before, 1))]) != alone
 
 
-def test_training_needs_orders(spark, tmp_path):
-    with pytest.raises(ValueError, match="no orders to train on"):
-        modelling.duration_model(spark, write_data(tmp_path, topup_messages=on_partition([notification()])))
+def test_without_history_the_models_predict_their_priors(spark, tmp_path):
+    data_dir = write_data(tmp_path, topup_messages=on_partition([notification()]))
+    assert modelling.duration_model(spark, data_dir).first().predicted_ms == pytest.approx(1000, rel=0.05)
+    assert modelling.failure_risk_model(spark, data_dir).first().risk == pytest.approx(0.08, rel=0.05)
 
 
 def test_forecast_covers_every_hour_of_the_trained_provinces(spark, data_dir):
