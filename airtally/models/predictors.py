@@ -1,16 +1,15 @@
 """Models that predict, at the moment a top-up starts, whether it will fail and how long it will take.
 
-Categories are hashed rather than indexed, so missing and unseen values need no special handling and no
-vocabulary has to be gathered. The fitted models are plain MLlib pipelines.
+An order's categories become words such as `channel=web`, so missing and unseen values need no special handling and
+every coefficient has a readable name. The fitted models are plain MLlib pipelines.
 """
 
 import math
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +21,6 @@ from airtally.session import run_together
 from airtally.sources.tables import POSITION
 from airtally.storage.scratch import materialize
 
-_HASHED_FEATURES = 1 << 14
-_OWN_FEATURES = ("province", "channel", "hour_of_day", "amount_band")
 # For what orders have in common: the features made of their outcomes, and how many minutes back each one looks.
 _RECENT_OUTCOMES = {"province": {"province_now": 10, "province_lately": 45}, "channel": {"channel_lately": 45}}
 _RECENT_FEATURES = [name for spans in _RECENT_OUTCOMES.values() for name in spans]
@@ -45,7 +42,9 @@ def risk_features(timed_orders: DataFrame) -> DataFrame:
     """
     is_failure = (~F.col("is_success")).alias("is_failure")
     orders = materialize(
-        timed_orders.select(*POSITION, "start_ms", "sent_at", "subscriber_no", is_failure, *_own_features())
+        timed_orders.select(
+            *POSITION, "start_ms", "sent_at", "subscriber_no", "province", _channel(), _traits(), is_failure
+        )
     )
     orders = orders.withColumn("is_news", (sent_ms() - F.col("start_ms")).between(0, _FRESH_MS))
     rows = orders.withColumn("minute_ms", floor_to(F.col("start_ms"), MINUTE_MS))
@@ -58,9 +57,9 @@ def risk_features(timed_orders: DataFrame) -> DataFrame:
 
 def fit_risk(features: DataFrame) -> PipelineModel:
     """Fit a logistic regression of `is_failure` on the rows of `risk_features`."""
-    inputs = [*_OWN_FEATURES, *_RECENT_FEATURES, "is_retry"]
     labelled = features.withColumn("label", F.col("is_failure").cast("double"))
-    return _fit(inputs, LogisticRegression(family="binomial"), labelled, {1.0: _PRIOR_RATE, 0.0: 1 - _PRIOR_RATE})
+    prior = {1.0: _PRIOR_RATE, 0.0: 1 - _PRIOR_RATE}
+    return _fit(LogisticRegression(family="binomial"), labelled, [*_RECENT_FEATURES, "is_retry"], prior)
 
 
 def predict_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -95,14 +94,14 @@ def risk_quality(predicted: DataFrame, training: DataFrame) -> DataFrame:
 def duration_features(measured_orders: DataFrame) -> DataFrame:
     """Per order with a positive duration: its position, `start_ms`, `cost_ms` and own details."""
     positive = measured_orders.where(F.col("cost_ms") > 0)
-    return materialize(positive.select(*POSITION, "start_ms", "cost_ms", *_own_features()))
+    return materialize(positive.select(*POSITION, "start_ms", "cost_ms", _traits()))
 
 
 def fit_duration(features: DataFrame) -> PipelineModel:
     """Fit the logarithm of `cost_ms` with the Huber loss, which the few queued top-ups cannot pull upwards."""
     to_nearest_percent = features.withColumn("label", F.rint(F.log("cost_ms") * 100) / 100)
     prior = {math.log(duration): 1 / len(_PRIOR_DURATIONS_MS) for duration in _PRIOR_DURATIONS_MS}
-    return _fit(_OWN_FEATURES, LinearRegression(loss="huber", epsilon=1.1), to_nearest_percent, prior)
+    return _fit(LinearRegression(loss="huber", epsilon=1.1), to_nearest_percent, [], prior)
 
 
 def predict_duration(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -119,14 +118,19 @@ def duration_quality(predicted: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _own_features() -> list[Column]:
-    doublings = F.floor(F.log2(F.greatest(F.col("amount").cast("double"), F.lit(1.0))))
-    return [
-        F.col("province"),
-        F.coalesce("channel_code", F.lit("")).alias("channel"),
-        hour_of_day(F.col("start_ms")).cast("string").alias("hour_of_day"),
-        doublings.cast("string").alias("amount_band"),
-    ]
+def _channel() -> Column:
+    return F.coalesce("channel_code", F.lit("")).alias("channel")
+
+
+def _traits() -> Column:
+    """An order's own details, as an array of words."""
+    details = {
+        "province": F.col("province"),
+        "channel": _channel(),
+        "hour": hour_of_day(F.col("start_ms")),
+        "amount_doublings": F.floor(F.log2(F.greatest(F.col("amount").cast("double"), F.lit(1.0)))),
+    }
+    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in details.items())).alias("traits")
 
 
 def _recent_log_odds(orders: DataFrame, key: str) -> DataFrame:
@@ -178,17 +182,20 @@ def _with_retry_flag(orders: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def _fit(inputs: Sequence[str], regression: Estimator, labelled: DataFrame, prior: dict[float, float]) -> PipelineModel:
+def _fit(regression: Estimator, labelled: DataFrame, numbers: list[str], prior: dict[float, float]) -> PipelineModel:
     """Train on one weighted row per distinct example, so that an iteration costs far less than a pass over the orders.
 
     `prior` maps labels to weights that count as one more order, which keeps predictions finite where the history
     is empty or all alike. The ridge penalty matters for a few thousand orders and fades as there are more.
     """
     beliefs = F.create_map(*(F.lit(part) for entry in prior.items() for part in entry))
-    assumed = labelled.sparkSession.range(0, 1, 1, 1).select(F.explode(beliefs).alias("label", "orders"))
-    seen = labelled.groupBy(*inputs, "label").agg(F.count("*").alias("orders"))
-    examples = materialize(seen.unionByName(assumed, allowMissingColumns=True))
+    assumed = labelled.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(["prior"]).alias("traits"), F.explode(beliefs).alias("label", "orders")
+    )
+    seen = labelled.groupBy("traits", *numbers, "label").agg(F.count("*").alias("orders"))
+    examples = materialize(seen.unionByName(assumed, allowMissingColumns=True).fillna(0.0))
     ridge = _RIDGE_ORDERS / examples.agg(F.sum("orders")).first()[0]
     regression.setParams(weightCol="orders", regParam=ridge, maxIter=40, tol=1e-4)
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    flags = CountVectorizer(inputCol="traits", outputCol="flags")
+    features = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
+    return Pipeline(stages=[flags, features, regression]).fit(examples)

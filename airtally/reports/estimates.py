@@ -81,6 +81,8 @@ def heavy_subscribers(orders: DataFrame, share: float, tolerance: float) -> Data
             F.count("*").alias("all_orders"),
             F.call_function("approx_top_k_accumulate", F.col("subscriber_no"), F.lit(tracked)).alias("sketch"),
         )
+        # Without a key, a task that gets no sketch would pass on an empty one, which Spark cannot serialize.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("all_orders").alias("all_orders"),
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),

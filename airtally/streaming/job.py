@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -103,9 +106,9 @@ class StreamJob(ABC):
             if (batch_no + 1) % self.upkeep_every == 0:
                 self.upkeep()
 
-        writer = self._rows().writeStream.outputMode(self._output_mode).foreachBatch(process).trigger(**trigger)
-        with default_settings(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", str(checkpoint)).start()
+        writer = self._rows().writeStream.outputMode(self._output_mode).trigger(**trigger)
+        with _STARTING, default_settings(self.spark, _STATE_SETTINGS):
+            return writer.foreachBatch(process).option("checkpointLocation", str(checkpoint)).start()
 
 
 class ProvinceStreamJob(StreamJob):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.plans import audits, service
 from airtally.reports import estimates
+from airtally.session import default_settings
 from airtally.sources.tables import POSITION
 from airtally.storage.folder import FolderStore
 from tests.support.compare import rows_of, select
@@ -110,6 +111,12 @@ def test_heavy_subscribers_are_found_in_any_order_among_many_light_ones(spark, p
     assert_heavy_within_bounds(estimates.heavy_subscribers(orders, 0.005, 0.001), counts)
 
 
+def test_heavy_subscribers_are_found_when_some_tasks_get_nothing(spark):
+    orders = spark.range(0, 10, 1, 1).selectExpr("'only' as subscriber_no")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_heavy_within_bounds(estimates.heavy_subscribers(orders.repartition(2), 0.005, 0.001), Counter(only=10))
+
+
 def test_sample_draws_fairly_from_every_group(spark, data_dir):
     orders = select(
         data_dir,

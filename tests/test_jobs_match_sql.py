@@ -4,17 +4,26 @@ import pytest
 
 from airtally.plans.catalog import defining_sql, jobs
 from tests.support.compare import assert_matches_sql
+from tests.support.concurrency import side_by_side
 
 JOBS_WITH_SQL = [name for name in jobs() if defining_sql(name)]
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(jobs()[name](spark, data_dir), name, data_dir)
+@side_by_side
+def test_job_matches_its_sql_on_awkward_rows(request, spark, awkward_dir, name):
+    assert_matches_sql(jobs()[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+@side_by_side
+def test_job_matches_its_sql_on_sample_traffic(request, spark, sample_dir, name):
+    assert_matches_sql(jobs()[name](spark, sample_dir), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
+@side_by_side
+def test_job_copes_with_empty_tables(request, spark, empty_dir, name):
     result = jobs()[name](spark, empty_dir)
     if name in JOBS_WITH_SQL:
         assert_matches_sql(result, name, empty_dir)

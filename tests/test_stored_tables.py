@@ -10,6 +10,7 @@ from airtally.records import faults, order_table, provinces
 from airtally.reports import indicators
 from airtally.storage.folder import FolderStore
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.concurrency import side_by_side
 
 RERUN_JOBS = [
     "base_measures",
@@ -37,9 +38,11 @@ def data_files(folder) -> set:
 
 
 @pytest.mark.parametrize("name", RERUN_JOBS)
-def test_a_second_run_gives_the_same_table(spark, awkward_dir, tmp_path, name):
-    jobs()[name](spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(jobs()[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
+@side_by_side
+def test_a_second_run_gives_the_same_table(request, spark, awkward_dir, tmp_path_factory, name):
+    output = str(tmp_path_factory.mktemp(name))
+    jobs()[name](spark, awkward_dir, output)
+    assert_matches_sql(jobs()[name](spark, awkward_dir, output), name, awkward_dir)
 
 
 def test_a_second_backfill_inserts_and_changes_nothing(spark, awkward_dir, tmp_path):
@@ -78,5 +81,6 @@ def orders_only_dir(spark, awkward_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", ORDER_REPORTS)
-def test_reports_need_no_messages_once_the_order_table_is_there(spark, awkward_dir, orders_only_dir, name):
+@side_by_side
+def test_reports_need_no_messages_once_the_order_table_is_there(request, spark, awkward_dir, orders_only_dir, name):
     assert_matches_sql(jobs()[name](spark, orders_only_dir), name, awkward_dir)

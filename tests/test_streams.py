@@ -16,6 +16,7 @@ from airtally.streaming.keyed import OrderState
 from airtally.streaming.pairing import SubmitPairing
 from airtally.streaming.totals import CorrectedProvinceTotals, SlidingFailureRate
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.concurrency import side_by_side
 from tests.support.tables import (
     NOON,
     add_rows,
@@ -42,9 +43,11 @@ INCREMENTAL_JOBS = [
 
 
 @pytest.mark.parametrize("name", INCREMENTAL_JOBS)
-def test_batches_restarts_and_a_replay_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
-    output = tmp_path / "output"
-    for run, growing_dir in enumerate(file_by_file(awkward_dir, tmp_path / "data")):
+@side_by_side
+def test_batches_restarts_and_a_replay_do_not_change_the_result(request, spark, awkward_dir, tmp_path_factory, name):
+    folder = tmp_path_factory.mktemp(name)
+    output = folder / "output"
+    for run, growing_dir in enumerate(file_by_file(awkward_dir, folder / "data")):
         if run == 2:
             forget_last_commit(output)
         result = jobs()[name](spark, growing_dir, str(output))
