@@ -14,6 +14,11 @@ def smoothed_rate(events: Column, trials: Column) -> Column:
     return (events + 1) / (trials + 2)
 
 
+def shrunk_rate(events: Column, trials: Column, towards: Column, prior_trials: int = 20) -> Column:
+    """`events / trials`, pulled `towards` another rate as if that had been seen in `prior_trials` more trials."""
+    return (events + towards * prior_trials) / (trials + prior_trials)
+
+
 def binomial_z(events: Column, trials: Column, rate: Column) -> Column:
     """How many standard deviations `events` lies above what `trials` at `rate` should give."""
     return (events - trials * rate) / F.sqrt(trials * rate * (1 - rate))

@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import HOUR_MS, floor_to, hour_key
-from airtally.functions.ratios import poisson_surprise, smoothed_rate
+from airtally.functions.clock import HOUR_MS, floor_to, hour_key, hour_of_day
+from airtally.functions.ratios import poisson_surprise, shrunk_rate, smoothed_rate
 from airtally.operators.ranking import top_per_group
 from airtally.reports.indicators import as_measures, failures, roll_up, success_pct
 from airtally.storage.scratch import materialize
@@ -17,6 +17,7 @@ MISSING = "(none)"
 _DIMENSIONS = ("province", "channel_code", "business_result")
 # Stands in for the expectation of a result code that calm hours never show.
 _LEAST_EXPECTED = 0.5
+_DAYS_FOR_A_MEDIAN = 3
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def root_causes(timed_orders: DataFrame, rules: IncidentRules) -> DataFrame:
     """One row per incident and cause, the strongest at `place` 1.
 
     A cause names any of province, channel and result code; null means all, and `(none)` a missing value.
-    `expected_failures` is what the cause's traffic gives in calm hours, and `explained_share` its part of the
+    `expected_failures` is what the cause's traffic usually gives, and `explained_share` its part of the
     incident's failures beyond the usual rate. A failure counts for the first cause that covers it.
     """
     labelled = as_measures(timed_orders).fillna(MISSING, subset=list(_DIMENSIONS))
@@ -47,13 +48,26 @@ def root_causes(timed_orders: DataFrame, rules: IncidentRules) -> DataFrame:
         F.max("hour_ms").alias("last_ms"),
         F.sum("total").alias("total"),
         F.sum("success").alias("success"),
-        F.max("usual_rate").alias("usual_rate"),
+        F.max("calm_rate").alias("calm_rate"),
+        (F.sum(F.col("total") * F.col("usual_rate")) / F.sum("total")).alias("usual_rate"),
         F.sum(failures() - F.col("total") * F.col("usual_rate")).alias("excess"),
     )
     periods = cells.join(bad_hours.select("hour_ms", "incident_ms"), "hour_ms", "left")
-    evidence = _against_calm_hours(materialize(roll_up(periods, "incident_ms", *_DIMENSIONS)))
-    to_explain = incidents.select("incident_ms", (F.col("excess") * rules.coverage).alias("to_explain"))
-    causes = _choose_causes(materialize(evidence.join(to_explain, "incident_ms")), rules)
+    evidence = (
+        _against_calm_hours(materialize(roll_up(periods, "incident_ms", *_DIMENSIONS)))
+        .join(incidents, "incident_ms")
+        .select(
+            "incident_ms",
+            *_DIMENSIONS,
+            "observed",
+            (F.col("expected") * F.col("usual_rate") / F.col("calm_rate")).alias("expected"),
+            (F.col("excess") * rules.coverage).alias("to_explain"),
+        )
+    )
+    causes = _choose_causes(materialize(evidence), rules)
+    explained = F.col("observed") - F.col("expected")
+    # An outage crowds out the everyday failures, so its causes may add up to more than the net excess.
+    all_excess = F.greatest("excess", F.sum(explained).over(Window.partitionBy("incident_ms")))
     return causes.join(incidents, "incident_ms").select(
         hour_key(F.col("incident_ms")).alias("first_hour"),
         hour_key(F.col("last_ms")).alias("last_hour"),
@@ -64,22 +78,31 @@ def root_causes(timed_orders: DataFrame, rules: IncidentRules) -> DataFrame:
         *_DIMENSIONS,
         F.col("observed").alias("failures"),
         F.col("expected").alias("expected_failures"),
-        ((F.col("observed") - F.col("expected")) / F.col("excess")).alias("explained_share"),
+        (explained / all_excess).alias("explained_share"),
     )
 
 
 def _bad_hours(hours: DataFrame, rules: IncidentRules) -> DataFrame:
-    """The hours of all incidents, each with its incident's first hour as `incident_ms`."""
-    expected = F.col("total") * F.col("usual_rate")
-    is_bad = (failures() - expected >= F.col("total") * rules.min_drop) & (
-        poisson_surprise(failures(), expected) >= rules.min_surprise
-    )
+    """The hours of all incidents, each with its incident's first hour as `incident_ms`.
+
+    `calm_rate` is the failure rate outside incidents. `usual_rate` is that of the median day at the same hour, since
+    failures that are commoner every night are no incident.
+    """
+
+    def is_bad(rate: str) -> Column:
+        expected = F.col("total") * F.col(rate)
+        is_large = failures() - expected >= F.col("total") * rules.min_drop
+        return is_large & (poisson_surprise(failures(), expected) >= rules.min_surprise)
 
     def against(calm: DataFrame) -> DataFrame:
-        return hours.withColumn("usual_rate", calm.agg(smoothed_rate(F.sum(failures()), F.sum("total"))).scalar())
+        return hours.withColumn("calm_rate", calm.agg(smoothed_rate(F.sum(failures()), F.sum("total"))).scalar())
 
+    same_hour = Window.partitionBy(hour_of_day(F.col("hour_ms")))
+    typical = shrunk_rate(F.median(failures()).over(same_hour), F.median("total").over(same_hour), F.col("calm_rate"))
+    usual_rate = F.when(F.count("*").over(same_hour) >= _DAYS_FOR_A_MEDIAN, typical).otherwise(F.col("calm_rate"))
     # Large incidents raise the overall rate enough to hide small ones, so the rate is taken again without them.
-    bad = against(against(hours).where(~is_bad)).where(is_bad)
+    rated = against(against(hours).where(~is_bad("calm_rate"))).withColumn("usual_rate", usual_rate)
+    bad = rated.where(is_bad("usual_rate"))
     in_time = Window.orderBy("hour_ms")
     continues = F.lag("hour_ms").over(in_time).eqNullSafe(F.col("hour_ms") - HOUR_MS)
     return bad.withColumn("incident_ms", F.max(F.when(~continues, F.col("hour_ms"))).over(in_time))

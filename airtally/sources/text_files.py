@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.storage.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_LINE_BITS_PER_PIECE = 20
+_LINE_BITS_PER_PIECE = 17
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], line_break: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_br
 
 
 def restore_text_files(lines: DataFrame, folder: str) -> None:
-    """Write numbered lines back as text files with LF breaks, a long file in pieces of about a million lines."""
+    """Write numbered lines back as text files with LF breaks, a long file in pieces of 131,072 lines."""
     piece = Window.partitionBy("file_name", "piece").orderBy("line_no")
     text = F.col("line_text")
     # Readers drop one byte order mark at the start of a file, so a first line that has its own needs a second.

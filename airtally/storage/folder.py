@@ -51,13 +51,13 @@ class FolderStore(Store):
 
     def tidy(self, table: Table) -> None:
         """Rewrite the partitions that consist of small files. The larger one grows, the rarer that becomes."""
-        self._settle(table)
+        self.settle(table)
         folder = self._root / table.name
         partitions = [name for name in _data_names(folder) if name.startswith(f"{table.partition_by}=")]
         scattered = [name.partition("=")[2] for name in partitions if _is_scattered(folder / name)]
         self.replace(table, self.read(table, scattered), scattered)
 
-    def _settle(self, table: Table) -> dict[str, int]:
+    def settle(self, table: Table) -> dict[str, int]:
         commit = self._last_commit(table)
         if commit is None:
             return {}

@@ -59,7 +59,7 @@ class JdbcStore(Store):
     def tidy(self, table: Table) -> None:
         """The database looks after its own storage."""
 
-    def _settle(self, table: Table) -> dict[str, int]:
+    def settle(self, table: Table) -> dict[str, int]:
         query = (
             f"SELECT {self._quoted('writer', 'last_number')} FROM {_CHANGES.name}"
             f" WHERE {self._quoted('table_name')} = ?"

@@ -93,7 +93,7 @@ class Store(ABC):
         """Undo the fragmentation that many small appends cause. The table's rows stay the same."""
 
     @abstractmethod
-    def _settle(self, table: Table) -> dict[str, int]:
+    def settle(self, table: Table) -> dict[str, int]:
         """Finish any interrupted write, and return the last change number taken from each writer."""
 
     @abstractmethod
@@ -121,7 +121,7 @@ class Store(ABC):
 
     def insert_missing(self, table: Table, rows: DataFrame, on: Sequence[str]) -> None:
         """Add those of `rows` whose `on` columns match no stored row."""
-        self._settle(table)
+        self.settle(table)
         self.append(table, rows.join(self.read(table).select(*on).distinct(), list(on), "left_anti"))
 
     def merge(
@@ -158,7 +158,7 @@ class Store(ABC):
         )
 
     def _is_due(self, table: Table, change: Change | None) -> bool:
-        taken = self._settle(table)
+        taken = self.settle(table)
         return change is None or change.number > taken.get(change.writer, -1)
 
     def _replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None, change: Change | None) -> None:

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, day_key, floor_to, sent_day, sent_ms
-from airtally.functions.ratios import poisson_surprise, smoothed_rate
+from airtally.functions.ratios import poisson_surprise, shrunk_rate, smoothed_rate
 from airtally.reports.indicators import as_measures, roll_up
 from airtally.storage.store import Change, Store, Table
 from airtally.streaming.job import ProvinceStreamJob, Subscription, cached
@@ -26,7 +26,7 @@ ALERT_EVENTS = Table(
 
 @dataclass(frozen=True)
 class AlertRules:
-    """When alerts are raised and cleared. What is usual for a province is taken from the `baseline_days` before.
+    """When alerts are raised and cleared. What is usual is taken from the same hour of the `baseline_days` before.
 
     `failure_rate` is raised when the failures of the last `recent_ms` are `raise_ratio` times the usual number
     and too many to be chance, and cleared when they fall to `clear_ratio` times that number.
@@ -104,7 +104,7 @@ def verdicts(pulse: DataFrame, rules: AlertRules) -> DataFrame:
         _verdict("failure_rate", failure_rate, failed, usual), _verdict("silence", silence, F.col("success"), missed)
     )
     return (
-        _every_tick(_with_usual(pulse, rules.baseline_days), rules)
+        _with_usual(_every_tick(pulse, rules), pulse, rules.baseline_days)
         .withColumn("elsewhere", F.sum("success").over(Window.partitionBy("tick_ms")) - F.col("success"))
         .withColumns(
             {
@@ -133,21 +133,39 @@ def _verdict(alert: str, event: Column, observed: Column, expected: Column) -> C
     )
 
 
-def _with_usual(pulse: DataFrame, days: int) -> DataFrame:
-    """Add the province's failure rate on the days before, and its successes then relative to all the others'."""
-    ticks = pulse.withColumn("day_ms", floor_to(F.col("tick_ms"), DAY_MS))
-    following_days = F.sequence(F.col("day_ms") + DAY_MS, F.col("day_ms") + days * DAY_MS, F.lit(DAY_MS))
-    before = roll_up(
-        roll_up(ticks, "province", "day_ms").withColumn("day_ms", F.explode(following_days)), "province", "day_ms"
-    )
+def _with_usual(ticks: DataFrame, pulse: DataFrame, days: int) -> DataFrame:
+    """Add the province's `usual_rate` of failures at this hour, and its `usual_weight` relative to all the others.
+
+    Failures are commoner at night, and every province has a daily rhythm of its own. Taking the median day keeps an
+    earlier outage from passing for usual; where an hour has few orders, the rate of whole days stands in.
+    """
     total, success = F.col("total"), F.col("success")
-    usual = before.select(
-        "province",
-        "day_ms",
-        smoothed_rate(total - success, total).alias("usual_rate"),
-        F.try_divide(success, F.sum(success).over(Window.partitionBy("day_ms")) - success).alias("usual_weight"),
+    periods = {"day_ms": floor_to(F.col("tick_ms"), DAY_MS), "hour_ms": floor_to(F.col("tick_ms"), HOUR_MS)}
+
+    def on_days_before(period: str) -> GroupedData:
+        following = F.sequence(F.col(period) + DAY_MS, F.col(period) + days * DAY_MS, F.lit(DAY_MS))
+        totals = roll_up(pulse, "province", periods[period].alias(period))
+        return totals.withColumn(period, F.explode(following)).groupBy("province", period)
+
+    whole_days = on_days_before("day_ms").agg(smoothed_rate(F.sum(total - success), F.sum(total)).alias("day_rate"))
+    successes = F.col("successes")
+    elsewhere = F.sum(successes).over(Window.partitionBy("hour_ms")) - successes
+    same_hours = (
+        on_days_before("hour_ms")
+        .agg(
+            F.median(total - success).alias("median_failures"),
+            F.median(total).alias("median_total"),
+            (F.median(success) * F.count("*")).alias("successes"),
+        )
+        .withColumn("usual_weight", F.try_divide(successes, elsewhere))
+    )
+    hour_rate = shrunk_rate(F.col("median_failures"), F.col("median_total"), towards=F.col("day_rate"))
+    return (
+        ticks.withColumns(periods)
+        .join(whole_days, ["province", "day_ms"], "left")
+        .join(same_hours, ["province", "hour_ms"], "left")
+        .withColumn("usual_rate", F.coalesce(hour_rate, "day_rate"))
     )
-    return ticks.join(usual, ["province", "day_ms"], "left")
 
 
 def _every_tick(pulse: DataFrame, rules: AlertRules) -> DataFrame:

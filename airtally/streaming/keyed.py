@@ -56,6 +56,7 @@ class KeyedUpsert(StreamJob):
 
     def compact(self, min_growth: float = 0.0) -> None:
         """Rewrite, merged, the days that hold several batches and have grown by `min_growth` since the last time."""
+        self.store.settle(self.table)
         is_compacted = F.col("batch_no") == _COMPACTED
         has_grown = F.count_if(~is_compacted) >= F.count_if(is_compacted) * min_growth
         is_due = (F.min("batch_no") < F.max("batch_no")) & has_grown

@@ -55,6 +55,16 @@ def test_alerts_come_while_the_trouble_lasts_and_survive_a_replay(spark, tmp_pat
         assert in_minutes(live.stream_live_alerts(spark, data_dir, str(output))) == EXPECTED[:known]
 
 
+def test_what_happens_at_the_same_hour_every_day_raises_nothing(spark, tmp_path):
+    sendings = []
+    for minute, code in product(range(-720, 1440), "123"):
+        start = NOON + timedelta(minutes=minute)
+        nightly_failure = code == "1" and start.hour == 2 and minute % 2
+        if not (code == "2" and start.hour in (3, 4, 5)):
+            sendings += [(start, (failure if nightly_failure else notification)(start, provinceCode=code))] * 2
+    assert live.stream_live_alerts(spark, write_data(tmp_path, topup_messages=on_partition(sendings))).isEmpty()
+
+
 def test_reloaded_logs_and_clocks_in_the_future_raise_nothing(spark, tmp_path):
     reloaded = [(NOON, failure(NOON - timedelta(days=3), serial)) for serial in range(200)]
     far_ahead = NOON.replace(year=2999)

@@ -51,6 +51,14 @@ def test_steady_traffic_has_no_incidents(spark, tmp_path):
     assert modelling.incident_root_cause(spark, write_data(tmp_path, topup_messages=traffic(range(5)))).isEmpty()
 
 
+def test_failures_that_come_at_the_same_hour_every_day_are_no_incident(spark, tmp_path):
+    nightly = (
+        notification(NOON + timedelta(day, hours=hour), serial, bussinessRst="7002" if serial < failing else "0000")
+        for day, (hour, failing), serial in product(range(3), [(0, 10), (1, 10), (2, 10), (14, 80)], range(200))
+    )
+    assert modelling.incident_root_cause(spark, write_data(tmp_path, topup_messages=on_partition(nightly))).isEmpty()
+
+
 def test_reported_counts_are_those_of_the_orders(spark, data_dir):
     orders = select(data_dir, "SELECT hour, province, channel_code, business_result, is_success FROM timed_topups")
     orders = orders.fillna("(none)")
