@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 AMOUNT = "decimal(18,2)"
-MONEY = "decimal(30,2)"
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 

@@ -62,7 +62,9 @@ def hour_paid(spark: SparkSession, data_dir: str, output: Output = None) -> Data
 def province_failures(spark: SparkSession, data_dir: str, output: Output = None, day: str = "20170412") -> DataFrame:
     """Publish one day's ranking of provinces by failures; the rankings of other days stay as they are."""
     rows = indicators.province_failures(as_measures(read_province_orders(spark, data_dir, day)))
-    return open_store(spark, output).publish(indicators.PROVINCE_FAILURES, rows, partitions=[day])
+    store = open_store(spark, output)
+    store.replace_one(indicators.PROVINCE_FAILURES, rows, day)
+    return store.read_one(indicators.PROVINCE_FAILURES, day)
 
 
 def indicator_rollup(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

@@ -4,6 +4,7 @@ They lift the intake limit, since they work off a backlog. Given the same `outpu
 files that were added meanwhile. Give each job an output of its own.
 """
 
+from collections.abc import Callable
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAI
 from airtally.sources import text_files
 from airtally.sources.brokers import Broker, FolderBroker
 from airtally.sources.loader import publish_files
+from airtally.sources.replay import Replay
 from airtally.sources.tables import POSITION, read_table
 from airtally.storage.folder import Output, open_store
 from airtally.storage.scratch import scratch_folder
@@ -54,30 +56,27 @@ def topup_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The topics are replayed into scratch space in three instalments. The job is stopped in the second batch,
     and a new job that knows only what is stored replays that batch and finishes.
     """
-    broker = FolderBroker(spark, scratch_folder(spark, "topics"))
+    replay = Replay(read_messages(spark, data_dir), instalments=3)
     folder = scratch_folder(spark, "output")
     names = read_names(spark, data_dir)
-
-    def run_monitor(before_commit=None) -> None:
-        Monitor(Subscription.backlog(broker), open_store(spark, folder), names, before_commit=before_commit).catch_up()
-
     stopped = Event()
 
+    def deliver_and_monitor(before_commit: Callable[[int], None] | None = None) -> None:
+        replay.deliver_next()
+        store = open_store(spark, folder)
+        Monitor(Subscription.backlog(replay.broker), store, names, before_commit=before_commit).catch_up()
+
     def stop(batch_no: int) -> None:
         stopped.set()
         raise PlannedStop(f"batch {batch_no} is written but not committed")
 
-    first, second, third = archive.instalments(read_messages(spark, data_dir), 3)
-    broker.deliver(first)
-    run_monitor()
-    broker.deliver(second)
+    deliver_and_monitor()
     try:
-        run_monitor(before_commit=stop)
+        deliver_and_monitor(before_commit=stop)
     except StreamingQueryException:
         if not stopped.is_set():
             raise
-    broker.deliver(third)
-    run_monitor()
+    deliver_and_monitor()
     return money_as_double(_indicators_per_day(open_store(spark, folder)))
 
 
@@ -124,11 +123,11 @@ def log_files_to_day_totals(spark: SparkSession, data_dir: str, topic: str = "to
 
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics by arrival day, with a stop and a restart halfway, and list what the archive holds."""
-    broker = FolderBroker(spark, scratch_folder(spark, "topics"))
+    replay = Replay(read_messages(spark, data_dir), instalments=2)
     folder = scratch_folder(spark, "archive")
-    for half in archive.instalments(read_messages(spark, data_dir), 2):
-        broker.deliver(half)
-        archive.start_archiving(Subscription.backlog(broker), folder, until_caught_up=True).awaitTermination()
+    for _ in range(2):
+        replay.deliver_next()
+        archive.start_archiving(Subscription.backlog(replay.broker), folder, until_caught_up=True).awaitTermination()
     return archive.inventory(archive.read_archive(spark, folder))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import sent_day
 from airtally.sources.tables import POSITION
-from airtally.storage.store import Table
+from airtally.storage.table import Table
 
 QUARANTINE = Table(
     "quarantine",

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from airtally.operators.lookup import lookup
 from airtally.sources.tables import PARTITION, SCHEMAS
-from airtally.storage.store import Change, Store, Table
+from airtally.storage.scratch import materialize
+from airtally.storage.store import Change, Store
+from airtally.storage.table import Table
 
 OFFSETS = Table("consumer_offsets", SCHEMAS["offset_hashes"], key=("group_name", "field_name"))
 
@@ -44,8 +46,9 @@ def unread(messages: DataFrame, group_positions: DataFrame) -> DataFrame:
 
 
 def extents(messages: DataFrame) -> DataFrame:
-    """The `lowest` and `highest` offset per topic and partition."""
-    return messages.groupBy(*PARTITION).agg(F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest"))
+    """The `lowest` and `highest` offset per topic and partition, stored so that a lookup can tell their size."""
+    bounds = F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
+    return materialize(messages.groupBy(*PARTITION).agg(*bounds))
 
 
 def end_offsets(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from airtally.operators.ranking import first_per_group
 from airtally.records import notifications
 from airtally.records.provinces import with_province
 from airtally.sources.tables import POSITION
-from airtally.storage.store import Store, Table
+from airtally.storage.store import Store
+from airtally.storage.table import Table
 
 # An order comes from a position in a topic or from a line of a log file; the other origin's columns are null.
 ORDERS = Table(
@@ -27,7 +28,7 @@ BASE_COLUMNS = (*POSITION, "day", "hour", "minute", "province", "is_success", "f
 
 def topic_orders(store: Store, day: str | None = None) -> DataFrame:
     """The stored orders that came through the topics, of all days or of one."""
-    stored = store.read(ORDERS, None if day is None else [day])
+    stored = store.read(ORDERS) if day is None else store.read_one(ORDERS, day)
     return stored.where(F.col("file_name").isNull()).drop("file_name", "line_no")
 
 

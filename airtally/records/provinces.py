@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.lookup import lookup
-from airtally.storage.store import Table
+from airtally.storage.table import Table
 
 UNKNOWN = "UNKNOWN"
 

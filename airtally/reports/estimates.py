@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.operators.ranking import top_per_group
 from airtally.sources.tables import POSITION
 from airtally.storage.scratch import materialize
-from airtally.storage.store import Table
+from airtally.storage.table import Table
 
 SUBSCRIBER_SKETCHES = Table(
     "subscriber_sketches",

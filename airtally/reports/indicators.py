@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import is_clock_minute
 from airtally.functions.ratios import percentage
 from airtally.operators.ranking import top_per_group
-from airtally.storage.store import Table
+from airtally.storage.table import Table
 
 MEASURES = ("total", "success", "money", "time_ms", "paid")
 MEASURE_COLUMNS = "total bigint, success bigint, money decimal(30,2), time_ms bigint, paid bigint"
@@ -51,6 +51,7 @@ ROLLUP = Table(
     f"grain string, period string, province string, {MEASURE_COLUMNS}",
     key=("grain", "period", "province"),
     partition_by="grain",
+    own_partition="minute|hour|day|all",
 )
 
 

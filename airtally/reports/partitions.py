@@ -13,7 +13,7 @@ from airtally.operators.ranges import with_count_in_range
 from airtally.records import offsets
 from airtally.sources.tables import PARTITION
 from airtally.storage.scratch import materialize
-from airtally.storage.store import Table
+from airtally.storage.table import Table
 
 BATCH_FAILURES = Table(
     "batch_failures",
@@ -26,10 +26,9 @@ _GAP_BLOCK_BITS = 16
 
 def with_batch(messages: DataFrame, allowance: int) -> DataFrame:
     """Add the `batch_no`, `from_offset` and `until_offset` of batches that take `allowance` offsets a partition."""
-    extents = materialize(offsets.extents(messages))
     batch_no = F.call_function("div", F.col("msg_offset") - F.col("lowest"), F.lit(allowance))
     from_offset = F.col("lowest") + batch_no * allowance
-    return lookup(messages, extents, PARTITION, spread_by="msg_offset").select(
+    return lookup(messages, offsets.extents(messages), PARTITION, spread_by="msg_offset").select(
         *messages.columns,
         batch_no.alias("batch_no"),
         from_offset.alias("from_offset"),

@@ -62,18 +62,13 @@ class FolderBroker(Broker):
         last = self.read([topic]).agg(F.max("msg_offset")).first()[0] if self._path.child_names() else None
         first_offset = 0 if last is None else last + 1
         serial = F.col("serial")
-        self.deliver(
-            payloads.withColumn("serial", F.monotonically_increasing_id()).select(
-                F.lit(topic).alias("topic"),
-                (serial % self._partitions).cast("int").alias("partition_no"),
-                (F.call_function("div", serial, F.lit(self._partitions)) + first_offset).alias("msg_offset"),
-                F.current_timestamp().alias("sent_at"),
-                "payload",
-            )
+        messages = payloads.withColumn("serial", F.monotonically_increasing_id()).select(
+            F.lit(topic).alias("topic"),
+            (serial % self._partitions).cast("int").alias("partition_no"),
+            (F.call_function("div", serial, F.lit(self._partitions)) + first_offset).alias("msg_offset"),
+            F.current_timestamp().alias("sent_at"),
+            "payload",
         )
-
-    def deliver(self, messages: DataFrame) -> None:
-        """Add messages that already have their positions, as when history is replayed."""
         messages.write.option("maxRecordsPerFile", self._messages_per_file).parquet(str(self._path), mode="append")
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:

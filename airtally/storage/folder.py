@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.storage.paths import HadoopPath
 from airtally.storage.scratch import scratch_folder
-from airtally.storage.store import Change, Mode, Store, Table, check_covered, checked_partition
+from airtally.storage.store import Change, Mode, Store, check_covered
+from airtally.storage.table import Table
 
 Output = Store | str | None
 
@@ -35,12 +36,12 @@ class FolderStore(Store):
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         folder = self._root / table.name
-        wanted = [folder] if partitions is None else [folder / _partition_name(table, value) for value in partitions]
+        wanted = [folder] if partitions is None else [folder / name for name in _folder_names(table, partitions)]
         paths = [str(path) for path in wanted if path.exists()]
         if not paths:
             return table.empty(self._spark)
-        schema = table.schema
-        return self._spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths).select(*schema.names)
+        reader = self._spark.read.schema(table.stored_schema).option("basePath", str(folder))
+        return reader.parquet(*paths).drop(table.partition_column)
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -53,7 +54,7 @@ class FolderStore(Store):
         """Rewrite the partitions that consist of small files. The larger one grows, the rarer that becomes."""
         self.settle(table)
         folder = self._root / table.name
-        partitions = [name for name in _data_names(folder) if name.startswith(f"{table.partition_by}=")]
+        partitions = [name for name in _data_names(folder) if name.startswith(f"{table.partition_column}=")]
         scattered = [name.partition("=")[2] for name in partitions if _is_scattered(folder / name)]
         self.replace(table, self.read(table, scattered), scattered)
 
@@ -68,7 +69,7 @@ class FolderStore(Store):
     def _write(
         self, table: Table, rows: DataFrame, mode: Mode, partitions: Sequence[str], change: Change | None
     ) -> None:
-        replaced = {_partition_name(table, value) for value in partitions}
+        replaced = set(_folder_names(table, partitions))
         previous = self._last_commit(table)
         taken = _read_note(previous)["taken"] if previous else {}
         if change:
@@ -145,7 +146,7 @@ def _stage(table: Table, rows: DataFrame, folder: HadoopPath, replaced: set[str]
         rows.write.parquet(str(folder))
         return
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(str(folder))
+    rows.hint("rebalance", table.partition_column).write.partitionBy(table.partition_column).parquet(str(folder))
     if replaced:
         written = set(_data_names(folder))
         check_covered(written, replaced)
@@ -166,5 +167,5 @@ def _read_note(commit: HadoopPath) -> dict:
     return json.loads((commit / "note.json").read_text())
 
 
-def _partition_name(table: Table, value: str) -> str:
-    return f"{table.partition_by}={checked_partition(value)}"
+def _folder_names(table: Table, partitions: Sequence[str]) -> list[str]:
+    return [f"{table.partition_column}={name}" for name in table.partitions_of(partitions)]

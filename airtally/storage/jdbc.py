@@ -6,9 +6,9 @@ from contextlib import closing, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airtally.storage.store import Change, Mode, Store, Table, check_covered, checked_partition
+from airtally.storage.store import Change, Mode, Store, check_covered
+from airtally.storage.table import Table
 
 _CHANGES = Table("airtally_changes", "table_name string, writer string, last_number bigint")
 _CHANGE_LABELS = "table_name VARCHAR(128), writer VARCHAR(128)"
@@ -45,9 +45,9 @@ class JdbcStore(Store):
         self._create(table)
         conditions = None
         if table.partition_by is not None:
-            column = self._quoted(table.partition_by)
+            column = self._quoted(table.partition_column)
             wanted = self._partitions_of(table, table.name) if partitions is None else partitions
-            conditions = [f"{column} = '{checked_partition(name)}'" for name in wanted]
+            conditions = [f"{column} = '{name}'" for name in table.partitions_of(wanted)]
         reader = self._spark.read.option("pushDownPredicate", False)
         return table.conform(reader.jdbc(self._url, table.name, predicates=conditions, properties=self._properties))
 
@@ -71,8 +71,8 @@ class JdbcStore(Store):
     ) -> None:
         self._create(table)
         staging = f"airtally_staging_{uuid.uuid4().hex}"
-        columns = self._quoted(*table.schema.names)
-        self._save(table.empty(self._spark), staging, "error", _label_types(table))
+        columns = self._quoted(*table.stored_schema.names)
+        self._make(table, staging, "error")
         try:
             self._fill(staging, rows)
             if partitions:
@@ -81,7 +81,7 @@ class JdbcStore(Store):
                 if mode is Mode.REPLACE_TABLE:
                     _execute(connection, f"DELETE FROM {table.name}")
                 for value in partitions:
-                    condition = f"{self._quoted(table.partition_by)} = ?"
+                    condition = f"{self._quoted(table.partition_column)} = ?"
                     _execute(connection, f"DELETE FROM {table.name} WHERE {condition}", value)
                 _execute(connection, f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}")
                 if change:
@@ -114,9 +114,12 @@ class JdbcStore(Store):
     def _create(self, table: Table) -> None:
         with self._creating:
             if table.name not in self._created:
-                self._save(table.empty(self._spark), table.name, "ignore", _label_types(table))
+                self._make(table, table.name, "ignore")
                 self._created.add(table.name)
 
+    def _make(self, table: Table, name: str, if_exists: str) -> None:
+        self._save(table.as_stored(table.empty(self._spark)), name, if_exists, _label_types(table))
+
     def _save(self, rows: DataFrame, name: str, mode: str, column_types: str | None = None) -> None:
         writer = rows.write.option("numPartitions", self._connections)
         if column_types:
@@ -124,7 +127,7 @@ class JdbcStore(Store):
         writer.jdbc(self._url, name, mode, self._properties)
 
     def _partitions_of(self, table: Table, stored_as: str) -> list[str]:
-        query = f"SELECT DISTINCT {self._quoted(table.partition_by)} FROM {stored_as}"
+        query = f"SELECT DISTINCT {self._quoted(table.partition_column)} FROM {stored_as}"
         return [name for (name,) in self._select(query)]
 
     def _select(self, sql: str, *values: object) -> list[tuple[str, ...]]:
@@ -155,7 +158,7 @@ class JdbcStore(Store):
 
 def _label_types(table: Table) -> str | None:
     """Text columns become large objects by default, which some databases cannot compare."""
-    return f"{table.partition_by} VARCHAR(128)" if table.partition_by else None
+    return f"{table.partition_column} VARCHAR(128)" if table.partition_by else None
 
 
 def _execute(connection, sql: str, *values: object) -> int:

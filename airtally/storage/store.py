@@ -1,50 +1,14 @@
 """Output tables, and the writes that jobs make to them whether they live in folders or in a database."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-
-@dataclass(frozen=True)
-class Table:
-    """An output table: its columns as DDL, the columns that identify a row, and a text column it is split by."""
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-    partition_by: str | None = None
-
-    @cached_property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
-
-    def empty(self, spark: SparkSession) -> DataFrame:
-        """No rows, in the table's columns."""
-        return self.conform(spark.range(1).select().limit(0))
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Give `rows` the table's columns, in its order and types; those that `rows` lacks are null."""
-        return rows.to(self.schema)
-
-    def partitions_in(self, rows: DataFrame) -> list[str] | None:
-        """The names of the partitions that `rows` fall in; None for a table that is not partitioned."""
-        if self.partition_by is None:
-            return None
-        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
-
-
-def checked_partition(name: str) -> str:
-    """A partition's name, once it is known to be safe inside a path or an SQL string."""
-    if not re.fullmatch(r"[A-Za-z0-9_+-]+", name):
-        raise ValueError(f"{name!r} cannot name a partition")
-    return name
+from airtally.storage.table import Table
 
 
 def check_covered(written: Iterable[str], replaced: Iterable[str]) -> None:
@@ -109,15 +73,24 @@ class Store(ABC):
         if self._is_due(table, change):
             self._replace(table, rows, partitions, change)
 
-    def publish(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Replace the table or the named partitions, and read back what was stored."""
-        self.replace(table, rows, partitions)
-        return self.read(table, partitions)
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table, and read back what was stored."""
+        self.replace(table, rows)
+        return self.read(table)
+
+    def read_one(self, table: Table, value: str) -> DataFrame:
+        """The rows with one value, such as a day, in the column that the table is split by."""
+        return self.read(table, [value]).where(F.col(table.partition_by) == value)
+
+    def replace_one(self, table: Table, rows: DataFrame, value: str) -> None:
+        """Replace the rows that `read_one` gives, and no others."""
+        is_kept = ~F.col(table.partition_by).eqNullSafe(value)
+        self.merge(table, rows, lambda stored, new: stored.where(is_kept).unionByName(new), partitions=[value])
 
     def append(self, table: Table, rows: DataFrame, change: Change | None = None) -> None:
         """Add `rows` and leave the stored ones alone."""
         if self._is_due(table, change):
-            self._write(table, table.conform(rows), Mode.APPEND, (), change)
+            self._write(table, table.as_stored(rows), Mode.APPEND, (), change)
 
     def insert_missing(self, table: Table, rows: DataFrame, on: Sequence[str]) -> None:
         """Add those of `rows` whose `on` columns match no stored row."""
@@ -163,6 +136,6 @@ class Store(ABC):
 
     def _replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None, change: Change | None) -> None:
         if partitions is None:
-            self._write(table, table.conform(rows), Mode.REPLACE_TABLE, (), change)
+            self._write(table, table.as_stored(rows), Mode.REPLACE_TABLE, (), change)
         elif partitions:
-            self._write(table, table.conform(rows), Mode.REPLACE_PARTITIONS, partitions, change)
+            self._write(table, table.as_stored(rows), Mode.REPLACE_PARTITIONS, table.partitions_of(partitions), change)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, day_key, floor_to, sent_day, sent_ms
 from airtally.functions.ratios import poisson_surprise, shrunk_rate, smoothed_rate
 from airtally.reports.indicators import as_measures, roll_up
-from airtally.storage.store import Change, Store, Table
+from airtally.storage.store import Change, Store
+from airtally.storage.table import Table
 from airtally.streaming.job import ProvinceStreamJob, Subscription, cached
 
 PULSE = Table(
@@ -108,8 +109,8 @@ def verdicts(pulse: DataFrame, rules: AlertRules) -> DataFrame:
         .withColumn("elsewhere", F.sum("success").over(Window.partitionBy("tick_ms")) - F.col("success"))
         .withColumns(
             {
-                "failed": F.sum(total - F.col("success")).over(recent),
-                "usual_failed": F.sum(total).over(recent) * F.col("usual_rate"),
+                "failed": F.sum(F.when(F.col("usual_rate").isNotNull(), total - F.col("success"))).over(recent),
+                "usual_failed": F.sum(total * F.col("usual_rate")).over(recent),
                 "missed": F.sum(F.when(total == 0, F.col("elsewhere"))).over(since_active) * F.col("usual_weight"),
             }
         )

@@ -1,14 +1,11 @@
-"""Archiving the raw topics, and replaying history into a topic folder."""
+"""Archiving the raw topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.clock import sent_day
-from airtally.operators.lookup import lookup
-from airtally.records.offsets import extents
 from airtally.sources.tables import MESSAGE_SCHEMA, PARTITION
-from airtally.storage.scratch import materialize
 from airtally.streaming.job import Subscription
 
 
@@ -41,11 +38,3 @@ def inventory(archived: DataFrame) -> DataFrame:
         F.min("msg_offset").alias("min_offset"),
         F.max("msg_offset").alias("max_offset"),
     )
-
-
-def instalments(messages: DataFrame, count: int) -> list[DataFrame]:
-    """Cut every partition's offsets into `count` consecutive parts, to be replayed one after the other."""
-    placed = lookup(messages, materialize(extents(messages)), PARTITION, spread_by="msg_offset")
-    progress = (F.col("msg_offset") - F.col("lowest")) / (F.col("highest") - F.col("lowest") + 1)
-    part = F.least(F.floor(progress * count), F.lit(count - 1))
-    return [placed.where(part == number).select(*messages.columns) for number in range(count)]

@@ -15,7 +15,8 @@ from airtally.records import notifications, provinces
 from airtally.session import default_settings
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT, Broker
 from airtally.storage.paths import HadoopPath
-from airtally.storage.store import Change, Store, Table
+from airtally.storage.store import Change, Store
+from airtally.storage.table import Table
 
 # State that never expires belongs on disk, and only its changes in the checkpoint.
 _STATE_SETTINGS = {

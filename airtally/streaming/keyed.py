@@ -10,7 +10,8 @@ from airtally.functions.clock import MINUTE_MS, day_key, floor_to
 from airtally.records import notifications
 from airtally.reports.indicators import as_measures
 from airtally.sources.tables import ARRIVAL_ORDER
-from airtally.storage.store import Change, Store, Table
+from airtally.storage.store import Change, Store
+from airtally.storage.table import Table
 from airtally.streaming.job import ProvinceStreamJob, StreamJob, Subscription
 
 ORDER_STATE = Table(

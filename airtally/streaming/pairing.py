@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY_MS, MINUTE_MS, day_key, floor_to, sent_day, sent_ms
 from airtally.records import notifications
-from airtally.storage.store import Change, Store, Table
+from airtally.storage.store import Change, Store
+from airtally.storage.table import Table
 from airtally.streaming.job import StreamJob, Subscription, cached
 
 REQUEST_EVENTS = Table(

@@ -1,4 +1,4 @@
-"""The command line, from log files to tables."""
+"""The command line, from log files to tables. The log and the dictionary are made up, broken lines included."""
 
 from decimal import Decimal
 
@@ -54,7 +54,7 @@ def test_a_job_takes_its_settings_and_a_database(spark, awkward_dir, database_ur
     main(f"{job} --output {database_url} --save {tmp_path}/result".split())
     saved = rows_of(spark.read.parquet(f"{tmp_path}/result"))
     assert {row[0] for row in saved} == {"20170405"}
-    assert rows_of(spark.read.jdbc(database_url, "province_failures")) == saved
+    assert rows_of(spark.read.jdbc(database_url, "province_failures")) == [(*row, "20170405") for row in saved]
 
 
 @pytest.mark.parametrize(("command", "names"), [("run", list(jobs())), ("stream", [job.name for job in STREAMS])])

@@ -103,6 +103,13 @@ def test_a_batch_without_orders_still_moves_the_offsets(spark, tmp_path):
     assert rows_of(stored) == [(DEFAULT_GROUP, "topup-0", "2")]
 
 
+def test_request_ids_that_are_no_dates_are_counted_without_a_folder_each(spark, tmp_path):
+    payloads = [notification(requestId=f"{70_000_000 + serial}0000") for serial in range(3000)]
+    data_dir = write_data(tmp_path / "data", topup_messages=on_partition(payloads))
+    assert_matches_sql(live.topup_monitor(spark, data_dir, str(tmp_path / "output")), "topup_monitor", data_dir)
+    assert {folder.name for folder in tmp_path.glob("output/*/by_day=*")} == {"by_day=other"}
+
+
 def test_taking_over_again_adds_nothing(spark, awkward_dir, tmp_path):
     live.topup_monitor_resume(spark, awkward_dir, str(tmp_path))
     forget_last_commit(tmp_path)

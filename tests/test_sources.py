@@ -1,4 +1,4 @@
-"""Text files, topic folders and the options for Kafka."""
+"""Text files, topic folders and the options for Kafka. All lines, broken ones too, are made up."""
 
 import gzip
 import json

@@ -60,7 +60,7 @@ def test_only_the_chosen_day_is_overwritten(spark, awkward_dir, tmp_path, job, t
     job(spark, awkward_dir, str(tmp_path), day="20170412")
     before = data_files(tmp_path / table.name)
     job(spark, awkward_dir, str(tmp_path), day="20170405")
-    assert {file.parent.name for file in before ^ data_files(tmp_path / table.name)} == {"day=20170405"}
+    assert {file.parent.name for file in before ^ data_files(tmp_path / table.name)} == {"by_day=20170405"}
 
 
 def test_what_cannot_be_used_is_set_aside(spark, awkward_dir, tmp_path):

@@ -9,10 +9,13 @@ from airtally.storage import scratch
 from airtally.storage.folder import FolderStore
 from airtally.storage.jdbc import JdbcStore
 from airtally.storage.paths import HadoopPath
-from airtally.storage.store import Change, Table
+from airtally.storage.store import Change
+from airtally.storage.table import Table
 from tests.support.compare import rows_of
 
-COUNTS = Table("counts", "day string, name string, amount bigint", key=("day", "name"), partition_by="day")
+COUNTS = Table(
+    "counts", "day string, name string, amount bigint", key=("day", "name"), partition_by="day", own_partition="0[1-9]"
+)
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -64,10 +67,13 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(store, counts):
     assert rows_of(store.read(COUNTS)) == [("01", "a", 6)]
 
 
-@pytest.mark.parametrize("name", ["../01", "01' OR '1", ""])
-def test_partition_names_cannot_escape(store, name):
-    with pytest.raises(ValueError, match="cannot name a partition"):
-        store.read(COUNTS, [name])
+def test_odd_values_share_a_partition_and_never_reach_a_path_or_a_statement(store, counts):
+    rows = counts(("", "a", 1), ("../01", "a", 2), ("01", "a", 3), ("01' OR '1", "a", 4))
+    assert COUNTS.partitions_in(rows) == ["01", "other"]
+    store.replace(COUNTS, rows)
+    store.replace_one(COUNTS, counts(("../01", "b", 5)), "../01")
+    assert rows_of(store.read_one(COUNTS, "01' OR '1"), "amount") == [(4,)]
+    assert rows_of(store.read(COUNTS), "amount") == [(1,), (3,), (4,), (5,)]
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(store, counts):
@@ -108,16 +114,16 @@ def test_files_of_earlier_runs_are_set_aside_and_never_deleted(spark, counts, tm
 def test_tidying_rewrites_only_partitions_of_many_small_files(spark, counts, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     store.append(COUNTS, counts(("01", "a", 1)), Change("writer"))
-    untouched = list((tmp_path / "counts/day=01").glob("*.parquet"))
-    scattered = spark.range(0, 40, 1, 40).selectExpr("'b' as name", "id as amount")
-    scattered.write.parquet(str(tmp_path / "counts/day=02"))
+    untouched = list((tmp_path / "counts/by_day=01").glob("*.parquet"))
+    scattered = spark.range(0, 40, 1, 40).selectExpr("'02' as day", "'b' as name", "id as amount")
+    scattered.write.parquet(str(tmp_path / "counts/by_day=02"))
     before = rows_of(store.read(COUNTS))
 
     store.tidy(COUNTS)
     store.append(COUNTS, counts(("01", "a", 1)), Change("writer"))
     assert rows_of(store.read(COUNTS)) == before
-    assert list((tmp_path / "counts/day=01").glob("*.parquet")) == untouched
-    assert len(list((tmp_path / "counts/day=02").glob("*.parquet"))) == 1
+    assert list((tmp_path / "counts/by_day=01").glob("*.parquet")) == untouched
+    assert len(list((tmp_path / "counts/by_day=02").glob("*.parquet"))) == 1
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
