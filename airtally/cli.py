@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -27,6 +28,8 @@ from airtally.streaming.monitor import DEFAULT_GROUP, Monitor, take_over
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, or else the command line, names."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("airtally").setLevel(logging.INFO)
     options.command(SparkSession.getActiveSession() or build_session(options.master), options)
 
 

@@ -7,6 +7,7 @@ from airtally.plans.inputs import parse_orders, read_messages, read_names, read_
 from airtally.records import faults, notifications, order_table, provinces
 from airtally.reports import quality
 from airtally.sources.tables import POSITION, read_table
+from airtally.sources.text_files import read_numbered_lines
 from airtally.storage.folder import Output, open_store
 
 _CORE_FIELDS = (
@@ -92,9 +93,14 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(quality.arrival_delays(notifications.timed(read_orders(spark, data_dir))))
 
 
-def province_dictionary(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Read the dictionary's lines into one name per code, and publish the lines that cannot be used."""
-    lines = read_table(spark, data_dir, "province_lines")
+def province_dictionary(
+    spark: SparkSession, data_dir: str, output: Output = None, text_file: str | None = None
+) -> DataFrame:
+    """Read the dictionary's lines into one name per code, and publish the lines that cannot be used.
+
+    With `text_file`, that file is read instead of the data folder's lines, as when a new edition is to be checked.
+    """
+    lines = read_numbered_lines(spark, text_file) if text_file else read_table(spark, data_dir, "province_lines")
     open_store(spark, output).replace(provinces.UNUSABLE_LINES, provinces.unusable_lines(lines))
     return provinces.dictionary(lines)
 

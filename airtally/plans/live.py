@@ -44,7 +44,11 @@ class PlannedStop(Exception):
 
 
 def topup_monitor(spark: SparkSession, data_dir: str, output: Output = None, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Run the monitoring job over all topics and return its four indicator tables, stacked."""
+    """Run the monitoring job over all topics and return its four indicator tables, stacked.
+
+    `airtally monitor` runs the same job until it is stopped, and takes the topics, the dictionary's text file, the
+    batch interval and the intake limit as settings.
+    """
     store = open_store(spark, output)
     Monitor(message_backlog(spark, data_dir), store, read_names(spark, data_dir), group).catch_up()
     return money_as_double(_stacked_indicators(store))
@@ -112,7 +116,10 @@ def stream_all_indicators(spark: SparkSession, data_dir: str, output: Output = N
 
 
 def publish_log_lines(spark: SparkSession, data_dir: str, topic: str = "topup") -> DataFrame:
-    """Publish every line of the gateway logs to an empty topic, unchanged and without a key, and read it back."""
+    """Publish every line of the gateway logs to an empty topic, unchanged and without a key, and read it back.
+
+    `airtally load` does the same for any text files and any topic.
+    """
     return _load_logs(spark, data_dir, topic).read([topic]).select(*POSITION, "msg_key", "payload")
 
 

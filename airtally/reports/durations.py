@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import hour_key
+from airtally.operators.lookup import lookup
 from airtally.operators.ordered import OrderedGroups
 from airtally.operators.ranking import top_per_group
 from airtally.records.notifications import computed_once, first_per_request
@@ -27,8 +28,7 @@ def exact_percentiles(measured_orders: DataFrame, percents: Sequence[int]) -> Da
         return F.min(F.when(reached, F.col("cost_ms"))).alias(f"p{percent}_ms")
 
     return (
-        durations.with_running_total("so_far", F.col("orders"))
-        .join(sizes, keys)
+        lookup(durations.with_running_total("so_far", F.col("orders")), sizes, keys, spread_by="cost_ms")
         .groupBy(*keys, "measured")
         .agg(F.min("cost_ms").alias("min_ms"), *map(percentile, percents), F.max("cost_ms").alias("max_ms"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import floor_to
 from airtally.functions.ratios import binomial_z, smoothed_rate
+from airtally.operators.lookup import lookup
 from airtally.operators.ordered import OrderedGroups
 from airtally.operators.ranges import with_count_in_range
 from airtally.operators.ranking import top_per_group
@@ -52,7 +53,8 @@ def code_breakdown(orders: DataFrame) -> DataFrame:
             (F.sum(tied).over(province.orderBy(F.desc("failures"))) - tied + 1).cast("int").alias("place"),
         )
     )
-    return codes.join(standings, ["province", "failures"]).select(*codes.columns, "share", "place")
+    placed = lookup(codes, standings, ["province", "failures"], spread_by="business_result")
+    return placed.select(*codes.columns, "share", "place")
 
 
 def spikes(orders: DataFrame, min_orders: int, min_z: float) -> DataFrame:

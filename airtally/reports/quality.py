@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_key, sent_day, sent_ms
+from airtally.operators.lookup import lookup
 from airtally.records.provinces import or_unknown
 from airtally.reports.indicators import as_measures, roll_up
 from airtally.storage.scratch import materialize
@@ -38,7 +39,7 @@ def service_result_mix(parsed: DataFrame) -> DataFrame:
     service_day = F.struct("sent_day", service.alias("service")).alias("service_day")
     mix = materialize(as_written.groupBy(service_day, "interface_result").agg(F.sum("count").alias("records")))
     totals = mix.groupBy("service_day").agg(F.sum("records").alias("all_records"))
-    return mix.join(totals, "service_day").select(
+    return lookup(mix, totals, ["service_day"], spread_by="interface_result").select(
         "service_day.*", "interface_result", "records", (F.col("records") / F.col("all_records")).alias("share")
     )
 

@@ -14,6 +14,7 @@ from airtally.functions.clock import (
     minute_key,
     parse_day,
 )
+from airtally.operators.lookup import lookup
 from airtally.operators.shifts import with_prior_period
 from airtally.reports.indicators import MEASURES, as_measures, roll_up, success_pct
 from airtally.storage.scratch import materialize
@@ -84,15 +85,12 @@ def fee_denominations(orders: DataFrame) -> DataFrame:
     per_province = cells.groupBy("province").agg(F.sum("paid").alias("province_paid"))
     all_paid = cells.agg(F.sum("paid")).scalar()
     # A fee has at most one row per province, whereas a province may have any number of fees.
-    return (
-        cells.withColumn("fee_paid", F.sum("paid").over(Window.partitionBy("fee")))
-        .join(per_province, "province")
-        .select(
-            "province",
-            (F.col("fee") * 100).cast("bigint").alias("fee_cents"),
-            "paid",
-            "money",
-            (F.col("paid") / F.col("province_paid")).alias("share"),
-            (F.col("fee_paid") / all_paid).alias("national_share"),
-        )
+    per_fee = cells.withColumn("fee_paid", F.sum("paid").over(Window.partitionBy("fee")))
+    return lookup(per_fee, per_province, ["province"], spread_by="fee").select(
+        "province",
+        (F.col("fee") * 100).cast("bigint").alias("fee_cents"),
+        "paid",
+        "money",
+        (F.col("paid") / F.col("province_paid")).alias("share"),
+        (F.col("fee_paid") / all_paid).alias("national_share"),
     )

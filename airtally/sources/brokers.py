@@ -80,7 +80,8 @@ class FolderBroker(Broker):
         per_partition: int | None = None,
         skip_to: DataFrame | None = None,
     ) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
+        # By default Spark skips a file that turns up with a modification time a week older than the newest.
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
         if per_partition is None:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * _BACKLOG_BYTES_PER_CORE)

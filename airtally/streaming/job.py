@@ -1,6 +1,8 @@
 """What all streaming jobs share: the subscription, the trigger and a name for every batch."""
 
 import json
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +20,8 @@ from airtally.storage.paths import HadoopPath
 from airtally.storage.store import Change, Store
 from airtally.storage.table import Table
 
+_log = logging.getLogger(__name__)
+
 # State that never expires belongs on disk, and only its changes in the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -103,7 +107,9 @@ class StreamJob(ABC):
         def process(batch: DataFrame, batch_no: int) -> None:
             # Batch numbers start again with a new checkpoint, so they count only together with its id.
             stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
+            started = time.monotonic()
             self._process(batch, Change(stream_id, batch_no))
+            _log.info("%s: batch %d took %.1f s", self.name, batch_no, time.monotonic() - started)
             if (batch_no + 1) % self.upkeep_every == 0:
                 self.upkeep()
 

@@ -44,6 +44,11 @@ def test_another_stream_gets_its_dictionary_and_corrections(spark, site, tmp_pat
     assert rows_of(stored, "province", "total") == [("Islands", 1), ("North", 2)]
 
 
+def test_a_dictionary_file_can_be_checked(spark, site, tmp_path):
+    main(f"run province_dictionary --data {site} --text-file {site}/provinces.txt --save {tmp_path}/result".split())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [("1", "North", 3, 2, True)]
+
+
 def test_archive(spark, site, tmp_path):
     consume(site, "archive", tmp_path)
     assert read_archive(spark, str(tmp_path)).count() == 4

@@ -1,5 +1,6 @@
 """Streams end at the batch result although they get their messages shuffled, are restarted and replay a batch."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -64,6 +65,14 @@ def test_the_archive_holds_every_message_once_and_unchanged(spark, awkward_dir,
     assert rows_of(archived.drop("sent_day")) == rows_of(read_messages(spark, awkward_dir))
 
 
+def test_a_file_restored_with_its_old_date_is_still_read(spark, tmp_path):
+    data_dir, output = write_data(tmp_path / "data", topup_messages=on_partition([notification()])), f"{tmp_path}/out"
+    live.stream_order_table(spark, data_dir, output)
+    add_rows(data_dir, "topup_messages", on_partition([notification()], 1))
+    os.utime(max((tmp_path / "data/topup_messages.parquet").iterdir()), (NOON.timestamp(), NOON.timestamp()))
+    assert live.stream_order_table(spark, data_dir, output).count() == 2
+
+
 def test_a_submit_is_answered_across_midnight_and_across_batches(spark, tmp_path):
     sent = NOON + timedelta(hours=11, minutes=55)
     data_dir, output = write_data(tmp_path / "data", topup_messages=on_partition([(sent, submit())])), f"{tmp_path}/out"
