@@ -25,7 +25,7 @@ def offset_ledger_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_scan(spark: SparkSession, data_dir: str, group: str = "monitor-audit") -> DataFrame:
     """Read the messages that a consumer group has not yet processed."""
     positions = offsets.positions(read_table(spark, data_dir, "offset_hashes"), group)
-    return offsets.unread(read_messages(spark, data_dir), positions)
+    return offsets.unread_in_files(read_messages(spark, data_dir), positions)
 
 
 def offset_commit(spark: SparkSession, data_dir: str, output: Output = None, group: str = "monitor-main") -> DataFrame:

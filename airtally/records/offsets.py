@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.lookup import lookup
-from airtally.sources.tables import PARTITION, SCHEMAS
+from airtally.sources.tables import PARTITION, POSITION, SCHEMAS
 from airtally.storage.scratch import materialize
 from airtally.storage.store import Change, Store
 from airtally.storage.table import Table
@@ -45,6 +45,17 @@ def unread(messages: DataFrame, group_positions: DataFrame) -> DataFrame:
     )
 
 
+def unread_in_files(stored: DataFrame, group_positions: DataFrame) -> DataFrame:
+    """Like `unread`, for messages in files, which a group that is nearly caught up should not have to read whole.
+
+    A pass over the positions alone finds the oldest file with an unread message. Older files are then skipped.
+    """
+    written = F.col("_metadata.file_modification_time")
+    behind = unread(stored.select(*POSITION, written.alias("written")), group_positions)
+    since = behind.agg(F.unix_micros(F.min("written"))).first()[0]
+    return unread(stored.where(written >= F.timestamp_micros(F.lit(since).cast("bigint"))), group_positions)
+
+
 def extents(messages: DataFrame) -> DataFrame:
     """The `lowest` and `highest` offset per topic and partition, stored so that a lookup can tell their size."""
     bounds = F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")

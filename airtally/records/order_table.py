@@ -11,6 +11,7 @@ from airtally.operators.ranking import first_per_group
 from airtally.records import notifications
 from airtally.records.provinces import with_province
 from airtally.sources.tables import POSITION
+from airtally.storage.scratch import materialize
 from airtally.storage.store import Store
 from airtally.storage.table import Table
 
@@ -43,4 +44,4 @@ def backfill(store: Store, lines: DataFrame, names: DataFrame) -> None:
     rows = ORDERS.conform(with_province(logged, names, spread_by="line_no"))
     details = [name for name in rows.columns if name != "request_id"]
     firsts = first_per_group(rows, ["request_id"], ["file_name", "line_no"], details)
-    store.insert_missing(ORDERS, firsts, on=["request_id"])
+    store.insert_missing(ORDERS, materialize(firsts), on=["day", "request_id"])

@@ -132,7 +132,7 @@ class KafkaBroker(Broker):
         per_partition: int | None = None,
         skip_to: DataFrame | None = None,
     ) -> dict[str, str]:
-        """The connector's options for a subscription."""
+        """The connector's options for a subscription. They spell out `skip_to`, which has one row per partition."""
         topics = list(topics or self._partitions)
         options = {**self._options, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
         if per_partition is not None:

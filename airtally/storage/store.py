@@ -93,9 +93,13 @@ class Store(ABC):
             self._write(table, table.as_stored(rows), Mode.APPEND, (), change)
 
     def insert_missing(self, table: Table, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add those of `rows` whose `on` columns match no stored row."""
+        """Add those of `rows` whose `on` columns match no stored row.
+
+        If the table is split by one of those columns, only the partitions that `rows` fall in are searched.
+        """
         self.settle(table)
-        self.append(table, rows.join(self.read(table).select(*on).distinct(), list(on), "left_anti"))
+        partitions = table.partitions_in(rows) if table.partition_by in on else None
+        self.append(table, rows.join(self.read(table, partitions).select(*on).distinct(), list(on), "left_anti"))
 
     def merge(
         self,

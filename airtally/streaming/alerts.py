@@ -59,6 +59,7 @@ class LiveAlerts(ProvinceStreamJob):
     def __init__(self, subscription: Subscription, store: Store, names: DataFrame, rules: AlertRules | None = None):
         super().__init__(subscription, store, names)
         self._rules = rules or AlertRules()
+        self._open_tick: int | None = None
 
     def events(self) -> DataFrame:
         """Every event so far. `observed` and `expected` count failures, or for a silence, successful orders."""
@@ -74,17 +75,21 @@ class LiveAlerts(ProvinceStreamJob):
         tick = floor_to(sent_ms(), rules.tick_ms).alias("tick_ms")
         counts = roll_up(as_measures(orders), sent_day(), tick, "province")
         with cached(PULSE.conform(counts)) as ticks:
-            first_tick, days = ticks.agg(F.min("tick_ms"), F.collect_set("sent_day")).first()
+            span = ticks.agg(F.min("tick_ms"), F.max("tick_ms"), F.collect_set("sent_day"))
+            first_tick, last_tick, days = span.first()
             self.store.increment(PULSE, ticks, change, days)
-        if days:
+        # Most batches only add to the unfinished tick, which is not judged yet.
+        if days and not first_tick == last_tick == self._open_tick:
             self._revise_events(first_tick - rules.max_quiet_ms)
 
     def _revise_events(self, since_ms: int) -> None:
         history_from = since_ms - (self._rules.baseline_days + 2) * DAY_MS
         pulse = self.store.read(PULSE).where(F.col("sent_day") >= day_key(F.lit(history_from)))
+        self.store.settle(ALERT_EVENTS)
         settled = self.events().where(F.col("at_ms") < since_ms)
         fresh = verdicts(pulse, self._rules).where(F.col("at_ms") >= since_ms)
         self.store.replace(ALERT_EVENTS, transitions(settled.unionByName(fresh)))
+        self._open_tick = pulse.agg(F.max("tick_ms")).first()[0]
 
 
 def verdicts(pulse: DataFrame, rules: AlertRules) -> DataFrame:

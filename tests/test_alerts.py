@@ -5,16 +5,8 @@ from itertools import product
 
 from airtally.plans import live
 from tests.support.compare import rows_of
-from tests.support.tables import (
-    NOON,
-    add_rows,
-    epoch_ms,
-    failure,
-    forget_last_commit,
-    notification,
-    on_partition,
-    write_data,
-)
+from tests.support.streams import forget_last_commit
+from tests.support.tables import NOON, add_rows, epoch_ms, failure, notification, on_partition, write_data
 
 OUTAGE, SILENCE = range(60, 90), range(180, 260)
 EXPECTED = [

@@ -18,7 +18,8 @@ from airtally.storage.jdbc import JdbcStore
 from airtally.streaming.job import Subscription
 from airtally.streaming.monitor import DEFAULT_GROUP, DayCounter, Monitor
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import NOON, add_rows, failure, forget_last_commit, notification, on_partition, write_data
+from tests.support.streams import forget_last_commit, wait_until_idle
+from tests.support.tables import NOON, add_rows, failure, notification, on_partition, write_data
 
 
 def one_file_per_batch(spark, data_dir: str, **settings) -> Subscription:
@@ -81,9 +82,9 @@ def test_it_runs_until_stopped_and_commits_offsets_after_the_outputs(spark, tmp_
     subscription = one_file_per_batch(spark, data_dir, topics=["topup"], batch_seconds=1)
     query = DayCounter(subscription, store, "night-shift", before_commit=look).start()
     try:
-        query.processAllAvailable()
+        wait_until_idle(query)
         add_rows(data_dir, "topup_messages", on_partition([failure(), notification(NOON - timedelta(days=9))], 2))
-        query.processAllAvailable()
+        wait_until_idle(query)
         assert query.isActive
     finally:
         query.stop()

@@ -1,10 +1,14 @@
 """The physical plans have the shape that large inputs need."""
 
+import os
+
 import pytest
 
 from airtally.plans import business, consumers, service
 from airtally.plans.inputs import read_orders
 from airtally.records.notifications import measured
+from tests.support.compare import rows_of
+from tests.support.tables import add_rows, on_partition, write_data
 
 
 @pytest.fixture
@@ -41,5 +45,17 @@ def test_offset_jobs_do_not_read_payloads(spark, sample_dir, plan_of):
         assert "payload" not in plan_of(job(spark, sample_dir))
 
 
+def test_a_group_that_is_nearly_caught_up_leaves_old_files_unopened(spark, tmp_path):
+    entries = [("auditors", "topup-0", "3")]
+    data_dir = write_data(tmp_path, topup_messages=on_partition(["read", "read"]), offset_hashes=entries)
+    (old_file,) = (tmp_path / "topup_messages.parquet").iterdir()
+    os.utime(old_file, (1000, 1000))
+    add_rows(data_dir, "topup_messages", on_partition(["read", "unread"], 2))
+
+    unread = consumers.resume_scan(spark, data_dir, "auditors")
+    old_file.write_text("spoilt on purpose, so that opening it would fail")
+    assert rows_of(unread, "msg_offset", "payload") == [(3, "unread")]
+
+
 def test_rankings_cut_each_group_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(service.slowest_orders(spark, sample_dir))

@@ -18,16 +18,8 @@ from airtally.streaming.pairing import SubmitPairing
 from airtally.streaming.totals import CorrectedProvinceTotals, SlidingFailureRate
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.concurrency import side_by_side
-from tests.support.tables import (
-    NOON,
-    add_rows,
-    file_by_file,
-    forget_last_commit,
-    notification,
-    on_partition,
-    submit,
-    write_data,
-)
+from tests.support.streams import file_by_file, forget_last_commit, wait_until_idle
+from tests.support.tables import NOON, add_rows, notification, on_partition, submit, write_data
 
 INCREMENTAL_JOBS = [
     "stream_all_indicators",
@@ -93,10 +85,10 @@ def test_a_correction_takes_effect_while_the_stream_runs(spark, tmp_path):
     later = NOON + timedelta(hours=1)
     query = job.start()
     try:
-        query.processAllAvailable()
+        wait_until_idle(query)
         add_rows(data_dir, "province_updates", [(1, later, "1 Arctic")])
         add_rows(data_dir, "topup_messages", on_partition([(NOON, notification()), (later, notification())], 1))
-        query.processAllAvailable()
+        wait_until_idle(query)
     finally:
         query.stop()
     assert rows_of(job.totals(), "province", "total") == [("Arctic", 1), ("North", 2)]
