@@ -7,7 +7,7 @@ one is spread over many tasks.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airtally.operators.lookup import is_small, lookup
@@ -46,32 +46,40 @@ def clipped_baseline(measured_orders: DataFrame, deviations: float, max_iteratio
 
 
 def two_populations(measured_orders: DataFrame, iterations: int) -> DataFrame:
-    """Fit a fast and a slow normal component to each province's log durations by expectation-maximization."""
-    x, orders = F.col("x"), F.col("orders")
+    """Fit a fast and a slow normal component to each province's log durations by expectation-maximization.
+
+    The fit works on `x`, the log duration less the province's mean (`centre`), so that sums of squares stay precise.
+    """
+    log_ms, orders = F.col("log_ms"), F.col("orders")
     durations = materialize(
-        histogram(measured_orders.where(F.col("cost_ms") > 0), "province").withColumn("x", F.log("cost_ms"))
+        histogram(measured_orders.where(F.col("cost_ms") > 0), "province").withColumn("log_ms", F.log("cost_ms"))
     )
-    mean = F.sum(orders * x) / F.sum(orders)
-    stddev = F.sqrt(F.greatest(F.sum(orders * x * x) / F.sum(orders) - mean * mean, F.lit(1e-24)))
-    start = (
+    centres = (
         durations.groupBy("province")
         .agg(
-            (F.min(x) < F.max(x)).alias("varies"),
+            (F.min(log_ms) < F.max(log_ms)).alias("varies"),
             F.sum(orders).alias("measured"),
-            *_component("fast", F.lit(0.5), mean - stddev, stddev),
-            *_component("slow", F.lit(0.5), mean + stddev, stddev),
+            (F.sum(orders * log_ms) / F.sum(orders)).alias("centre"),
         )
         .where("varies")
     )
-    fast, slow = map(_log_density, _COMPONENTS)
-    claims = {"fast_claim": orders / (1 + F.exp(slow - fast)), "slow_claim": orders / (1 + F.exp(fast - slow))}
-    refitted = [parameter for name in _COMPONENTS for parameter in _refitted(name)]
 
-    def improve(rows: DataFrame) -> DataFrame:
-        claimed = rows.where(F.col("measured").isNotNull()).withColumns(claims)
-        return claimed.groupBy("province", "measured").agg(*refitted)
+    def per_province(rows: DataFrame) -> GroupedData:
+        return rows.where(F.col("measured").isNotNull()).groupBy("province", "measured", "centre")
+
+    x = log_ms - F.col("centre")
+    mean = F.sum(orders * x) / F.sum(orders)
+    stddev = F.sqrt(F.sum(orders * x * x) / F.sum(orders) - mean * mean)
+    start = per_province(lookup(durations, centres, ["province"], "cost_ms")).agg(
+        *_component("fast", F.lit(0.5), mean - stddev, stddev), *_component("slow", F.lit(0.5), mean + stddev, stddev)
+    )
+    fast, slow = (_log_density(name, x) for name in _COMPONENTS)
+    claims = {"fast_claim": orders / (1 + F.exp(slow - fast)), "slow_claim": orders / (1 + F.exp(fast - slow))}
+    refitted = [parameter for name in _COMPONENTS for parameter in _refitted(name, x)]
 
-    return _iterate(durations, start, improve, iterations).select(
+    fitted = _iterate(durations, start, lambda rows: per_province(rows.withColumns(claims)).agg(*refitted), iterations)
+    means = {f"{name}_mean": F.col(f"{name}_mean") + F.col("centre") for name in _COMPONENTS}
+    return fitted.withColumns(means).select(
         "province", "measured", "slow_weight", "fast_mean", "fast_stddev", "slow_mean", "slow_stddev"
     )
 
@@ -123,16 +131,16 @@ def _component(name: str, weight: Column, mean: Column, stddev: Column) -> list[
     return [weight.alias(f"{name}_weight"), mean.alias(f"{name}_mean"), stddev.alias(f"{name}_stddev")]
 
 
-def _log_density(name: str) -> Column:
+def _log_density(name: str, x: Column) -> Column:
     stddev = F.col(f"{name}_stddev")
-    z = (F.col("x") - F.col(f"{name}_mean")) / stddev
+    z = (x - F.col(f"{name}_mean")) / stddev
     return F.log(F.greatest(f"{name}_weight", F.lit(1e-300)) / stddev) - z * z / 2
 
 
-def _refitted(name: str) -> list[Column]:
+def _refitted(name: str, x: Column) -> list[Column]:
     """A component's new parameters from the orders it claims. Sums are taken about its old mean, for precision."""
     claim, old_mean = F.col(f"{name}_claim"), F.col(f"{name}_mean")
-    off = F.col("x") - old_mean
+    off = x - old_mean
     claimed = F.sum(claim)
     shift = F.coalesce(F.try_divide(F.sum(claim * off), claimed), F.lit(0.0))
     variance = F.try_divide(F.sum(claim * off * off), claimed) - shift * shift

@@ -9,7 +9,6 @@ from airtally.reports import partitions
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT
 from airtally.sources.tables import read_table
 from airtally.storage.folder import Output, open_store
-from airtally.storage.store import TAKEOVER
 
 
 def offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def offset_commit(spark: SparkSession, data_dir: str, output: Output = None, gro
     """Commit a group's backlog as read in a stored copy of the offsets, and show what that changed."""
     entries = read_table(spark, data_dir, "offset_hashes")
     store = open_store(spark, output)
-    store.replace(offsets.OFFSETS, entries, change=TAKEOVER)
+    store.seed(offsets.OFFSETS, entries)
     offsets.commit(store, group, read_messages(spark, data_dir))
 
     before = F.col("before")

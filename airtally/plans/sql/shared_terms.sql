@@ -24,7 +24,7 @@ json_fields AS (
 ),
 typed_fields AS (
     SELECT *,
-        epoch_us(sent_at) // 1000 AS sent_ms,
+        epoch_us(sent_at) // 1000 - (epoch_us(sent_at) % 1000 < 0)::INTEGER AS sent_ms,
         strftime(make_timestamp(epoch_us(sent_at)), '%Y%m%d') AS sent_day,
         (sent_at, topic, partition_no, msg_offset) AS arrival,
         translate(service_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS service,

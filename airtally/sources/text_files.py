@@ -46,16 +46,20 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_br
 
 
 def restore_text_files(lines: DataFrame, folder: str) -> None:
-    """Write numbered lines back as text files with LF breaks, a long file in pieces of 131,072 lines."""
-    piece = Window.partitionBy("file_name", "piece").orderBy("line_no")
+    """Write numbered lines back as text files with LF breaks, a long file in pieces of 131,072 lines.
+
+    Files are told apart by a hash of their names, which need not be valid names in this file system.
+    """
+    place = {"file": F.xxhash64("file_name"), "piece": F.shiftright("line_no", _LINE_BITS_PER_PIECE)}
     text = F.col("line_text")
     # Readers drop one byte order mark at the start of a file, so a first line that has its own needs a second.
-    needs_mark = (F.row_number().over(piece) == 1) & text.startswith(_BYTE_ORDER_MARK)
+    is_first = F.row_number().over(Window.partitionBy(*place).orderBy("line_no")) == 1
+    marked = F.when(is_first & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text))
     (
-        lines.withColumn("piece", F.shiftright("line_no", _LINE_BITS_PER_PIECE))
-        .withColumn("line_text", F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text))
-        .sortWithinPartitions("file_name", "piece", "line_no")
-        .select("file_name", "piece", "line_text")
-        .write.partitionBy("file_name", "piece")
+        lines.withColumns(place)
+        .withColumn("line_text", F.coalesce(marked, text))
+        .sortWithinPartitions(*place, "line_no")
+        .select(*place, "line_text")
+        .write.partitionBy(*place)
         .text(folder, lineSep="\n")
     )

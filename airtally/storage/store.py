@@ -1,4 +1,4 @@
-"""Output tables, and the writes that jobs make to them whether they live in folders or in a database."""
+"""The writes that jobs make to output tables, whether those live in folders or in a database."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
@@ -25,10 +25,6 @@ class Change:
     number: int = 0
 
 
-# Copying what an earlier installation stored must happen once, or it would undo all later work.
-TAKEOVER = Change("takeover")
-
-
 class Mode(StrEnum):
     """What a write does to the rows already stored."""
 
@@ -66,12 +62,15 @@ class Store(ABC):
     ) -> None:
         """Store `rows` and record `change`, both or neither."""
 
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None, change: Change | None = None
-    ) -> None:
+    def seed(self, table: Table, rows: DataFrame) -> None:
+        """Give a new table its first rows. One that is already in use is left alone, so no later work is undone."""
+        if not self.settle(table) and self.read(table).isEmpty():
+            self._replace(table, rows, None, Change("seed"))
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Replace the whole table, or only the named partitions, which must cover all of `rows`."""
-        if self._is_due(table, change):
-            self._replace(table, rows, partitions, change)
+        self.settle(table)
+        self._replace(table, rows, partitions, None)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, and read back what was stored."""

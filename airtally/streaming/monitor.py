@@ -13,19 +13,19 @@ from airtally.session import run_together
 from airtally.sources.tables import PARTITION
 from airtally.storage.folder import FolderStore
 from airtally.storage.scratch import materialize
-from airtally.storage.store import TAKEOVER, Change, Store
+from airtally.storage.store import Change, Store
 from airtally.streaming.job import StreamJob, Subscription, cached
 
 DEFAULT_GROUP = "monitor-main"
 
 
 def take_over(store: Store, offset_hashes: DataFrame, day_hashes: DataFrame) -> None:
-    """Start a store from the offsets and day counters of an earlier installation. A second call does nothing."""
+    """Start a new store from the offsets and day counters of an earlier installation. One in use is left alone."""
     run_together(
         day_hashes.sparkSession,
         [
-            partial(store.replace, offsets.OFFSETS, offset_hashes, change=TAKEOVER),
-            partial(store.replace, indicators.DAY_TOTALS, legacy.day_counters(day_hashes), change=TAKEOVER),
+            partial(store.seed, offsets.OFFSETS, offset_hashes),
+            partial(store.seed, indicators.DAY_TOTALS, legacy.day_counters(day_hashes)),
         ],
     )
 
@@ -66,7 +66,7 @@ class DayCounter(StreamJob):
         # The stored offsets move on with every commit, but a replayed batch must see the same messages as before.
         # So the stream keeps its own copy of the offsets from which it first started.
         origin = FolderStore(self.spark, f"{self.store.checkpoint_folder(self.name)}/origin")
-        origin.replace(offsets.OFFSETS, self.store.read(offsets.OFFSETS), change=TAKEOVER)
+        origin.seed(offsets.OFFSETS, self.store.read(offsets.OFFSETS))
         positions = offsets.positions(origin.read(offsets.OFFSETS), self._group)
         if positions.isEmpty():
             return self.subscription.messages()

@@ -5,15 +5,17 @@ All of it is made up for the tests, and the broken payloads are corrupted on pur
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
-from tests.support.tables import ABSENT, NOON, add_rows, digits, failure, notification, submit, write_data
+from tests.support.tables import ABSENT, NOON, add_rows, digits, failure, notification, on_partition, submit, write_data
 
 _PARTITIONS = {("topup", 0): 0, ("topup", 7): 2**33 - 200, ("a-b-2", 1): 65_400, ("a-b", 2): 5}
 _CODES = ["1", "1", "1", "2", "3", "4", "5", "047", "47", 1, "", " 1", None, ABSENT]
 _AMOUNTS = ["50", 50, "50.00", 49.5, "0", "-50", "19.995", 0.005, " 1e2 ", "+.5", "n/a", "1e16", None, ABSENT]
 _DELAYS_MS = [-1, 0, 9_999, 10_000, 60_000, 599_999, 600_000, 600_001, 3_600_000, 4_200_000, 86_400_000]
 
+_ODD_FILE_NAMES = ["", "_hidden", "../a*[b]{c}:", "n" * 400]
 _ODD_PAYLOADS = [
     None,
     "",
@@ -119,6 +121,7 @@ def write_awkward_data(folder: Path, seed: int = 7) -> str:
             ("20170101", "checked", "yes"),
             ("20170102", "money", "n/a"),
             ("20170102", "total", "1" * 19),
+            ("../no day", "total", "6"),
         ],
         failure_appends=[
             *[("(2017041212,Some(North))", 2)] * 2,
@@ -135,10 +138,18 @@ def write_awkward_data(folder: Path, seed: int = 7) -> str:
         ],
     )
     add_rows(folder, "topup_messages", messages[1::3])
-    add_rows(folder, "topup_messages", messages[2::3])
+    add_rows(folder, "topup_messages", messages[2::3] + _strays())
+    add_rows(folder, "topup_log_lines", [(name, 1, f"in {name}\r") for name in _ODD_FILE_NAMES])
     return str(folder)
 
 
+def _strays() -> list[tuple]:
+    """Messages on an oddly named topic, from senders whose clocks are far off."""
+    clocks = [datetime(1969, 12, 31, 23, 59, 59, 999_500, UTC), datetime(9999, 12, 30, tzinfo=UTC)]
+    payloads = [submit(serial=50), notification(serial=50), None]
+    return on_partition(product(clocks, payloads), 10**17, partition_no=3, topic="a b/é=%")
+
+
 def _traffic(chance: random.Random) -> list[tuple[datetime, str]]:
     """Requests on a coarse grid of times, so that many tie or lie exactly on a limit."""
     sendings = []

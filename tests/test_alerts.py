@@ -2,8 +2,12 @@
 
 from datetime import timedelta
 from itertools import product
+from unittest.mock import Mock
 
 from airtally.plans import live
+from airtally.plans.inputs import message_backlog, read_names
+from airtally.storage.folder import FolderStore
+from airtally.streaming import alerts
 from tests.support.compare import rows_of
 from tests.support.streams import forget_last_commit
 from tests.support.tables import NOON, add_rows, epoch_ms, failure, notification, on_partition, write_data
@@ -47,6 +51,18 @@ def test_alerts_come_while_the_trouble_lasts_and_survive_a_replay(spark, tmp_pat
         assert in_minutes(live.stream_live_alerts(spark, data_dir, str(output))) == EXPECTED[:known]
 
 
+def test_batches_within_one_tick_are_judged_together_when_it_ends(spark, tmp_path, monkeypatch):
+    data_dir = write_data(tmp_path / "data")
+    store = FolderStore(spark, str(tmp_path / "output"))
+    job = alerts.LiveAlerts(message_backlog(spark, data_dir), store, read_names(spark, data_dir))
+    monkeypatch.setattr(alerts, "verdicts", Mock(wraps=alerts.verdicts))
+    for minutes in (range(-1440, 61), range(61, 65), range(65, 66)):
+        add_rows(data_dir, "topup_messages", traffic(minutes))
+        job.catch_up()
+    assert alerts.verdicts.call_count == 2
+    assert in_minutes(job.events()) == EXPECTED[:1]
+
+
 def test_what_happens_at_the_same_hour_every_day_raises_nothing(spark, tmp_path):
     sendings = []
     for minute, code in product(range(-720, 1440), "123"):

@@ -23,14 +23,15 @@ def clip(values: list[int]) -> tuple:
 
 
 def mixture(values: list[int]) -> tuple:
-    x = np.log(values)[:, None]
+    lowest = np.log(values).min()
+    x = np.log(values)[:, None] - lowest
     weight, mean, stddev = np.full(2, 0.5), x.mean() + x.std() * np.array([-1, 1]), np.full(2, x.std())
     for _ in range(20):
         density = np.log(weight / stddev) - ((x - mean) / stddev) ** 2 / 2
         claim = np.exp(density - np.logaddexp.reduce(density, axis=1, keepdims=True))
         weight, mean = claim.mean(axis=0), (claim * x).sum(axis=0) / claim.sum(axis=0)
         stddev = np.maximum(np.sqrt((claim * (x - mean) ** 2).sum(axis=0) / claim.sum(axis=0)), 0.1)
-    return len(values), weight[1], mean[0], stddev[0], mean[1], stddev[1]
+    return len(values), weight[1], lowest + mean[0], stddev[0], lowest + mean[1], stddev[1]
 
 
 def durations_per_province(data_dir: str, condition: str = "true") -> dict[str, list[int]]:
@@ -98,7 +99,8 @@ def test_failure_factors(spark, data_dir):
     fitted = cells.assign(by_province=by_province, by_hour=by_hour, expected=cells.total * by_province * by_hour)
     result = rows_of(modelling.failure_factor_fit(spark, data_dir))
     for row, expected in zip(result, fitted.itertuples(index=False), strict=True):
-        assert row == pytest.approx(tuple(expected), rel=1e-9)
+        assert row[:4] == expected[:4]
+        assert row[4:] == pytest.approx(expected[4:], rel=1e-9)
 
 
 def least_cost(points: np.ndarray, count: int, starts: int = 300) -> float:

@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from airtally.plans import business, intake, repairs
+from airtally.plans import business, intake, live, repairs
 from airtally.plans.catalog import jobs
 from airtally.records import faults, order_table, provinces
 from airtally.reports import indicators
@@ -63,6 +63,12 @@ def test_only_the_chosen_day_is_overwritten(spark, awkward_dir, tmp_path, job, t
     assert {file.parent.name for file in before ^ data_files(tmp_path / table.name)} == {"by_day=20170405"}
 
 
+def test_repairing_a_running_installation_keeps_its_own_counters(spark, awkward_dir, tmp_path):
+    live.stream_day_totals(spark, awkward_dir, str(tmp_path))
+    repaired = repairs.rebuild_one_day(spark, awkward_dir, str(tmp_path), day="20171332")
+    assert_matches_sql(repaired.drop("is_rebuilt"), "day_totals", awkward_dir)
+
+
 def test_what_cannot_be_used_is_set_aside(spark, awkward_dir, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     for job in (intake.province_dictionary, intake.quarantine_messages, repairs.compact_failure_appends):

@@ -1,6 +1,7 @@
 """Folders and databases take the same writes, each of them whole and only once."""
 
 from itertools import count
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
