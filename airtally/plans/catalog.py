@@ -6,10 +6,10 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from airtally.plans import audits, business, consumers, intake, live, modelling, repairs, service
+from airtally.plans import audits, business, consumers, drills, intake, live, modelling, repairs, service
 from airtally.streaming import alerts, keyed, order_feed, pairing, totals
 
-AREAS = (live, business, intake, consumers, repairs, audits, service, modelling)
+AREAS = (live, drills, business, intake, consumers, repairs, audits, service, modelling)
 # The streams that can run beside the monitor.
 STREAMS = (
     order_feed.OrderFeed,

@@ -16,6 +16,9 @@ INTAKE_LIMIT = 100
 
 # Without an intake limit, a backlog is still cut into batches that the cluster can hold.
 _BACKLOG_BYTES_PER_CORE = 512 * 1024 * 1024
+_BACKLOG_MESSAGES_PER_CORE = 10_000_000
+# Left alone, Kafka's connector reads each partition in one task, however much of the traffic it holds.
+_MESSAGES_PER_TASK = 500_000
 
 
 class Broker(ABC):
@@ -108,7 +111,8 @@ class KafkaBroker(Broker):
     ):
         super().__init__(spark)
         self._partitions = dict(partitions)
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._options = {"kafka.bootstrap.servers": servers, "maxRecordsPerPartition": str(_MESSAGES_PER_TASK)}
+        self._options.update(options or {})
 
     def publish(self, topic: str, payloads: DataFrame) -> None:
         values = payloads.select(F.col("payload").alias("value"))
@@ -124,6 +128,8 @@ class KafkaBroker(Broker):
         skip_to: DataFrame | None = None,
     ) -> DataFrame:
         options = self.reader_options(topics, per_partition, skip_to)
+        cores = self.spark.sparkContext.defaultParallelism
+        options.setdefault("maxOffsetsPerTrigger", str(cores * _BACKLOG_MESSAGES_PER_CORE))
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load()).drop("msg_key")
 
     def reader_options(

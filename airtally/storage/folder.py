@@ -41,7 +41,7 @@ class FolderStore(Store):
         if not paths:
             return table.empty(self._spark)
         reader = self._spark.read.schema(table.stored_schema).option("basePath", str(folder))
-        return reader.parquet(*paths).drop(table.partition_column)
+        return table.conform(reader.parquet(*paths))
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""

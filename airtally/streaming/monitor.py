@@ -54,6 +54,10 @@ class DayCounter(StreamJob):
         self._group = group
         self._before_commit = before_commit
 
+    def day_totals(self) -> DataFrame:
+        """Orders, successes, money and processing time per day."""
+        return self.store.read(indicators.DAY_TOTALS)
+
     def _summary(self, batch: DataFrame) -> DataFrame:
         """A batch reduced to the finest grain that any table needs."""
         return _summarize(batch, day=F.col("day"))

@@ -3,9 +3,11 @@
 import gzip
 import json
 
+from airtally.plans import drills
 from airtally.session import default_settings
 from airtally.sources.brokers import FolderBroker, KafkaBroker, from_kafka
 from airtally.sources.loader import publish_files
+from airtally.sources.tables import read_table
 from airtally.sources.text_files import read_numbered_lines
 from tests.support.compare import rows_of
 
@@ -39,10 +41,19 @@ def test_the_loader_sends_every_line_unchanged_after_those_already_there(spark,
     assert broker.read(["other"]).isEmpty()
 
 
+def test_the_published_payloads_are_exactly_the_logged_lines(spark, data_dir):
+    topic = drills.publish_log_lines(spark, data_dir)
+    lines = rows_of(read_table(spark, data_dir, "topup_log_lines"), "line_text")
+    assert rows_of(topic, "payload") == lines
+    assert len(set(rows_of(topic, "partition_no", "msg_offset"))) == len(lines)
+    assert set(rows_of(topic, "topic", "msg_key")) == {("topup", None)}
+
+
 def test_kafka_is_read_from_the_earliest_offsets_within_the_intake_limit(spark):
     broker = KafkaBroker(spark, SERVERS, {"topup": 3, "agent-2": 1}, {"failOnDataLoss": "false"})
     assert broker.reader_options(per_partition=300) == {
         "kafka.bootstrap.servers": SERVERS,
+        "maxRecordsPerPartition": "500000",
         "failOnDataLoss": "false",
         "subscribe": "topup,agent-2",
         "startingOffsets": "earliest",
