@@ -1,7 +1,7 @@
 """Folders and databases take the same writes, each of them whole and only once."""
 
 from itertools import count
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,7 +133,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_session_on_one_machine_may_leave_the_shared_folder_unset(spark):
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    unset = Mock(conf={}, sparkContext=context, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(unset)
+
+    context.master = "local[2]"
+    folder = scratch.shared_folder(unset)
+    context.setCheckpointDir.assert_called_once_with(folder)
