@@ -116,7 +116,7 @@ def verdicts(pulse: DataFrame, rules: AlertRules) -> DataFrame:
             {
                 "failed": F.sum(F.when(F.col("usual_rate").isNotNull(), total - F.col("success"))).over(recent),
                 "usual_failed": F.sum(total * F.col("usual_rate")).over(recent),
-                "missed": F.sum(F.when(total == 0, F.col("elsewhere"))).over(since_active) * F.col("usual_weight"),
+                "missed": F.sum(F.when(total == 0, F.col("elsewhere") * F.col("usual_weight"))).over(since_active),
             }
         )
         .select("province", (F.col("tick_ms") + rules.tick_ms).alias("at_ms"), F.inline(both))
