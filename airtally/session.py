@@ -33,9 +33,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Fill in the speed settings that a running session leaves unset. Those that it does set are kept."""
-    _fill_in(spark, _TUNING)
+def tune(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
+    """Fill in the speed settings, and any `further` ones, that a running session leaves unset."""
+    _fill_in(spark, {**_TUNING, **(further or {})})
     return spark
 
 

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.storage.paths import HadoopPath
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave that unset."""
@@ -36,13 +40,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors. Unlike a checkpoint, it is compressed, can be read
     column by column and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Give a function like `materialize` whose tables are removed at the end of the block.
+
+    Whatever is derived from those tables must be computed or stored inside the block.
+    """
+    folder = scratch_folder(spark, label)
+    try:
+        yield lambda rows: _stored_in(folder, rows)
+    finally:
+        HadoopPath.of(spark, folder).delete()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint the small state of an iterative fit in the shared folder, so that its plan stops growing."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
