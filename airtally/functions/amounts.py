@@ -20,7 +20,8 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), cents)
 
 
-def money_as_double(rows: DataFrame) -> DataFrame:
-    """Turn every decimal column into a double, once all summing is done."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+def plain_numbers(rows: DataFrame) -> DataFrame:
+    """Once all summing is done, turn money into doubles, and whole decimals into longs or, if too large, nulls."""
+    scales = {field.name: field.dataType.scale for field in rows.schema if isinstance(field.dataType, DecimalType)}
+    types = {name: "double" if scale else "bigint" for name, scale in scales.items()}
+    return rows.withColumns({name: F.col(name).try_cast(plain) for name, plain in types.items()})

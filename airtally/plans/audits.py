@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.amounts import money_as_double
+from airtally.functions.amounts import plain_numbers
 from airtally.functions.clock import MINUTE_MS
 from airtally.plans.inputs import parse_orders, read_messages, read_orders, read_province_orders
 from airtally.records.notifications import orders_and_submits
@@ -18,17 +18,17 @@ def log_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much repeated notifications inflate each day's orders and money."""
-    return money_as_double(requests.duplicate_inflation(parse_orders(spark, data_dir)))
+    return plain_numbers(requests.duplicate_inflation(parse_orders(spark, data_dir)))
 
 
 def conflicting_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests whose notifications disagree on the outcome or the fee, for manual settlement."""
-    return money_as_double(requests.conflicts(read_orders(spark, data_dir)))
+    return plain_numbers(requests.conflicts(read_orders(spark, data_dir)))
 
 
 def submit_notify_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each day's submitted top-ups with their notifications, exposing those never answered."""
-    return money_as_double(requests.submit_outcomes(orders_and_submits(read_messages(spark, data_dir))))
+    return plain_numbers(requests.submit_outcomes(orders_and_submits(read_messages(spark, data_dir))))
 
 
 def retry_recovery(spark: SparkSession, data_dir: str, within_ms: int = 30 * MINUTE_MS) -> DataFrame:
@@ -38,7 +38,7 @@ def retry_recovery(spark: SparkSession, data_dir: str, within_ms: int = 30 * MIN
 
 def double_charges(spark: SparkSession, data_dir: str, within_ms: int = MINUTE_MS) -> DataFrame:
     """List likely double charges: one subscriber paying the same fee under two request ids in quick succession."""
-    return money_as_double(requests.double_charges(read_orders(spark, data_dir), within_ms))
+    return plain_numbers(requests.double_charges(read_orders(spark, data_dir), within_ms))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.amounts import money_as_double
+from airtally.functions.amounts import plain_numbers
 from airtally.plans.inputs import read_orders, read_province_orders
 from airtally.records import legacy
 from airtally.records.notifications import timed
@@ -13,7 +13,7 @@ from airtally.storage.folder import Output, open_store
 
 def day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total orders, successes, money and processing time per day."""
-    return money_as_double(indicators.day_totals(as_measures(read_orders(spark, data_dir))))
+    return plain_numbers(indicators.day_totals(as_measures(read_orders(spark, data_dir))))
 
 
 def export_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,22 +23,22 @@ def export_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the five measures per day and hour."""
-    return money_as_double(roll_up(as_measures(read_orders(spark, data_dir)), "day", "hour"))
+    return plain_numbers(roll_up(as_measures(read_orders(spark, data_dir)), "day", "hour"))
 
 
 def minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the five measures per minute in which orders started."""
-    return money_as_double(roll_up(as_measures(read_orders(spark, data_dir)), "minute"))
+    return plain_numbers(roll_up(as_measures(read_orders(spark, data_dir)), "minute"))
 
 
 def hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each minute's payments to the hour that they count in, which is null for a minute on no clock."""
-    return money_as_double(indicators.minute_payments(as_measures(read_orders(spark, data_dir))))
+    return plain_numbers(indicators.minute_payments(as_measures(read_orders(spark, data_dir))))
 
 
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the five measures per province."""
-    return money_as_double(roll_up(as_measures(read_province_orders(spark, data_dir)), "province"))
+    return plain_numbers(roll_up(as_measures(read_province_orders(spark, data_dir)), "province"))
 
 
 def hour_province_failures(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -56,7 +56,7 @@ def province_success_rate(spark: SparkSession, data_dir: str, output: Output = N
 def hour_paid(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Publish paid orders and money per hour."""
     rows = indicators.hour_paid(as_measures(read_orders(spark, data_dir).where(indicators.is_on_clock())))
-    return money_as_double(open_store(spark, output).publish(indicators.HOUR_PAID, rows).drop("day"))
+    return plain_numbers(open_store(spark, output).publish(indicators.HOUR_PAID, rows).drop("day"))
 
 
 def province_failures(spark: SparkSession, data_dir: str, output: Output = None, day: str = "20170412") -> DataFrame:
@@ -70,7 +70,7 @@ def province_failures(spark: SparkSession, data_dir: str, output: Output = None,
 def indicator_rollup(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Publish the five measures at every time grain, per province and nationwide, with one folder per grain."""
     rows = indicators.all_grains(as_measures(read_province_orders(spark, data_dir)))
-    return money_as_double(open_store(spark, output).publish(indicators.ROLLUP, rows))
+    return plain_numbers(open_store(spark, output).publish(indicators.ROLLUP, rows))
 
 
 def province_top_n(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -80,19 +80,19 @@ def province_top_n(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
 
 def day_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's volume, money, success rate, means and change from the day before."""
-    return money_as_double(trends.day_overview(read_orders(spark, data_dir)))
+    return plain_numbers(trends.day_overview(read_orders(spark, data_dir)))
 
 
 def intraday_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's curve of orders and money for every minute, with running totals since midnight."""
-    return money_as_double(trends.intraday_curve(timed(read_orders(spark, data_dir))))
+    return plain_numbers(trends.intraday_curve(timed(read_orders(spark, data_dir))))
 
 
 def hour_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each province's hourly orders and money with the same hour a week earlier."""
-    return money_as_double(trends.week_over_week(timed(read_province_orders(spark, data_dir))))
+    return plain_numbers(trends.week_over_week(timed(read_province_orders(spark, data_dir))))
 
 
 def fee_denominations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which amounts each province buys, beside the nationwide mix."""
-    return money_as_double(trends.fee_denominations(read_province_orders(spark, data_dir)))
+    return plain_numbers(trends.fee_denominations(read_province_orders(spark, data_dir)))

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.amounts import money_as_double
+from airtally.functions.amounts import plain_numbers
 from airtally.plans.inputs import read_messages, read_names
 from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAILURES
 from airtally.sources import text_files
@@ -54,7 +54,7 @@ def topup_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         if not stopped.is_set():
             raise
     deliver_and_monitor()
-    return money_as_double(_indicators_per_day(open_store(spark, folder)))
+    return plain_numbers(_indicators_per_day(open_store(spark, folder)))
 
 
 def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def publish_log_lines(spark: SparkSession, data_dir: str, topic: str = "topup")
 def log_files_to_day_totals(spark: SparkSession, data_dir: str, topic: str = "topup") -> DataFrame:
     """Go from end to end: load the gateway logs into an empty topic, consume it and total the days."""
     loaded = Subscription.backlog(_load_logs(spark, data_dir, topic))
-    return money_as_double(DayCounter(loaded, open_store(spark, None)).catch_up().day_totals())
+    return plain_numbers(DayCounter(loaded, open_store(spark, None)).catch_up().day_totals())
 
 
 def _load_logs(spark: SparkSession, data_dir: str, topic: str) -> Broker:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.amounts import money_as_double
+from airtally.functions.amounts import plain_numbers
 from airtally.plans.inputs import parse_orders, read_messages, read_names, read_orders, read_province_orders
 from airtally.records import faults, notifications, order_table, provinces
 from airtally.reports import quality
@@ -24,13 +24,13 @@ _CORE_FIELDS = (
 def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every message into the seven notification fields, which are null where the payload is no record."""
     parsed = notifications.parse(read_messages(spark, data_dir))
-    return money_as_double(parsed.select(*POSITION, "is_record", *_CORE_FIELDS))
+    return plain_numbers(parsed.select(*POSITION, "is_record", *_CORE_FIELDS))
 
 
 def accepted_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the top-up notifications that passed the interface, and whether each counts as an order."""
     accepted = notifications.accepted(read_messages(spark, data_dir))
-    return money_as_double(accepted.select(*POSITION, "is_order", *_CORE_FIELDS))
+    return plain_numbers(accepted.select(*POSITION, "is_order", *_CORE_FIELDS))
 
 
 def time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def base_measures(spark: SparkSession, data_dir: str, output: Output = None) ->
     """
     orders = provinces.with_province(parse_orders(spark, data_dir), read_names(spark, data_dir))
     stored = open_store(spark, output).publish(order_table.ORDERS, orders)
-    return money_as_double(stored.select(*order_table.BASE_COLUMNS))
+    return plain_numbers(stored.select(*order_table.BASE_COLUMNS))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -90,7 +90,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long after their start orders arrive, to choose how long results must stay open."""
-    return money_as_double(quality.arrival_delays(notifications.timed(read_orders(spark, data_dir))))
+    return plain_numbers(quality.arrival_delays(notifications.timed(read_orders(spark, data_dir))))
 
 
 def province_dictionary(
@@ -107,4 +107,4 @@ def province_dictionary(
 
 def province_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes in traffic that the dictionary lacks, and the listed codes without traffic."""
-    return money_as_double(quality.code_coverage(read_orders(spark, data_dir), read_names(spark, data_dir)))
+    return plain_numbers(quality.code_coverage(read_orders(spark, data_dir), read_names(spark, data_dir)))

@@ -7,7 +7,7 @@ files that were added meanwhile. Give each job an output of its own.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.amounts import money_as_double
+from airtally.functions.amounts import plain_numbers
 from airtally.plans.inputs import message_backlog, read_names
 from airtally.records import legacy, order_table
 from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAILURES, PROVINCE_SUCCESS_RATE, all_grains
@@ -37,7 +37,7 @@ def topup_monitor(spark: SparkSession, data_dir: str, output: Output = None, gro
     """
     store = open_store(spark, output)
     Monitor(message_backlog(spark, data_dir), store, read_names(spark, data_dir), group).catch_up()
-    return money_as_double(_stacked_indicators(store))
+    return plain_numbers(_stacked_indicators(store))
 
 
 def topup_monitor_resume(
@@ -52,7 +52,7 @@ def topup_monitor_resume(
     inherited = legacy.day_counters(day_hashes)
     before = F.col("total_before")
     action = F.when(before.isNull(), "inserted").when(before == F.col("total"), "kept").otherwise("updated")
-    return money_as_double(
+    return plain_numbers(
         store.read(DAY_TOTALS)
         .join(inherited.select("day", F.col("total").alias("total_before")), "day", "left")
         .withColumn("merge_action", action)
@@ -62,31 +62,31 @@ def topup_monitor_resume(
 
 def stream_day_totals(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep running counters per day of orders, successes, money and processing time."""
-    return money_as_double(DayCounter(*_feed(spark, data_dir, output)).catch_up().day_totals())
+    return plain_numbers(DayCounter(*_feed(spark, data_dir, output)).catch_up().day_totals())
 
 
 def stream_all_indicators(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep the five measures per minute and province current, and roll them up to every coarser grain."""
     job = ProvinceMinuteTotals(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up()
-    return money_as_double(all_grains(job.measures()))
+    return plain_numbers(all_grains(job.measures()))
 
 
 def stream_order_table(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep the order table current, parsing only the messages that are new since the last run."""
     job = OrderFeed(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up()
-    return money_as_double(order_table.topic_orders(job.store).select(*order_table.BASE_COLUMNS))
+    return plain_numbers(order_table.topic_orders(job.store).select(*order_table.BASE_COLUMNS))
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep a table of each request's latest outcome that notifications out of order cannot set back."""
     job = OrderState(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up()
     state = job.store.read(job.table)
-    return money_as_double(state.select("request_id", "province", "business_result", "fee", "end_ms", "notifications"))
+    return plain_numbers(state.select("request_id", "province", "business_result", "fee", "end_ms", "notifications"))
 
 
 def stream_distinct_minute_totals(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Keep minute totals in which a notification that was sent again counts once."""
-    return money_as_double(DistinctMinuteTotals(*_feed(spark, data_dir, output)).catch_up().totals())
+    return plain_numbers(DistinctMinuteTotals(*_feed(spark, data_dir, output)).catch_up().totals())
 
 
 def stream_sliding_failure_rate(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_sliding_failure_rate(spark: SparkSession, data_dir: str, output: Outp
 
 def stream_closed_hours(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Close each hour ten minutes after it ends, and divert later orders to a side table."""
-    return money_as_double(ClosedHours(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up().hours())
+    return plain_numbers(ClosedHours(*_feed(spark, data_dir, output), read_names(spark, data_dir)).catch_up().hours())
 
 
 def stream_submit_notify_join(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -106,7 +106,7 @@ def stream_submit_notify_join(spark: SparkSession, data_dir: str, output: Output
 
 def stream_subscriber_sessions(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Group each subscriber's attempts into sessions, to see how many tries a top-up takes."""
-    return money_as_double(SubscriberSessions(*_feed(spark, data_dir, output)).catch_up().sessions())
+    return plain_numbers(SubscriberSessions(*_feed(spark, data_dir, output)).catch_up().sessions())
 
 
 def stream_dictionary_refresh(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -116,7 +116,7 @@ def stream_dictionary_refresh(spark: SparkSession, data_dir: str, output: Output
         read_names(spark, data_dir),
         read_updates=lambda: read_table(spark, data_dir, "province_updates"),
     )
-    return money_as_double(job.catch_up().totals())
+    return plain_numbers(job.catch_up().totals())
 
 
 def stream_live_alerts(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.amounts import money_as_double
+from airtally.functions.amounts import plain_numbers
 from airtally.functions.clock import HOUR_MS
 from airtally.plans.inputs import read_province_orders
 from airtally.records.notifications import measured, timed
@@ -18,7 +18,7 @@ def hourly_failure_leaders(spark: SparkSession, data_dir: str, count: int = 3) -
 
 def failure_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each province's failures down by result code, with the money that was not collected."""
-    return money_as_double(outages.code_breakdown(read_province_orders(spark, data_dir)))
+    return plain_numbers(outages.code_breakdown(read_province_orders(spark, data_dir)))
 
 
 def failure_spikes(spark: SparkSession, data_dir: str, min_orders: int = 10, min_z: float = 4.0) -> DataFrame:
@@ -48,7 +48,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_orders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List the slowest successful top-ups of each day and province."""
-    return money_as_double(durations.slowest(measured(read_province_orders(spark, data_dir)), count))
+    return plain_numbers(durations.slowest(measured(read_province_orders(spark, data_dir)), count))
 
 
 def orders_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ from airtally.operators.ranking import top_per_group
 from airtally.storage.table import Table
 
 MEASURES = ("total", "success", "money", "time_ms", "paid")
-MEASURE_COLUMNS = "total bigint, success bigint, money decimal(30,2), time_ms bigint, paid bigint"
+# Times are summed as decimals, since some 37,000 orders that claim to end in the year 9999 overflow a long.
+MEASURE_COLUMNS = "total bigint, success bigint, money decimal(30,2), time_ms decimal(30,0), paid bigint"
 
 DAY_TOTALS = Table(
     "day_totals",
-    "day string, total bigint, success bigint, money decimal(30,2), time_ms bigint",
+    "day string, total bigint, success bigint, money decimal(30,2), time_ms decimal(30,0)",
     key=("day",),
     partition_by="day",
 )
@@ -62,7 +63,7 @@ def as_measures(orders: DataFrame) -> DataFrame:
             "total": F.lit(1),
             "success": F.col("is_success").cast("int"),
             "money": F.col("fee"),
-            "time_ms": F.col("cost_ms"),
+            "time_ms": F.col("cost_ms").cast("decimal(18,0)"),
             "paid": F.col("is_paid").cast("int"),
         }
     )

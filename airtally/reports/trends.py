@@ -28,7 +28,7 @@ def day_overview(orders: DataFrame) -> DataFrame:
         "day",
         *MEASURES,
         success_pct(),
-        F.try_divide("time_ms", "success").alias("mean_cost_ms"),
+        F.try_divide(F.col("time_ms").cast("double"), "success").alias("mean_cost_ms"),
         F.try_divide(F.col("money").cast("double"), "paid").alias("mean_fee"),
         (F.col("total") - F.col("prior_total")).alias("total_change"),
     )

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airtally.functions.amounts import money_as_double
+from airtally.functions.amounts import plain_numbers
 from airtally.plans import live
 from airtally.plans.inputs import read_names
 from airtally.records import faults, offsets
@@ -19,7 +19,7 @@ from airtally.streaming.job import Subscription
 from airtally.streaming.monitor import DEFAULT_GROUP, DayCounter, Monitor
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.streams import forget_last_commit, wait_until_idle
-from tests.support.tables import NOON, add_rows, failure, notification, on_partition, write_data
+from tests.support.tables import NOON, add_rows, epoch_ms, failure, notification, on_partition, write_data
 
 
 def one_file_per_batch(spark, data_dir: str, **settings) -> Subscription:
@@ -37,7 +37,7 @@ def assert_complete(store, data_dir: str) -> None:
         "offset_ledger": offsets.positions(store.read(offsets.OFFSETS), DEFAULT_GROUP),
     }
     for job, stored in outputs.items():
-        assert_matches_sql(money_as_double(stored), job, data_dir)
+        assert_matches_sql(plain_numbers(stored), job, data_dir)
 
 
 class FullDisk(FolderStore):
@@ -111,6 +111,14 @@ def test_request_ids_that_are_no_dates_are_counted_without_a_folder_each(spark,
     assert {folder.name for folder in tmp_path.glob("output/*/by_day=*")} == {"by_day=other"}
 
 
+def test_durations_beyond_a_long_do_not_stop_the_stream(spark, tmp_path):
+    endless = notification(receiveNotifyTime="99991231235959999")
+    data_dir = write_data(tmp_path / "data", topup_messages=on_partition([endless] * 40_000))
+    store = FolderStore(spark, str(tmp_path / "output"))
+    assert rows_of(live.stream_day_totals(spark, data_dir, store), "total", "time_ms") == [(40_000, None)]
+    assert store.read(DAY_TOTALS).first().time_ms == 40_000 * (253_402_300_799_999 - epoch_ms(NOON))
+
+
 def test_taking_over_again_adds_nothing(spark, awkward_dir, tmp_path):
     live.topup_monitor_resume(spark, awkward_dir, str(tmp_path))
     forget_last_commit(tmp_path)
