@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 _SALTS = 32
+_SALTS_ON_DEMAND = 1024
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the size that Spark derives from the table's files allows a copy on every executor."""
+    """Whether the size that Spark derives from the table's files allows a copy on every executor.
+
+    An aggregate is taken to be about as large as its input, so materialize a small one first.
+    """
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
 
 
@@ -28,3 +32,14 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """Left-join `rows` to a `table` that may be as large as `rows`, again without a task per frequent key.
+
+    The rows of a key are spread over salts by `spread_by`, and the key's rows of `table` are copied only to the salts
+    that occur. A rare key therefore costs no copies. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS_ON_DEMAND)))
+    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")

@@ -3,9 +3,10 @@
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.storage.paths import HadoopPath
 from airtally.storage.scratch import scratch_folder
@@ -23,8 +24,8 @@ class FolderStore(Store):
     """Keeps each table in `<root>/<table>`, where any Parquet reader can use it.
 
     A write is staged under `<root>/_changes` together with a note of the changes taken so far. One rename
-    commits both, and the staged folders are then moved into the table. If the job dies while moving them,
-    the next write to that table finishes the move first. The file system must rename folders atomically.
+    commits both, and the staged folders are then moved into the table. If the job dies while moving them, `read`
+    takes them from where they are, and the next write finishes the move. The file system must rename atomically.
 
     Rows of earlier runs are never deleted: when replaced, they are kept under `<root>/_replaced`.
     """
@@ -35,13 +36,29 @@ class FolderStore(Store):
         self._made_here: dict[str, set[str]] = defaultdict(set)
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
-        folder = self._root / table.name
-        wanted = [folder] if partitions is None else [folder / name for name in _folder_names(table, partitions)]
-        paths = [str(path) for path in wanted if path.exists()]
-        if not paths:
-            return table.empty(self._spark)
-        reader = self._spark.read.schema(table.stored_schema).option("basePath", str(folder))
-        return table.conform(reader.parquet(*paths))
+        commit = self._last_commit(table)
+        paths = [str(path) for path in self._folders(table, commit, partitions) if path.exists()]
+        reader = self._spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*paths) if paths else table.empty(self._spark)
+        # Files that were listed while another write was being moved in may lack a partition.
+        return rows if str(self._last_commit(table)) == str(commit) else self.read(table, partitions)
+
+    def footprint(self, table: Table, partitions: Sequence[str] | None = None) -> dict[str, tuple[int, int]]:
+        """The number of data files and their bytes for each stored partition, or for the named ones."""
+        folder, prefix = self._root / table.name, f"{table.partition_column}="
+        stored = [name.removeprefix(prefix) for name in _data_names(folder) if name.startswith(prefix)]
+        wanted = stored if partitions is None else sorted(set(stored) & set(partitions))
+        return {name: (folder / f"{prefix}{name}").files_and_bytes() for name in wanted}
+
+    def repack(self, table: Table, files: Mapping[str, int]) -> None:
+        """Rewrite each named partition, with the same rows, as at most the given number of files."""
+        self.settle(table)
+        if files:
+            counts = F.create_map(*(F.lit(part) for entry in files.items() for part in entry))
+            file_no = F.pmod(F.xxhash64(*table.key), counts[F.col(table.partition_column)])
+            rows = table.as_stored(self.read(table, list(files)))
+            dealt = rows.repartition(sum(files.values()), table.partition_column, file_no)
+            self._commit(table, dealt, Mode.REPLACE_PARTITIONS, list(files), None)
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -53,9 +70,11 @@ class FolderStore(Store):
     def tidy(self, table: Table) -> None:
         """Rewrite the partitions that consist of small files. The larger one grows, the rarer that becomes."""
         self.settle(table)
-        folder = self._root / table.name
-        partitions = [name for name in _data_names(folder) if name.startswith(f"{table.partition_column}=")]
-        scattered = [name.partition("=")[2] for name in partitions if _is_scattered(folder / name)]
+        scattered = [
+            name
+            for name, (files, size) in self.footprint(table).items()
+            if files >= _MANY_FILES and size < files * _SMALL_FILE_BYTES
+        ]
         self.replace(table, self.read(table, scattered), scattered)
 
     def settle(self, table: Table) -> dict[str, int]:
@@ -68,6 +87,13 @@ class FolderStore(Store):
 
     def _write(
         self, table: Table, rows: DataFrame, mode: Mode, partitions: Sequence[str], change: Change | None
+    ) -> None:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        dealt = rows.hint("rebalance", table.partition_column) if table.partition_by else rows
+        self._commit(table, dealt, mode, partitions, change)
+
+    def _commit(
+        self, table: Table, rows: DataFrame, mode: Mode, partitions: Sequence[str], change: Change | None
     ) -> None:
         replaced = set(_folder_names(table, partitions))
         previous = self._last_commit(table)
@@ -102,6 +128,19 @@ class FolderStore(Store):
         numbers = [name for name in self._changes(table).child_names() if name.isdigit()]
         return self._changes(table) / numbers[-1] if numbers else None
 
+    def _folders(self, table: Table, commit: HadoopPath | None, partitions: Sequence[str] | None) -> list[HadoopPath]:
+        """Where the wanted rows lie, given that `commit` may be moved in only in part."""
+        folder = self._root / table.name
+        waiting = _data_names(commit / "rows") if commit else []
+        mode = Mode(_read_note(commit)["mode"]) if waiting else None
+        if mode is Mode.REPLACE_TABLE:
+            folder, waiting = commit / "rows", []
+        if partitions is None and not waiting:
+            return [folder]
+        wanted = {*_data_names(folder), *waiting} if partitions is None else set(_folder_names(table, partitions))
+        in_place = wanted if mode is Mode.APPEND else wanted - set(waiting)
+        return [folder / name for name in in_place] + [commit / "rows" / name for name in waiting if name in wanted]
+
     def _install(self, table: Table, commit: HadoopPath, mode: Mode) -> None:
         """Move what is still staged in `commit` into the table. Safe to repeat after a stop at any point."""
         staged, folder = commit / "rows", self._root / table.name
@@ -145,8 +184,7 @@ def _stage(table: Table, rows: DataFrame, folder: HadoopPath, replaced: set[str]
     if table.partition_by is None:
         rows.write.parquet(str(folder))
         return
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    rows.hint("rebalance", table.partition_column).write.partitionBy(table.partition_column).parquet(str(folder))
+    rows.write.partitionBy(table.partition_column).parquet(str(folder))
     if replaced:
         written = set(_data_names(folder))
         check_covered(written, replaced)
@@ -158,11 +196,6 @@ def _data_names(folder: HadoopPath) -> list[str]:
     return [name for name in folder.child_names() if not name.startswith(("_", "."))]
 
 
-def _is_scattered(partition: HadoopPath) -> bool:
-    files, size = partition.files_and_bytes()
-    return files >= _MANY_FILES and size < files * _SMALL_FILE_BYTES
-
-
 def _read_note(commit: HadoopPath) -> dict:
     return json.loads((commit / "note.json").read_text())
 

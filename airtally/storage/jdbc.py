@@ -72,7 +72,7 @@ class JdbcStore(Store):
         self._create(table)
         staging = f"airtally_staging_{uuid.uuid4().hex}"
         columns = self._quoted(*table.stored_schema.names)
-        self._make(table, staging, "error")
+        self._make(table, staging)
         try:
             self._fill(staging, rows)
             if partitions:
@@ -114,11 +114,27 @@ class JdbcStore(Store):
     def _create(self, table: Table) -> None:
         with self._creating:
             if table.name not in self._created:
-                self._make(table, table.name, "ignore")
+                if not self._exists(table.name):
+                    self._make(table, table.name)
+                    self._index(table)
                 self._created.add(table.name)
 
-    def _make(self, table: Table, name: str, if_exists: str) -> None:
-        self._save(table.as_stored(table.empty(self._spark)), name, if_exists, _label_types(table))
+    def _exists(self, name: str) -> bool:
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            spelled = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), spelled, None)) as found:
+                return found.next()
+
+    def _make(self, table: Table, name: str) -> None:
+        self._save(table.as_stored(table.empty(self._spark)), name, "error", _label_types(table))
+
+    def _index(self, table: Table) -> None:
+        """Let the database find a partition's rows without scanning the table."""
+        if table.partition_by is not None:
+            column = table.partition_column
+            with self._transaction() as connection:
+                _execute(connection, f"CREATE INDEX {table.name}_{column} ON {table.name} ({self._quoted(column)})")
 
     def _save(self, rows: DataFrame, name: str, mode: str, column_types: str | None = None) -> None:
         writer = rows.write.option("numPartitions", self._connections)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from airtally.storage.paths import HadoopPath
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave that unset."""
@@ -40,7 +43,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors. Unlike a checkpoint, it is compressed, can be read
     column by column and tells the optimizer its true size.
     """
-    return _stored_in(scratch_folder(rows.sparkSession, "step"), rows)
+    return _stored_in(_scoped_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all that `materialize` stores during it, not only when the application ends."""
+    folders: list[str] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            HadoopPath.of(spark, folder).delete()
+
+
+def condense(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `compute`, and remove the larger scratch tables that it was made from."""
+    folder = _scoped_folder(spark)
+    with scratch_scope(spark):
+        return _stored_in(folder, compute())
 
 
 @contextmanager
@@ -62,6 +85,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _scoped_folder(spark: SparkSession) -> str:
+    folder = scratch_folder(spark, "step")
+    _scope.get([]).append(folder)
+    return folder
+
+
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)

@@ -25,6 +25,9 @@ class Change:
     number: int = 0
 
 
+SEED = Change("seed")
+
+
 class Mode(StrEnum):
     """What a write does to the rows already stored."""
 
@@ -65,7 +68,7 @@ class Store(ABC):
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a new table its first rows. One that is already in use is left alone, so no later work is undone."""
         if not self.settle(table) and self.read(table).isEmpty():
-            self._replace(table, rows, None, Change("seed"))
+            self._replace(table, rows, None, SEED)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Replace the whole table, or only the named partitions, which must cover all of `rows`."""
@@ -100,6 +103,18 @@ class Store(ABC):
         partitions = table.partitions_in(rows) if table.partition_by in on else None
         self.append(table, rows.join(self.read(table, partitions).select(*on).distinct(), list(on), "left_anti"))
 
+    def synchronize(self, table: Table, rows: DataFrame) -> None:
+        """Make a partitioned table equal to `rows` while writing as little as possible.
+
+        Partitions that hold an outdated row are replaced, and the others only get the rows that they lack. `rows` is
+        read several times, so store or cache it first.
+        """
+        self.settle(table)
+        rows = table.conform(rows)
+        outdated = table.partitions_in(self.read(table).exceptAll(rows))
+        self.replace(table, rows.where(table.falls_in(outdated)), outdated)
+        self.append(table, rows.exceptAll(self.read(table)))
+
     def merge(
         self,
         table: Table,

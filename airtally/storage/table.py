@@ -64,6 +64,10 @@ class Table:
             return None
         return sorted(rows.agg(F.collect_set(self._partition())).first()[0])
 
+    def falls_in(self, partitions: Iterable[str]) -> Column:
+        """Whether a row belongs to one of the named partitions."""
+        return self._partition().isin(list(partitions))
+
     def _partition(self) -> Column:
         value = F.col(self.partition_by)
         has_own = value.rlike(rf"\A(?:{self.own_partition})\z")

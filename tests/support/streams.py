@@ -2,10 +2,13 @@
 
 import shutil
 from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.storage.paths import HadoopPath
+
 
 def file_by_file(data_dir: str, folder: Path) -> Iterator[str]:
     """Copy a data folder, pausing after each file of messages to yield the copy."""
@@ -24,6 +27,18 @@ def forget_last_commit(output: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def die_at_rename(monkeypatch, fatal_rename: int) -> None:
+    """End the job with `SystemExit` in place of one of its next renames, which count from 0."""
+    move, renames = HadoopPath.move_to, count()
+
+    def move_or_die(source: HadoopPath, target: HadoopPath) -> None:
+        if next(renames) == fatal_rename:
+            raise SystemExit
+        move(source, target)
+
+    monkeypatch.setattr(HadoopPath, "move_to", move_or_die)
+
+
 def wait_until_idle(query: StreamingQuery) -> None:
     """Wait twice, since the first wait may be ended by a trigger that looked just before the last file came."""
     query.processAllAvailable()

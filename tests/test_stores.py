@@ -1,18 +1,19 @@
 """Folders and databases take the same writes, each of them whole and only once."""
 
-from itertools import count
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.session import run_together
 from airtally.storage import scratch
 from airtally.storage.folder import FolderStore
 from airtally.storage.jdbc import JdbcStore
-from airtally.storage.paths import HadoopPath
 from airtally.storage.store import Change
 from airtally.storage.table import Table
 from tests.support.compare import rows_of
+from tests.support.streams import die_at_rename
 
 COUNTS = Table(
     "counts", "day string, name string, amount bigint", key=("day", "name"), partition_by="day", own_partition="0[1-9]"
@@ -89,17 +90,34 @@ def test_a_folder_write_that_dies_at_any_rename_counts_once(spark, counts, tmp_p
         rows = counts(("01", "a", 1), ("02", "a", 1))
         FolderStore(spark, str(tmp_path)).increment(COUNTS, rows, Change("writer", number), ["01", "02"])
 
-    def move_or_die(source, target, move=HadoopPath.move_to, renames=count()):
-        if next(renames) == fatal_rename:
-            raise SystemExit
-        move(source, target)
-
     increment(0)
-    monkeypatch.setattr(HadoopPath, "move_to", move_or_die)
+    die_at_rename(monkeypatch, fatal_rename)
     with pytest.raises(SystemExit):
         increment(1)
+    reader, amount = FolderStore(spark, str(tmp_path)), 2 if fatal_rename else 1
+    assert rows_of(reader.read(COUNTS)) == [("01", "a", amount), ("02", "a", amount)]
+    assert rows_of(reader.read_one(COUNTS, "02")) == [("02", "a", amount)]
     increment(1)
-    assert rows_of(FolderStore(spark, str(tmp_path)).read(COUNTS)) == [("01", "a", 2), ("02", "a", 2)]
+    assert rows_of(reader.read(COUNTS)) == [("01", "a", 2), ("02", "a", 2)]
+
+
+@pytest.mark.parametrize("fatal_rename", [1, 2])
+@pytest.mark.parametrize("write", [FolderStore.append, FolderStore.replace])
+def test_a_write_is_read_whole_before_it_is_moved_in(spark, counts, tmp_path, monkeypatch, write, fatal_rename):
+    old, new = [("01", "old", 1)], [("01", "new", 2), ("02", "new", 3)]
+    FolderStore(spark, str(tmp_path)).replace(COUNTS, counts(*old))
+    die_at_rename(monkeypatch, fatal_rename)
+    with pytest.raises(SystemExit):
+        write(FolderStore(spark, str(tmp_path)), COUNTS, counts(*new))
+    expected = sorted(old + new) if write is FolderStore.append else new
+    assert rows_of(FolderStore(spark, str(tmp_path)).read(COUNTS)) == expected
+
+
+def test_synchronizing_removes_outdated_rows_and_adds_lacking_ones(store, counts):
+    store.replace(COUNTS, counts(("01", "a", 1), ("02", "a", 2), ("03", "a", 3)))
+    wanted = [("01", "a", 1), ("01", "b", 1), ("02", "a", 5), ("04", "a", 4)]
+    store.synchronize(COUNTS, counts(*wanted))
+    assert rows_of(store.read(COUNTS)) == wanted
 
 
 def test_files_of_earlier_runs_are_set_aside_and_never_deleted(spark, counts, tmp_path):
@@ -133,6 +151,21 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_scratch_tables_are_removed_once_they_have_served(spark):
+    def folders() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("airtally-*"))
+
+    def total():
+        (numbers,) = run_together(spark, [lambda: scratch.materialize(spark.range(5))])
+        return numbers.agg(F.sum("id").alias("total"))
+
+    before = folders()
+    with scratch.scratch_scope(spark):
+        assert rows_of(scratch.condense(spark, total)) == [(10,)]
+        assert len(folders() - before) == 1
+    assert folders() == before
+
+
 def test_only_a_session_on_one_machine_may_leave_the_shared_folder_unset(spark):
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     unset = Mock(conf={}, sparkContext=context, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
