@@ -13,12 +13,15 @@ _HALF_LIFE_DAYS = 28
 _RHYTHM_PRIOR_ORDERS = 100
 
 
-def hourly_forecast(timed_orders: DataFrame, target: date, history_days: int) -> DataFrame:
+def hourly_forecast(timed_orders: DataFrame, target: date, history_days: int, rush_factor: float = 1.5) -> DataFrame:
     """The 24 hours of `target` for each province with orders in the `history_days` before: forecast and actual.
 
     An hour's mean is the province's daily volume times that hour's part of its daily rhythm. Both are learned
     from history with rushes cut down, similar and recent days weighing most. The forecast is the median of a
     Poisson count with that mean, which has the least absolute error.
+
+    A rush is what exceeds, beyond chance, `rush_factor` times the same hour's mean on the other days. A factor of 0
+    leaves all counts as they are.
     """
     target_day = _key(target)
     weights = {_key(target - timedelta(age)): _day_weight(target, age) for age in range(1, history_days + 1)}
@@ -29,7 +32,7 @@ def hourly_forecast(timed_orders: DataFrame, target: date, history_days: int) ->
     )
     weight = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))[F.col("day")]
     history = (
-        _without_rushes(counts.where(F.col("day") < target_day), history_days)
+        _without_rushes(counts.where(F.col("day") < target_day), history_days, rush_factor)
         .groupBy("province", "hour_of_day")
         .agg(F.sum(weight * F.col("orders")).alias("weighted"))
     )
@@ -71,12 +74,12 @@ def _day_weight(target: date, age: int) -> float:
     return likeness * 0.5 ** (age / _HALF_LIFE_DAYS)
 
 
-def _without_rushes(counts: DataFrame, days: int) -> DataFrame:
+def _without_rushes(counts: DataFrame, days: int, factor: float) -> DataFrame:
     """Cap each count by what the same hour's other days make plausible; outages bring rushes of retries."""
-    if days == 1:
+    if days == 1 or not factor:
         return counts
     usual = (F.sum("orders").over(Window.partitionBy("province", "hour_of_day")) - F.col("orders")) / (days - 1)
-    return counts.withColumn("orders", F.least("orders", 1.5 * usual + 3 * F.sqrt(usual + 1)))
+    return counts.withColumn("orders", F.least("orders", factor * usual + 3 * F.sqrt(usual + 1)))
 
 
 def _poisson_median(mean: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import MINUTE_MS, floor_to, hour_of_day, sent_ms
-from airtally.operators.lookup import lookup
+from airtally.operators.lookup import lookup, salted_join
 from airtally.session import run_together
 from airtally.sources.tables import POSITION
 from airtally.storage.scratch import materialize
@@ -25,12 +25,13 @@ from airtally.storage.scratch import materialize
 _RECENT_OUTCOMES = {"province": {"province_now": 10, "province_lately": 45}, "channel": {"channel_lately": 45}}
 _RECENT_FEATURES = [name for spans in _RECENT_OUTCOMES.values() for name in spans]
 _RETRY_MS = 30 * MINUTE_MS
-_FRESH_MS = 30 * MINUTE_MS
+# News of an order counts half if it took this long to be sent, and less the older it is.
+_HALF_WEIGHT_MS = 10 * MINUTE_MS
 # Recent failure rates start from this rate, held as firmly as if it had been seen in this many orders.
 _PRIOR_RATE, _PRIOR_ORDERS = 0.08, 4
 _PRIOR_DURATIONS_MS = (500, 1000, 2000)
 _RIDGE_ORDERS = 50
-_ROC_STEPS = 10_000
+_ALL_WORDS = 2**31 - 1
 
 
 def risk_features(timed_orders: DataFrame) -> DataFrame:
@@ -40,19 +41,13 @@ def risk_features(timed_orders: DataFrame) -> DataFrame:
     has just had a failure. A notification counts as news only if it was sent after its own start, so no order
     can learn anything from its own request.
     """
-    is_failure = (~F.col("is_success")).alias("is_failure")
-    orders = materialize(
-        timed_orders.select(
-            *POSITION, "start_ms", "sent_at", "subscriber_no", "province", _channel(), _traits(), is_failure
-        )
-    )
-    orders = orders.withColumn("is_news", (sent_ms() - F.col("start_ms")).between(0, _FRESH_MS))
-    rows = orders.withColumn("minute_ms", floor_to(F.col("start_ms"), MINUTE_MS))
+    details = ("start_ms", "sent_at", "subscriber_no", "province", _channel(), "amount")
+    orders = materialize(timed_orders.select(*POSITION, *details, (~F.col("is_success")).alias("is_failure")))
+    rows = _with_retry_flag(orders).withColumn("minute_ms", floor_to(F.col("start_ms"), MINUTE_MS))
     recent = run_together(orders.sparkSession, [partial(_recent_log_odds, orders, key) for key in _RECENT_OUTCOMES])
     for key, log_odds in zip(_RECENT_OUTCOMES, recent, strict=True):
         rows = lookup(rows, log_odds, [key, "minute_ms"], spread_by="msg_offset")
-    flagged = _with_retry_flag(rows, orders.where("is_news"))
-    return materialize(flagged.drop("minute_ms", "sent_at", "subscriber_no", "is_news"))
+    return rows.select(*POSITION, "start_ms", "is_failure", "is_retry", *_RECENT_FEATURES, _traits())
 
 
 def fit_risk(features: DataFrame) -> PipelineModel:
@@ -67,12 +62,15 @@ def predict_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select(*POSITION, "is_failure", vector_to_array("probability")[1].alias("risk"))
 
 
-def risk_quality(predicted: DataFrame, training: DataFrame) -> DataFrame:
-    """Area under the ROC curve and mean squared error, beside the error of always predicting the training rate."""
+def risk_quality(predicted: DataFrame, training: DataFrame, roc_steps: int = 10_000) -> DataFrame:
+    """Area under the ROC curve and mean squared error, beside the error of always predicting the training rate.
+
+    The curve is drawn from all orders at `roc_steps` evenly spaced thresholds, which spares sorting them.
+    """
     outcome, risk = F.col("is_failure").cast("int"), F.col("risk")
     steps = (
         predicted.withColumn("baseline", training.agg(F.avg(outcome)).scalar())
-        .groupBy(F.floor(risk * _ROC_STEPS).alias("step"))
+        .groupBy(F.floor(risk * roc_steps).alias("step"))
         .agg(
             F.sum(outcome).alias("failed"),
             F.sum(1 - outcome).alias("passed"),
@@ -93,15 +91,19 @@ def risk_quality(predicted: DataFrame, training: DataFrame) -> DataFrame:
 
 def duration_features(measured_orders: DataFrame) -> DataFrame:
     """Per order with a positive duration: its position, `start_ms`, `cost_ms` and own details."""
-    positive = measured_orders.where(F.col("cost_ms") > 0)
+    positive = measured_orders.where(F.col("cost_ms") > 0).select("*", _channel())
     return materialize(positive.select(*POSITION, "start_ms", "cost_ms", _traits()))
 
 
-def fit_duration(features: DataFrame) -> PipelineModel:
-    """Fit the logarithm of `cost_ms` with the Huber loss, which the few queued top-ups cannot pull upwards."""
-    to_nearest_percent = features.withColumn("label", F.rint(F.log("cost_ms") * 100) / 100)
+def fit_duration(features: DataFrame, label_step: float = 0.01) -> PipelineModel:
+    """Fit the logarithm of `cost_ms` with the Huber loss, which the few queued top-ups cannot pull upwards.
+
+    Logarithms are rounded to `label_step`, by default a percent of the duration, so that like orders become one
+    weighted example. A step of 0 leaves them as they are.
+    """
+    label = F.rint(F.log("cost_ms") / label_step) * label_step if label_step else F.log("cost_ms")
     prior = {math.log(duration): 1 / len(_PRIOR_DURATIONS_MS) for duration in _PRIOR_DURATIONS_MS}
-    return _fit(LinearRegression(loss="huber", epsilon=1.1), to_nearest_percent, [], prior)
+    return _fit(LinearRegression(loss="huber", epsilon=1.1), features.withColumn("label", label), [], prior)
 
 
 def predict_duration(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -122,11 +124,19 @@ def _channel() -> Column:
     return F.coalesce("channel_code", F.lit("")).alias("channel")
 
 
+def _age_ms() -> Column:
+    return sent_ms() - F.col("start_ms")
+
+
+def _is_news() -> Column:
+    return _age_ms() >= 0
+
+
 def _traits() -> Column:
     """An order's own details, as an array of words."""
     details = {
         "province": F.col("province"),
-        "channel": _channel(),
+        "channel": F.col("channel"),
         "hour": hour_of_day(F.col("start_ms")),
         "amount_doublings": F.floor(F.log2(F.greatest(F.col("amount").cast("double"), F.lit(1.0)))),
     }
@@ -139,7 +149,7 @@ def _recent_log_odds(orders: DataFrame, key: str) -> DataFrame:
     An order marks the minute of its start, where the answer is needed, and counts in the minute in which it was sent.
     """
     minutes = F.array(floor_to(F.col("start_ms"), MINUTE_MS), floor_to(sent_ms(), MINUTE_MS))
-    counts = (F.col("as_sent") == 1) & F.col("is_news")
+    weight = F.when((F.col("as_sent") == 1) & _is_news(), _HALF_WEIGHT_MS / (_HALF_WEIGHT_MS + _age_ms()))
 
     def log_odds(name: str, span: int) -> Column:
         before = Window.partitionBy(key).orderBy("minute_ms").rangeBetween(-span * MINUTE_MS, -1)
@@ -147,26 +157,27 @@ def _recent_log_odds(orders: DataFrame, key: str) -> DataFrame:
         return F.log((failed / _PRIOR_RATE + _PRIOR_ORDERS) / (passed / (1 - _PRIOR_RATE) + _PRIOR_ORDERS)).alias(name)
 
     return materialize(
-        orders.select(key, "is_news", "is_failure", F.posexplode(minutes).alias("as_sent", "minute_ms"))
+        orders.select("*", F.posexplode(minutes).alias("as_sent", "minute_ms"))
         .groupBy(key, "minute_ms")
         .agg(
-            F.count_if(counts & F.col("is_failure")).alias("failed"),
-            F.count_if(counts & ~F.col("is_failure")).alias("passed"),
+            F.sum(F.when(F.col("is_failure"), weight)).alias("failed"),
+            F.sum(F.when(~F.col("is_failure"), weight)).alias("passed"),
         )
         .select(key, "minute_ms", *(log_odds(name, span) for name, span in _RECENT_OUTCOMES[key].items()))
     )
 
 
-def _with_retry_flag(orders: DataFrame, news: DataFrame) -> DataFrame:
+def _with_retry_flag(orders: DataFrame) -> DataFrame:
     """Add `is_retry`: 1 if a failure of the order's subscriber was sent within `_RETRY_MS` before its start.
 
     With time cut into slots of that length, it is enough to know the first failure in the order's own slot and
-    the last one in the slot before.
+    the last one in the slot before. Orders without a subscriber bypass the join, and busy subscribers are salted.
     """
     sent, start = sent_ms(), F.col("start_ms")
     slot = floor_to(sent, _RETRY_MS)
+    has_subscriber = F.col("subscriber_no").isNotNull()
     nearby_failures = (
-        news.where(F.col("is_failure") & F.col("subscriber_no").isNotNull())
+        orders.where(_is_news() & F.col("is_failure") & has_subscriber)
         .withColumn("slot", F.explode(F.array(slot, slot + _RETRY_MS)))
         .groupBy("subscriber_no", "slot")
         .agg(
@@ -175,9 +186,10 @@ def _with_retry_flag(orders: DataFrame, news: DataFrame) -> DataFrame:
         )
     )
     is_retry = (F.col("first_within") < start) | (F.col("last_before") >= start - _RETRY_MS)
+    slotted = orders.where(has_subscriber).withColumn("slot", floor_to(start, _RETRY_MS))
     return (
-        orders.withColumn("slot", floor_to(start, _RETRY_MS))
-        .join(nearby_failures, ["subscriber_no", "slot"], "left")
+        salted_join(slotted, nearby_failures, ["subscriber_no", "slot"], spread_by="msg_offset")
+        .unionByName(orders.where(~has_subscriber), allowMissingColumns=True)
         .select(*orders.columns, F.when(is_retry, 1.0).otherwise(0.0).alias("is_retry"))
     )
 
@@ -196,6 +208,6 @@ def _fit(regression: Estimator, labelled: DataFrame, numbers: list[str], prior:
     examples = materialize(seen.unionByName(assumed, allowMissingColumns=True).fillna(0.0))
     ridge = _RIDGE_ORDERS / examples.agg(F.sum("orders")).first()[0]
     regression.setParams(weightCol="orders", regParam=ridge, maxIter=40, tol=1e-4)
-    flags = CountVectorizer(inputCol="traits", outputCol="flags")
+    flags = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_ALL_WORDS)
     features = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
     return Pipeline(stages=[flags, features, regression]).fit(examples)

@@ -10,7 +10,7 @@ from airtally.models import clusters, duration_fits, factors, forecast, incident
 from airtally.models.registry import ModelFolder
 from airtally.plans.inputs import read_province_orders
 from airtally.records.notifications import measured, timed
-from airtally.storage.scratch import materialize, scratch_folder
+from airtally.storage.scratch import condense, scratch_folder
 
 
 def clipped_duration_baseline(
@@ -36,10 +36,14 @@ def incident_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_volume_forecast(
-    spark: SparkSession, data_dir: str, day: str = "20170413", history_days: int = 13
+    spark: SparkSession, data_dir: str, day: str = "20170413", history_days: int = 13, rush_factor: float = 1.5
 ) -> DataFrame:
-    """Forecast a day's orders per province and hour from the days before it, beside what really came."""
-    return forecast.hourly_forecast(timed(read_province_orders(spark, data_dir)), date.fromisoformat(day), history_days)
+    """Forecast a day's orders per province and hour from the days before it, beside what really came.
+
+    Hours with well over `rush_factor` times their usual orders are cut down before learning; 0 turns that off.
+    """
+    orders = timed(read_province_orders(spark, data_dir))
+    return forecast.hourly_forecast(orders, date.fromisoformat(day), history_days, rush_factor)
 
 
 def load_shape_clusters(
@@ -51,26 +55,49 @@ def load_shape_clusters(
 
 
 def failure_risk_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, held_out_from: str = "20170410"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    held_out_from: str = "20170410",
+    roc_steps: int = 10_000,
 ) -> DataFrame:
-    """Learn how likely a top-up is to fail, store the model with its quality, and score the held-out orders."""
-    training, held_out = _split(predictors.risk_features(timed(read_province_orders(spark, data_dir))), held_out_from)
-    model = predictors.fit_risk(training)
-    predicted = materialize(predictors.predict_risk(model, held_out))
-    _models(spark, model_dir, "failure_risk").save(model, predictors.risk_quality(predicted, training))
-    return predicted
+    """Learn how likely a top-up is to fail, store the model with its quality, and score the held-out orders.
+
+    The reported ROC area is measured at `roc_steps` thresholds.
+    """
+
+    def learn_and_score() -> DataFrame:
+        orders = timed(read_province_orders(spark, data_dir))
+        training, held_out = _split(condense(spark, lambda: predictors.risk_features(orders)), held_out_from)
+        model = predictors.fit_risk(training)
+        predicted = predictors.predict_risk(model, held_out)
+        _models(spark, model_dir, "failure_risk").save(model, predictors.risk_quality(predicted, training, roc_steps))
+        return predicted
+
+    return condense(spark, learn_and_score)
 
 
 def duration_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, held_out_from: str = "20170410"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    held_out_from: str = "20170410",
+    label_step: float = 0.01,
 ) -> DataFrame:
-    """Learn how long a top-up should take, store the model with its quality, and score the held-out orders."""
-    features = predictors.duration_features(measured(read_province_orders(spark, data_dir)))
-    training, held_out = _split(features, held_out_from)
-    model = predictors.fit_duration(training)
-    predicted = materialize(predictors.predict_duration(model, held_out))
-    _models(spark, model_dir, "duration").save(model, predictors.duration_quality(predicted, training))
-    return predicted
+    """Learn how long a top-up should take, store the model with its quality, and score the held-out orders.
+
+    Log durations are rounded to `label_step` for learning; 0 leaves them as they are.
+    """
+
+    def learn_and_score() -> DataFrame:
+        features = predictors.duration_features(measured(read_province_orders(spark, data_dir)))
+        training, held_out = _split(features, held_out_from)
+        model = predictors.fit_duration(training, label_step)
+        predicted = predictors.predict_duration(model, held_out)
+        _models(spark, model_dir, "duration").save(model, predictors.duration_quality(predicted, training))
+        return predicted
+
+    return condense(spark, learn_and_score)
 
 
 def _split(features: DataFrame, held_out_from: str) -> tuple[DataFrame, DataFrame]:

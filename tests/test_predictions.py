@@ -72,6 +72,7 @@ def test_risk_features_use_only_other_requests_sent_before_the_start(spark, tmp_
     own_request_early, others_too_late = (before, failure()), (NOON, failure(before, 1))
     assert features_given("unknown", [own_request_early, others_too_late]) == alone
     assert features_given("known", [(before, failure(before, 1))]) != alone
+    assert features_given("slow", [(before, failure(before - timedelta(hours=5), 1))]) != alone
 
 
 def test_without_history_the_models_predict_their_priors(spark, tmp_path):
