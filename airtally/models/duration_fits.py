@@ -54,7 +54,7 @@ def two_populations(measured_orders: DataFrame, iterations: int) -> DataFrame:
     durations = materialize(
         histogram(measured_orders.where(F.col("cost_ms") > 0), "province").withColumn("log_ms", F.log("cost_ms"))
     )
-    centres = (
+    centres = materialize(
         durations.groupBy("province")
         .agg(
             (F.min(log_ms) < F.max(log_ms)).alias("varies"),

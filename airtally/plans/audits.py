@@ -9,6 +9,7 @@ from airtally.records.notifications import orders_and_submits
 from airtally.reports import estimates, logs, requests
 from airtally.sources.tables import read_table
 from airtally.storage.folder import Output, open_store
+from airtally.storage.scratch import condense
 
 
 def log_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def double_charges(spark: SparkSession, data_dir: str, within_ms: int = MINUTE_M
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:
     """Draw a weighted random sample of orders from every day and province, to check against billing."""
-    return estimates.stratified_sample(read_province_orders(spark, data_dir), size, seed)
+    return condense(spark, lambda: estimates.stratified_sample(read_province_orders(spark, data_dir), size, seed))
 
 
 def approx_distinct_subscribers(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

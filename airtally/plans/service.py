@@ -7,6 +7,7 @@ from airtally.functions.clock import HOUR_MS
 from airtally.plans.inputs import read_province_orders
 from airtally.records.notifications import measured, timed
 from airtally.reports import durations, estimates, outages
+from airtally.storage.scratch import condense
 
 _PERCENTS = (50, 95, 99)
 
@@ -28,12 +29,12 @@ def failure_spikes(spark: SparkSession, data_dir: str, min_orders: int = 10, min
 
 def failure_streaks(spark: SparkSession, data_dir: str, min_length: int = 5) -> DataFrame:
     """Find outages as unbroken runs of failures in a province, and when service came back."""
-    return outages.streaks(timed(read_province_orders(spark, data_dir)), min_length)
+    return condense(spark, lambda: outages.streaks(timed(read_province_orders(spark, data_dir)), min_length))
 
 
 def silent_periods(spark: SparkSession, data_dir: str, min_ms: int = HOUR_MS) -> DataFrame:
     """Find the stretches in which a province had no orders, and how busy the others were meanwhile."""
-    return outages.silences(timed(read_province_orders(spark, data_dir)), min_ms)
+    return condense(spark, lambda: outages.silences(timed(read_province_orders(spark, data_dir)), min_ms))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from airtally.operators.lookup import lookup
 from airtally.operators.ordered import OrderedGroups
 from airtally.operators.ranking import top_per_group
 from airtally.records.notifications import computed_once, first_per_request
+from airtally.storage.scratch import materialize
 
 
 def histogram(measured_orders: DataFrame, *keys: str) -> DataFrame:
@@ -21,7 +22,7 @@ def exact_percentiles(measured_orders: DataFrame, percents: Sequence[int]) -> Da
     """Per day and province, the extremes and the nearest-rank percentiles of the processing time."""
     keys = ["day", "province"]
     durations = OrderedGroups.by_position(histogram(measured_orders, *keys), keys, "cost_ms")
-    sizes = durations.chunked.groupBy(*keys).agg(F.sum("orders").alias("measured"))
+    sizes = materialize(durations.chunked.groupBy(*keys).agg(F.sum("orders").alias("measured")))
 
     def percentile(percent: int) -> Column:
         reached = F.col("so_far") * 100 >= F.col("measured") * percent

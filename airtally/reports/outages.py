@@ -43,7 +43,7 @@ def code_breakdown(orders: DataFrame) -> DataFrame:
     # A faulty gateway can invent any number of codes, but n failures allow only about √(2n) different counts.
     province = Window.partitionBy("province")
     tied = F.col("count")
-    standings = (
+    standings = materialize(
         codes.groupBy("province", "failures")
         .count()
         .select(

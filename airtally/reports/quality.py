@@ -38,7 +38,7 @@ def service_result_mix(parsed: DataFrame) -> DataFrame:
     # As a struct, the key also joins where the service is null.
     service_day = F.struct("sent_day", service.alias("service")).alias("service_day")
     mix = materialize(as_written.groupBy(service_day, "interface_result").agg(F.sum("count").alias("records")))
-    totals = mix.groupBy("service_day").agg(F.sum("records").alias("all_records"))
+    totals = materialize(mix.groupBy("service_day").agg(F.sum("records").alias("all_records")))
     return lookup(mix, totals, ["service_day"], spread_by="interface_result").select(
         "service_day.*", "interface_result", "records", (F.col("records") / F.col("all_records")).alias("share")
     )

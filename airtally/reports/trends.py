@@ -82,7 +82,7 @@ def fee_denominations(orders: DataFrame) -> DataFrame:
     cells = materialize(
         orders.where("is_paid").groupBy("province", "fee").agg(F.count("*").alias("paid"), F.sum("fee").alias("money"))
     )
-    per_province = cells.groupBy("province").agg(F.sum("paid").alias("province_paid"))
+    per_province = materialize(cells.groupBy("province").agg(F.sum("paid").alias("province_paid")))
     all_paid = cells.agg(F.sum("paid")).scalar()
     # A fee has at most one row per province, whereas a province may have any number of fees.
     per_fee = cells.withColumn("fee_paid", F.sum("paid").over(Window.partitionBy("fee")))

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from airtally.operators import lookup
 from airtally.plans import business, consumers, service
 from airtally.plans.inputs import read_orders
 from airtally.records.notifications import measured
@@ -57,5 +58,10 @@ def test_a_group_that_is_nearly_caught_up_leaves_old_files_unopened(spark, tmp_p
     assert rows_of(unread, "msg_offset", "payload") == [(3, "unread")]
 
 
+def test_a_small_aggregate_of_a_large_table_is_broadcast(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 16 * 1024)
+    assert "_salt" not in plan_of(service.duration_percentiles(spark, sample_dir))
+
+
 def test_rankings_cut_each_group_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(service.slowest_orders(spark, sample_dir))
