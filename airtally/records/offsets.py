@@ -45,6 +45,12 @@ def unread(messages: DataFrame, group_positions: DataFrame) -> DataFrame:
     )
 
 
+def already_read(messages: DataFrame, group_positions: DataFrame) -> DataFrame:
+    """The messages below their partition's position: all that `unread` leaves out."""
+    placed = lookup(messages, group_positions, PARTITION, spread_by="msg_offset")
+    return placed.where(F.col("msg_offset") < F.col("until_offset")).select(*messages.columns)
+
+
 def unread_in_files(stored: DataFrame, group_positions: DataFrame) -> DataFrame:
     """Like `unread`, for messages in files, which a group that is nearly caught up should not have to read whole.
 
@@ -67,10 +73,10 @@ def end_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("until_offset"))
 
 
-def pack(group_positions: DataFrame, group: str) -> DataFrame:
-    """Write positions as entries of the offset store."""
+def pack(group_positions: DataFrame, group: str | None = None) -> DataFrame:
+    """Write positions as entries of the offset store. Without `group`, each has a `group_name` of its own."""
     return group_positions.select(
-        F.lit(group).alias("group_name"),
+        "group_name" if group is None else F.lit(group).alias("group_name"),
         F.concat_ws("-", *PARTITION).alias("field_name"),
         F.col("until_offset").cast("string").alias("field_value"),
     )

@@ -1,14 +1,19 @@
 """Message topics, in Kafka or in a folder of Parquet files, behind one interface."""
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.sources.tables import MESSAGE_SCHEMA
+from airtally.sources.tables import MESSAGE_SCHEMA, PARTITION, literal_rows
 from airtally.storage.paths import HadoopPath
+from airtally.storage.scratch import materialize
+
+_log = logging.getLogger(__name__)
 
 # By default a consumer reads a batch every 3 seconds, and at most 100 messages a second from each partition.
 BATCH_SECONDS = 3
@@ -31,6 +36,15 @@ class Broker(ABC):
     def publish(self, topic: str, payloads: DataFrame) -> None:
         """Send each value of the column `payload` as one message without a key."""
 
+    def publish_with_receipts(self, topic: str, payloads: DataFrame) -> DataFrame:
+        """Publish, and return the rows with `partition_no` and `msg_offset`; null where the broker does not tell."""
+        self.publish(topic, payloads)
+        return payloads.withColumns({"partition_no": F.lit(None).cast("int"), "msg_offset": F.lit(None).cast("long")})
+
+    @abstractmethod
+    def partitions(self, topics: Sequence[str] | None = None) -> DataFrame:
+        """The `topic` and `partition_no` of every partition that exists."""
+
     @abstractmethod
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The messages held now, with their `msg_key`."""
@@ -42,40 +56,48 @@ class Broker(ABC):
         per_partition: int | None = None,
         skip_to: DataFrame | None = None,
     ) -> DataFrame:
-        """A stream of the messages from the earliest on, about `per_partition` a batch from each partition.
+        """A stream of the messages from the earliest on, for a consumer that takes `per_partition` a batch.
 
-        `skip_to` holds an `until_offset` per topic and partition, below which the broker may skip messages.
+        A fetch may hold more than that. `skip_to` holds an `until_offset` per topic and partition, below which the
+        broker may skip messages.
         """
 
 
 class FolderBroker(Broker):
-    """Topics in a folder of Parquet files, or in one such file. A batch takes whole files, at least one."""
+    """Topics in a folder of Parquet files, or in one such file.
+
+    New messages are dealt out to `partitions` partitions. A stream fetches whole files, at most `files_per_fetch`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 8, messages_per_file: int = 1_000_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int = 8,
+        messages_per_file: int = 1_000_000,
+        files_per_fetch: int | None = None,
+    ):
         super().__init__(spark)
         self._path = HadoopPath.of(spark, path)
         self._partitions = partitions
         self._messages_per_file = messages_per_file
+        self._files_per_fetch = files_per_fetch
 
     def publish(self, topic: str, payloads: DataFrame) -> None:
-        """Deal the payloads out to the partitions in turn, above all offsets that the topic already has.
+        self._append(topic, self._placed(topic, payloads))
 
-        Each task numbers its own messages, so nothing is shuffled; offsets jump between tasks.
-        """
-        last = self.read([topic]).agg(F.max("msg_offset")).first()[0] if self._path.child_names() else None
-        first_offset = 0 if last is None else last + 1
-        serial = F.col("serial")
-        messages = payloads.withColumn("serial", F.monotonically_increasing_id()).select(
-            F.lit(topic).alias("topic"),
-            (serial % self._partitions).cast("int").alias("partition_no"),
-            (F.call_function("div", serial, F.lit(self._partitions)) + first_offset).alias("msg_offset"),
-            F.current_timestamp().alias("sent_at"),
-            "payload",
-        )
-        messages.write.option("maxRecordsPerFile", self._messages_per_file).parquet(str(self._path), mode="append")
+    def publish_with_receipts(self, topic: str, payloads: DataFrame) -> DataFrame:
+        receipts = materialize(self._placed(topic, payloads))
+        if not receipts.isEmpty():
+            self._append(topic, receipts)
+        return receipts
+
+    def partitions(self, topics: Sequence[str] | None = None) -> DataFrame:
+        return self.read(topics).select(*PARTITION).distinct()
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return _only(self.spark.read.schema(f"{MESSAGE_SCHEMA}, msg_key string").parquet(str(self._path)), topics)
+        paths = [str(self._path)] if self._path.exists() else []
+        return _only(self.spark.read.schema(f"{MESSAGE_SCHEMA}, msg_key string").parquet(*paths), topics)
 
     def subscribe(
         self,
@@ -85,35 +107,59 @@ class FolderBroker(Broker):
     ) -> DataFrame:
         # By default Spark skips a file that turns up with a modification time a week older than the newest.
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
-        if per_partition is None:
+        # Under an intake limit all waiting files are fetched, so that each partition is taken in offset order.
+        if self._files_per_fetch:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_fetch)
+        elif per_partition is None:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * _BACKLOG_BYTES_PER_CORE)
-        else:
-            files = per_partition * self._partitions // self._messages_per_file
-            reader = reader.option("maxFilesPerTrigger", max(1, files))
         # A file stream takes folders and patterns only, so a single file is named by a pattern.
         source = f"{self._path.parent}/{{{self._path.name}}}" if self._path.is_file() else str(self._path)
         return _only(reader.parquet(source), topics)
 
+    def _placed(self, topic: str, payloads: DataFrame) -> DataFrame:
+        """Deal the payloads out to the partitions in turn, above all offsets that the topic already has.
+
+        Each task numbers its own messages, so nothing is shuffled; offsets jump between tasks.
+        """
+        last = self.read([topic]).agg(F.max("msg_offset")).first()[0] if self._path.child_names() else None
+        first_offset = 0 if last is None else last + 1
+        serial = F.col("serial")
+        return payloads.withColumn("serial", F.monotonically_increasing_id()).select(
+            *payloads.columns,
+            (serial % self._partitions).cast("int").alias("partition_no"),
+            (F.call_function("div", serial, F.lit(self._partitions)) + first_offset).alias("msg_offset"),
+        )
+
+    def _append(self, topic: str, placed: DataFrame) -> None:
+        sent_at = F.current_timestamp().alias("sent_at")
+        messages = placed.select(F.lit(topic).alias("topic"), "partition_no", "msg_offset", sent_at, "payload")
+        messages.write.option("maxRecordsPerFile", self._messages_per_file).parquet(str(self._path), mode="append")
+
 
 class KafkaBroker(Broker):
     """Topics in Kafka, through Spark's connector (`spark-sql-kafka-0-10`, added with `--packages`).
 
-    `partitions` maps each topic to its number of partitions. `options` go to the connector unchanged.
+    `sizes` may give the number of partitions of each topic; the cluster is asked about the others. `options` go to the
+    connector unchanged.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         servers: str,
-        partitions: Mapping[str, int],
+        sizes: Mapping[str, int] | None = None,
         options: Mapping[str, str] | None = None,
     ):
         super().__init__(spark)
-        self._partitions = dict(partitions)
+        self._given_sizes = dict(sizes or {})
         self._options = {"kafka.bootstrap.servers": servers, "maxRecordsPerPartition": str(_MESSAGES_PER_TASK)}
         self._options.update(options or {})
 
+    def partitions(self, topics: Sequence[str] | None = None) -> DataFrame:
+        rows = [(topic, number) for topic, size in self._sizes(topics).items() for number in range(size)]
+        return literal_rows(self.spark, rows, "topic string, partition_no int")
+
     def publish(self, topic: str, payloads: DataFrame) -> None:
         values = payloads.select(F.col("payload").alias("value"))
         values.write.format("kafka").options(**self._options).option("topic", topic).save()
@@ -138,21 +184,43 @@ class KafkaBroker(Broker):
         per_partition: int | None = None,
         skip_to: DataFrame | None = None,
     ) -> dict[str, str]:
-        """The connector's options for a subscription. They spell out `skip_to`, which has one row per partition."""
-        topics = list(topics or self._partitions)
-        options = {**self._options, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+        """The connector's options for a subscription. They spell out `skip_to`, which has one row per partition.
+
+        A stored offset beyond a topic's given size shows that the topic has grown. Only one for a partition that the
+        cluster itself lacks is left out, with a warning.
+        """
+        sizes = self._sizes(topics)
+        stored = [] if skip_to is None else _only(skip_to, list(sizes)).collect()
+        known = {(entry.topic, entry.partition_no): entry.until_offset for entry in stored}
+        for topic, number in known:
+            if topic in self._given_sizes:
+                sizes[topic] = max(sizes[topic], number + 1)
+            elif number >= sizes[topic]:
+                _log.warning("%s has no partition %d, so its stored offset is not used", topic, number)
+        sizes = {topic: size for topic, size in sizes.items() if size}
+        options = {**self._options, "subscribe": ",".join(sizes), "startingOffsets": "earliest"}
         if per_partition is not None:
-            options["maxOffsetsPerTrigger"] = str(per_partition * sum(self._partitions[topic] for topic in topics))
-        stored = [] if skip_to is None else _only(skip_to, topics).collect()
-        if stored:
+            options["maxOffsetsPerTrigger"] = str(per_partition * sum(sizes.values()))
+        if known:
             # The connector wants every partition listed; -2 stands for its earliest offset.
-            starts = {topic: dict.fromkeys(range(self._partitions[topic]), -2) for topic in topics}
-            for entry in stored:
-                if entry.partition_no in starts[entry.topic]:
-                    starts[entry.topic][entry.partition_no] = entry.until_offset
+            starts = {topic: {no: known.get((topic, no), -2) for no in range(size)} for topic, size in sizes.items()}
             options["startingOffsets"] = json.dumps(starts)
         return options
 
+    def _sizes(self, topics: Sequence[str] | None) -> dict[str, int]:
+        wanted = list(topics or self._given_sizes)
+        all_given = wanted and all(topic in self._given_sizes for topic in wanted)
+        sizes = self._given_sizes if all_given else self._sizes_in_cluster() | self._given_sizes
+        return {topic: sizes.get(topic, 0) for topic in wanted or sizes}
+
+    def _sizes_in_cluster(self) -> dict[str, int]:
+        """Ask through the Kafka client that comes with the connector. Kafka's own topics start with two underscores."""
+        settings = {key.removeprefix("kafka."): text for key, text in self._options.items() if key.startswith("kafka.")}
+        as_bytes = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+        client = getattr(self.spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")
+        with closing(client({**settings, "key.deserializer": as_bytes, "value.deserializer": as_bytes})) as consumer:
+            return {topic: len(parts) for topic, parts in consumer.listTopics().items() if not topic.startswith("__")}
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Give the connector's records the columns of a message."""

@@ -1,6 +1,11 @@
 """The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 MESSAGE_SCHEMA = "topic string, partition_no int, msg_offset bigint, sent_at timestamp, payload string"
 
@@ -27,3 +32,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares a pass over the file footers."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A table of a few rows of bookkeeping. Unlike `createDataFrame`, it needs no Python on the executors."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))

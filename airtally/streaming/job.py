@@ -17,8 +17,10 @@ from airtally.records import notifications, provinces
 from airtally.session import default_settings
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT, Broker
 from airtally.storage.paths import HadoopPath
+from airtally.storage.scratch import scratch_scope
 from airtally.storage.store import Change, Store
 from airtally.storage.table import Table
+from airtally.streaming.throttle import Throttle
 
 _log = logging.getLogger(__name__)
 
@@ -37,30 +39,37 @@ _STARTING = Lock()
 class Subscription:
     """Which topics a job reads (None for all), and how fast.
 
-    `intake_limit` is in messages a second per partition; None lifts it, to work off a backlog.
+    `intake_limit` is in messages a second per partition; None lifts it, to work off a backlog. Unless `paced`, batches
+    keep the size that the limit allows but follow each other without waiting for the clock.
     """
 
     broker: Broker
     topics: Sequence[str] | None = None
     batch_seconds: int = BATCH_SECONDS
     intake_limit: int | None = INTAKE_LIMIT
+    paced: bool = True
 
     @classmethod
     def backlog(cls, broker: Broker) -> Self:
         """All topics, as fast as the cluster can read them."""
         return cls(broker, intake_limit=None)
 
+    @property
+    def allowance(self) -> int | None:
+        """The most messages that a batch takes from one partition."""
+        return None if self.intake_limit is None else self.intake_limit * self.batch_seconds
+
     def messages(self, skip_to: DataFrame | None = None) -> DataFrame:
         """The stream of messages."""
-        per_partition = None if self.intake_limit is None else self.intake_limit * self.batch_seconds
-        return self.broker.subscribe(self.topics, per_partition, skip_to)
+        return self.broker.subscribe(self.topics, self.allowance, skip_to)
 
 
 class StreamJob(ABC):
     """A stream that changes tables of a store batch by batch, and continues from its checkpoint when restarted.
 
-    After a failure Spark runs the last batch again. Its writes carry the same `Change` as before, so the tables
-    that already took them ignore them.
+    What Spark fetches at once is one batch, or several if it exceeds the allowance of any partition. After a failure
+    Spark repeats the last fetch. Its writes carry the same `Change` as before, so the tables that already took them
+    ignore them.
 
     Every `upkeep_every` batches, the job tidies the tables that it `appends_to`.
     """
@@ -93,6 +102,9 @@ class StreamJob(ABC):
         for table in self.appends_to:
             self.store.tidy(table)
 
+    def _prepare(self) -> None:
+        """Whatever must be done at every start, before the first batch."""
+
     def _rows(self) -> DataFrame:
         """The stream whose batches `_process` gets."""
         return self.subscription.messages()
@@ -102,21 +114,40 @@ class StreamJob(ABC):
         """Write one batch's results, each under `change`."""
 
     def _launch(self, **trigger: object) -> StreamingQuery:
+        self._prepare()
         checkpoint = HadoopPath.of(self.spark, self.store.checkpoint_folder(self.name))
+        throttle = Throttle(checkpoint / "cuts", self.subscription.allowance)
 
-        def process(batch: DataFrame, batch_no: int) -> None:
+        def process(fetch: DataFrame, fetch_no: int) -> None:
             # Batch numbers start again with a new checkpoint, so they count only together with its id.
             stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
-            started = time.monotonic()
-            self._process(batch, Change(stream_id, batch_no))
-            _log.info("%s: batch %d took %.1f s", self.name, batch_no, time.monotonic() - started)
-            if (batch_no + 1) % self.upkeep_every == 0:
-                self.upkeep()
+            due = None
+            with scratch_scope(self.spark):
+                for batch_no, batch in throttle.cut(fetch, fetch_no).apply(fetch):
+                    if due is not None:
+                        self._wait_for_turn(stream_id, due)
+                    due = time.monotonic() + self.subscription.batch_seconds
+                    self._take(batch, Change(stream_id, batch_no))
 
         writer = self._rows().writeStream.outputMode(self._output_mode).trigger(**trigger)
         with _STARTING, default_settings(self.spark, _STATE_SETTINGS):
             return writer.foreachBatch(process).option("checkpointLocation", str(checkpoint)).start()
 
+    def _take(self, batch: DataFrame, change: Change) -> None:
+        started = time.monotonic()
+        self._process(batch, change)
+        _log.info("%s: batch %d took %.1f s", self.name, change.number, time.monotonic() - started)
+        if (change.number + 1) % self.upkeep_every == 0:
+            self.upkeep()
+
+    def _wait_for_turn(self, stream_id: str, due: float) -> None:
+        """Keep the interval between the batches of one fetch, and leave the rest for a restart if told to stop."""
+        if self.subscription.paced:
+            time.sleep(max(due - time.monotonic(), 0))
+        query = self.spark.streams.get(stream_id)
+        if query is None or not query.isActive:
+            raise InterruptedError(f"{self.name} was stopped between two batches")
+
 
 class ProvinceStreamJob(StreamJob):
     """A stream over orders and their provinces, which come from the dictionary `names`."""

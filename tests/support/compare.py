@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airtally.plans.catalog import defining_sql, with_shared_terms
-from airtally.sources.tables import SCHEMAS, table_path
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -20,9 +19,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect(config={"threads": 4}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -5,9 +5,17 @@ from collections.abc import Iterator
 from itertools import count
 from pathlib import Path
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.sources.brokers import FolderBroker
+from airtally.sources.tables import table_path
 from airtally.storage.paths import HadoopPath
+from airtally.streaming.job import Subscription
+
+
+def one_file_per_batch(spark: SparkSession, data_dir: str, **settings) -> Subscription:
+    return Subscription(FolderBroker(spark, table_path(data_dir, "topup_messages"), files_per_fetch=1), **settings)
 
 
 def file_by_file(data_dir: str, folder: Path) -> Iterator[str]:

@@ -1,6 +1,7 @@
 """Building small input tables. Every payload, subscriber number and province here is made up for the tests."""
 
 import json
+import time
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -82,6 +83,8 @@ def add_rows(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
     hidden = table / f".{target.name}"
     pq.write_table(arrow_table(name, rows), hidden)
     hidden.rename(target)
+    # Streams order files by their times of change, which must therefore differ.
+    time.sleep(0.01)
 
 
 def write_data(folder: Path, **tables: Sequence[tuple]) -> str:
