@@ -1,57 +1,61 @@
 """Live alerts for provinces whose failure rate jumps or whose feed goes silent."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
+from functools import partial
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, day_key, floor_to, sent_day, sent_ms
-from airtally.functions.ratios import poisson_surprise, shrunk_rate, smoothed_rate
-from airtally.reports.indicators import as_measures, roll_up
+from airtally.functions.clock import day_key, floor_to, sent_ms
+from airtally.operators.ranking import top_per_group
+from airtally.reports.alert_rules import AlertRules, baselines, transitions, verdicts
+from airtally.session import run_together
+from airtally.sources.tables import PARTITION, POSITION, literal_rows
+from airtally.storage.scratch import materialize, scratch_scope
 from airtally.storage.store import Change, Store
-from airtally.storage.table import Table
+from airtally.storage.table import OTHER, Table
 from airtally.streaming.job import ProvinceStreamJob, Subscription, cached
 
 PULSE = Table(
     "province_pulse",
-    "sent_day string, tick_ms bigint, province string, total bigint, success bigint",
+    "day string, tick_ms bigint, province string, total bigint, success bigint, arrived bigint",
     key=("tick_ms", "province"),
-    partition_by="sent_day",
+    partition_by="day",
+)
+BASELINES = Table(
+    "alert_baselines",
+    "day string, province string, hour_ms bigint, usual_rate double, usual_weight double, usual_orders double,"
+    " known_orders bigint",
+    key=("province", "hour_ms"),
+    partition_by="day",
 )
 ALERT_EVENTS = Table(
     "alert_events",
-    "province string, alert string, at_ms bigint, event string, observed bigint, expected double",
+    "day string, province string, alert string, at_ms bigint, event string, observed bigint, expected double",
     key=("province", "alert", "at_ms"),
+    partition_by="day",
 )
+NEWEST_MESSAGES = Table(
+    "alert_clock", "topic string, partition_no int, msg_offset bigint, tick_ms bigint, batch_no bigint", key=POSITION
+)
+# Each day's first tick that has changed since the rules were last applied, and the tick that `was_open` then.
+UNJUDGED = Table("alert_backlog", "day string, was_open boolean, tick_ms bigint", key=("day", "was_open"))
 
-
-@dataclass(frozen=True)
-class AlertRules:
-    """When alerts are raised and cleared. What is usual is taken from the same hour of the `baseline_days` before.
-
-    `failure_rate` is raised when the failures of the last `recent_ms` are `raise_ratio` times the usual number
-    and too many to be chance, and cleared when they fall to `clear_ratio` times that number.
-
-    `silence` is raised after `recent_ms` without orders if the other provinces' traffic implies that `min_missed`
-    orders were missed, and after `max_quiet_ms` (at most a day) in any case. The next order clears it.
-    """
-
-    tick_ms: int = 5 * MINUTE_MS
-    recent_ms: int = 30 * MINUTE_MS
-    baseline_days: int = 7
-    raise_ratio: float = 2.0
-    clear_ratio: float = 1.5
-    min_surprise: float = 8.0
-    min_missed: float = 20.0
-    max_quiet_ms: int = DAY_MS
-    stale_after_ms: int = HOUR_MS
+_VOTES_PER_PARTITION = 9
+_VOTING_BATCHES = 100
 
 
 class LiveAlerts(ProvinceStreamJob):
     """Keeps a table of `raised` and `cleared` events, judged at the end of every tick of the senders' clock.
 
-    Each batch is reduced to counts per province and tick. The rules are then run again from the first tick that
-    it touches, so the events do not depend on how the messages fall into batches.
+    Every order counts in the tick in which it started, and as a sign of life in the tick in which it was sent. When a
+    tick ends, the rules are applied again to the days that have changed and to those that depend on them, so a late
+    order can add or withdraw an earlier event. Days outside this century are counted but not judged.
+
+    The time is the median sending time of the newest messages, of any kind, of all partitions in use. Heartbeats keep
+    it running when no orders come, and a minority of wrong clocks cannot move it.
     """
 
     name = "live-alerts"
@@ -59,130 +63,88 @@ class LiveAlerts(ProvinceStreamJob):
     def __init__(self, subscription: Subscription, store: Store, names: DataFrame, rules: AlertRules | None = None):
         super().__init__(subscription, store, names)
         self._rules = rules or AlertRules()
-        self._open_tick: int | None = None
 
     def events(self) -> DataFrame:
         """Every event so far. `observed` and `expected` count failures, or for a silence, successful orders."""
-        return self.store.read(ALERT_EVENTS)
+        return self.store.read(ALERT_EVENTS).drop("day")
+
+    def catch_up(self) -> Self:
+        super().catch_up()._judge(wait_for_tick=False)
+        return self
 
     def _process(self, batch: DataFrame, change: Change) -> None:
-        rules = self._rules
-        # Reloaded old orders say nothing about the present, and a clock set to the future must not end all ticks.
-        age = F.coalesce(sent_ms() - F.col("start_ms"), F.lit(0))
-        orders = self._orders(batch).where(
-            (age <= rules.stale_after_ms) & (sent_ms() <= F.unix_millis(F.current_timestamp()) + rules.tick_ms)
+        stamps = {"tick_ms": floor_to(sent_ms(), self._rules.tick_ms), "batch_no": F.lit(change.number)}
+        newest = partial(_newest, change.number)
+        with cached(self._pulse(batch)) as pulse:
+            days = PULSE.partitions_in(pulse)
+            changed = pulse.where(~PULSE.falls_in([OTHER])).withColumn("was_open", F.lit(False))
+            writes = [
+                partial(self.store.increment, PULSE, pulse, change, days),
+                partial(self.store.merge, UNJUDGED, changed, _first_ticks, change),
+                partial(self.store.merge, NEWEST_MESSAGES, batch.withColumns(stamps), newest, change),
+            ]
+            run_together(self.spark, writes)
+        self._judge(wait_for_tick=True)
+
+    def _pulse(self, batch: DataFrame) -> DataFrame:
+        # An order without a real start, or with one after it was sent, counts as started when it was sent.
+        instants = F.array(F.least("start_ms", sent_ms()), sent_ms())
+        started = F.col("as_arrival") == 0
+        return (
+            self._orders(batch)
+            .select("province", "is_success", F.posexplode(instants).alias("as_arrival", "at_ms"))
+            .groupBy("province", floor_to(F.col("at_ms"), self._rules.tick_ms).alias("tick_ms"))
+            .agg(
+                F.count_if(started).alias("total"),
+                F.count_if(started & F.col("is_success")).alias("success"),
+                F.count_if(~started).alias("arrived"),
+            )
+            .withColumn("day", day_key(F.col("tick_ms")))
         )
-        tick = floor_to(sent_ms(), rules.tick_ms).alias("tick_ms")
-        counts = roll_up(as_measures(orders), sent_day(), tick, "province")
-        with cached(PULSE.conform(counts)) as ticks:
-            span = ticks.agg(F.min("tick_ms"), F.max("tick_ms"), F.collect_set("sent_day"))
-            first_tick, last_tick, days = span.first()
-            self.store.increment(PULSE, ticks, change, days)
-        # Most batches only add to the unfinished tick, which is not judged yet.
-        if days and not first_tick == last_tick == self._open_tick:
-            self._revise_events(first_tick - rules.max_quiet_ms)
-
-    def _revise_events(self, since_ms: int) -> None:
-        history_from = since_ms - (self._rules.baseline_days + 2) * DAY_MS
-        pulse = self.store.read(PULSE).where(F.col("sent_day") >= day_key(F.lit(history_from)))
-        self.store.settle(ALERT_EVENTS)
-        settled = self.events().where(F.col("at_ms") < since_ms)
-        fresh = verdicts(pulse, self._rules).where(F.col("at_ms") >= since_ms)
-        self.store.replace(ALERT_EVENTS, transitions(settled.unionByName(fresh)))
-        self._open_tick = pulse.agg(F.max("tick_ms")).first()[0]
-
-
-def verdicts(pulse: DataFrame, rules: AlertRules) -> DataFrame:
-    """Per province, alert and finished tick, the `event` that the rules call for, if they call for one."""
-    in_time = Window.partitionBy("province").orderBy("tick_ms")
-    recent = in_time.rangeBetween(rules.tick_ms - rules.recent_ms, 0)
-    since_active = Window.partitionBy("province", "active_ms").orderBy("tick_ms")
-    total, quiet_ms = F.col("total"), F.col("tick_ms") - F.col("active_ms")
-    failed, usual, missed = F.col("failed"), F.col("usual_failed"), F.col("missed")
-
-    failure_rate = F.when(
-        (failed >= usual * rules.raise_ratio) & (poisson_surprise(failed, usual) >= rules.min_surprise), "raised"
-    ).when((total > 0) & (failed <= usual * rules.clear_ratio), "cleared")
-    silence = F.when(total > 0, "cleared").when(
-        ((quiet_ms >= rules.recent_ms) & (missed >= rules.min_missed)) | (quiet_ms >= rules.max_quiet_ms), "raised"
-    )
-    both = F.array(
-        _verdict("failure_rate", failure_rate, failed, usual), _verdict("silence", silence, F.col("success"), missed)
-    )
-    return (
-        _with_usual(_every_tick(pulse, rules), pulse, rules.baseline_days)
-        .withColumn("elsewhere", F.sum("success").over(Window.partitionBy("tick_ms")) - F.col("success"))
-        .withColumns(
-            {
-                "failed": F.sum(F.when(F.col("usual_rate").isNotNull(), total - F.col("success"))).over(recent),
-                "usual_failed": F.sum(total * F.col("usual_rate")).over(recent),
-                "missed": F.sum(F.when(total == 0, F.col("elsewhere") * F.col("usual_weight"))).over(since_active),
-            }
-        )
-        .select("province", (F.col("tick_ms") + rules.tick_ms).alias("at_ms"), F.inline(both))
-        .where(F.col("event").isNotNull())
-    )
-
-
-def transitions(events: DataFrame) -> DataFrame:
-    """Keep the events that change the state of an alert, which begins cleared."""
-    before = F.lag("event", default="cleared").over(Window.partitionBy("province", "alert").orderBy("at_ms"))
-    return events.withColumn("before", before).where(F.col("event") != F.col("before")).drop("before")
-
-
-def _verdict(alert: str, event: Column, observed: Column, expected: Column) -> Column:
-    return F.struct(
-        F.lit(alert).alias("alert"),
-        event.alias("event"),
-        observed.alias("observed"),
-        F.coalesce(expected, F.lit(0.0)).alias("expected"),
-    )
 
-
-def _with_usual(ticks: DataFrame, pulse: DataFrame, days: int) -> DataFrame:
-    """Add the province's `usual_rate` of failures at this hour, and its `usual_weight` relative to all the others.
-
-    Failures are commoner at night, and every province has a daily rhythm of its own. Taking the median day keeps an
-    earlier outage from passing for usual; where an hour has few orders, the rate of whole days stands in.
-    """
-    total, success = F.col("total"), F.col("success")
-    periods = {"day_ms": floor_to(F.col("tick_ms"), DAY_MS), "hour_ms": floor_to(F.col("tick_ms"), HOUR_MS)}
-
-    def on_days_before(period: str) -> GroupedData:
-        following = F.sequence(F.col(period) + DAY_MS, F.col(period) + days * DAY_MS, F.lit(DAY_MS))
-        totals = roll_up(pulse, "province", periods[period].alias(period))
-        return totals.withColumn(period, F.explode(following)).groupBy("province", period)
-
-    whole_days = on_days_before("day_ms").agg(smoothed_rate(F.sum(total - success), F.sum(total)).alias("day_rate"))
-    successes = F.col("successes")
-    elsewhere = F.sum(successes).over(Window.partitionBy("hour_ms")) - successes
-    same_hours = (
-        on_days_before("hour_ms")
-        .agg(
-            F.median(total - success).alias("median_failures"),
-            F.median(total).alias("median_total"),
-            (F.median(success) * F.count("*")).alias("successes"),
-        )
-        .withColumn("usual_weight", F.try_divide(successes, elsewhere))
-    )
-    hour_rate = shrunk_rate(F.col("median_failures"), F.col("median_total"), towards=F.col("day_rate"))
-    return (
-        ticks.withColumns(periods)
-        .join(whole_days, ["province", "day_ms"], "left")
-        .join(same_hours, ["province", "hour_ms"], "left")
-        .withColumn("usual_rate", F.coalesce(hour_rate, "day_rate"))
-    )
-
-
-def _every_tick(pulse: DataFrame, rules: AlertRules) -> DataFrame:
-    """Follow each tick with orders (`active_ms`) by its empty ticks. The newest tick is unfinished and left out."""
-    active = F.col("active_ms")
-    is_active = F.col("tick_ms") == active
-    next_active = F.lead(active).over(Window.partitionBy("province").orderBy(active))
-    return (
-        pulse.withColumnRenamed("tick_ms", "active_ms")
-        .withColumn("last_ms", F.least(next_active - rules.tick_ms, active + rules.max_quiet_ms))
-        .withColumn("tick_ms", F.explode(F.sequence(active, "last_ms", F.lit(rules.tick_ms))))
-        .where(F.col("tick_ms") < pulse.agg(F.max("tick_ms")).scalar())
-        .withColumns({name: F.when(is_active, F.col(name)).otherwise(0) for name in ("total", "success")})
-    )
+    def _judge(self, wait_for_tick: bool) -> None:
+        """Apply the rules if the open tick has changed or, unless told to wait for that, an earlier one has."""
+        votes = sorted(self.store.read(NEWEST_MESSAGES).select("tick_ms", day_key(F.col("tick_ms"))).collect())
+        if not votes:
+            return
+        open_tick, today = votes[len(votes) // 2]
+        backlog = self.store.read(UNJUDGED).collect()
+        has_ticked = not any(row.was_open and row.tick_ms == open_tick for row in backlog)
+        has_late_orders = any(row.tick_ms < open_tick for row in backlog)
+        if PULSE.partitions_of([today]) == [OTHER] or not (has_ticked or (has_late_orders and not wait_for_tick)):
+            return
+        changed = {today, *(row.day for row in backlog)}
+        never_judged = changed - {row.day for row in backlog if row.was_open}
+        following = _shifted(changed, range(1, self._rules.baseline_days + 1))
+        with scratch_scope(self.spark):
+            self._renew_baselines({day for day in following | never_judged if day <= today})
+            self._revise_events({day for day in _shifted(changed | following, (0, 1)) if day <= today}, open_tick)
+        ahead = [tuple(row) for row in backlog if row.day > today and not row.was_open]
+        self.store.replace(UNJUDGED, literal_rows(self.spark, [(today, True, open_tick), *ahead], UNJUDGED.columns))
+
+    def _renew_baselines(self, days: set[str]) -> None:
+        if days:
+            history = self.store.read(PULSE, list(_shifted(days, range(-self._rules.baseline_days, 0))))
+            usual = materialize(baselines(history, self._rules.baseline_days).where(BASELINES.falls_in(days)))
+            self.store.replace(BASELINES, usual, BASELINES.partitions_in(usual))
+
+    def _revise_events(self, days: set[str], open_tick: int) -> None:
+        context = list(_shifted(days, (-1, 0)))
+        fresh = verdicts(self.store.read(PULSE, context), self.store.read(BASELINES, context), open_tick, self._rules)
+        is_revised = ALERT_EVENTS.falls_in(days)
+        standing = self.store.read(ALERT_EVENTS).where(~is_revised & (F.col("at_ms") <= open_tick))
+        self.store.synchronize(ALERT_EVENTS, materialize(transitions(standing.unionByName(fresh.where(is_revised)))))
+
+
+def _newest(batch_no: int, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The last messages of each partition. One that has long been idle loses its say, or it would stop the clock."""
+    recent = stored.where(F.col("batch_no") > batch_no - _VOTING_BATCHES).unionByName(new)
+    return top_per_group(recent, PARTITION, [F.desc("msg_offset")], _VOTES_PER_PARTITION)
+
+
+def _first_ticks(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy(*UNJUDGED.key).agg(F.min("tick_ms").alias("tick_ms"))
+
+
+def _shifted(days: Iterable[str], shifts: Sequence[int]) -> set[str]:
+    return {f"{date.fromisoformat(day) + timedelta(shift):%Y%m%d}" for day in days for shift in shifts}

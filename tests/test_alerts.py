@@ -4,12 +4,15 @@ from datetime import timedelta
 from itertools import product
 from unittest.mock import Mock
 
+import pytest
+
 from airtally.plans import live
 from airtally.plans.inputs import message_backlog, read_names
 from airtally.storage.folder import FolderStore
 from airtally.streaming import alerts
 from tests.support.compare import rows_of
-from tests.support.streams import forget_last_commit
+from tests.support.concurrency import side_by_side
+from tests.support.streams import forget_last_commit, one_file_per_batch
 from tests.support.tables import NOON, add_rows, epoch_ms, failure, notification, on_partition, write_data
 
 OUTAGE, SILENCE = range(60, 90), range(180, 260)
@@ -73,9 +76,39 @@ def test_what_happens_at_the_same_hour_every_day_raises_nothing(spark, tmp_path)
     assert live.stream_live_alerts(spark, write_data(tmp_path, topup_messages=on_partition(sendings))).isEmpty()
 
 
-def test_reloaded_logs_and_clocks_in_the_future_raise_nothing(spark, tmp_path):
+@pytest.mark.parametrize("year", [2009, 2019, 2999])
+@side_by_side
+def test_reloaded_logs_and_wrong_clocks_are_counted_and_raise_nothing(request, spark, tmp_path_factory, year):
     reloaded = [(NOON, failure(NOON - timedelta(days=3), serial)) for serial in range(200)]
-    far_ahead = NOON.replace(year=2999)
-    strays = on_partition([*reloaded, (far_ahead, notification(far_ahead))], partition_no=1)
-    data_dir = write_data(tmp_path, topup_messages=traffic(range(-1440, 50)) + strays)
-    assert live.stream_live_alerts(spark, data_dir).isEmpty()
+    messages = traffic(range(-1440, 50)) + on_partition(reloaded, partition_no=1)
+    folder = tmp_path_factory.mktemp(f"year-{year}-")
+    data_dir, store = write_data(folder / "data", topup_messages=messages), FolderStore(spark, str(folder / "output"))
+    far_off = NOON.replace(year=year)
+    add_rows(data_dir, "topup_messages", on_partition([(far_off, notification(far_off))], 200, partition_no=1))
+    job = alerts.LiveAlerts(one_file_per_batch(spark, data_dir, intake_limit=None), store, read_names(spark, data_dir))
+    assert job.catch_up().events().isEmpty()
+    assert rows_of(store.read(alerts.PULSE).groupBy().sum("total", "arrived")) == [(len(messages) + 1,) * 2]
+
+
+def test_failures_that_come_an_hour_late_raise_the_failure_rate_and_no_silence(spark, tmp_path):
+    on_time = [row for row in traffic(range(-1440, 170)) if row[3] < NOON or '"provinceCode": "1"' not in row[4]]
+    starts = [NOON + timedelta(minutes=minute) for minute in range(109)]
+    late = [(start + timedelta(minutes=61), failure(start, serial)) for start in starts for serial in range(2)]
+    data_dir = write_data(tmp_path, topup_messages=on_time + on_partition(late, partition_no=1))
+    assert in_minutes(live.stream_live_alerts(spark, data_dir)) == [("North", "failure_rate", 5, "raised")]
+
+
+def test_a_nationwide_blackout_is_flagged_once_traffic_is_back(spark, tmp_path):
+    data_dir = write_data(tmp_path, topup_messages=traffic(range(-1440, 0)) + traffic(range(600, 620)))
+    changes = [(30, "raised"), (605, "cleared")]
+    expected = [(province, "silence", *change) for province in ("North", "South", "West") for change in changes]
+    assert in_minutes(live.stream_live_alerts(spark, data_dir)) == expected
+
+
+def test_heartbeats_keep_the_clock_running_while_no_orders_come(spark, tmp_path):
+    data_dir, output = write_data(tmp_path / "data", topup_messages=traffic(range(-1440, 0))), f"{tmp_path}/output"
+    assert live.stream_live_alerts(spark, data_dir, output).isEmpty()
+    beats = [(NOON + timedelta(minutes=minute), '{"serviceName": "heartbeat"}') for minute in range(49 * 60)]
+    add_rows(data_dir, "topup_messages", on_partition(beats, 10**6))
+    expected = [(province, "silence", 30, "raised") for province in ("North", "South", "West")]
+    assert in_minutes(live.stream_live_alerts(spark, data_dir, output)) == expected
