@@ -75,6 +75,11 @@ def day_key(instant: Column) -> Column:
     return date_key(date_of(instant))
 
 
+def day_keys_between(first: Column, last: Column) -> Column:
+    """The days, as `yyyyMMdd`, from that of one instant through that of a later one."""
+    return F.transform(F.sequence(floor_to(first, DAY_MS), last, F.lit(DAY_MS)), day_key)
+
+
 def hour_key(instant: Column) -> Column:
     """Write epoch milliseconds as `yyyyMMddHH`."""
     return F.concat(day_key(instant), _two_digits(hour_of_day(instant)))

@@ -1,47 +1,52 @@
-"""Streams that upsert into tables with a row per request or per subscriber, which grow with the traffic."""
+"""Streams that upsert into tables with a row per request or per session, which grow with the traffic."""
 
 from abc import abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import MINUTE_MS, day_key, floor_to
+from airtally.functions.clock import HOUR_MS, MINUTE_MS, day_key, day_keys_between, floor_to
 from airtally.records import notifications
 from airtally.reports.indicators import as_measures
-from airtally.sources.tables import ARRIVAL_ORDER
+from airtally.sources.tables import ARRIVAL_ORDER, literal_rows
 from airtally.storage.store import Change, Store
-from airtally.storage.table import Table
-from airtally.streaming.job import ProvinceStreamJob, StreamJob, Subscription
+from airtally.storage.table import OTHER, Table
+from airtally.streaming.job import ProvinceStreamJob, StreamJob, Subscription, cached
 
 ORDER_STATE = Table(
     "order_state",
     "day string, request_id string, province string, business_result string, fee decimal(18,2), end_ms bigint,"
-    " sent_at timestamp, topic string, partition_no int, msg_offset bigint, notifications bigint, batch_no bigint",
+    " sent_at timestamp, topic string, partition_no int, msg_offset bigint, notifications bigint",
     key=("request_id",),
     partition_by="day",
 )
-SUBSCRIBER_ACTIVITY = Table(
-    "subscriber_activity",
-    "day string, subscriber_no string, slot_ms bigint, first_start_ms bigint, last_start_ms bigint,"
-    " total bigint, success bigint, money decimal(30,2), batch_no bigint",
-    key=("subscriber_no", "slot_ms"),
+SESSIONS = Table(
+    "subscriber_sessions",
+    "day string, subscriber_no string, first_start_ms bigint, last_start_ms bigint,"
+    " total bigint, success bigint, money decimal(30,2)",
+    key=("subscriber_no", "first_start_ms"),
     partition_by="day",
 )
 
-_COMPACTED = -1
-# Waiting until a day has grown by this fraction means that a row is rewritten five times at most, on average.
-_GROWTH_WORTH_COMPACTING = 0.25
+# Waiting until the days have grown by this fraction means that a row is rewritten five times at most, on average.
+_GROWTH_WORTH_MERGING = 0.25
+_LONG_SESSION_MS = 6 * HOUR_MS
 
 
 class KeyedUpsert(StreamJob):
-    """Upserts by merging on read, so that a batch costs its own size and not that of the table.
+    """Merges each batch into the days that it touches, and opens no others.
 
-    A batch stores one row per key it touches. `current` merges a key's rows, and `compact` stores them merged:
-    during upkeep, and once the stream has caught up.
+    Once those days hold more than `rewrite_up_to` rows, rewriting them for every batch would cost far more than the
+    batch. Batches are then appended, and merged when they amount to a quarter of those days or the stream has caught
+    up. Until then the days are listed in `<table>_unmerged`, and `current` merges them on reading.
     """
 
     table: Table
+    rewrite_up_to = 1_000_000
+    _unmerged_days: set[str]
+    _settled_rows: int
+    _appended_rows: int
 
     @abstractmethod
     def _contributions(self, batch: DataFrame) -> DataFrame:
@@ -53,31 +58,61 @@ class KeyedUpsert(StreamJob):
 
     def current(self) -> DataFrame:
         """The table with one row per key."""
-        return self._merge(self.store.read(self.table))
-
-    def compact(self, min_growth: float = 0.0) -> None:
-        """Rewrite, merged, the days that hold several batches and have grown by `min_growth` since the last time."""
-        self.store.settle(self.table)
-        is_compacted = F.col("batch_no") == _COMPACTED
-        has_grown = F.count_if(~is_compacted) >= F.count_if(is_compacted) * min_growth
-        is_due = (F.min("batch_no") < F.max("batch_no")) & has_grown
-        states = self.store.read(self.table).groupBy("day").agg(is_due.alias("is_due"))
-        days = self.table.partitions_in(states.where("is_due"))
-        if days:
-            merged = self._merge(self.store.read(self.table, days))
-            self.store.replace(self.table, merged.withColumn("batch_no", F.lit(_COMPACTED)), days)
+        days = self._listed_days()
+        settled = self.store.read(self.table).where(~self.table.falls_in(days))
+        return settled.union(self.table.conform(self._merge(self.store.read(self.table, days))))
+
+    def catch_up(self) -> Self:
+        super().catch_up()._merge_appended()
+        return self
 
     def upkeep(self) -> None:
-        self.compact(_GROWTH_WORTH_COMPACTING)
         self.store.tidy(self.table)
 
-    def catch_up(self) -> Self:
-        super().catch_up().compact()
-        return self
+    def _days_in_reach(self, rows: DataFrame) -> list[str]:
+        """The partitions whose rows may merge with `rows`."""
+        return self.table.partitions_in(rows)
+
+    def _prepare(self) -> None:
+        self._unmerged_days = set(self._listed_days())
+        self._settled_rows, self._appended_rows = self._rows_in(self._unmerged_days), 0
 
     def _process(self, batch: DataFrame, change: Change) -> None:
-        rows = self._merge(self._contributions(batch)).withColumn("batch_no", F.lit(change.number))
-        self.store.append(self.table, rows, change)
+        with cached(self._merge(self._contributions(batch))) as rows:
+            days = self._days_in_reach(rows)
+            further_days = set(days) - self._unmerged_days
+            further_rows = self._rows_in(further_days)
+            if not self._unmerged_days and further_rows <= self.rewrite_up_to:
+                self.store.merge(self.table, rows, lambda stored, new: self._merge(stored.union(new)), change, days)
+                return
+            if further_days:
+                self._list_days(self._unmerged_days | further_days)
+            self.store.append(self.table, rows, change)
+            self._settled_rows += further_rows
+            self._appended_rows += rows.count()
+        if self._appended_rows >= _GROWTH_WORTH_MERGING * self._settled_rows:
+            self._merge_appended()
+
+    def _merge_appended(self) -> None:
+        if days := sorted(self._unmerged_days):
+            self.store.settle(self.table)
+            self.store.replace(self.table, self._merge(self.store.read(self.table, days)), days)
+            self._list_days(set())
+            self._settled_rows = self._appended_rows = 0
+
+    def _rows_in(self, days: set[str]) -> int:
+        return self.store.read(self.table, list(days)).count() if days else 0
+
+    @property
+    def _day_list(self) -> Table:
+        return Table(f"{self.table.name}_unmerged", "day string")
+
+    def _listed_days(self) -> list[str]:
+        return [row.day for row in self.store.read(self._day_list).collect()]
+
+    def _list_days(self, days: set[str]) -> None:
+        self.store.replace(self._day_list, literal_rows(self.spark, [(day,) for day in days], self._day_list.columns))
+        self._unmerged_days = days
 
 
 class OrderState(KeyedUpsert, ProvinceStreamJob):
@@ -101,39 +136,47 @@ class OrderState(KeyedUpsert, ProvinceStreamJob):
 class SubscriberSessions(KeyedUpsert):
     """Each subscriber's orders in sessions, which end after a pause of more than `gap_ms`.
 
-    Orders in one slot of `gap_ms` always share a session, so the stream keeps one row per subscriber and slot,
-    and sessions are chains of slots. A late order may fill a slot that links two sessions. However busy a
-    subscriber is, they have no more rows than there are slots.
+    A new order is a session of its own that merges with those it comes near, so a late one may join two. A session is
+    stored under the day on which it starts. The rare one of over six hours has no day, so an order need only be held
+    against those and the sessions that start within hours of it.
     """
 
     name = "subscriber-sessions"
-    table = SUBSCRIBER_ACTIVITY
+    table = SESSIONS
 
     def __init__(self, subscription: Subscription, store: Store, gap_ms: int = 30 * MINUTE_MS):
+        if gap_ms <= 0:
+            raise ValueError("the pause that ends a session must be above zero")
         super().__init__(subscription, store)
         self._gap_ms = gap_ms
 
-    def _contributions(self, batch: DataFrame) -> DataFrame:
-        start = F.col("start_ms")
-        slot = floor_to(start, self._gap_ms)
-        orders = notifications.timed(notifications.orders(batch)).where(F.col("subscriber_no").isNotNull())
-        return as_measures(orders).withColumns(
-            {"slot_ms": slot, "day": day_key(slot), "first_start_ms": start, "last_start_ms": start}
-        )
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return _span(rows, "subscriber_no", "slot_ms", "day")
-
     def sessions(self) -> DataFrame:
         """All sessions so far, open ones too."""
-        in_time = Window.partitionBy("subscriber_no").orderBy("slot_ms")
-        pause = F.col("first_start_ms") - F.lag("last_start_ms").over(in_time)
-        numbered = self.current().withColumn("session_no", F.count_if(pause > self._gap_ms).over(in_time))
-        return _span(numbered, "subscriber_no", "session_no").drop("session_no")
+        return self.current().drop("day")
 
+    def _contributions(self, batch: DataFrame) -> DataFrame:
+        orders = notifications.timed(notifications.orders(batch)).where(F.col("subscriber_no").isNotNull())
+        return as_measures(orders).withColumns(dict.fromkeys(("first_start_ms", "last_start_ms"), F.col("start_ms")))
 
-def _span(activity: DataFrame, *keys: str) -> DataFrame:
-    return activity.groupBy(*keys).agg(
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        first, last = F.col("first_start_ms"), F.col("last_start_ms")
+        # All that starts within one slot of `gap_ms` is one session, which bounds the rows of a busy subscriber.
+        slots = _span(rows, "subscriber_no", floor_to(first, self._gap_ms))
+        in_time = Window.partitionBy("subscriber_no").orderBy(first)
+        pause = first - F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        numbered = slots.withColumn("session_no", F.count_if(pause > self._gap_ms).over(in_time))
+        sessions = _span(numbered, "subscriber_no", "session_no").drop("session_no")
+        return sessions.withColumn("day", F.when(last - first <= _LONG_SESSION_MS, day_key(first)))
+
+    def _days_in_reach(self, rows: DataFrame) -> list[str]:
+        earliest = F.col("first_start_ms") - self._gap_ms - _LONG_SESSION_MS
+        days = day_keys_between(earliest, F.col("last_start_ms") + self._gap_ms)
+        reached = self.table.partitions_in(rows.select(F.explode(days).alias("day")))
+        return sorted({*reached, OTHER}) if reached else []
+
+
+def _span(sessions: DataFrame, *keys: str | Column) -> DataFrame:
+    return sessions.groupBy(*keys).agg(
         F.min("first_start_ms").alias("first_start_ms"),
         F.max("last_start_ms").alias("last_start_ms"),
         *(F.sum(name).alias(name) for name in ("total", "success", "money")),

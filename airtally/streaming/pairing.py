@@ -1,17 +1,21 @@
 """Pairing submits with their notifications as both stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY_MS, MINUTE_MS, day_key, floor_to, sent_day, sent_ms
 from airtally.records import notifications
+from airtally.session import run_together
 from airtally.storage.store import Change, Store
 from airtally.storage.table import Table
 from airtally.streaming.job import StreamJob, Subscription, cached
 
 REQUEST_EVENTS = Table(
     "request_events",
-    "sent_day string, request_id string, sent_at timestamp, sent_ms bigint, is_submit boolean, is_success boolean",
+    "sent_day string, tick_ms bigint, request_id string, sent_at timestamp, msg_offset bigint, is_submit boolean,"
+    " is_success boolean",
     partition_by="sent_day",
 )
 ANSWERED_SUBMITS = Table(
@@ -20,6 +24,12 @@ ANSWERED_SUBMITS = Table(
     " is_success boolean",
     partition_by="sent_day",
 )
+UNANSWERED_SUBMITS = Table(
+    "unanswered_submits", "sent_day string, request_id string, submit_sent timestamp", partition_by="sent_day"
+)
+
+_TICK_MS = 10 * MINUTE_MS
+_SALTS = 256
 
 
 class SubmitPairing(StreamJob):
@@ -27,6 +37,7 @@ class SubmitPairing(StreamJob):
 
     Spark's own outer join of two streams needs watermarks, which would drop a half that is read late. Here both
     halves are stored, and each batch is matched with itself and with the stored halves sent around the same time.
+    A submit stays in `UNANSWERED_SUBMITS` until its first match.
     """
 
     name = "submit-pairing"
@@ -40,42 +51,66 @@ class SubmitPairing(StreamJob):
 
     def pairs(self) -> DataFrame:
         """Every match so far, and with null in the notification's columns, every submit without one."""
-        answered = self.store.read(ANSWERED_SUBMITS).drop("sent_day")
-        submits = _submits(self.store.read(REQUEST_EVENTS)).drop("sent_day")
-        unanswered = submits.join(answered.select(*submits.columns).distinct(), submits.columns, "left_anti")
-        return answered.unionByName(unanswered, allowMissingColumns=True)
+        answered, unanswered = map(self.store.read, (ANSWERED_SUBMITS, UNANSWERED_SUBMITS))
+        return answered.unionByName(unanswered, allowMissingColumns=True).drop("sent_day")
 
     def _process(self, batch: DataFrame, change: Change) -> None:
-        events = notifications.orders_and_submits(batch).select("*", sent_day(), sent_ms().alias("sent_ms"))
+        tick = floor_to(sent_ms(), _TICK_MS).alias("tick_ms")
+        events = notifications.orders_and_submits(batch).select("*", sent_day(), tick)
         with cached(REQUEST_EVENTS.conform(events)) as new:
-            earlier = self._stored_in_reach(new)
-            matches = self._match(new, earlier.unionByName(new)).unionByName(self._match(earlier, new))
-            # In this order, the stored events never include a batch whose matches are still to be written.
-            self.store.append(ANSWERED_SUBMITS, matches, change)
+            days, ticks = self._reach(new)
+            nearby = self.store.read(REQUEST_EVENTS, days).where(F.col("tick_ms").isin(ticks))
+            earlier = nearby.join(new.select("request_id").distinct(), "request_id", "left_semi")
+            pool = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            with cached(self._new_matches(pool)) as matches:
+                waiting = partial(_without_answered, matches)
+                writes = [
+                    partial(self.store.append, ANSWERED_SUBMITS, matches, change),
+                    partial(self.store.merge, UNANSWERED_SUBMITS, _submits(new), waiting, change, days),
+                ]
+                run_together(self.spark, writes)
+            # Coming last, the stored events never include a batch whose matches are still to be written.
             self.store.append(REQUEST_EVENTS, new, change)
 
-    def _stored_in_reach(self, events: DataFrame) -> DataFrame:
-        """The stored events that `events` may match. Their time span lets the scan skip most files of a day."""
-        first, last = F.col("first_ms") - self._within_ms, F.col("last_ms") + self._within_ms
-        days_touched = F.flatten(F.collect_list(F.array(day_key(first), "sent_day", day_key(last))))
-        spans = events.groupBy("sent_day").agg(F.min("sent_ms").alias("first_ms"), F.max("sent_ms").alias("last_ms"))
-        days, first_ms, last_ms = spans.agg(F.array_distinct(days_touched), F.min(first), F.max(last)).first()
-        return self.store.read(REQUEST_EVENTS, days).where(F.col("sent_ms").between(first_ms, last_ms))
+    def _reach(self, events: DataFrame) -> tuple[list[str], list[int]]:
+        """The days and ticks in which partners of `events` may have been sent. Ticks let a scan skip most files."""
+        first, last = (floor_to(sent_ms() + shift, _TICK_MS) for shift in (-self._within_ms, self._within_ms))
+        ticks = events.select(F.explode(F.sequence(first, last, F.lit(_TICK_MS))).alias("tick_ms")).distinct()
+        return tuple(ticks.agg(F.collect_set(day_key(F.col("tick_ms"))), F.collect_list("tick_ms")).first())
 
-    def _match(self, submit_events: DataFrame, order_events: DataFrame) -> DataFrame:
-        """Join on the request and a time slot, so that an often repeated request meets only its nearby repeats."""
+    def _new_matches(self, events: DataFrame) -> DataFrame:
+        """The pairs of which at least one half is new.
+
+        Joining on a time slot lets an often repeated request meet only its nearby repeats. Its submits are dealt over
+        salts, and its orders copied to just those salts, so that many tasks share the pairs.
+        """
         width = 2 * self._within_ms
         earliest = floor_to(F.unix_millis("submit_sent") - self._within_ms, width)
-        submits = _submits(submit_events).withColumn("slot", F.explode(F.array(earliest, earliest + width)))
-        orders = order_events.where(~F.col("is_submit")).select(
-            "request_id", F.col("sent_at").alias("notify_sent"), "is_success", floor_to(sent_ms(), width).alias("slot")
+        cell = ["request_id", "slot", "salt"]
+        submits = _submits(events).select(
+            *UNANSWERED_SUBMITS.schema.names,
+            F.col("is_new").alias("is_new_submit"),
+            F.explode(F.array(earliest, earliest + width)).alias("slot"),
+            F.pmod(F.hash("msg_offset"), F.lit(_SALTS)).alias("salt"),
         )
+        slot = floor_to(sent_ms(), width).alias("slot")
+        orders = events.where(~F.col("is_submit")).select("request_id", slot, "sent_at", "is_success", "is_new")
+        copies = orders.join(submits.select(*cell).distinct(), ["request_id", "slot"])
+        # Few rows can make many pairs, so the tasks must not be coalesced by the size of their input.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
-            submits.join(orders, ["request_id", "slot"])
-            .withColumn("wait_ms", F.unix_millis("notify_sent") - F.unix_millis("submit_sent"))
-            .where(F.abs("wait_ms") <= self._within_ms)
+            submits.repartition(tasks, *cell)
+            .join(copies.repartition(tasks, *cell), cell)
+            .withColumn("wait_ms", sent_ms() - F.unix_millis("submit_sent"))
+            .where((F.abs("wait_ms") <= self._within_ms) & (F.col("is_new_submit") | F.col("is_new")))
+            .select(*UNANSWERED_SUBMITS.schema.names, F.col("sent_at").alias("notify_sent"), "wait_ms", "is_success")
         )
 
 
 def _submits(events: DataFrame) -> DataFrame:
-    return events.where("is_submit").select("sent_day", "request_id", F.col("sent_at").alias("submit_sent"))
+    return events.where("is_submit").withColumnRenamed("sent_at", "submit_sent")
+
+
+def _without_answered(matches: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    keys = ["request_id", "submit_sent"]
+    return stored.unionByName(new).join(matches.select(*keys).distinct(), keys, "left_anti")
