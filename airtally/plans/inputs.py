@@ -7,6 +7,7 @@ from airtally.session import tune
 from airtally.sources.brokers import FolderBroker
 from airtally.sources.tables import read_table, table_path
 from airtally.storage.folder import FolderStore
+from airtally.storage.paths import HadoopPath
 from airtally.streaming.job import Subscription
 
 
@@ -31,11 +32,16 @@ def parse_orders(spark: SparkSession, data_dir: str, day: str | None = None) ->
 
 
 def read_orders(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """All orders, or those of one day: from the order table if the data folder has one, or else parsed."""
+    """All orders, or those of one day. Messages that an order table in the data folder covers are not parsed again.
+
+    A folder that holds only that table, without the messages, is answered from the table as it is.
+    """
     store = FolderStore(tune(spark), data_dir)
-    if store.holds(order_table.ORDERS):
-        return order_table.topic_orders(store, day).drop("province")
-    return parse_orders(spark, data_dir, day)
+    if not store.holds(order_table.ORDERS):
+        return parse_orders(spark, data_dir, day)
+    if HadoopPath.of(spark, table_path(data_dir, "topup_messages")).exists():
+        return order_table.current_orders(store, read_messages(spark, data_dir), day)
+    return order_table.topic_orders(store, day).drop("province")
 
 
 def read_province_orders(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.amounts import plain_numbers
-from airtally.plans.inputs import parse_orders, read_messages, read_names, read_orders, read_province_orders
+from airtally.plans.inputs import read_messages, read_names, read_orders, read_province_orders
 from airtally.records import faults, notifications, order_table, provinces
 from airtally.reports import quality
 from airtally.sources.tables import POSITION, read_table
@@ -52,10 +52,9 @@ def province_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_measures(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Publish the order table, one folder per day, and return each order's time keys, province and measures.
 
-    With the data folder itself as `output`, later reports read this table instead of parsing the messages.
+    With the data folder itself as `output`, later reports read this table and parse only the messages that it lacks.
     """
-    orders = provinces.with_province(parse_orders(spark, data_dir), read_names(spark, data_dir))
-    stored = open_store(spark, output).publish(order_table.ORDERS, orders)
+    stored = order_table.publish(open_store(spark, output), read_messages(spark, data_dir), read_names(spark, data_dir))
     return plain_numbers(stored.select(*order_table.BASE_COLUMNS))
 
 

@@ -1,18 +1,20 @@
 """The order table: every order parsed once into columns, in one folder per day.
 
 Parsing JSON is most of the cost of any report. Reports over this table skip it, and read only the columns and
-days that they need.
+days that they need. Beside the table lies a record of the messages that it covers, so that whatever it lacks can be
+parsed on top of it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.lookup import lookup
 from airtally.operators.ranking import first_per_group
-from airtally.records import notifications
+from airtally.records import notifications, offsets
 from airtally.records.provinces import with_province
-from airtally.sources.tables import POSITION
-from airtally.storage.scratch import materialize
-from airtally.storage.store import Store
+from airtally.sources.tables import PARTITION, POSITION
+from airtally.storage.scratch import materialize, scratch_scope
+from airtally.storage.store import Change, Store
 from airtally.storage.table import Table
 
 # An order comes from a position in a topic or from a line of a log file; the other origin's columns are null.
@@ -24,8 +26,62 @@ ORDERS = Table(
     " amount decimal(18,2), is_success boolean, fee decimal(18,2), is_paid boolean, cost_ms bigint",
     partition_by="day",
 )
+# How many messages of a partition, all below `until_offset`, each writer has put the orders of into the table.
+COVERAGE = Table(
+    "topup_orders_coverage",
+    "writer string, topic string, partition_no int, until_offset bigint, messages bigint",
+    key=("writer", *PARTITION),
+)
 BASE_COLUMNS = (*POSITION, "day", "hour", "minute", "province", "is_success", "fee", "is_paid", "cost_ms")
 
+_BATCH_WRITER = "batch"
+
+
+def publish(store: Store, messages: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace the table by the orders among `messages`, and read it back."""
+    store.replace(ORDERS, with_province(notifications.orders(messages), names))
+    store.upsert(COVERAGE, _coverage_of(messages, _BATCH_WRITER))
+    return store.read(ORDERS)
+
+
+def bring_up_to_date(store: Store, messages: DataFrame, names: DataFrame) -> None:
+    """Add the orders of those messages in files that the table does not cover. No stored row changes."""
+    with scratch_scope(messages.sparkSession):
+        beyond = offsets.unread_in_files(messages, covered_positions(store, messages))
+        orders = materialize(ORDERS.conform(with_province(notifications.orders(beyond), names)))
+        store.insert_missing(ORDERS, orders, on=["day", *POSITION])
+    store.upsert(COVERAGE, _coverage_of(messages, _BATCH_WRITER))
+
+
+def extend_coverage(store: Store, batch: DataFrame, change: Change) -> None:
+    """Record that the orders of a stream's batch of messages are in the table."""
+
+    def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+        writers = stored.unionByName(new).groupBy(*COVERAGE.key)
+        return writers.agg(F.max("until_offset").alias("until_offset"), F.sum("messages").alias("messages"))
+
+    store.merge(COVERAGE, _coverage_of(batch, change.writer), combined, change)
+
+
+def covered_positions(store: Store, messages: DataFrame) -> DataFrame:
+    """Per partition, the `until_offset` below which the table has exactly the orders of `messages`.
+
+    A writer's record counts only if the topics still hold as many messages below its offset as it has seen. So neither
+    a late file nor an expired one goes unnoticed. No payload is read for this.
+    """
+    claims = lookup(messages.select(*POSITION), store.read(COVERAGE), PARTITION, spread_by="msg_offset")
+    below = claims.where(F.col("msg_offset") < F.col("until_offset")).groupBy(*COVERAGE.schema.names).count()
+    confirmed = below.where(F.col("count") == F.col("messages"))
+    return materialize(confirmed.groupBy(*PARTITION).agg(F.max("until_offset").alias("until_offset")))
+
+
+def current_orders(store: Store, messages: DataFrame, day: str | None = None) -> DataFrame:
+    """The orders among messages in files, without `province`: from the table where it covers them, or else parsed."""
+    covered = covered_positions(store, messages)
+    stored = offsets.already_read(topic_orders(store, day).drop("province"), covered)
+    parsed = notifications.orders(offsets.unread_in_files(messages, covered), day)
+    return stored.unionByName(parsed.select(*stored.columns))
+
 
 def topic_orders(store: Store, day: str | None = None) -> DataFrame:
     """The stored orders that came through the topics, of all days or of one."""
@@ -34,8 +90,9 @@ def topic_orders(store: Store, day: str | None = None) -> DataFrame:
 
 
 def backfilled_orders(store: Store) -> DataFrame:
-    """The stored orders that were taken from log files."""
-    return store.read(ORDERS).where(F.col("file_name").isNotNull())
+    """The stored orders that were taken from log files, and whose requests have not come through the topics since."""
+    from_logs = store.read(ORDERS).where(F.col("file_name").isNotNull())
+    return from_logs.join(topic_orders(store).select("request_id").distinct(), "request_id", "left_anti")
 
 
 def backfill(store: Store, lines: DataFrame, names: DataFrame) -> None:
@@ -44,4 +101,10 @@ def backfill(store: Store, lines: DataFrame, names: DataFrame) -> None:
     rows = ORDERS.conform(with_province(logged, names, spread_by="line_no"))
     details = [name for name in rows.columns if name != "request_id"]
     firsts = first_per_group(rows, ["request_id"], ["file_name", "line_no"], details)
-    store.insert_missing(ORDERS, materialize(firsts), on=["day", "request_id"])
+    with scratch_scope(lines.sparkSession):
+        store.insert_missing(ORDERS, materialize(firsts), on=["day", "request_id"])
+
+
+def _coverage_of(messages: DataFrame, writer: str) -> DataFrame:
+    partitions = messages.groupBy(F.lit(writer).alias("writer"), *PARTITION)
+    return partitions.agg((F.max("msg_offset") + 1).alias("until_offset"), F.count("*").alias("messages"))

@@ -2,16 +2,31 @@
 
 from pyspark.sql import DataFrame
 
+from airtally.records import offsets, order_table
 from airtally.records.order_table import ORDERS
+from airtally.sources.tables import POSITION
+from airtally.storage.scratch import materialize
 from airtally.storage.store import Change
 from airtally.streaming.job import ProvinceStreamJob
 
 
 class OrderFeed(ProvinceStreamJob):
-    """Appends every order to the order table exactly once, so that no report has to parse its message again."""
+    """Appends every order to the order table exactly once, so that no report has to parse its message again.
+
+    The table may have been started by another job. Orders below the highest offsets that it holds when the stream
+    starts are looked up in their days first, and all others are appended unseen.
+    """
 
     name = "order-table"
     appends_to = (ORDERS,)
+    _held_at_start: DataFrame
+
+    def _prepare(self) -> None:
+        self.store.settle(ORDERS)
+        self._held_at_start = materialize(offsets.end_offsets(order_table.topic_orders(self.store)))
 
     def _process(self, batch: DataFrame, change: Change) -> None:
-        self.store.append(ORDERS, self._orders(batch), change)
+        doubtful = self._orders(offsets.already_read(batch, self._held_at_start))
+        held = self.store.read(ORDERS, ORDERS.partitions_in(doubtful))
+        self.store.append(ORDERS, self._orders(batch).join(held, list(POSITION), "left_anti"), change)
+        order_table.extend_coverage(self.store, batch, change)
