@@ -6,23 +6,25 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.plans.catalog import STREAMS, jobs
-from airtally.records import provinces
+from airtally.records import offsets, provinces
 from airtally.session import build_session
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT, Broker, FolderBroker, KafkaBroker
-from airtally.sources.loader import publish_files
+from airtally.sources.loader import publish_files, publish_missing
 from airtally.sources.tables import SCHEMAS, read_table
 from airtally.sources.text_files import read_numbered_lines
 from airtally.storage.folder import FolderStore
 from airtally.storage.jdbc import JdbcStore
 from airtally.storage.scratch import materialize
 from airtally.storage.store import Store
-from airtally.streaming.archive import start_archiving
+from airtally.streaming import archive
+from airtally.streaming.consumer import DEFAULT_GROUP, resume_groups
 from airtally.streaming.job import StreamJob, Subscription
-from airtally.streaming.monitor import DEFAULT_GROUP, Monitor, take_over
+from airtally.streaming.monitor import Monitor, take_over
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,15 +50,31 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         inputs["names"] = _dictionary(spark, options.dictionary, store)
     if "corrections" in options:
         inputs["read_updates"] = lambda: spark.read.schema(SCHEMAS["province_updates"]).parquet(options.corrections)
+    if "archive" in options:
+        inputs["archived"] = archive.read_archive(spark, options.archive)
     _keep_running(options.stream(_subscription(spark, options), store, **inputs), options)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
-    start_archiving(_subscription(spark, options), options.output, options.until_caught_up).awaitTermination()
+    _keep_running(archive.Archiver(_subscription(spark, options), FolderStore(spark, options.output)), options)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive.compact(spark, options.archive, options.before, options.target_bytes).orderBy("sent_day").show()
+
+
+def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = _store(spark, options)
+    if options.take_over:
+        store.seed(offsets.OFFSETS, read_table(spark, options.take_over, "offset_hashes"))
+    resume_groups(Subscription.backlog(_broker(spark, options)), store).show(truncate=40)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    publish_files(_broker(spark, options, [options.topic]), options.files, options.topic)
+    if options.only_missing:
+        publish_missing(_broker(spark, options), read_numbered_lines(spark, options.files), options.topic)
+    else:
+        publish_files(_broker(spark, options), options.files, options.topic)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,14 +102,12 @@ def _dictionary(spark: SparkSession, path: str, store: Store) -> DataFrame:
 
 
 def _subscription(spark: SparkSession, options: argparse.Namespace) -> Subscription:
-    broker = _broker(spark, options, options.topics)
-    return Subscription(broker, options.topics, options.batch_seconds, options.intake_limit or None)
+    return Subscription(_broker(spark, options), options.topics, options.batch_seconds, options.intake_limit or None)
 
 
-def _broker(spark: SparkSession, options: argparse.Namespace, topics: Sequence[str]) -> Broker:
+def _broker(spark: SparkSession, options: argparse.Namespace) -> Broker:
     if options.kafka:
-        partitions = dict.fromkeys(topics, options.partitions)
-        return KafkaBroker(spark, options.kafka, partitions, _read_json(options.kafka_options))
+        return KafkaBroker(spark, options.kafka, dict(options.topic_sizes), _read_json(options.kafka_options))
     return FolderBroker(spark, options.folder, options.partitions, options.messages_per_file)
 
 
@@ -105,6 +121,13 @@ def _read_json(path: str | None) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8")) if path else {}
 
 
+def _topic_size(text: str) -> tuple[str, int]:
+    topic, _, size = text.rpartition("=")
+    if not (topic and size.isdecimal()):
+        raise argparse.ArgumentTypeError("expected TOPIC=PARTITIONS")
+    return topic, int(size)
+
+
 def _settings_of(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
@@ -129,15 +152,28 @@ def _parser() -> argparse.ArgumentParser:
     for job in STREAMS:
         _add_stream_options(_described(streams, job.name, job), job)
 
-    archive = commands.add_parser("archive", help="copy the raw topics into folders by arrival day")
-    archive.set_defaults(command=_archive)
-    archive.add_argument("--output", required=True, help="folder of the archive")
-    _add_subscription_options(archive)
+    resume = commands.add_parser("resume", help="let every group with stored offsets catch up on its own topics")
+    resume.set_defaults(command=_resume)
+    resume.add_argument("--take-over", metavar="FOLDER", help="data folder with the offsets to continue from")
+    _add_broker_options(resume)
+    _add_store_options(resume, required=True)
+
+    archiver = commands.add_parser("archive", help="copy the raw topics into folders by arrival day")
+    archiver.set_defaults(command=_archive)
+    archiver.add_argument("--output", required=True, help="folder of the archive")
+    _add_subscription_options(archiver, archive.ARCHIVE_BATCH_SECONDS)
+
+    compact = commands.add_parser("compact", help="merge the small files of an archive's finished days")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--archive", required=True, help="folder of the archive")
+    compact.add_argument("--before", required=True, metavar="YYYYMMDD", help="the first day that is not finished")
+    compact.add_argument("--target-bytes", type=int, default=archive.TARGET_FILE_BYTES, help="default: %(default)s")
 
     load = commands.add_parser("load", help="publish every line of log files to a topic")
     load.set_defaults(command=_load)
     load.add_argument("files", nargs="+", help="files, folders or patterns")
     load.add_argument("--topic", required=True)
+    load.add_argument("--only-missing", action="store_true", help="leave out the lines that the topics already hold")
     _add_broker_options(load)
 
     run = commands.add_parser("run", help="run a job over a data folder")
@@ -160,9 +196,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.name == "output":
             _add_store_options(parser, required=False)
         else:
-            kind = str if parameter.default is None else type(parameter.default)
+            kind = get_args(parameter.annotation)[0] if parameter.default is None else type(parameter.default)
+            form = {bool: {"action": "store_true"}, list[str]: {"nargs": "+"}}.get(kind, {"type": kind})
             flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
 
 
 def _add_stream_options(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
@@ -172,6 +209,8 @@ def _add_stream_options(parser: argparse.ArgumentParser, job: type[StreamJob]) -
         _add_dictionary_option(parser)
     if "read_updates" in needs:
         parser.add_argument("--corrections", required=True, help="Parquet table of corrections to the dictionary")
+    if "archived" in needs:
+        parser.add_argument("--archive", required=True, help="folder of the archive")
     _add_subscription_options(parser)
     _add_store_options(parser, required=True)
 
@@ -180,9 +219,9 @@ def _add_dictionary_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--dictionary", required=True, help="text file with one 'code name' line per province")
 
 
-def _add_subscription_options(parser: argparse.ArgumentParser) -> None:
+def _add_subscription_options(parser: argparse.ArgumentParser, batch_seconds: int = BATCH_SECONDS) -> None:
     parser.add_argument("--topics", nargs="+", required=True)
-    parser.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS, help="default: %(default)s")
+    parser.add_argument("--batch-seconds", type=int, default=batch_seconds, help="default: %(default)s")
     parser.add_argument(
         "--intake-limit",
         type=int,
@@ -197,8 +236,16 @@ def _add_broker_options(parser: argparse.ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--folder", help="folder of Parquet files that holds the topics")
-    parser.add_argument("--partitions", type=int, default=8, help="partitions per topic (default: %(default)s)")
+    parser.add_argument("--partitions", type=int, default=8, help="for loading a --folder (default: %(default)s)")
     parser.add_argument("--messages-per-file", type=int, default=1_000_000, help="for --folder (default: %(default)s)")
+    parser.add_argument(
+        "--topic-sizes",
+        nargs="+",
+        type=_topic_size,
+        default=[],
+        metavar="TOPIC=PARTITIONS",
+        help="for --kafka; the cluster is asked about topics that are not listed",
+    )
     parser.add_argument("--kafka-options", metavar="FILE", help="JSON file of further options for the connector")
 
 

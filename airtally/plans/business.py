@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.amounts import plain_numbers
-from airtally.plans.inputs import read_orders, read_province_orders
+from airtally.plans.inputs import read_messages, read_orders, read_province_orders
 from airtally.records import legacy
 from airtally.records.notifications import timed
-from airtally.reports import indicators, trends
+from airtally.reports import indicators, settlement, trends
 from airtally.reports.indicators import as_measures, roll_up
 from airtally.storage.folder import Output, open_store
 
@@ -73,6 +73,13 @@ def indicator_rollup(spark: SparkSession, data_dir: str, output: Output = None)
     return plain_numbers(open_store(spark, output).publish(indicators.ROLLUP, rows))
 
 
+def daily_settlement(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Book every request's money once in a journal, post revised outcomes as corrections, and give the balances."""
+    store = open_store(spark, output)
+    settlement.settle(store, read_messages(spark, data_dir))
+    return plain_numbers(settlement.balances(store.read(settlement.JOURNAL)))
+
+
 def province_top_n(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank each day's busiest provinces, with their success rates and shares of the day."""
     return indicators.busiest_provinces(as_measures(read_province_orders(spark, data_dir)), count)

@@ -7,7 +7,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from airtally.plans import audits, business, consumers, drills, intake, live, modelling, repairs, service
-from airtally.streaming import alerts, keyed, order_feed, pairing, totals
+from airtally.streaming import alerts, keyed, order_feed, pairing, rebuild, totals
 
 AREAS = (live, drills, business, intake, consumers, repairs, audits, service, modelling)
 # The streams that can run beside the monitor.
@@ -22,6 +22,7 @@ STREAMS = (
     totals.ClosedHours,
     totals.CorrectedProvinceTotals,
     totals.FailureHistory,
+    rebuild.ArchiveThenLive,
     alerts.LiveAlerts,
 )
 

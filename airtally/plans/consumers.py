@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.plans.inputs import parse_orders, read_messages, read_names
+from airtally.plans.inputs import message_backlog, parse_orders, read_messages, read_names
 from airtally.records import notifications, offsets, provinces
 from airtally.reports import partitions
 from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT
 from airtally.sources.tables import read_table
 from airtally.storage.folder import Output, open_store
+from airtally.storage.scratch import materialize, scratch_scope
+from airtally.streaming.consumer import resume_groups
 
 
 def offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,13 @@ def offset_commit(spark: SparkSession, data_dir: str, output: Output = None, gro
     )
 
 
+def ledger_partition_resume(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Resume every group on the topics that its stored offsets name, new partitions too, and show where each got to."""
+    store = open_store(spark, output)
+    store.seed(offsets.OFFSETS, read_table(spark, data_dir, "offset_hashes"))
+    return resume_groups(message_backlog(spark, data_dir), store)
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each consumer group is behind on each partition, and which offsets are out of range."""
     return partitions.consumer_lag(read_messages(spark, data_dir), read_table(spark, data_dir, "offset_hashes"))
@@ -62,12 +71,14 @@ def batch_failure_appends(
     batch_seconds: int = BATCH_SECONDS,
     intake_limit: int = INTAKE_LIMIT,
 ) -> DataFrame:
-    """Append each rate-limited batch's failures per hour and province; batches already stored are skipped."""
+    """Append each rate-limited batch's failures per hour and province, and correct batches that have filled up."""
     batched = partitions.with_batch(read_messages(spark, data_dir), batch_seconds * intake_limit)
     orders = provinces.with_province(notifications.orders(batched), read_names(spark, data_dir))
     store = open_store(spark, output)
-    store.insert_missing(partitions.BATCH_FAILURES, partitions.batch_failures(orders), on=["batch_no"])
-    return store.read(partitions.BATCH_FAILURES)
+    with scratch_scope(spark):
+        rows = materialize(partitions.batch_failures(orders).select("*", partitions.batch_range()))
+        store.synchronize(partitions.BATCH_FAILURES, rows)
+    return store.read(partitions.BATCH_FAILURES).drop("batch_range")
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """Jobs that rehearse loading, stopping and restarting on a data folder's traffic, all of it in scratch space."""
 
-from collections.abc import Callable
-from threading import Event
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +9,9 @@ from airtally.plans.inputs import read_messages, read_names
 from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAILURES
 from airtally.sources import text_files
 from airtally.sources.brokers import Broker, FolderBroker
-from airtally.sources.loader import publish_files
+from airtally.sources.loader import publish_files, publish_missing
 from airtally.sources.replay import Replay
-from airtally.sources.tables import POSITION, read_table
+from airtally.sources.tables import PARTITION, POSITION, read_table
 from airtally.storage.folder import open_store
 from airtally.storage.scratch import scratch_folder
 from airtally.storage.store import Store
@@ -30,30 +27,28 @@ class PlannedStop(Exception):
 def topup_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill a crash of the monitoring job between writing and committing, and total its outputs per day.
 
-    The topics are replayed into scratch space in three instalments. The job is stopped in the second batch,
-    and a new job that knows only what is stored replays that batch and finishes.
+    The topics are replayed into scratch space in up to three instalments. The job is stopped in the middle one, and a
+    new job that knows only what is stored replays that batch. The drill fails unless both of those really happened.
     """
     replay = Replay(read_messages(spark, data_dir), instalments=3)
     folder = scratch_folder(spark, "output")
     names = read_names(spark, data_dir)
-    stopped = Event()
-
-    def deliver_and_monitor(before_commit: Callable[[int], None] | None = None) -> None:
-        replay.deliver_next()
-        store = open_store(spark, folder)
-        Monitor(Subscription.backlog(replay.broker), store, names, before_commit=before_commit).catch_up()
-
-    def stop(batch_no: int) -> None:
-        stopped.set()
-        raise PlannedStop(f"batch {batch_no} is written but not committed")
-
-    deliver_and_monitor()
-    try:
-        deliver_and_monitor(before_commit=stop)
-    except StreamingQueryException:
-        if not stopped.is_set():
-            raise
-    deliver_and_monitor()
+    batches, fatal_batch = replay.remaining, replay.remaining // 2
+    written: list[int] = []
+
+    def stop_once(batch_no: int) -> None:
+        written.append(batch_no)
+        if batch_no == fatal_batch and written.count(batch_no) == 1:
+            raise PlannedStop(f"batch {batch_no} is written but not committed")
+
+    is_stopped = False
+    while replay.remaining or is_stopped:
+        if replay.remaining:
+            replay.deliver_next()
+        job = Monitor(Subscription.backlog(replay.broker), open_store(spark, folder), names, before_commit=stop_once)
+        is_stopped = _ends_in_planned_stop(job)
+    if batches and written != sorted([*range(batches), fatal_batch]):
+        raise RuntimeError(f"batch {fatal_batch} of {batches} was to be written twice, but the job wrote {written}")
     return plain_numbers(_indicators_per_day(open_store(spark, folder)))
 
 
@@ -61,10 +56,22 @@ def stream_archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics by arrival day, with a stop and a restart halfway, and list what the archive holds."""
     replay = Replay(read_messages(spark, data_dir), instalments=2)
     folder = scratch_folder(spark, "archive")
-    for _ in range(2):
+    while replay.remaining:
         replay.deliver_next()
-        archive.start_archiving(Subscription.backlog(replay.broker), folder, until_caught_up=True).awaitTermination()
-    return archive.inventory(archive.read_archive(spark, folder))
+        archive.Archiver(Subscription.backlog(replay.broker), open_store(spark, folder)).catch_up()
+    return archive.inventory(archive.read_archive(spark, folder), "sent_day", *PARTITION)
+
+
+def finish_log_loads(spark: SparkSession, data_dir: str, topic: str = "topup", folder: str | None = None) -> DataFrame:
+    """Publish to a copy of the topics just the log lines that they lack, and list those with their new positions.
+
+    A `folder` keeps the copy for later runs. `airtally load --only-missing` does the same to real topics.
+    """
+    folder = folder or scratch_folder(spark, "topics")
+    broker = FolderBroker(spark, folder)
+    if broker.read().isEmpty():
+        read_messages(spark, data_dir).write.parquet(folder, mode="append")
+    return publish_missing(broker, read_table(spark, data_dir, "topup_log_lines"), topic)
 
 
 def publish_log_lines(spark: SparkSession, data_dir: str, topic: str = "topup") -> DataFrame:
@@ -81,6 +88,16 @@ def log_files_to_day_totals(spark: SparkSession, data_dir: str, topic: str = "to
     return plain_numbers(DayCounter(loaded, open_store(spark, None)).catch_up().day_totals())
 
 
+def _ends_in_planned_stop(job: Monitor) -> bool:
+    try:
+        job.catch_up()
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
+        return True
+    return False
+
+
 def _load_logs(spark: SparkSession, data_dir: str, topic: str) -> Broker:
     """Restore the log files from their table and publish them to a new topic folder."""
     files = f"{scratch_folder(spark, 'logs')}/files"

@@ -1,25 +1,31 @@
 """Jobs that stream a data folder until they have caught up with it, and return what they stored.
 
-They lift the intake limit, since they work off a backlog. Given the same `output` again, a stream reads only the
+Most lift the intake limit, since they work off a backlog. Given the same `output` again, a stream reads only the
 files that were added meanwhile. Give each job an output of its own.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.amounts import plain_numbers
-from airtally.plans.inputs import message_backlog, read_names
-from airtally.records import legacy, order_table
+from airtally.plans.inputs import message_backlog, read_messages, read_names
+from airtally.records import legacy, order_table, provinces
 from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAILURES, PROVINCE_SUCCESS_RATE, all_grains
+from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT
 from airtally.sources.tables import read_table
+from airtally.sources.text_files import read_numbered_lines
 from airtally.storage.folder import Output, open_store
 from airtally.storage.store import Store
 from airtally.streaming.alerts import LiveAlerts
+from airtally.streaming.consumer import DEFAULT_GROUP
 from airtally.streaming.job import Subscription
 from airtally.streaming.keyed import OrderState, SubscriberSessions
-from airtally.streaming.monitor import DEFAULT_GROUP, DayCounter, Monitor, take_over
+from airtally.streaming.monitor import BATCH_LOG, DayCounter, LoggingMonitor, Monitor, take_over
 from airtally.streaming.order_feed import OrderFeed
 from airtally.streaming.pairing import SubmitPairing
+from airtally.streaming.throttle import fullest_partition
 from airtally.streaming.totals import (
     ClosedHours,
     CorrectedProvinceTotals,
@@ -29,15 +35,50 @@ from airtally.streaming.totals import (
 )
 
 
-def topup_monitor(spark: SparkSession, data_dir: str, output: Output = None, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Run the monitoring job over all topics and return its four indicator tables, stacked.
+def topup_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    group: str = DEFAULT_GROUP,
+    topics: list[str] | None = None,
+    dictionary: str | None = None,
+    batch_seconds: int = BATCH_SECONDS,
+    intake_limit: int | None = None,
+    until_stopped: bool = False,
+) -> DataFrame:
+    """Run the monitoring job over the topics and return its four indicator tables, stacked.
 
-    `airtally monitor` runs the same job until it is stopped, and takes the topics, the dictionary's text file, the
-    batch interval and the intake limit as settings.
+    `dictionary` names a text file to read instead of the data folder's lines. `intake_limit` is in messages a second
+    per partition, and 0 lifts it. It defaults to 100 when running `until_stopped`, and to none for a backlog.
     """
-    store = open_store(spark, output)
-    Monitor(message_backlog(spark, data_dir), store, read_names(spark, data_dir), group).catch_up()
-    return plain_numbers(_stacked_indicators(store))
+    if intake_limit is None:
+        intake_limit = INTAKE_LIMIT if until_stopped else 0
+    subscription = Subscription(message_backlog(spark, data_dir).broker, topics, batch_seconds, intake_limit or None)
+    names = provinces.dictionary(read_numbered_lines(spark, dictionary)) if dictionary else read_names(spark, data_dir)
+    monitor = Monitor(subscription, open_store(spark, output), names, group)
+    if until_stopped:
+        monitor.start().awaitTermination()
+    else:
+        monitor.catch_up()
+    return plain_numbers(_stacked_indicators(monitor.store))
+
+
+def throttled_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    allowance: int = BATCH_SECONDS * INTAKE_LIMIT,
+    max_batches: int = 10,
+) -> DataFrame:
+    """Let the monitor work off a backlog within an allowance per partition and batch, and list what each batch took.
+
+    The allowance is raised as far as is needed to finish in `max_batches`; 0 keeps it as it is.
+    """
+    if max_batches:
+        allowance = max(allowance, -(-fullest_partition(read_messages(spark, data_dir)) // max_batches))
+    subscription = replace(message_backlog(spark, data_dir), batch_seconds=1, intake_limit=allowance, paced=False)
+    monitor = LoggingMonitor(subscription, open_store(spark, output), read_names(spark, data_dir)).catch_up()
+    return monitor.store.read(BATCH_LOG).drop("batch_range")
 
 
 def topup_monitor_resume(

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.lookup import salted_join
+from airtally.operators.ordered import OrderedGroups
 from airtally.records import notifications
 from airtally.storage.scratch import materialize
 
@@ -38,3 +40,25 @@ def delivery_per_file(lines: DataFrame, messages: DataFrame) -> DataFrame:
             F.min(F.when(sent == 0, F.col("first_line"))).alias("first_unsent_line"),
         )
     )
+
+
+def unsent_lines(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """The lines that the topics lack. If they hold a text n times, its first n lines by file and number count as sent.
+
+    Only the lines of texts that were sent in part need numbering, which is done in chunks however many they are.
+    """
+    logged = lines.select("file_name", "line_no", "line_text", notifications.digest("line_text").alias("text"))
+    sent_texts = messages.where(F.col("payload").isNotNull()).select(notifications.digest("payload").alias("text"))
+    is_sent = F.col("line_no").isNull()
+    lacking = (
+        logged.select("text", "line_no")
+        .unionByName(sent_texts, allowMissingColumns=True)
+        .groupBy("text")
+        .agg(F.count_if(is_sent).alias("sent"), F.count_if(~is_sent).alias("logged"))
+        .where(F.col("sent") < F.col("logged"))
+    )
+    judged = salted_join(logged, lacking, ["text"], F.struct("file_name", "line_no"))
+    candidates = materialize(judged.where(F.col("sent").isNotNull()))
+    in_part = OrderedGroups.by_range(candidates.where(F.col("sent") > 0), ["text"], ["file_name", "line_no"])
+    rest = in_part.with_running_total("place", F.lit(1)).where(F.col("place") > F.col("sent")).drop("place")
+    return candidates.where(F.col("sent") == 0).unionByName(rest).select("file_name", "line_no", "line_text")

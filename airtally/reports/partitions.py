@@ -3,7 +3,7 @@
 One partition may hold a third of all messages, so nothing here sorts a partition's messages in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import SECOND_MS, day_key, floor_to, sent_ms
@@ -17,11 +17,19 @@ from airtally.storage.table import Table
 
 BATCH_FAILURES = Table(
     "batch_failures",
-    "batch_no bigint, hour string, province string, failures bigint, running_failures bigint",
+    "batch_range string, batch_no bigint, hour string, province string, failures bigint, running_failures bigint",
     key=("batch_no", "hour", "province"),
+    partition_by="batch_range",
+    own_partition="[0-9]+",
 )
 
 _GAP_BLOCK_BITS = 16
+_BATCHES_PER_RANGE = 10_000
+
+
+def batch_range() -> Column:
+    """The first of the run of batches that `batch_no` is stored with, as the text column `batch_range`."""
+    return floor_to(F.col("batch_no"), _BATCHES_PER_RANGE).cast("string").alias("batch_range")
 
 
 def with_batch(messages: DataFrame, allowance: int) -> DataFrame:

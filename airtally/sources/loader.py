@@ -2,10 +2,23 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from airtally.reports.logs import unsent_lines
 from airtally.sources.brokers import Broker
 from airtally.sources.text_files import read_lines
+from airtally.storage.scratch import condense
 
 
 def publish_files(broker: Broker, paths: str | Sequence[str], topic: str, line_break: str | None = None) -> None:
     """Publish every line of the text files as one keyless message. Nothing is parsed, trimmed or left out."""
     broker.publish(topic, read_lines(broker.spark, paths, line_break).withColumnRenamed("line_text", "payload"))
+
+
+def publish_missing(broker: Broker, lines: DataFrame, topic: str) -> DataFrame:
+    """Publish those numbered lines whose text the topics hold less often than the logs, and return them.
+
+    The topics themselves are the only record of progress, so this finishes any load, however it was stopped.
+    """
+    missing = condense(broker.spark, lambda: unsent_lines(lines, broker.read()))
+    return broker.publish_with_receipts(topic, missing.withColumnRenamed("line_text", "payload"))

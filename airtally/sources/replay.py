@@ -4,32 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.lookup import lookup
-from airtally.records.offsets import extents
 from airtally.sources.brokers import FolderBroker
 from airtally.sources.tables import PARTITION
 from airtally.storage.paths import HadoopPath
-from airtally.storage.scratch import scratch_folder
+from airtally.storage.scratch import materialize, scratch_folder
 
 
 class Replay:
-    """A `broker` in scratch space that gets the messages unchanged, in consecutive instalments of each partition."""
+    """A `broker` in scratch space that gets the messages unchanged, in consecutive instalments of each partition.
+
+    Instalments hold about equally many messages, whatever the gaps between offsets, and none is empty.
+    """
 
     def __init__(self, messages: DataFrame, instalments: int):
         spark = messages.sparkSession
         folder = HadoopPath.of(spark, scratch_folder(spark, "replay"))
-        self._waiting, self._topics = folder / "waiting", folder / "topics"
-        self._delivered = 0
+        waiting, self._topics = folder / "waiting", folder / "topics"
         self._topics.make_folder()
         self.broker = FolderBroker(spark, str(self._topics))
 
-        progress = (F.col("msg_offset") - F.col("lowest")) / (F.col("highest") - F.col("lowest") + 1)
-        instalment = F.least(F.floor(progress * instalments), F.lit(instalments - 1)).alias("instalment")
-        placed = lookup(messages, extents(messages), PARTITION, spread_by="msg_offset")
-        placed.select(*messages.columns, instalment).write.partitionBy("instalment").parquet(str(self._waiting))
+        shares = [number / instalments for number in range(1, instalments)]
+        borders = materialize(messages.groupBy(*PARTITION).agg(F.percentile_approx("msg_offset", shares).alias("ends")))
+        instalment = F.size(F.filter("ends", lambda end: end < F.col("msg_offset"))).alias("instalment")
+        placed = lookup(messages, borders, PARTITION, spread_by="msg_offset")
+        placed.select(*messages.columns, instalment).write.partitionBy("instalment").parquet(str(waiting))
+        self._waiting = [waiting / name for name in waiting.child_names() if name.startswith("instalment=")]
+
+    @property
+    def remaining(self) -> int:
+        """How many instalments are still to be delivered."""
+        return len(self._waiting)
 
     def deliver_next(self) -> None:
         """Add the next instalment to the topics."""
-        instalment = self._waiting / f"instalment={self._delivered}"
+        instalment = self._waiting.pop(0)
         for name in instalment.child_names():
-            (instalment / name).move_to(self._topics / f"{self._delivered}-{name}")
-        self._delivered += 1
+            (instalment / name).move_to(self._topics / f"{instalment.name.partition('=')[2]}-{name}")

@@ -1,37 +1,66 @@
-"""Archiving the raw topics."""
+"""Archiving the raw topics, and keeping the archive quick to replay."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airtally.functions.clock import sent_day
-from airtally.sources.tables import MESSAGE_SCHEMA, PARTITION
-from airtally.streaming.job import Subscription
+from airtally.sources.tables import MESSAGE_SCHEMA, POSITION, literal_rows
+from airtally.storage.folder import FolderStore
+from airtally.storage.store import Change
+from airtally.storage.table import Table
+from airtally.streaming.job import StreamJob
 
+# Nobody waits for the archive, and every batch leaves files behind.
+ARCHIVE_BATCH_SECONDS = 300
+TARGET_FILE_BYTES = 128_000_000
 
-def start_archiving(subscription: Subscription, folder: str, until_caught_up: bool = False) -> StreamingQuery:
-    """Copy every message unchanged into `<folder>/messages`, one subfolder per arrival day.
+ARCHIVE = Table(
+    "messages", f"{MESSAGE_SCHEMA}, sent_day string", key=POSITION, partition_by="sent_day", own_partition="[0-9]{8}"
+)
+COMPACT_DAYS = Table("compact_days", "sent_day string, files bigint, bytes bigint, target_bytes bigint")
 
-    Spark's file sink logs the files of each finished batch, so a restart stores nothing twice.
-    """
-    trigger = {"availableNow": True} if until_caught_up else {"processingTime": f"{subscription.batch_seconds} seconds"}
-    return (
-        subscription.messages()
-        .select("*", sent_day())
-        .writeStream.trigger(**trigger)
-        .option("checkpointLocation", f"{folder}/_checkpoints/archive")
-        .start(f"{folder}/messages", format="parquet", partitionBy="sent_day")
-    )
+
+class Archiver(StreamJob):
+    """Copies every message, unchanged and exactly once, into a table with one folder per arrival day."""
+
+    name = "archive"
+    appends_to = (ARCHIVE,)
+
+    def _process(self, batch: DataFrame, change: Change) -> None:
+        self.store.append(ARCHIVE, batch.select("*", sent_day()), change)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived messages with their `sent_day`."""
-    return spark.read.schema(f"{MESSAGE_SCHEMA}, sent_day string").parquet(f"{folder}/messages")
+    return FolderStore(spark, folder).read(ARCHIVE)
+
+
+def compact(spark: SparkSession, folder: str, before: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the files of each day before `before` (`yyyyMMdd`) into one per `target_bytes` of payload.
+
+    Gives every `sent_day` with `is_finished`, `files_before` and `files_after`. A day that is unchanged since an
+    earlier run is not read again, and an interrupted run is completed by the next write. Run it between two runs of
+    the archiver, since a table has one writer at a time.
+    """
+    store = FolderStore(spark, folder)
+    store.settle(ARCHIVE)
+    found = store.footprint(ARCHIVE)
+    done = set(map(tuple, store.read(COMPACT_DAYS).collect()))
+    changed = [day for day, footprint in found.items() if day < before and (day, *footprint, target_bytes) not in done]
+    sizes = inventory(store.read(ARCHIVE, changed), "sent_day").select("sent_day", "payload_bytes").collect()
+    wanted = {day: max(-(-size // target_bytes), 1) for day, size in sizes}
+    store.repack(ARCHIVE, {day: files for day, files in wanted.items() if files < found[day][0]})
+
+    left = found | store.footprint(ARCHIVE, changed)
+    finished = [(day, *footprint, target_bytes) for day, footprint in left.items() if day < before]
+    store.replace(COMPACT_DAYS, literal_rows(spark, finished, COMPACT_DAYS.columns))
+    report = [(day, day < before, files, left[day][0]) for day, (files, _) in found.items()]
+    return literal_rows(spark, report, "sent_day string, is_finished boolean, files_before bigint, files_after bigint")
 
 
-def inventory(archived: DataFrame) -> DataFrame:
-    """What an archive holds per arrival day and partition."""
-    return archived.groupBy("sent_day", *PARTITION).agg(
+def inventory(archived: DataFrame, *keys: str) -> DataFrame:
+    """What an archive holds per `keys`, such as the arrival day and the partition."""
+    return archived.groupBy(*keys).agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("payload").isNull()).alias("null_payloads"),
         F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),

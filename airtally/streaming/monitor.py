@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 from airtally.records import faults, legacy, notifications, offsets, provinces
 from airtally.reports import indicators
 from airtally.reports.indicators import MEASURES, as_measures
+from airtally.reports.partitions import batch_range
 from airtally.session import run_together
 from airtally.sources.tables import PARTITION
-from airtally.storage.folder import FolderStore
 from airtally.storage.scratch import materialize
-from airtally.storage.store import Change, Store
-from airtally.streaming.job import StreamJob, Subscription, cached
+from airtally.storage.store import SEED, Change, Store
+from airtally.storage.table import Table
+from airtally.streaming.consumer import DEFAULT_GROUP, GroupConsumer
+from airtally.streaming.job import Subscription, cached
 
-DEFAULT_GROUP = "monitor-main"
+BATCH_LOG = Table(
+    "batch_log",
+    "batch_range string, batch_no bigint, topic string, partition_no int, messages bigint, total bigint,"
+    " first_offset bigint, until_offset bigint",
+    key=("batch_no", *PARTITION),
+    partition_by="batch_range",
+    own_partition="[0-9]+",
+)
 
 
 def take_over(store: Store, offset_hashes: DataFrame, day_hashes: DataFrame) -> None:
@@ -30,14 +39,26 @@ def take_over(store: Store, offset_hashes: DataFrame, day_hashes: DataFrame) ->
     )
 
 
-class DayCounter(StreamJob):
+def counted_messages(store: Store, group: str, messages: DataFrame) -> DataFrame:
+    """Those of `messages` that the store's day totals stand for: what `group` has committed, or all if nobody has."""
+    committed = store.settle(offsets.OFFSETS)
+    for writer, batch_no in store.settle(indicators.DAY_TOTALS).items():
+        if writer != SEED.writer and batch_no > committed.get(writer, -1):
+            raise RuntimeError(f"batch {batch_no} is counted but not committed; let the consumer finish it first")
+    entries = store.read(offsets.OFFSETS)
+    if entries.isEmpty():
+        return messages
+    positions = offsets.positions(entries, group)
+    if positions.isEmpty():
+        raise ValueError(f"the output holds no offsets of {group}; name the group that feeds it")
+    return offsets.already_read(messages, positions)
+
+
+class DayCounter(GroupConsumer):
     """A consumer group that keeps the day totals.
 
     Each batch is read and parsed once. Its faulty messages go to the quarantine and its orders into the tables,
     and only then are its offsets committed. `before_commit` is called with the batch number between those steps.
-
-    A stream without a checkpoint starts at the group's stored offsets, and at the earliest message of partitions
-    that have none.
     """
 
     appends_to = (faults.QUARANTINE,)
@@ -49,9 +70,7 @@ class DayCounter(StreamJob):
         group: str = DEFAULT_GROUP,
         before_commit: Callable[[int], None] | None = None,
     ):
-        super().__init__(subscription, store)
-        self.name = f"consumer-{group}"
-        self._group = group
+        super().__init__(subscription, store, group)
         self._before_commit = before_commit
 
     def day_totals(self) -> DataFrame:
@@ -62,30 +81,21 @@ class DayCounter(StreamJob):
         """A batch reduced to the finest grain that any table needs."""
         return _summarize(batch, day=F.col("day"))
 
-    def _updates(self, totals: DataFrame, change: Change, days: Sequence[str]) -> list[Callable[[], None]]:
+    def _updates(self, summary: DataFrame, change: Change, days: Sequence[str]) -> list[Callable[[], None]]:
         """The independent writes that bring the tables up to date."""
-        return [partial(self.store.increment, indicators.DAY_TOTALS, totals, change, days)]
-
-    def _rows(self) -> DataFrame:
-        # The stored offsets move on with every commit, but a replayed batch must see the same messages as before.
-        # So the stream keeps its own copy of the offsets from which it first started.
-        origin = FolderStore(self.spark, f"{self.store.checkpoint_folder(self.name)}/origin")
-        origin.seed(offsets.OFFSETS, self.store.read(offsets.OFFSETS))
-        positions = offsets.positions(origin.read(offsets.OFFSETS), self._group)
-        if positions.isEmpty():
-            return self.subscription.messages()
-        return offsets.unread(self.subscription.messages(skip_to=positions), positions)
+        faulty = faults.quarantined(summary.select(*PARTITION, "is_order", "fault.*"))
+        return [
+            partial(self.store.append, faults.QUARANTINE, faulty, change),
+            partial(self.store.increment, indicators.DAY_TOTALS, summary.where("is_order"), change, days),
+        ]
 
     def _process(self, batch: DataFrame, change: Change) -> None:
         with cached(self._summary(batch)) as summary:
-            totals = summary.where("is_order")
-            days = indicators.DAY_TOTALS.partitions_in(totals)
-            faulty = faults.quarantined(summary.select(*PARTITION, "is_order", "fault.*"))
-            quarantine = partial(self.store.append, faults.QUARANTINE, faulty, change)
-            run_together(self.spark, [quarantine, *self._updates(totals, change, days)])
+            days = indicators.DAY_TOTALS.partitions_in(summary.where("is_order"))
+            run_together(self.spark, self._updates(summary, change, days))
             if self._before_commit:
                 self._before_commit(change.number)
-            offsets.commit(self.store, self._group, summary, change)
+            offsets.commit(self.store, self.group, summary, change)
 
 
 class Monitor(DayCounter):
@@ -112,29 +122,48 @@ class Monitor(DayCounter):
         )
         return provinces.with_province(hours, self._names).withColumn("day", F.col("hour").substr(1, 8))
 
-    def _updates(self, totals: DataFrame, change: Change, days: Sequence[str]) -> list[Callable[[], None]]:
+    def _updates(self, summary: DataFrame, change: Change, days: Sequence[str]) -> list[Callable[[], None]]:
+        totals = summary.where("is_order")
         increment = partial(self.store.increment, change=change, partitions=days)
         return [
-            *super()._updates(totals, change, days),
+            *super()._updates(summary, change, days),
             lambda: increment(indicators.HOUR_PROVINCE_FAILURES, indicators.hour_province_failures(totals)),
             lambda: increment(indicators.HOUR_PAID, indicators.hour_paid(totals.where("on_clock"))),
             lambda: self.store.merge(indicators.PROVINCE_SUCCESS_RATE, totals, _rank_anew, change),
         ]
 
 
+class LoggingMonitor(Monitor):
+    """A monitor that also records in `BATCH_LOG` what each batch took from each partition."""
+
+    appends_to = (*Monitor.appends_to, BATCH_LOG)
+
+    def _updates(self, summary: DataFrame, change: Change, days: Sequence[str]) -> list[Callable[[], None]]:
+        taken = summary.groupBy(*PARTITION).agg(
+            F.lit(change.number).alias("batch_no"),
+            F.sum("total").alias("messages"),
+            F.sum(F.col("total") * F.col("is_order").cast("int")).alias("total"),
+            F.min("first_offset").alias("first_offset"),
+            (F.max("msg_offset") + 1).alias("until_offset"),
+        )
+        record = partial(self.store.append, BATCH_LOG, taken.select("*", batch_range()), change)
+        return [*super()._updates(summary, change, days), record]
+
+
 def _summarize(batch: DataFrame, **grain: Column) -> DataFrame:
     """All that the outputs need of a batch, as one aggregate.
 
-    Orders are totalled per partition and `grain`, each row carrying the highest `msg_offset` behind it. Only a
-    faulty message stays a row of its own, with its payload in the struct `fault`.
+    Orders are totalled per partition and `grain`, and other messages per partition. Each row carries the lowest and
+    highest offset behind it. Only a faulty message stays a row of its own, with its payload in the struct `fault`.
     """
     is_order = F.col("is_order")
     keys = [F.when(is_order, key).alias(name) for name, key in grain.items()]
     fault = F.when(F.col("reasons").isNotNull(), F.struct("msg_offset", "sent_at", "payload", "reasons"))
+    extent = F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("msg_offset")
     return (
         as_measures(faults.with_reasons(notifications.parse(batch)))
         .groupBy(*PARTITION, is_order, *keys, fault.alias("fault"))
-        .agg(F.max("msg_offset").alias("msg_offset"), *(F.sum(name).alias(name) for name in MEASURES))
+        .agg(*extent, *(F.sum(name).alias(name) for name in MEASURES))
     )
 
 

@@ -49,9 +49,22 @@ def test_a_dictionary_file_can_be_checked(spark, site, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [("1", "North", 3, 2, True)]
 
 
-def test_archive(spark, site, tmp_path):
+def test_archive_compact_and_rebuild(spark, site, tmp_path):
     consume(site, "archive", tmp_path)
+    main(f"compact --archive {tmp_path} --before 99991231".split())
     assert read_archive(spark, str(tmp_path)).count() == 4
+    consume(site, f"stream archive-then-live --archive {tmp_path} --dictionary {site}/provinces.txt", tmp_path / "out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rebuilt_totals"), "total", "from_archive") == [(1, 1), (2, 2)]
+
+
+def test_a_stopped_load_is_finished_and_groups_resume_on_it(spark, tmp_path):
+    topics = f"--folder {tmp_path}/topics"
+    for content in ("a\n\n", "a\n\n\nb\na\n"):
+        (tmp_path / "gateway.log").write_text(content)
+        main(f"load {tmp_path}/gateway.log --topic topup --partitions 1 --only-missing {topics}".split())
+    earlier = write_data(tmp_path / "earlier", offset_hashes=[("audit", "topup-0", "0")])
+    main(f"resume {topics} --take-over {earlier} --output {tmp_path}/out".split())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/partition_states"), "messages", "payload_bytes") == [(5, 3)]
 
 
 def test_a_job_takes_its_settings_and_a_database(spark, awkward_dir, database_url, tmp_path):

@@ -7,25 +7,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtally.functions.amounts import plain_numbers
-from airtally.plans import live
-from airtally.plans.inputs import read_names
+from airtally.plans import drills, live, repairs
+from airtally.plans.inputs import message_backlog, read_names
 from airtally.records import faults, offsets
 from airtally.reports.indicators import DAY_TOTALS, HOUR_PAID, HOUR_PROVINCE_FAILURES, PROVINCE_SUCCESS_RATE
-from airtally.sources.brokers import FolderBroker
-from airtally.sources.tables import table_path
+from airtally.sources.tables import read_table
 from airtally.storage.folder import FolderStore
 from airtally.storage.jdbc import JdbcStore
-from airtally.streaming.job import Subscription
-from airtally.streaming.monitor import DEFAULT_GROUP, DayCounter, Monitor
+from airtally.streaming.consumer import DEFAULT_GROUP, UNUSED_OFFSETS, resume_groups
+from airtally.streaming.monitor import DayCounter, Monitor
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.streams import forget_last_commit, wait_until_idle
+from tests.support.streams import forget_last_commit, one_file_per_batch, wait_until_idle
 from tests.support.tables import NOON, add_rows, epoch_ms, failure, notification, on_partition, write_data
 
 
-def one_file_per_batch(spark, data_dir: str, **settings) -> Subscription:
-    return Subscription(FolderBroker(spark, table_path(data_dir, "topup_messages")), **settings)
-
-
 def assert_complete(store, data_dir: str) -> None:
     """Every output equals that of the batch job over all messages."""
     outputs = {
@@ -132,3 +127,55 @@ def test_a_lost_checkpoint_is_made_up_for_by_the_stored_offsets(spark, database_
         add_rows(data_dir, "topup_messages", on_partition([notification()], offset))
         store = JdbcStore(spark, database_url, checkpoints=str(tmp_path / checkpoints))
         assert rows_of(live.stream_day_totals(spark, data_dir, store), "total") == [(offset + 1,)]
+
+
+@pytest.mark.parametrize(
+    ("first_offsets", "expected"),
+    [((0, 2**32), ["0", "commit", "1", "1", "commit", "2", "commit"]), ((), ["0", "0", "commit"])],
+)
+def test_the_restart_drill_stops_once_and_replays_one_batch(spark, tmp_path, monkeypatch, first_offsets, expected):
+    messages = [message for first in first_offsets for message in on_partition([notification()] * 3, first)]
+    data_dir = write_data(tmp_path, topup_messages=messages + on_partition([failure()], partition_no=1))
+    steps, process, commit = [], Monitor._process, offsets.commit
+    monkeypatch.setattr(Monitor, "_process", lambda *given: steps.append(str(given[2].number)) or process(*given))
+    monkeypatch.setattr(offsets, "commit", lambda *given: steps.append("commit") or commit(*given))
+    assert_matches_sql(drills.topup_monitor_restart(spark, data_dir), "topup_monitor_restart", data_dir)
+    assert steps == expected
+
+
+def test_a_rebuild_leaves_to_a_consumer_that_is_behind_what_it_has_not_committed(spark, tmp_path):
+    def fail(batch_no: int) -> None:
+        raise OSError("power cut")
+
+    data_dir = write_data(tmp_path / "data", topup_messages=on_partition([notification()] * 3))
+    store = FolderStore(spark, str(tmp_path / "output"))
+    live.stream_day_totals(spark, data_dir, store)
+    add_rows(data_dir, "topup_messages", on_partition([notification()] * 3, 3) + on_partition([failure()], 0, 1))
+    assert rows_of(repairs.rebuild_one_day(spark, data_dir, store), "total") == [(3,)]
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        DayCounter(message_backlog(spark, data_dir), store, before_commit=fail).catch_up()
+    with pytest.raises(RuntimeError, match="not committed"):
+        repairs.rebuild_one_day(spark, data_dir, store)
+    assert rows_of(live.stream_day_totals(spark, data_dir, store), "total") == [(7,)]
+
+
+def test_a_group_gets_its_own_topics_and_new_partitions_and_loses_no_stored_offset(spark, tmp_path):
+    group = "night/shift *"
+    entries = [(group, "topup-0", "1"), (group, "topup-40", "9"), (group, "other-0", "unset")]
+    messages = on_partition(["read", "unread"]) + on_partition(["foreign"], topic="other")
+    data_dir = write_data(tmp_path / "data", topup_messages=messages, offset_hashes=entries)
+    store, delivered = FolderStore(spark, str(tmp_path / "output")), []
+    store.seed(offsets.OFFSETS, read_table(spark, data_dir, "offset_hashes"))
+
+    def resume() -> None:
+        subscription = message_backlog(spark, data_dir)
+        resume_groups(subscription, store, lambda name, batch, change: delivered.append(rows_of(batch, "payload")))
+
+    resume()
+    add_rows(data_dir, "topup_messages", on_partition(["added"], 5, partition_no=3))
+    resume()
+    assert delivered == [[("unread",)], [("added",)]]
+    stored = dict(rows_of(store.read(offsets.OFFSETS), "field_name", "field_value"))
+    assert stored == {"topup-0": "2", "topup-3": "6", "topup-40": "9", "other-0": "unset"}
+    unused = rows_of(store.read(UNUSED_OFFSETS), "field_name", "reason")
+    assert unused == [("other-0", "invalid"), ("topup-40", "absent")]

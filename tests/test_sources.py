@@ -2,6 +2,9 @@
 
 import gzip
 import json
+from collections import Counter
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 from airtally.plans import drills
 from airtally.session import default_settings
@@ -13,6 +16,7 @@ from tests.support.compare import rows_of
 
 # A made-up address; nothing connects to it.
 SERVERS = "broker.invalid:9092"
+POSITIONS = "topic string, partition_no int, until_offset bigint"
 
 
 def test_lines_are_numbered_in_order_across_the_splits_of_a_file(spark, tmp_path):
@@ -49,6 +53,25 @@ def test_the_published_payloads_are_exactly_the_logged_lines(spark, data_dir):
     assert set(rows_of(topic, "topic", "msg_key")) == {("topup", None)}
 
 
+def test_finishing_loads_publishes_just_the_lacking_lines_above_the_earlier_offsets(spark, data_dir, tmp_path):
+    messages = read_table(spark, data_dir, "topup_messages")
+    lines = rows_of(read_table(spark, data_dir, "topup_log_lines"))
+    held, logged, lacking = Counter(payload for (payload,) in rows_of(messages, "payload")), Counter(), []
+    for line in lines:
+        logged[line[2]] += 1
+        if logged[line[2]] > held[line[2]]:
+            lacking.append(line)
+
+    published = drills.finish_log_loads(spark, data_dir, folder=f"{tmp_path}/topics")
+    assert rows_of(published, "file_name", "line_no", "payload") == lacking
+    positions = rows_of(published, "msg_offset", "partition_no")
+    assert len(set(positions)) == len(lacking)
+    assert positions[0][:1] > rows_of(messages.where("topic = 'topup'"), "msg_offset")[-1]
+    assert drills.finish_log_loads(spark, data_dir, folder=f"{tmp_path}/topics").isEmpty()
+    topics = FolderBroker(spark, f"{tmp_path}/topics").read()
+    assert Counter(payload for (payload,) in rows_of(topics, "payload")) == held | logged
+
+
 def test_kafka_is_read_from_the_earliest_offsets_within_the_intake_limit(spark):
     broker = KafkaBroker(spark, SERVERS, {"topup": 3, "agent-2": 1}, {"failOnDataLoss": "false"})
     assert broker.reader_options(per_partition=300) == {
@@ -62,11 +85,20 @@ def test_kafka_is_read_from_the_earliest_offsets_within_the_intake_limit(spark):
 
 
 def test_kafka_resumes_at_stored_offsets_and_reads_new_partitions_whole(spark):
-    stored = spark.createDataFrame(
-        [("topup", 1, 2**33), ("topup", 9, 5), ("retired", 0, 5)], "topic string, partition_no int, until_offset bigint"
-    )
-    options = KafkaBroker(spark, SERVERS, {"topup": 2}).reader_options(skip_to=stored)
-    assert json.loads(options["startingOffsets"]) == {"topup": {"0": -2, "1": 2**33}}
+    stored = spark.createDataFrame([("topup", 1, 2**33), ("topup", 3, 5), ("retired", 0, 5)], POSITIONS)
+    options = KafkaBroker(spark, SERVERS, {"topup": 2, "agent-2": 1}).reader_options(skip_to=stored)
+    grown = {"0": -2, "1": 2**33, "2": -2, "3": 5}
+    assert json.loads(options["startingOffsets"]) == {"topup": grown, "agent-2": {"0": -2}}
+
+
+def test_kafka_is_asked_for_sizes_that_are_not_given_and_an_unusable_offset_is_reported(spark, caplog):
+    consumer = Mock(listTopics=lambda: {"topup": "abc", "agent-2": "a", "__consumer_offsets": "a"})
+    jvm = SimpleNamespace(**{"org.apache.kafka.clients.consumer.KafkaConsumer": lambda settings: consumer})
+    stored = spark.createDataFrame([("topup", 2, 7), ("agent-2", 4, 5)], POSITIONS)
+    options = KafkaBroker(Mock(_jvm=jvm), SERVERS).reader_options(skip_to=stored)
+    assert json.loads(options["startingOffsets"]) == {"topup": {"0": -2, "1": -2, "2": 7}, "agent-2": {"0": -2}}
+    assert "agent-2 has no partition 4" in caplog.text
+    consumer.close.assert_called_once()
 
 
 def test_kafka_records_become_messages(spark):

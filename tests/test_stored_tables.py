@@ -1,16 +1,19 @@
 """Jobs that store tables can be run again, and reports can read the order table instead of the messages."""
 
 import shutil
+from datetime import timedelta
 
 import pytest
 
-from airtally.plans import business, intake, live, repairs
+from airtally.plans import business, consumers, intake, live, repairs
 from airtally.plans.catalog import jobs
 from airtally.records import faults, order_table, provinces
-from airtally.reports import indicators
+from airtally.reports import indicators, settlement
 from airtally.storage.folder import FolderStore
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.concurrency import side_by_side
+from tests.support.streams import file_by_file
+from tests.support.tables import NOON, add_rows, failure, notification, on_partition, write_data
 
 RERUN_JOBS = [
     "base_measures",
@@ -21,6 +24,11 @@ RERUN_JOBS = [
     "offset_commit",
     "rebuild_one_day",
     "dictionary_restatement",
+    "backfill_missing_orders",
+    "daily_settlement",
+    "province_failures",
+    "indicator_rollup",
+    "quarantine_messages",
 ]
 # Between them, these reports use every column of the order table.
 ORDER_REPORTS = [
@@ -45,6 +53,59 @@ def test_a_second_run_gives_the_same_table(request, spark, awkward_dir, tmp_path
     assert_matches_sql(jobs()[name](spark, awkward_dir, output), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", RERUN_JOBS)
+@side_by_side
+def test_a_run_on_grown_input_gives_the_table_of_a_first_run(request, spark, awkward_dir, tmp_path_factory, name):
+    folder = tmp_path_factory.mktemp(name)
+    for run, growing_dir in enumerate(file_by_file(awkward_dir, folder / "data")):
+        if run != 1:
+            result = jobs()[name](spark, growing_dir, str(folder / "output"))
+    assert_matches_sql(result, name, awkward_dir)
+
+
+def test_a_batch_that_was_stored_part_filled_is_completed(spark, tmp_path):
+    data_dir, output = write_data(tmp_path / "data", topup_messages=on_partition([failure()] * 100)), f"{tmp_path}/out"
+    consumers.batch_failure_appends(spark, data_dir, output)
+    add_rows(data_dir, "topup_messages", on_partition([failure()] * 300, 100))
+    stored = consumers.batch_failure_appends(spark, data_dir, output)
+    assert rows_of(stored, "batch_no", "failures", "running_failures") == [(0, 300, 300), (1, 100, 400)]
+
+
+def test_an_order_that_has_reached_the_topics_meanwhile_is_not_missing(spark, tmp_path):
+    lines = [("gateway.log", serial + 1, notification(serial=serial)) for serial in range(3)]
+    data_dir, output = write_data(tmp_path / "data", topup_log_lines=lines[:1]), f"{tmp_path}/out"
+    assert rows_of(repairs.backfill_missing_orders(spark, data_dir, output), "line_no") == [(1,)]
+    add_rows(data_dir, "topup_log_lines", lines[1:])
+    add_rows(data_dir, "topup_messages", on_partition([text for _, _, text in lines[:2]]))
+    assert rows_of(repairs.backfill_missing_orders(spark, data_dir, output), "line_no") == [(3,)]
+
+
+def test_a_revised_outcome_is_posted_on_its_own_day_and_closed_days_stay_as_they_are(spark, tmp_path):
+    data_dir = write_data(tmp_path / "data", topup_messages=on_partition([notification()] * 2))
+    store = FolderStore(spark, str(tmp_path / "output"))
+    business.daily_settlement(spark, data_dir, store)
+    closed = data_files(tmp_path / "output" / settlement.JOURNAL.name)
+    later = [notification(took_ms=3000), failure(took_ms=2000), notification(took_ms=3000, chargefee="20")]
+    for day, payload in enumerate(later, 1):
+        add_rows(data_dir, "topup_messages", on_partition([(NOON + timedelta(days=day), payload)], 10 * day))
+        balances = business.daily_settlement(spark, data_dir, store)
+    assert rows_of(balances.drop("day")) == [("20170412", 1, 50, 0, 0, 50), ("20170415", 0, 0, 1, -30, 20)]
+    assert closed < data_files(tmp_path / "output" / settlement.JOURNAL.name)
+
+
+@pytest.mark.parametrize("first_offset", [0, 20], ids=["a late file", "new messages"])
+def test_reports_count_every_order_once_whatever_the_order_table_covers(spark, tmp_path, first_offset):
+    data_dir = write_data(tmp_path, topup_messages=on_partition([notification()] * 3, 10))
+    intake.base_measures(spark, data_dir, data_dir)
+    add_rows(data_dir, "topup_messages", on_partition([notification()] * 4, first_offset))
+    assert rows_of(business.day_hour_totals(spark, data_dir), "total") == [(7,)]
+    assert live.stream_order_table(spark, data_dir, data_dir).count() == 7
+    report = business.day_hour_totals(spark, data_dir)
+    for file in data_files(tmp_path / "topup_messages.parquet"):
+        file.write_text("spoilt on purpose, so that parsing it would fail")
+    assert rows_of(report, "total") == [(7,)]
+
+
 def test_a_second_backfill_inserts_and_changes_nothing(spark, awkward_dir, tmp_path):
     repairs.backfill_missing_orders(spark, awkward_dir, str(tmp_path))
     before = data_files(tmp_path / order_table.ORDERS.name)

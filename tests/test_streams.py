@@ -4,21 +4,21 @@ import os
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.plans import live
 from airtally.plans.catalog import jobs
-from airtally.plans.inputs import message_backlog, read_messages, read_names
+from airtally.plans.inputs import message_backlog, read_names
 from airtally.sources.brokers import FolderBroker
 from airtally.sources.tables import table_path
 from airtally.storage.folder import FolderStore
-from airtally.streaming import archive
-from airtally.streaming.job import StreamJob, Subscription
-from airtally.streaming.keyed import OrderState
-from airtally.streaming.pairing import SubmitPairing
+from airtally.streaming.job import Subscription
+from airtally.streaming.keyed import ORDER_STATE, SESSIONS, OrderState, SubscriberSessions
+from airtally.streaming.pairing import ANSWERED_SUBMITS, UNANSWERED_SUBMITS, SubmitPairing
 from airtally.streaming.totals import CorrectedProvinceTotals, SlidingFailureRate
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.concurrency import side_by_side
-from tests.support.streams import file_by_file, forget_last_commit, wait_until_idle
+from tests.support.streams import file_by_file, forget_last_commit, one_file_per_batch, wait_until_idle
 from tests.support.tables import NOON, add_rows, notification, on_partition, submit, write_data
 
 INCREMENTAL_JOBS = [
@@ -32,6 +32,7 @@ INCREMENTAL_JOBS = [
     "stream_subscriber_sessions",
     "stream_dictionary_refresh",
     "merge_failure_history",
+    "ledger_partition_resume",
 ]
 
 
@@ -47,16 +48,6 @@ def test_batches_restarts_and_a_replay_do_not_change_the_result(request, spark,
     assert_matches_sql(result, name, awkward_dir)
 
 
-def test_the_archive_holds_every_message_once_and_unchanged(spark, awkward_dir, tmp_path):
-    folder = tmp_path / "archive"
-    for run, growing_dir in enumerate(file_by_file(awkward_dir, tmp_path / "data")):
-        if run == 2:
-            forget_last_commit(folder)
-        archive.start_archiving(message_backlog(spark, growing_dir), str(folder), True).awaitTermination()
-    archived = archive.read_archive(spark, str(folder))
-    assert rows_of(archived.drop("sent_day")) == rows_of(read_messages(spark, awkward_dir))
-
-
 def test_a_file_restored_with_its_old_date_is_still_read(spark, tmp_path):
     data_dir, output = write_data(tmp_path / "data", topup_messages=on_partition([notification()])), f"{tmp_path}/out"
     live.stream_order_table(spark, data_dir, output)
@@ -94,22 +85,75 @@ def test_a_correction_takes_effect_while_the_stream_runs(spark, tmp_path):
     assert rows_of(job.totals(), "province", "total") == [("Arctic", 1), ("North", 2)]
 
 
-def test_upkeep_compacts_a_day_only_once_it_has_grown_enough(spark, tmp_path):
+@pytest.mark.parametrize(("rewrite_up_to", "stored_rows"), [(8, [8, 8, 8, 8]), (7, [8, 8, 9, 8])])
+def test_only_a_large_day_waits_to_be_merged_until_it_has_grown(spark, tmp_path, rewrite_up_to, stored_rows):
     data_dir = write_data(tmp_path / "data")
-    store = FolderStore(spark, str(tmp_path / "output"))
-    job = OrderState(message_backlog(spark, data_dir), store, read_names(spark, data_dir))
-    job.upkeep_every = 1
-
-    def stored_rows_after(requests: int, first_offset: int) -> int:
+    for batch, requests in enumerate([8, 8, 1, 1]):
         payloads = [notification(serial=serial) for serial in range(requests)]
-        add_rows(data_dir, "topup_messages", on_partition(payloads, first_offset))
-        StreamJob.catch_up(job)
-        return job.store.read(job.table).count()
-
-    assert [stored_rows_after(requests, 10 * run) for run, requests in enumerate([8, 8, 1, 1])] == [8, 8, 9, 8]
+        add_rows(data_dir, "topup_messages", on_partition(payloads, 10 * batch))
+    store, seen = FolderStore(spark, str(tmp_path / "output")), []
+    job = OrderState(one_file_per_batch(spark, data_dir), store, read_names(spark, data_dir))
+    job.rewrite_up_to, job.upkeep_every = rewrite_up_to, 1
+    job.upkeep = lambda: seen.append((store.read(job.table).count(), job.current().count()))
+    job.catch_up()
+    assert seen[1:] == [(rows, 8) for rows in stored_rows]
     assert rows_of(job.current(), "notifications") == [(2,)] * 7 + [(4,)]
 
 
+@pytest.mark.parametrize("rewrite_up_to", [0, 1000])
+def test_late_orders_join_stored_sessions_across_days(spark, tmp_path, rewrite_up_to):
+    def orders_at(minutes, first_offset: int) -> list[tuple]:
+        return on_partition([notification(NOON + timedelta(minutes=minute)) for minute in minutes], first_offset)
+
+    three_days, before_midnight = range(-9000, -4680, 30), range(420, 720, 30)
+    data_dir = write_data(tmp_path / "data", topup_messages=orders_at([*three_days, *before_midnight, 750, 781], 0))
+    add_rows(data_dir, "topup_messages", orders_at([720], 1000))
+    add_rows(data_dir, "topup_messages", orders_at([-6001], 2000))
+    job = SubscriberSessions(one_file_per_batch(spark, data_dir), FolderStore(spark, str(tmp_path / "output")))
+    job.rewrite_up_to = rewrite_up_to
+    job.catch_up()
+    stored = spark.read.parquet(str(tmp_path / "output/subscriber_sessions"))
+    assert rows_of(stored, "day", "total") == [(None, 145), ("20170412", 12), ("20170413", 1)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "answer"),
+    [(SubmitPairing, UNANSWERED_SUBMITS), (OrderState, ORDER_STATE), (SubscriberSessions, SESSIONS)],
+)
+@side_by_side
+def test_a_batch_stores_its_answer_and_opens_no_unrelated_day(request, spark, tmp_path_factory, stream, answer):
+    folder = tmp_path_factory.mktemp(stream.name)
+    data_dir, store = write_data(folder / "data"), FolderStore(spark, str(folder / "output"))
+    names = [read_names(spark, data_dir)] if stream is OrderState else []
+
+    def take(first_offset: int, sent, payloads: list[str]) -> None:
+        add_rows(data_dir, "topup_messages", on_partition([(sent, payload) for payload in payloads], first_offset))
+        job = stream(message_backlog(spark, data_dir), store, *names)
+        job.upkeep_every = 1
+        job.catch_up()
+
+    last_week = NOON - timedelta(days=7)
+    take(0, last_week, [submit(last_week), notification(last_week), submit(last_week, 1)])
+    unrelated = list(folder.glob("output/*/*=20170405/*.parquet"))
+    for file in unrelated:
+        file.write_text("spoilt on purpose, so that opening it would fail")
+    take(10, NOON, [submit(), submit(serial=1)] if stream is SubmitPairing else [notification()])
+    take(20, NOON, [notification()])
+    assert unrelated and store.read_one(answer, "20170412").count() == 1
+
+
+def test_the_pairs_of_an_often_repeated_request_are_made_by_all_tasks(spark, tmp_path):
+    class Watched(FolderStore):
+        def append(self, table, rows, change=None):
+            if table is ANSWERED_SUBMITS:
+                pairs_per_task.extend(count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+
+    pairs_per_task = []
+    data_dir = write_data(tmp_path / "data", topup_messages=on_partition([submit(), notification()] * 300))
+    SubmitPairing(message_backlog(spark, data_dir), Watched(spark, str(tmp_path / "output"))).catch_up()
+    assert sum(pairs_per_task) == 90_000 and max(pairs_per_task) < 36_000
+
+
 def test_windows_that_cannot_be_kept_are_refused(spark, empty_dir, tmp_path):
     feed = message_backlog(spark, empty_dir), FolderStore(spark, str(tmp_path))
     with pytest.raises(ValueError, match="whole number of slides"):
