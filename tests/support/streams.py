@@ -28,11 +28,13 @@ def file_by_file(data_dir: str, folder: Path) -> Iterator[str]:
 
 
 def forget_last_commit(output: Path) -> None:
-    """Leave a stream's checkpoint as if it had died after its last batch's writes, so that it replays that batch."""
-    (commits,) = output.glob("_checkpoints/*/commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    """Leave each stream's checkpoint as if it had died after its last batch's writes, so that it replays that batch."""
+    logs = list(output.glob("_checkpoints/*/commits"))
+    assert logs
+    for commits in logs:
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def die_at_rename(monkeypatch, fatal_rename: int) -> None:
