@@ -38,7 +38,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNITS_PER_NAT = 2**24
 _LONGS = pa.list_(pa.int64())
 _PACKET = pa.schema(
-    {"shard": pa.int64(), "kind": pa.int64(), "keys": _LONGS, "counts": _LONGS, "docs": _LONGS, "doc_keys": _LONGS}
+    {"shard": pa.int64(), "kind": pa.int64(), "keys": _LONGS, "counts": _LONGS, "docs": _LONGS, "doc_sizes": _LONGS}
 )
 _LOAD = pa.schema({"bucket": pa.int64(), "words": pa.int64()})
 _SUMS = pa.schema({"doc": pa.int64(), "log_units": pa.int64(), "tokens": pa.int64()})
@@ -252,21 +252,21 @@ def _score_shard(
             orders[kind] = Order(*_merge(group), discounts[kind])
             continue
         for batch in group:
-            keys, counts, docs, doc_keys = (list_parts(column)[1] for column in batch.columns[2:])
+            keys, counts, docs, doc_sizes = (list_parts(column)[1] for column in batch.columns[2:])
             probabilities = unigrams.value[keys % WORD_IDS]
             for order, grams in ((orders[_Kind.BIGRAMS], keys % WORD_IDS**2), (orders[_Kind.TRIGRAMS], keys)):
                 # Searching in key order keeps the model in the processor's cache.
                 ascending = np.argsort(grams)
                 probabilities[ascending] = order.interpolate(grams[ascending], probabilities[ascending])
             units = np.rint(np.log(probabilities) * _UNITS_PER_NAT).astype(np.int64)
-            sums = [np.add.reduceat(values, offsets_of(doc_keys)[:-1]) for values in (units * counts, counts)]
+            sums = [np.add.reduceat(values, offsets_of(doc_sizes)[:-1]) for values in (units * counts, counts)]
             yield pa.record_batch([docs, *sums], _SUMS)
 
 
 def _packets(
     kind: _Kind, shards: np.ndarray | int, keys: np.ndarray, counts: np.ndarray, docs: np.ndarray | None = None
 ) -> pa.RecordBatch:
-    """Pack entries by shard. The first `doc_keys[0]` entries of a packet are those of `docs[0]`, and so on."""
+    """Pack entries by shard. The first `doc_sizes[0]` entries of a packet are those of `docs[0]`, and so on."""
     shards = np.broadcast_to(shards, keys.shape)
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards, docs = shards[order], np.zeros_like(keys) if docs is None else docs[order]

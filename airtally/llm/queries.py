@@ -120,6 +120,20 @@ def quality_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_corpus_table(spark, data_dir, "documents"), trusted)
 
 
+QUERIES = (
+    jaccard_components,
+    secret_spans,
+    url_verdicts,
+    warc_records,
+    personal_data_spans,
+    benchmark_overlap,
+    toxicity_scores,
+    piece_ids,
+    embedding_components,
+    quality_perplexities,
+)
+
+
 def _span_report(spans: Column, pattern_kinds: list[str]) -> list[Column]:
     def of_kind(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))

@@ -1,4 +1,4 @@
-"""Joins and groupings that stay even when one key holds much of a table, and room for their intermediate results."""
+"""Room for the intermediate results of a job of many shuffles, and splitting groups too large for one task."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,8 +10,6 @@ from airtally.operators.lookup import lookup
 from airtally.session import default_settings
 from airtally.storage.scratch import Keep, scratch_tables
 
-_SALTS = 1024
-
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
@@ -24,17 +22,6 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
         yield keep
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str) -> DataFrame:
-    """Left-join `rows` to a `table` that has one row per key and may be as large as `rows`.
-
-    The rows of a key are spread over salts by `spread_by`, and the key's row of `table` is copied only to the salts
-    that occur. A rare key therefore costs no copies. `rows` is read twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
-
-
 def split_groups(
     rows: DataFrame, keys: Sequence[str], weight: Column, capacity: int, spread_by: str, keep: Keep
 ) -> DataFrame:

@@ -1,16 +1,24 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, sanitize and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder, which holds the labels
-and the benchmark. All but the last return the columns that they were given.
+and the benchmark. All but the last return exactly the columns that they were given, whatever their names.
+
+In every stage, texts of any length are read whole, a null text counts as empty but stays null, nulls in other columns
+are carried along, and an empty table gives an empty table. Repeated rows are treated alike until deduplication leaves
+one of them.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import decontamination, jaccard, pieces, pii
 from airtally.llm.columns import named
 from airtally.llm.queries import judge_toxicity, read_corpus_table
-from airtally.storage.scratch import materialize, scratch_tables
+from airtally.session import build_session
+from airtally.storage.scratch import condense
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of exact and near copies."""
+    """Keep the document with the smallest id of every group of exact and near copies, and all without words."""
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -36,7 +44,7 @@ def sanitize_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece ids, their number, and whether they decode to the text."""
+    """Add each text's SentencePiece `ids`, `n_tokens` and `round_trip`, in place of any columns of those names."""
     return pieces.encode(docs)
 
 
@@ -51,12 +59,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each result is written as Parquet and read by the next stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with scratch_tables(spark, "pipeline") as keep:
-        for _, stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    return _through(STAGES, spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Store the result of the last of `stages`. That of the stage before it is removed once it has been read."""
+    if not stages:
+        return docs
+    *earlier, (_, last) = stages
+    return condense(spark, lambda: last(spark, _through(earlier, spark, docs, sf_dir), sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -72,3 +83,11 @@ def _with_text(rows: DataFrame, new_text: str) -> DataFrame:
         unchanged = F.col(new_text).eqNullSafe(F.col("document.text"))
         document = document.withField("n_chars", F.when(unchanged, F.col("document.n_chars")).otherwise(length))
     return rows.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)

@@ -3,14 +3,11 @@
 import random
 from collections.abc import Callable, Iterable, Sequence
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.queries import defining_sql
-from airtally.sources.tables import table_path
-from tests.support.compare import assert_same_tables
+from tests.support.compare import assert_same_tables, run_sql
 
 DOCS = "doc_id long, text string"
 
@@ -47,8 +44,4 @@ def link_results(ids: Sequence[int], linked: Callable[[int, int], bool]) -> list
 
 
 def assert_query_matches_sql(spark: SparkSession, query: Callable[..., DataFrame], data_dir: str) -> None:
-    with duckdb.connect(config={"threads": 4}) as connection:
-        for name in ("documents", "benchmark", "pages", "embeddings"):
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        expected = pa.table(connection.sql(defining_sql(query.__name__)))
-    assert_same_tables(query(spark, data_dir).toArrow(), expected)
+    assert_same_tables(query(spark, data_dir).toArrow(), run_sql(data_dir, defining_sql(query.__name__)))

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from airtally.llm.__main__ import main
 from airtally.llm.links import connected_components
-from airtally.llm.shuffles import salted_join, split_groups, workspace
+from airtally.llm.shuffles import split_groups, workspace
 from airtally.llm.tasks import slices
 from airtally.llm.words import NON_ALPHANUMERIC, WHITESPACE, split_words
 from tests.support.compare import rows_of
@@ -37,12 +38,6 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     assert roots == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 200)]
 
 
-def test_a_salted_join_equals_a_left_join(spark):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).when(F.col("id") < 2990, F.col("id")))
-    table = spark.range(2500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    assert rows_of(salted_join(rows, table, ["key"], "id")) == rows_of(rows.join(table, "key", "left"))
-
-
 def test_only_heavy_groups_are_split_and_into_even_parts(spark):
     rows = spark.range(3010).withColumn("key", F.col("id") < 3000)
     with workspace(spark, "test") as keep:
@@ -57,3 +52,9 @@ def test_a_workspace_lies_in_the_shared_folder_and_is_gone_after_its_block(spark
         assert keep(spark.range(5)).count() == 5
         assert list(shared.glob("*-brief-*"))
     assert not list(shared.glob("*-brief-*"))
+
+
+def test_the_command_line_saves_a_querys_result(spark, sample_dir, tmp_path):
+    main(f"secret_spans --data {sample_dir} --save {tmp_path}/result".split())
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "doc_id") == rows_of(documents, "doc_id")
