@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.plans.catalog import STREAMS, jobs
 from airtally.records import offsets, provinces
 from airtally.session import build_session
-from airtally.sources.brokers import BATCH_SECONDS, INTAKE_LIMIT, Broker, FolderBroker, KafkaBroker
+from airtally.sources.brokers import A_CENTURY_DAYS, BATCH_SECONDS, INTAKE_LIMIT, Broker, FolderBroker, KafkaBroker
 from airtally.sources.loader import publish_files, publish_missing
 from airtally.sources.tables import SCHEMAS, read_table
 from airtally.sources.text_files import read_numbered_lines
@@ -108,7 +108,8 @@ def _subscription(spark: SparkSession, options: argparse.Namespace) -> Subscript
 def _broker(spark: SparkSession, options: argparse.Namespace) -> Broker:
     if options.kafka:
         return KafkaBroker(spark, options.kafka, dict(options.topic_sizes), _read_json(options.kafka_options))
-    return FolderBroker(spark, options.folder, options.partitions, options.messages_per_file)
+    settings = {name: getattr(options, name) for name in ("partitions", "messages_per_file", "forget_files_after")}
+    return FolderBroker(spark, options.folder, **settings)
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
@@ -238,6 +239,7 @@ def _add_broker_options(parser: argparse.ArgumentParser) -> None:
     place.add_argument("--folder", help="folder of Parquet files that holds the topics")
     parser.add_argument("--partitions", type=int, default=8, help="for loading a --folder (default: %(default)s)")
     parser.add_argument("--messages-per-file", type=int, default=1_000_000, help="for --folder (default: %(default)s)")
+    parser.add_argument("--forget-files-after", type=int, default=A_CENTURY_DAYS, metavar="DAYS", help="for --folder")
     parser.add_argument(
         "--topic-sizes",
         nargs="+",

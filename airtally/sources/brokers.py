@@ -18,6 +18,7 @@ _log = logging.getLogger(__name__)
 # By default a consumer reads a batch every 3 seconds, and at most 100 messages a second from each partition.
 BATCH_SECONDS = 3
 INTAKE_LIMIT = 100
+A_CENTURY_DAYS = 36_500
 
 # Without an intake limit, a backlog is still cut into batches that the cluster can hold.
 _BACKLOG_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -67,6 +68,7 @@ class FolderBroker(Broker):
     """Topics in a folder of Parquet files, or in one such file.
 
     New messages are dealt out to `partitions` partitions. A stream fetches whole files, at most `files_per_fetch`.
+    It remembers the name of each for `forget_files_after` days, and skips a file that turns up dated further back.
     """
 
     def __init__(
@@ -76,12 +78,14 @@ class FolderBroker(Broker):
         partitions: int = 8,
         messages_per_file: int = 1_000_000,
         files_per_fetch: int | None = None,
+        forget_files_after: int = A_CENTURY_DAYS,
     ):
         super().__init__(spark)
         self._path = HadoopPath.of(spark, path)
         self._partitions = partitions
         self._messages_per_file = messages_per_file
         self._files_per_fetch = files_per_fetch
+        self._forget_files_after = forget_files_after
 
     def publish(self, topic: str, payloads: DataFrame) -> None:
         self._append(topic, self._placed(topic, payloads))
@@ -105,8 +109,7 @@ class FolderBroker(Broker):
         per_partition: int | None = None,
         skip_to: DataFrame | None = None,
     ) -> DataFrame:
-        # By default Spark skips a file that turns up with a modification time a week older than the newest.
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", f"{self._forget_files_after}d")
         # Under an intake limit all waiting files are fetched, so that each partition is taken in offset order.
         if self._files_per_fetch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_fetch)
