@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.operators.lookup import is_small, lookup
+from airtally.operators.lookup import is_small, lookup, salted_join
 from airtally.operators.ordered import OrderedGroups
 from airtally.operators.ranges import with_count_in_range
 from airtally.operators.ranking import first_per_group, top_per_group
