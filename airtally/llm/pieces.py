@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Iterable
 from enum import IntEnum
 from functools import lru_cache
 
@@ -12,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from airtally.llm.arrays import binary_array, binary_parts, distinct, list_array, offsets_of
+from airtally.llm.arrays import binary_array, binary_parts, list_array, offsets_of
 from airtally.llm.columns import named, text_of
 from airtally.llm.tasks import add_columns
 from airtally.llm.viterbi import Lattice, MergeLattice
@@ -21,8 +22,8 @@ from airtally.storage.paths import HadoopPath
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_WORD_BYTES = 64
+_REMEMBERED_STRETCHES = 600_000
+_LONGEST_REMEMBERED = 64
 # Field numbers and values of SentencePiece's model file.
 _PIECES, _TRAINER_SPEC, _PIECE_TYPE, _MODEL_TYPE = 1, 2, 3, 3
 _LATTICES = {1: Lattice, 2: MergeLattice}
@@ -74,7 +75,7 @@ class Codec:
         self._unknown_id = self._processor.unk_id()
         self._surfaces = pa.array([_surface(piece, kind) for _, (piece, kind) in pieces], pa.binary())
         self._added_prefix = b" " if self._processor.normalize("a").startswith(_SPACE) else b""
-        self._pieces_span_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
+        self._never_joined = _never_joined(self._ids)
         self._remembered: dict[bytes, bytes] = {}
         scores = {piece: self._processor.get_score(id_) for piece, id_ in self._ids.items()}
         self.lattice = _LATTICES[model_type](scores)
@@ -82,17 +83,20 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.
 
-        If no piece spans two words, all paths converge at every word's start. A word then has the same ids wherever it
-        stands, and goes through the lattice only when it is new.
+        All paths converge between two characters that stand together in no piece, as they do before a word or a comma.
+        The stretch between two such points has the same ids wherever it stands, so only a new one enters the lattice.
         """
         normalized = [self._processor.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
         text_offsets, data = binary_parts(pa.array(normalized, pa.binary()))
-        word_offsets = distinct(np.concatenate([text_offsets, self._word_starts(data)]))
-        words = binary_array(word_offsets, data).dictionary_encode()
+        is_border = np.concatenate([[True], self._never_joined[_byte_pairs(data)], [True]])[: len(data) + 1]
+        is_border[text_offsets] = True
+        borders = np.flatnonzero(is_border)
+        stretches = binary_array(borders, data).dictionary_encode()
         recall = self._remembered.get
-        packed = [recall(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        byte_offsets, ids = binary_parts(pa.array(packed, pa.binary()).take(words.indices))
-        return list_array(byte_offsets[np.searchsorted(word_offsets, text_offsets)] // 4, ids.view(np.int32))
+        packed = [recall(text) or self._encode_anew(text) for text in stretches.dictionary.to_numpy(False)]
+        byte_offsets, id_bytes = binary_parts(pa.array(packed, pa.binary()).take(stretches.indices))
+        id_offsets = byte_offsets[np.searchsorted(borders, text_offsets)] // 4
+        return self._joining_unknowns(id_offsets, id_bytes.view(np.int32))
 
     def decode(self, ids: pa.Array) -> pa.StringArray:
         """The text of each list of ids."""
@@ -103,31 +107,28 @@ class Codec:
         decoded = [text.removeprefix(self._added_prefix).decode(errors="replace") for text in texts.to_pylist()]
         return pa.array(decoded, pa.string())
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Where each run of space marks starts."""
-        if self._pieces_span_words:
-            return np.empty(0, np.int64)
-        first, second, third = _SPACE.encode()
-        leads = np.flatnonzero(data == first)
-        marks = leads[(data[leads + 1] == second) & (data[leads + 2] == third)]
-        return marks[np.diff(marks, prepend=-4) != 3]
-
-    def _encode_word(self, word: bytes) -> bytes:
+    def _encode_anew(self, stretch: bytes) -> bytes:
         ids = array("i")
-        for piece in self.lattice.segment(word.decode()):
+        for piece in self.lattice.segment(stretch.decode()):
             if piece in self._ids:
                 ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown_id:
-                ids.append(self._unknown_id)
+            else:
+                ids.extend(self._byte_ids.get(byte, self._unknown_id) for byte in piece.encode())
         packed = ids.tobytes()
-        if len(self._remembered) >= _REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            self._remembered[word] = packed
+        if len(self._remembered) >= _REMEMBERED_STRETCHES:
+            # Frequent stretches are met early, so it is the later half that is forgotten.
+            for _ in range(_REMEMBERED_STRETCHES // 2):
+                self._remembered.popitem()
+        if len(stretch) <= _LONGEST_REMEMBERED:
+            self._remembered[stretch] = packed
         return packed
 
+    def _joining_unknowns(self, offsets: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+        """In a model without byte pieces, a run of unknown characters is one unknown piece."""
+        unknown = np.flatnonzero(ids == self._unknown_id)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return list_array(offsets - np.searchsorted(repeats, offsets), np.delete(ids, repeats))
+
 
 @lru_cache(maxsize=1)
 def _codec(model: bytes) -> Codec:
@@ -140,6 +141,18 @@ def _share_model(spark: SparkSession, model_path: str | None) -> Broadcast:
     return spark.sparkContext.broadcast(HadoopPath.of(spark, path).read_bytes())
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _never_joined(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether the second starts a character and no piece holds the two in a row."""
+    apart = np.arange(2**16) & 0xC0 != 0x80
+    # No text holds the byte 0xFF, which therefore keeps the pieces apart.
+    apart[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8))] = False
+    return apart
+
+
 def _surface(piece: str, kind: int) -> bytes:
     if kind == _PieceType.BYTE:
         return bytes([int(piece[1:-1], 16)])
