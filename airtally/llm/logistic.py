@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MAX_SWEEPS = 60
-_TOLERANCE = 0.01
+_LEAST_GAIN = 0.002
 _LARGEST_STEP = 1.0
 _LEAST_CURVATURE = 1e-9
 _NEVER = -30.0
@@ -37,8 +37,8 @@ def fit_logistic(
     columns = [Feature(np.flatnonzero(usable)), *(_restricted(feature, usable) for feature in features)]
     weights = np.zeros(len(columns))
     log_odds = np.zeros(len(positive))
+    cost = np.inf
     for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
         for place, (rows, values) in enumerate(columns):
             predicted = sigmoid(log_odds[rows])
             curvature = np.sum(values**2 * predicted * (1 - predicted)) + _LEAST_CURVATURE
@@ -47,7 +47,9 @@ def fit_logistic(
             if step := min(max(shrunk - weights[place], -_LARGEST_STEP), _LARGEST_STEP):
                 weights[place] += step
                 log_odds[rows] += step * values
-        if np.abs(weights - before).max() < _TOLERANCE:
+        loss = np.logaddexp(0, np.where(positive, -log_odds, log_odds))[usable].sum()
+        cost, earlier_cost = loss + l1_penalty * np.abs(weights[1:]).sum(), cost
+        if abs(earlier_cost - cost) < _LEAST_GAIN * cost:
             break
     return float(weights[0]), weights[1:]
 

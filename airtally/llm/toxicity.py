@@ -168,7 +168,9 @@ def _telling_terms(sample: DataFrame, targets: Sequence[str], training: Training
         return F.struct(F.lit(target), F.lit(held_out), holding, overall)
 
     sightings = add_columns(sample, _all_terms, [F.col("text")], "terms array<string>")
-    counts = sightings.select("fold", *targets, F.explode("terms").alias("term")).groupBy("term").agg(*counters)
+    terms = sightings.select("fold", *targets, F.explode("terms").alias("term")).groupBy("term")
+    # A term of a single text can teach a model nothing but that text.
+    counts = terms.agg(F.count("*").alias("texts"), *counters).where(F.col("texts") > 1)
     models = F.array(*(evidence(target, held_out) for target in targets for held_out in range(training.folds + 1)))
     tables = counts.select("term", F.inline(models).alias("target", "held_out", "holding", "overall"))
     scored = tables.withColumn("evidence", _g_statistic(F.col("holding"), F.col("overall")))
