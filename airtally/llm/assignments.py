@@ -6,10 +6,17 @@ trusting that quotes and brackets balance.
 
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 
 _TARGET = re.compile(
     r"""
-    <(?P<element>[A-Za-z_][\w.-]*+)>(?P<content>[^<>]*+)</(?P=element)>
+    # An XML element.
+      <(?P<element>[A-Za-z_][\w.-]*+)> (?P<content>[^<>]*+) </(?P=element)>
+    # The password in a URL.
+    | :// [^\s:/@]*+ : (?P<password>[^\s/@]++) @
+    # A call whose first argument names its second, such as define('NAME', ...).
+    | \( \s*+ ["'] (?P<argument>[A-Za-z_][\w.-]*+) ["'] \s*+ , \s*+
+    # A variable, key or flag, perhaps with a type, and its operator.
     | (?<![\w.$-]) [$-]{0,2} (?P<name>[A-Za-z_][\w.-]*+) ["']? \]?
       (?: [ \t]*+ : [ \t]*+ (?:&?str|bytes|[Ss]tring|Final|Optional)(?:\[\w++\])? (?=[ \t]*+=) )?
       [ \t]*+ (?P<operator> := | => | \+= | =(?![=~]) | :(?![:/]) ) [ \t]*+ (?:\(\s*+)?
@@ -18,17 +25,20 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     r"""
-    [rbufRBUF@]{0,2}
-    (?: "{3}(?P<long_double>.*?)"{3} | '{3}(?P<long_single>.*?)'{3} | `(?P<template>[^`]*+)`
-      | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' )
+    # A string.
+      [rbufRBUF@]{0,2}
+      (?: "{3}(?P<long_double>.*?)"{3} | '{3}(?P<long_single>.*?)'{3} | `(?P<template>[^`]*+)`
+        | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' )
+    # A shell variable.
     | \$\{(?P<reference>[\w.-]++)\}
+    # A name or an unquoted value, with any Base64 padding, unless it is called, indexed or itself assigned to.
     | (?P<bare>[^\s"'`,;:=&<>(){}\[\]]++ (?:=++(?![^\s,;&"']))?+) (?! [(\[{] | [ \t]*+= | :[\s/] | (?<==)["']\w )
     """,
     re.VERBOSE | re.DOTALL,
 )
 _CONCATENATION = re.compile(r"[ \t]*+\+\s*+|[ \t]++\.[ \t]++|(?=\$\{)|(?<=\})(?=[\w-])")
 _INTERPOLATION = re.compile(r"[$#]?\{([\w.-]++)\}|\$(\w++)")
-# A value is judged by this much of its start, which keeps repeated doubling from exhausting memory.
+# A constant adds this much at most to a value that refers to it, or repeated doubling would exhaust memory.
 _FOLDED_LENGTH = 256
 
 
@@ -37,15 +47,19 @@ class Assignment:
     """A name and its folded value, made of `literals` (spans of the text) and `sources` (earlier assignments)."""
 
     name: str
-    value: str = ""
+    parts: list[str] = field(default_factory=list)
     quoted: bool = False
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list[int] = field(default_factory=list)
 
+    @cached_property
+    def value(self) -> str:
+        return "".join(self.parts)
+
 
 def parse_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order, as in Python, JavaScript, Go, PHP, shell, INI, YAML, JSON and XML."""
-    return _Parser(text).parse() if any(sign in text for sign in "=:<") else []
+    return _Parser(text).parse() if any(sign in text for sign in "=:<(") else []
 
 
 class _Parser:
@@ -58,8 +72,8 @@ class _Parser:
         # Targets are also sought inside values, since connection strings and URLs hold assignments of their own.
         for target in _TARGET.finditer(self._text):
             assignment = Assignment(self._name_of(target))
-            if target["element"]:
-                self._add_string(assignment, *target.span("content"))
+            if target.lastgroup in ("content", "password"):
+                self._add_string(assignment, *target.span(target.lastgroup))
             else:
                 if target["operator"] == "+=":
                     self._add_reference(assignment, assignment.name)
@@ -70,7 +84,7 @@ class _Parser:
 
     def _name_of(self, target: re.Match) -> str:
         """The target's name; in `name="x" value="y"` and its like, the value is that of x."""
-        name = target["element"] or target["name"]
+        name = target["element"] or target["argument"] or target["name"] or "password"
         if name.lower() == "value" and self._assignments and self._assignments[-1].name.lower() in ("name", "key"):
             return self._assignments[-1].value
         return name
@@ -105,11 +119,11 @@ class _Parser:
     def _add_literal(self, assignment: Assignment, start: int, end: int) -> None:
         if start < end:
             assignment.literals.append((start, end))
-            assignment.value = (assignment.value + self._text[start:end])[:_FOLDED_LENGTH]
+            assignment.parts.append(self._text[start:end])
 
     def _add_reference(self, assignment: Assignment, name: str) -> None:
         if name in self._latest:
             source = self._assignments[self._latest[name]]
             assignment.sources.append(self._latest[name])
-            assignment.value = (assignment.value + source.value)[:_FOLDED_LENGTH]
+            assignment.parts.append(source.value[:_FOLDED_LENGTH])
             assignment.quoted |= source.quoted

@@ -57,6 +57,9 @@ def test_a_value_that_is_too_short_still_uses_up_its_text():
         'link = "Server=db;Pwd=%s;Timeout=30"',
         "It's Ann's, so don't tell: signing_key = r'''%s'''",
         'a = b = password = "%s"',
+        "define('DB_PASSWORD', '%s');",
+        'client = connect(os.getenv("API_KEY", "%s"))',
+        "DATABASE=postgres://ann:%s@db.example.org/app",
     ],
 )
 def test_a_literal_is_found_in_each_syntax(template):
@@ -98,7 +101,9 @@ def test_harmless_assignments_are_left_alone(text):
     assert literals(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "a=", "a:", 'a="', "a='''x", "<a>", "x = x + x\n", 'a="a="+', "token ", "a=$a"])
+@pytest.mark.parametrize(
+    "unit", ["a", "a=", "a:", 'a="', "a='''x", "<a>", "x = x + x\n", 'a="a="+', "token ", "a=$a", "://a:b", "('a',"]
+)
 def test_time_stays_linear_on_hostile_text(unit):
     started = time.process_time()
     find_secrets('x = "seed"\n' + unit * 30_000)
