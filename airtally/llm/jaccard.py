@@ -22,7 +22,7 @@ from airtally.llm.links import TILE_SUMMARY, copy_classes, label_members, summar
 from airtally.llm.shuffles import split_groups, workspace
 from airtally.llm.tasks import add_columns
 from airtally.llm.words import WHITESPACE, split_words
-from airtally.operators.lookup import lookup
+from airtally.operators.lookup import is_small, lookup
 from airtally.storage.scratch import Keep, materialize
 
 # A shingle's level is the binary logarithm of the number of sets that hold it; below `_PAIRS_FROM` it counts as 0.
@@ -78,8 +78,8 @@ def jaccard_join(
         split = partial(split_groups, weight=F.col("weight"), capacity=block_shingles, spread_by="node", keep=keep)
         # Blocks of large clusters sort last and become the hosts, which are copied less often than guests.
         placed = split(signed, ["cluster"]).withColumn("block", F.struct("parts", "cluster", "part"))
-        visits = split(keep(_visits(placed, similarity)), ["host"])
-        tiles = _tiles(sets.join(placed.select("node", "block"), "node"), visits).groupBy("host", "part")
+        visits = keep(split(keep(_visits(placed, similarity)), ["host"]))
+        tiles = _tiles(placed, visits).groupBy("host", "part")
         summaries = keep(tiles.applyInArrow(lambda tile: _verify(tile, similarity), TILE_SUMMARY))
         labelled = label_members(members.drop("witnesses"), classes, summaries, keep)
         result = materialize(labelled.select("id", "size", "component_id", "n_links"))
@@ -163,7 +163,7 @@ def _shingle_sets(texts: DataFrame, classes: DataFrame, similarity: Similarity,
 
 
 def _signatures(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Per set, its index entries and a `cluster` that its near copies are likely to have too."""
+    """Add each set's index entries, and a `cluster` that its near copies are likely to have too."""
     shingles = sets.select("node", F.posexplode("shingles").alias("place", "shingle"))
     counts = shingles.groupBy("shingle").count().where(F.col("count") >= 2**_PAIRS_FROM)
     frequent = keep(counts.select("shingle", F.log2("count").cast("int").alias("level")))
@@ -181,11 +181,11 @@ def _signatures(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFram
     )
     size = F.size("shingles").cast("long")
     weight = F.greatest(size, F.lit(_LEAST_WEIGHT))
-    return signed.select("node", "cluster", "signatures", size.alias("size"), weight.alias("weight"))
+    return signed.select(*sets.columns, "cluster", "signatures", size.alias("size"), weight.alias("weight"))
 
 
 def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `host` blocks that each set must visit: those, from its own on, with which it shares a signature.
+    """The later `host` blocks with which each set shares a signature. A row without `node` is a block visiting itself.
 
     The index has a row per signature and block, so the candidates of a dense group are never listed pair by pair.
     """
@@ -207,22 +207,26 @@ def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
     onward = (F.col("block") < F.col("host")) | ((F.col("block") == F.col("host")) & (F.size("nodes") > 1))
     large_enough = 100 * F.col("most") >= similarity.percent * F.col("host_least")
     small_enough = 100 * F.col("host_most") >= similarity.percent * F.col("least")
-    return (
+    meetings = (
         guests.join(hosts, ["signature", "salt"])
         .where(onward & large_enough & small_enough)
         .groupBy("block", "host")
-        .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
-        .select("host", F.explode("nodes").alias("node"))
-        .join(placed.select("node", "weight"), "node")
+        .agg(
+            F.collect_set(F.when(F.col("block") < F.col("host"), F.col("nodes"))).alias("nodes"),
+            F.greatest(F.max("most"), F.lit(_LEAST_WEIGHT)).alias("weight"),
+        )
     )
+    return meetings.select("host", F.explode_outer(F.array_distinct(F.flatten("nodes"))).alias("node"), "weight")
 
 
-def _tiles(sets: DataFrame, visits: DataFrame) -> DataFrame:
-    """For each part of a host's visitors, their sets and those of the host block."""
-    guests = visits.select("host", "part", "node").join(sets, "node")
-    hosts = visits.select("host", "part").distinct().join(sets, F.col("host") == F.col("block"))
-    rows = guests.withColumn("guest", F.lit(True)).unionByName(hosts.withColumn("guest", F.lit(False)))
-    return rows.withColumn("at_home", F.col("block") == F.col("host")).drop("block")
+def _tiles(placed: DataFrame, visits: DataFrame) -> DataFrame:
+    """For each part of a host's visitors, their sets and those of the host block, and whether each `visits`."""
+    sets = placed.select("block", "node", "copies", "shingles")
+    ship = F.broadcast if is_small(visits) else lambda table: table
+    parts = visits.groupBy("host", "part").agg(F.bool_or(F.col("node").isNull()).alias("visits"))
+    hosts = sets.join(ship(parts), F.col("block") == F.col("host"))
+    guests = sets.join(ship(visits.select("host", "part", "node", F.lit(True).alias("visits"))), "node")
+    return guests.unionByName(hosts).withColumn("at_home", F.col("block") == F.col("host")).drop("block")
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -288,12 +292,12 @@ def _prefix_signatures(shingles: np.ndarray, levels: np.ndarray, misses: int, gr
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     offsets, shingles = list_parts(tile["shingles"])
-    sizes, nodes, is_guest = np.diff(offsets), tile["node"].to_numpy(), tile["guest"].to_numpy()
-    guests, hosts = np.flatnonzero(is_guest), np.flatnonzero(~is_guest)
+    sizes, at_home = np.diff(offsets), tile["at_home"].to_numpy()
+    guests, hosts = np.flatnonzero(tile["visits"].to_numpy()), np.flatnonzero(at_home)
     common = _common_shingles(sizes, shingles, guests, hosts)
     linked = 100 * common >= similarity.percent * (sizes[guests, None] + sizes[hosts] - common)
-    # Within one block both sets of a pair are guests.
-    linked &= ~tile["at_home"].to_numpy()[guests, None] | (nodes[guests, None] < nodes[hosts])
+    # A block that visits itself meets each of its pairs twice.
+    linked &= ~at_home[guests, None] | (guests[:, None] < hosts)
     left, right = np.nonzero(linked)
     return summarize_tile(tile, guests[left], hosts[right])
 
