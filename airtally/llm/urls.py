@@ -56,7 +56,7 @@ def filter_urls(
         urls = keep(urls.withColumn("url_no", F.monotonically_increasing_id()))
         grams = urls.select("url_no", "verdict", "held_out", F.explode(_grams(F.col("url"), order)).alias("gram"))
         taught = [F.count_if((F.col("verdict") == name) & ~F.col("held_out")).alias(name) for name in VERDICTS]
-        ratios = keep(log_ratios(keep(grams.groupBy("gram").agg(*taught)), order))
+        ratios = keep(_log_ratios(keep(_witten_bell(grams.groupBy("gram").agg(*taught), order)), order))
         scores = lookup(grams, ratios, ["gram"], "url_no").groupBy("url_no").agg(F.avg("log_ratio").alias("score"))
         scored = materialize(urls.join(scores, "url_no"))
     by_model = F.when(F.col("block_probability") > block_above, "block").otherwise("allow")
@@ -65,30 +65,35 @@ def filter_urls(
     return unpack_row(salted_join(rows, judged, ["url"], F.col("row")[id_column]), _RESULTS)
 
 
-def log_ratios(counts: DataFrame, order: int) -> DataFrame:
-    """Per `gram`, the `log_ratio` of its last character's probability in blocked and in allowed URLs.
+def _witten_bell(counts: DataFrame, order: int) -> DataFrame:
+    """Per `gram` of every length and per verdict, its `own` probability and the share `left` for the next lower order.
 
-    `counts` has a column per verdict with each gram's count, which may be zero. Each order is interpolated with the
-    next lower one, and an unseen context falls back on it wholly. No window or join key has more rows than there
-    are characters.
+    `counts` has a column per verdict with the count, possibly zero, of each longest gram. An unseen context leaves
+    everything to the lower order. No context has more rows than there are characters.
     """
+    endings = F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 1)))
+    grams = counts.withColumn("gram", F.explode(endings)).groupBy("gram")
     context = Window.partitionBy(F.substring("gram", 1, F.length("gram") - 1))
-    lower = None
-    for length in range(1, order + 1):
-        level = counts.groupBy(F.right("gram", F.lit(length)).alias("gram"))
-        level = level.agg(*(F.sum(name).alias(name) for name in VERDICTS))
-        if lower is None:
-            level = level.withColumns({f"lower_{name}": F.lit(_UNSEEN_CHARACTER) for name in VERDICTS})
-        else:
-            level = level.join(lower, F.right("gram", F.lit(length - 1)) == F.col("suffix"))
-        probabilities = []
-        for name in VERDICTS:
-            total, kinds = F.sum(name).over(context), F.count_if(F.col(name) > 0).over(context)
-            mixed = F.try_divide(F.col(name) + kinds * F.col(f"lower_{name}"), total + kinds)
-            probabilities.append(F.coalesce(mixed, F.col(f"lower_{name}")).alias(f"lower_{name}"))
-        lower = level.select(F.col("gram").alias("suffix"), *probabilities)
-    ratio = F.log(F.col("lower_block") / F.col("lower_allow"))
-    return lower.select(F.col("suffix").alias("gram"), ratio.alias("log_ratio"))
+
+    def weights(verdict: str) -> Column:
+        followers = F.count_if(F.col(verdict) > 0).over(context)
+        total = F.sum(verdict).over(context) + followers
+        own, left = F.try_divide(verdict, total), F.try_divide(followers, total)
+        return F.struct(F.coalesce(own, F.lit(0)).alias("own"), F.coalesce(left, F.lit(1)).alias("left")).alias(verdict)
+
+    return grams.agg(*(F.sum(name).alias(name) for name in VERDICTS)).select("gram", *map(weights, VERDICTS))
+
+
+def _log_ratios(weights: DataFrame, order: int) -> DataFrame:
+    """Per longest `gram`, the `log_ratio` of its last character's probability in blocked and in allowed URLs."""
+    uniform = {f"p_{name}": F.lit(_UNSEEN_CHARACTER) for name in VERDICTS}
+    mixed = [(F.col(name).own + F.col(name).left * F.col(f"p_{name}")).alias(f"p_{name}") for name in VERDICTS]
+    lower = weights.where(F.length("gram") == 1).withColumns(uniform).select(F.col("gram").alias("ending"), *mixed)
+    for length in range(2, order + 1):
+        level = weights.where(F.length("gram") == length)
+        level = level.join(lower, F.right("gram", F.lit(length - 1)) == F.col("ending"))
+        lower = level.select(F.col("gram").alias("ending"), *mixed)
+    return lower.select(F.col("ending").alias("gram"), F.log(F.col("p_block") / F.col("p_allow")).alias("log_ratio"))
 
 
 def _with_rules(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
