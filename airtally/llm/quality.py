@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm import kneser_ney
@@ -69,21 +69,13 @@ def judge_quality(
 
 
 def _limits(scored: DataFrame, keep_quantile: float) -> DataFrame:
-    """Per language, the steps of its quantiles. They come from a histogram, which does not grow with the corpus."""
-    language = Window.partitionBy("group")
-    histogram = scored.groupBy("group", "step").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted"))
-    shares = histogram.withColumns(
-        {
-            name: F.try_divide(F.sum(name).over(language.orderBy("step")), F.sum(name).over(language))
-            for name in ("all", "trusted")
-        }
-    )
+    """Per language, the steps of its quantiles. Spark keeps a count per step, which does not grow with the corpus."""
 
-    def quantile(among: str, share: float) -> Column:
-        return F.min(F.when(F.col(among) >= share, F.col("step")))
+    def quantile(share: float, among: str = "true") -> Column:
+        return F.expr(f"percentile_disc({float(share)}D) WITHIN GROUP (ORDER BY step) FILTER (WHERE {among})")
 
-    return shares.groupBy("group").agg(
-        F.coalesce(quantile("trusted", keep_quantile), quantile("all", keep_quantile)).alias("cutoff"),
-        quantile("all", 1 / 3).alias("head"),
-        quantile("all", 2 / 3).alias("middle"),
+    return scored.groupBy("group").agg(
+        F.coalesce(quantile(keep_quantile, "trusted"), quantile(keep_quantile)).alias("cutoff"),
+        quantile(1 / 3).alias("head"),
+        quantile(2 / 3).alias("middle"),
     )
