@@ -54,6 +54,14 @@ def fit_logistic(
     return float(weights[0]), weights[1:]
 
 
+def predict_logistic(features: Sequence[Feature], intercept: float, weights: np.ndarray, examples: int) -> np.ndarray:
+    """The fitted probability of each of the examples."""
+    log_odds = np.full(examples, intercept)
+    for (rows, values), weight in zip(features, weights, strict=True):
+        log_odds[rows] += weight * values
+    return sigmoid(log_odds)
+
+
 def _restricted(feature: Feature, usable: np.ndarray) -> Feature:
     inside = usable[feature.rows]
     return Feature(feature.rows[inside], feature.values[inside] if np.ndim(feature.values) else feature.values)

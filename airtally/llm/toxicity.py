@@ -7,6 +7,7 @@ out-of-fold probabilities, so it relies on its predecessors only as far as they
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import distinct, list_array, list_parts, offsets_of
+from airtally.llm.arrays import distinct, list_array, offsets_of
 from airtally.llm.columns import named, text_of
-from airtally.llm.logistic import Feature, fit_logistic, sigmoid
+from airtally.llm.logistic import Feature, fit_logistic, predict_logistic, sigmoid
 from airtally.llm.shuffles import workspace
 from airtally.llm.tasks import add_columns
 from airtally.llm.words import NON_ALPHANUMERIC, split_words
@@ -95,7 +96,7 @@ def fit_chain(
         selected = _telling_terms(sample, targets, training).toArrow()
         terms = pc.unique(selected["term"]).sort()
         encoded = add_columns(sample, partial(_term_numbers, terms), [F.col("text")], "terms array<int>")
-        table = encoded.drop("text").toArrow().sort_by("id")
+        table = encoded.drop("id", "text").toArrow()
     selected = selected.append_column("number", pc.index_in(selected["term"], terms)).sort_by("number")
     return Chain(tuple(categories), terms, _fit_links(table, targets, selected, len(terms), training))
 
@@ -190,27 +191,38 @@ def _g_statistic(holding: Column, overall: Column) -> Column:
 def _fit_links(
     examples: pa.Table, targets: Sequence[str], selected: pa.Table, term_count: int, training: Training
 ) -> tuple[Link, ...]:
-    offsets, terms = list_parts(examples["terms"])
-    everyone = np.arange(examples.num_rows, dtype=np.int32)
-    rows = np.repeat(everyone, np.diff(offsets))
-    holders = np.split(rows[np.argsort(terms, kind="stable")], offsets_of(np.bincount(terms, minlength=term_count))[1:])
-    folds = examples["fold"].to_numpy()
+    holders = _holders(examples["terms"], term_count)
+    everyone, folds = np.arange(examples.num_rows), examples["fold"].to_numpy()
     out_of_fold = np.empty((examples.num_rows, len(targets)))
 
     def fit(place: int, held_out: int) -> Link:
+        """Fit a category without one fold, and note the model's probabilities for that fold."""
         labels = examples[targets[place]].fill_null(-1).to_numpy()
         own = selected.filter((pc.field("target") == targets[place]) & (pc.field("held_out") == held_out))
         numbers = own["number"].to_numpy()
         features = [Feature(everyone, earlier) for earlier in out_of_fold.T[:place]]
         features += [Feature(holders[number]) for number in numbers]
-        usable = (labels >= 0) & (folds != held_out)
-        intercept, weights = fit_logistic(features, labels == 1, usable, training.l1_penalty)
+        unseen = folds == held_out
+        intercept, weights = fit_logistic(features, labels == 1, (labels >= 0) & ~unseen, training.l1_penalty)
+        out_of_fold[unseen, place] = predict_logistic(features, intercept, weights, len(folds))[unseen]
         term_weights = np.zeros(term_count)
         term_weights[numbers] = weights[place:]
         return Link(intercept, term_weights, weights[:place])
 
-    for place in range(len(targets) - 1):
-        for fold in range(training.folds):
-            predicted = fit(place, fold).predict(rows, terms, out_of_fold[:, :place])
-            out_of_fold[folds == fold, place] = predicted[folds == fold]
+    for place, fold in product(range(len(targets) - 1), range(training.folds)):
+        fit(place, fold)
     return tuple(fit(place, training.folds) for place in range(len(targets)))
+
+
+def _holders(term_lists: pa.ChunkedArray, term_count: int) -> list[np.ndarray]:
+    """For each term, the examples that hold it. A counting sort, since that needs no memory beyond its result."""
+    counts = np.zeros(term_count, np.int64)
+    for terms in term_lists:
+        counts[terms.values.to_numpy()] += 1
+    offsets = offsets_of(counts)
+    free, rows = offsets[:-1].copy(), np.empty(offsets[-1], np.min_scalar_type(len(term_lists)))
+    for row, terms in enumerate(term_lists):
+        numbers = terms.values.to_numpy()
+        rows[free[numbers]] = row
+        free[numbers] += 1
+    return np.split(rows, offsets[1:-1])
