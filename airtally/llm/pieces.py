@@ -1,10 +1,12 @@
 """Encoding texts as SentencePiece ids and decoding them again, for unigram and byte-pair models."""
 
+import gc
 import os
 from array import array
 from collections.abc import Iterable
 from enum import IntEnum
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -130,10 +132,34 @@ class Codec:
         return list_array(offsets - np.searchsorted(repeats, offsets), np.delete(ids, repeats))
 
 
-@lru_cache(maxsize=1)
+class _WorkerCodec:
+    """Keeps a codec from task to task, for what it remembers, and frees it once its worker has other things to do."""
+
+    def __init__(self, idle_seconds: float) -> None:
+        self._idle_seconds = idle_seconds
+        self._load = lru_cache(maxsize=1)(Codec)
+        self._expiry: Timer | None = None
+
+    def __call__(self, model: bytes) -> Codec:
+        if self._expiry:
+            self._expiry.cancel()
+        codec = self._load(model)
+        self._expiry = Timer(self._idle_seconds, self._free)
+        self._expiry.daemon = True
+        self._expiry.start()
+        return codec
+
+    def _free(self) -> None:
+        self._load.cache_clear()
+        gc.collect()
+
+
+_worker_codec = _WorkerCodec(idle_seconds=10)
+
+
 def _codec(model: bytes) -> Codec:
-    """One codec per worker, so that what it remembers serves the worker's next task too."""
-    return Codec(model)
+    """This process's codec. Tasks go through a function, since an object that they named would be sent with them."""
+    return _worker_codec(model)
 
 
 def _share_model(spark: SparkSession, model_path: str | None) -> Broadcast:

@@ -58,7 +58,10 @@ def add_columns(rows: DataFrame, compute: Callable[..., Sequence], inputs: Seque
         return pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in results], fields=fields)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute_slice([column[part] for column in columns]) for part in slices(columns[0])])
+        result = pa.concat_arrays([compute_slice([column[part] for column in columns]) for part in slices(columns[0])])
+        # Workers outlive their stage, and would hold on to this memory while the executor needs it for others.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return with_fields(rows, F.arrow_udf(compute_batch, result_type)(*inputs))
 

@@ -1,8 +1,10 @@
 import os
 import random
 import struct
+import weakref
 from itertools import cycle, islice
 from pathlib import Path
+from threading import Event
 
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from airtally.llm import queries
-from airtally.llm.pieces import DEFAULT_MODEL, Codec, decode, encode
+from airtally.llm.pieces import DEFAULT_MODEL, Codec, _WorkerCodec, decode, encode
 from airtally.llm.viterbi import Lattice
 from tests.llm.support import DOCS, numbered, prose, with_clashes
 from tests.support.compare import rows_of
@@ -76,6 +78,14 @@ def test_pieces_of_an_endless_stream_follow_closely_behind_it(codec):
         assert len(read) - committed <= 32
 
 
+def test_a_worker_keeps_its_codec_only_while_it_is_in_use():
+    model, holder = unigram_model({"▁": -1.0}), _WorkerCodec(idle_seconds=0.5)
+    freed = Event()
+    weakref.finalize(holder(model), freed.set)
+    assert holder(model) is holder(model) and not freed.is_set()
+    assert freed.wait(10)
+
+
 def test_odd_rows(spark, library):
     texts = [None, "", " ", "<s> \x00\t", "a▁b", "".join(prose(1, 50_000)), " ".join(prose(2, 600_000)), "x", "x"]
     docs = with_clashes(spark.createDataFrame([(None, text) for text in texts], DOCS), "ids", "decoded")
