@@ -24,7 +24,7 @@ from airtally.storage.paths import HadoopPath
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
-_REMEMBERED_STRETCHES = 600_000
+_REMEMBERED_STRETCHES = 300_000
 _LONGEST_REMEMBERED = 64
 # Field numbers and values of SentencePiece's model file.
 _PIECES, _TRAINER_SPEC, _PIECE_TYPE, _MODEL_TYPE = 1, 2, 3, 3

@@ -5,7 +5,7 @@ from functools import lru_cache
 from itertools import pairwise
 
 _UNKNOWN_PENALTY = 10.0
-_CACHE_ENTRIES = 2**18
+_CACHE_ENTRIES = 2**17
 _NO_PIECE = float("-inf")
 
 
