@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.clock import HOUR_MS, floor_to, hour_key, hour_of_day
 from airtally.functions.ratios import poisson_surprise, shrunk_rate, smoothed_rate
+from airtally.operators.lookup import lookup
 from airtally.operators.ranking import top_per_group
 from airtally.reports.indicators import as_measures, failures, roll_up, success_pct
 from airtally.storage.scratch import materialize
@@ -113,14 +114,11 @@ def _against_calm_hours(periods: DataFrame) -> DataFrame:
     route = ["province", "channel_code"]
     is_calm, has_failures = F.col("incident_ms").isNull(), F.col("success") == 0
     calm_traffic = periods.where(is_calm).groupBy(*route).agg(F.sum("total").alias("traffic"))
-    calm_rates = (
-        periods.where(is_calm & has_failures)
-        .join(calm_traffic, route)
-        .select(*_DIMENSIONS, (F.col("total") / F.col("traffic")).alias("rate"))
-    )
+    calm_failures = lookup(periods.where(is_calm & has_failures), calm_traffic, route, "business_result")
+    calm_rates = materialize(calm_failures.select(*_DIMENSIONS, (F.col("total") / F.col("traffic")).alias("rate")))
     expected = (
-        roll_up(periods.where(~is_calm), "incident_ms", *route)
-        .join(calm_rates, route)
+        lookup(roll_up(periods.where(~is_calm), "incident_ms", *route), calm_rates, route, "incident_ms")
+        .where(F.col("rate").isNotNull())
         .select("incident_ms", *_DIMENSIONS, (F.col("total") * F.col("rate")).alias("expected"))
     )
     observed = periods.where(~is_calm & has_failures).select(

@@ -5,6 +5,7 @@ from itertools import product
 
 import pytest
 
+from airtally.operators import lookup
 from airtally.plans import modelling
 from tests.support.compare import rows_of, select
 from tests.support.tables import NOON, notification, on_partition, write_data
@@ -35,7 +36,9 @@ def traffic(hours: range) -> list[tuple]:
     )
 
 
-def test_planted_outages_are_explained(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [lookup.BROADCAST_LIMIT_BYTES, -1], ids=["broadcast", "salted"])
+def test_planted_outages_are_explained(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     result = modelling.incident_root_cause(spark, write_data(tmp_path, topup_messages=traffic(range(24))))
     assert rows_of(result, "first_hour", "last_hour", "place", "province", "channel_code", "business_result") == [
         ("2017041217", "2017041218", 1, "North", None, "7002"),
