@@ -4,10 +4,12 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.session import run_together
 from airtally.storage.paths import HadoopPath
 from airtally.storage.scratch import scratch_folder
 from airtally.storage.store import Change, Mode, Store, check_covered
@@ -18,6 +20,7 @@ Output = Store | str | None
 # A partition is rewritten once it has this many files, and they are this small on average.
 _MANY_FILES = 32
 _SMALL_FILE_BYTES = 8 * 1024 * 1024
+_RENAMES_AT_ONCE = 16
 
 
 class FolderStore(Store):
@@ -153,11 +156,24 @@ class FolderStore(Store):
         present = set(folder.child_names()) if mode is Mode.APPEND else ()
         for name in _data_names(staged):
             if name in present:
-                for file_name in _data_names(staged / name):
-                    (staged / name / file_name).move_to(folder / name / file_name)
+                self._move_files(staged / name, folder / name)
             else:
                 self._swap(table, commit, staged / name, folder / name)
 
+    def _move_files(self, source: HadoopPath, target: HadoopPath) -> None:
+        """Move the data files of one folder into another. Each is a round trip, so many are moved side by side."""
+
+        def move(names: Sequence[str]) -> None:
+            for name in names:
+                (source / name).move_to(target / name)
+
+        files = _data_names(source)
+        if len(files) <= _RENAMES_AT_ONCE:
+            move(files)
+        else:
+            shares = [files[first::_RENAMES_AT_ONCE] for first in range(_RENAMES_AT_ONCE)]
+            run_together(self._spark, [partial(move, share) for share in shares])
+
     def _swap(self, table: Table, commit: HadoopPath, staged: HadoopPath, target: HadoopPath) -> None:
         made_here = self._made_here[table.name]
         is_own_commit = str(commit) in made_here

@@ -1,12 +1,13 @@
 """Folders and databases take the same writes, each of them whole and only once."""
 
+from contextlib import nullcontext
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.session import run_together
+from airtally.session import default_settings, run_together
 from airtally.storage import scratch
 from airtally.storage.folder import FolderStore
 from airtally.storage.jdbc import JdbcStore
@@ -113,6 +114,21 @@ def test_a_write_is_read_whole_before_it_is_moved_in(spark, counts, tmp_path, mo
     assert rows_of(FolderStore(spark, str(tmp_path)).read(COUNTS)) == expected
 
 
+@pytest.mark.parametrize("dies", [False, True])
+def test_an_append_of_many_files_arrives_whole(spark, counts, tmp_path, monkeypatch, dies):
+    old, new = [("01", "old", -1)], [("01", "row", amount) for amount in range(40)]
+    store = FolderStore(spark, str(tmp_path))
+    store.append(COUNTS, counts(*old))
+    if dies:
+        die_at_rename(monkeypatch, 20)
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        with pytest.raises(SystemExit) if dies else nullcontext():
+            store.append(COUNTS, counts(*new))
+    assert rows_of(store.read(COUNTS)) == old + new
+    store.settle(COUNTS)
+    assert store.footprint(COUNTS)["01"][0] == len(old + new)
+
+
 def test_synchronizing_removes_outdated_rows_and_adds_lacking_ones(store, counts):
     store.replace(COUNTS, counts(("01", "a", 1), ("02", "a", 2), ("03", "a", 3)))
     wanted = [("01", "a", 1), ("01", "b", 1), ("02", "a", 5), ("04", "a", 4)]
