@@ -4,6 +4,9 @@ Shingles are ordered from rare to frequent. Two similar sets must share shingles
 only a prefix of each set is indexed: rare shingles singly, and frequent ones in combinations of two or three, which
 far fewer documents share. The prefix is extended until no link can be missed (Wang et al., "Local Similarity Search
 for Unstructured Text"). Documents that share an index entry then meet in a tile, which counts their common shingles.
+
+Where only the groups are wanted, large families of near copies are first connected along a tree of their blocks. The
+join then passes over the pairs within such a family, which could not change any group.
 """
 
 from dataclasses import dataclass
@@ -13,12 +16,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import list_array, list_parts, offsets_of, run_bounds
 from airtally.llm.columns import named, text_of
-from airtally.llm.links import TILE_SUMMARY, copy_classes, label_members, summarize_tile
+from airtally.llm.links import TILE_SUMMARY, connected_components, copy_classes, label_members, summarize_tile
 from airtally.llm.shuffles import split_groups, workspace
 from airtally.llm.tasks import add_columns
 from airtally.llm.words import WHITESPACE, split_words
@@ -30,6 +33,8 @@ _PAIRS_FROM = 4
 _TRIPLES_FROM = 12
 _COMBINATION_SALTS = 8
 _LEAST_WEIGHT = 256
+_BLOCK_SHINGLES = 2**17
+_TREE_FAN_OUT = 32
 _PRODUCT_COLUMNS = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_63_BITS = 2**63 - 1
@@ -56,7 +61,8 @@ def jaccard_join(
     similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_shingles: int = 2**17,
+    block_shingles: int = _BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Give per row its id, `n_shingles`, `component_id` (smallest id reachable) and `n_links` (direct partners).
 
@@ -66,8 +72,10 @@ def jaccard_join(
     each other. A null id links like any other but names no component. Other columns are ignored, and an empty table
     gives an empty result.
 
-    A task compares two blocks of about `block_shingles` shingles. Exact copies cost nothing beyond being counted;
-    a group of different near copies costs time in the square of its size, spread over as many tasks.
+    A task compares two blocks of about `block_shingles` shingles. Exact copies cost nothing beyond being counted.
+    Counting the links in a family of different near copies costs time in the square of its size, spread over as many
+    tasks. Without `count_links` such a family is connected in one pass and then compared only with sets outside it.
+    The components are the same, and `linked` (whether the row has a partner) stands in place of `n_links`.
     """
     texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     with workspace(docs.sparkSession, "jaccard") as keep:
@@ -75,15 +83,12 @@ def jaccard_join(
         classes = keep(copy_classes(members, "size"))
         sets = keep(_shingle_sets(texts, keep(_not_isolated(classes, members, similarity)), similarity, keep))
         signed = keep(_signatures(sets, similarity, keep))
-        split = partial(split_groups, weight=F.col("weight"), capacity=block_shingles, spread_by="node", keep=keep)
-        # Blocks of large clusters sort last and become the hosts, which are copied less often than guests.
-        placed = split(signed, ["cluster"]).withColumn("block", F.struct("parts", "cluster", "part"))
-        visits = keep(split(keep(_visits(placed, similarity)), ["host"]))
-        tiles = _tiles(placed, visits).groupBy("host", "part")
-        summaries = keep(tiles.applyInArrow(lambda tile: _verify(tile, similarity), TILE_SUMMARY))
+        blocks = _Blocks(similarity, block_shingles, keep)
+        summaries = blocks.all_links(signed) if count_links else blocks.connecting_links(signed)
         labelled = label_members(members.drop("witnesses"), classes, summaries, keep)
-        result = materialize(labelled.select("id", "size", "component_id", "n_links"))
-    return result.toDF(id_column, "n_shingles", "component_id", "n_links")
+        name, links = ("n_links", F.col("n_links")) if count_links else ("linked", F.col("n_links") > 0)
+        result = materialize(labelled.select("id", "size", "component_id", links.alias(name)))
+    return result.toDF(id_column, "n_shingles", "component_id", name)
 
 
 def drop_near_duplicates(
@@ -100,8 +105,8 @@ def drop_near_duplicates(
         F.xxhash64(text_of(text_column)).alias("digest"),
     )
     rows = docs.select(identity.alias("key"), F.struct(*map(named, docs.columns)).alias("row"))
-    groups = jaccard_join(docs.select(identity.alias("key"), text_of(text_column).alias("text")), similarity, "key")
-    linked = groups.where(F.col("n_links") > 0).groupBy("key")
+    texts = docs.select(identity.alias("key"), text_of(text_column).alias("text"))
+    linked = jaccard_join(texts, similarity, "key", count_links=False).where("linked").groupBy("key")
     verdicts = linked.agg(F.bool_or(F.col("key") == F.col("component_id")).alias("first"), F.count("*").alias("rows"))
     exceptions = materialize(verdicts.where(~F.col("first") | (F.col("rows") > 1)).drop("rows"))
     judged = lookup(rows.withColumn("spread", F.spark_partition_id()), exceptions, ["key"], "spread")
@@ -111,6 +116,49 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """Deals signed sets into blocks of about `capacity` shingles, and compares blocks in tiles."""
+
+    similarity: Similarity
+    capacity: int
+    keep: Keep
+
+    def all_links(self, signed: DataFrame) -> DataFrame:
+        """Tile summaries that count every link once."""
+        placed = self._place(signed)
+        return self._compare(placed, _visits(placed, self.similarity))
+
+    def connecting_links(self, signed: DataFrame) -> DataFrame:
+        """Tile summaries of enough links to give the same components as all links."""
+        placed = self._place(signed)
+        crowded = placed.where(F.col("parts") > 1)
+        if crowded.isEmpty():
+            return self._compare(placed, _visits(placed, self.similarity))
+        along_trees = self._compare(crowded, _tree_visits(crowded, self.similarity))
+        roots = connected_components(along_trees.select("node", "root"), self.keep)
+        rooted = crowded.join(roots, "node", "left").select("node", "weight", F.coalesce("root", "node").alias("root"))
+        # Families smaller than a block stay in their clusters, since tiny blocks would meet pair by pair.
+        families = self.keep(self._split(rooted, "root").where(F.col("parts") > 1).select("node", "root"))
+        regrouped = signed.join(families, "node", "left").withColumn("cluster", F.coalesce("root", "cluster"))
+        placed = self._place(self.keep(regrouped), connected=F.col("root").isNotNull())
+        return along_trees.union(self._compare(placed, _visits(placed, self.similarity)))
+
+    def _place(self, signed: DataFrame, connected: Column | bool = False) -> DataFrame:
+        """Give each set its `block`. All sets of a `connected` cluster are known to reach each other."""
+        # Blocks of large clusters sort last and become the hosts, which are copied less often than guests.
+        block = F.struct(F.lit(connected).alias("connected"), "parts", "cluster", "part")
+        return self._split(signed, "cluster").withColumn("block", block)
+
+    def _compare(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
+        similarity = self.similarity
+        tiles = _tiles(placed, self.keep(self._split(self.keep(visits), "host"))).groupBy("host", "part")
+        return self.keep(tiles.applyInArrow(lambda tile: _verify(tile, similarity), TILE_SUMMARY))
+
+    def _split(self, rows: DataFrame, key: str) -> DataFrame:
+        return split_groups(rows, [key], F.col("weight"), self.capacity, "node", self.keep)
+
+
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document, the size and fingerprint of its set, and its witnesses: the shingles with the lowest hashes."""
     # Somewhat more than the share of a set that its partners may lack.
@@ -208,7 +256,7 @@ def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
     large_enough = 100 * F.col("most") >= similarity.percent * F.col("host_least")
     small_enough = 100 * F.col("host_most") >= similarity.percent * F.col("least")
     meetings = (
-        guests.join(hosts, ["signature", "salt"])
+        _candidates(guests, hosts)
         .where(onward & large_enough & small_enough)
         .groupBy("block", "host")
         .agg(
@@ -219,6 +267,27 @@ def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return meetings.select("host", F.explode_outer(F.array_distinct(F.flatten("nodes"))).alias("node"), "weight")
 
 
+def _candidates(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Join index rows by signature, without ever forming the pairs of blocks within one connected cluster."""
+    entry = ["signature", "salt"]
+    # Connected blocks sort last, so their only hosts are those of other connected clusters.
+    connected_hosts = hosts.where("host.connected").withColumn("family", F.col("host.cluster"))
+    across_families = (
+        guests.where("block.connected")
+        .join(connected_hosts.select(*entry, "family").distinct(), entry)
+        .where(F.col("family") != F.col("block.cluster"))
+        .join(connected_hosts, [*entry, "family"])
+    )
+    return guests.where(~F.col("block.connected")).join(hosts, entry).unionByName(across_families.drop("family"))
+
+
+def _tree_visits(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each block visits its parent in a tree over its cluster, and the trees' first blocks visit each other."""
+    parent = F.col("block").withField("part", F.floor(F.col("part") / _TREE_FAN_OUT))
+    upward = crowded.where(F.col("part") > 0).select(parent.alias("host"), "node", "weight")
+    return upward.unionByName(_visits(crowded.where(F.col("part") == 0), similarity))
+
+
 def _tiles(placed: DataFrame, visits: DataFrame) -> DataFrame:
     """For each part of a host's visitors, their sets and those of the host block, and whether each `visits`."""
     sets = placed.select("block", "node", "copies", "shingles")

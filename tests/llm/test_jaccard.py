@@ -48,6 +48,43 @@ def test_links_and_components_match_comparing_all_pairs(spark, similarity, block
     assert rows_of(result, "doc_id", "n_shingles") == list(enumerate(map(len, sets)))
 
 
+def bridged_families() -> list[str]:
+    """Two families that a single text connects, and a third that shares most of their words but links to neither."""
+    shared = prose(20, 160, 10**7)
+    first, second, third = (prose(seed, 30, 10**7) for seed in (21, 22, 23))
+    texts = [[*first, *shared, f"end{copy}"] for copy in range(60)]
+    texts += [[f"start{copy}", *shared, *tail] for tail in (second, third) for copy in range(60)]
+    return [" ".join(words) for words in [*texts, first + shared + second]]
+
+
+@pytest.mark.parametrize("corpus", [tangled_corpus, bridged_families])
+def test_components_without_link_counts_match_comparing_all_pairs(spark, monkeypatch, corpus):
+    monkeypatch.setattr(jaccard, "_TREE_FAN_OUT", 2)
+    texts = corpus()
+    sets = [shingle_set(text, 5) for text in texts]
+
+    def linked(one: int, other: int) -> bool:
+        return 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]) > 0
+
+    expected = link_results(range(len(texts)), linked)
+    result = jaccard_join(numbered(spark, texts), block_shingles=4000, count_links=False)
+    assert rows_of(result, "doc_id", "component_id", "linked") == [(*row[:2], row[2] > 0) for row in expected]
+
+
+def test_a_family_is_connected_with_visits_in_proportion_to_its_size(spark, monkeypatch):
+    visit_counts, tiles = [], jaccard._tiles
+
+    def counting(placed, visits):
+        visit_counts.append(visits.count())
+        return tiles(placed, visits)
+
+    monkeypatch.setattr(jaccard, "_tiles", counting)
+    texts = [" ".join([*prose(1, 100), f"copy{number}"]) for number in range(1500)]
+    result = jaccard_join(numbered(spark, texts), block_shingles=8000, count_links=False)
+    assert set(rows_of(result, "component_id", "linked")) == {(0, True)}
+    assert sum(visit_counts) < 2 * len(texts)
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_similar_sets_share_a_signature_whatever_their_shingles_frequencies(percent):
     generator = np.random.default_rng(percent)
