@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airtally.llm.columns import text_of, unpack_row, whole_row, with_fields
 from airtally.llm.shuffles import workspace
 from airtally.llm.spans import bind, by_start, gaps, matches, replace_spans
-from airtally.operators.lookup import lookup, salted_join
+from airtally.operators.lookup import is_small, lookup, salted_join
 from airtally.storage.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -84,12 +84,13 @@ class Policy:
 
 
 def sanitize(
-    docs: DataFrame, policy: Policy = Policy(), everywhere: bool = False, text_column: str = "text"
+    docs: DataFrame, policy: Policy = Policy(), everywhere: bool = True, text_column: str = "text"
 ) -> DataFrame:
     """Add `pii`, the spans of entities and revealing terms, and `sanitized`, the text with their replacements.
 
     Spans are ordered by detector, with the kind `term` last, and then by start. Spans of different kinds may overlap,
-    and are then replaced together. Documents without an entity are left as they are unless `everywhere` is set.
+    and are then replaced together. A revealing term gives its entity away wherever it stands, so it is replaced in
+    all documents. Turning `everywhere` off leaves those without an entity as they are.
 
     Columns of those two names are replaced. Texts of any length are searched whole; a null text has no spans and
     stays null. Repeated rows get equal results, and copies of a text count once towards `min_texts`. An empty table
@@ -97,18 +98,18 @@ def sanitize(
     """
     texts = docs.select(whole_row(docs), text_of(text_column).alias("text"))
     marked = with_fields(texts, F.struct(find_entities(F.col("text"), policy.detectors).alias("pii")))
-    affected = F.lit(everywhere) | (F.size("pii") > 0)
-    stored = materialize(marked.where(affected).select("row", "pii", F.monotonically_increasing_id().alias("row_no")))
+    stored = materialize(marked.select("row", "pii", F.monotonically_increasing_id().alias("row_no")))
     original = F.col("row")[text_column]
-    exposed = stored.withColumn("text", original).withColumn("text", text_of("text"))
-    terms = _term_spans(exposed, revealing_terms(texts, exposed, policy))
+    rows = stored.withColumn("text", original).withColumn("text", text_of("text"))
+    exposed = rows.where(F.size("pii") > 0)
+    terms = materialize(_term_spans(rows if everywhere else exposed, revealing_terms(rows, exposed, policy)))
+    rewritten = F.when(F.size("pii") > 0, replace_spans(F.col("text"), F.col("pii"))).otherwise(original)
     cleaned = (
-        exposed.join(terms, "row_no", "left")
+        _join_by_row(rows, terms, "left")
         .withColumn("pii", F.concat("pii", F.coalesce("terms", F.array())))
-        .withColumn("sanitized", F.when(original.isNotNull(), replace_spans(F.col("text"), F.col("pii"))))
+        .withColumn("sanitized", rewritten)
     )
-    untouched = marked.where(~affected).withColumn("sanitized", original)
-    return unpack_row(untouched, _RESULTS).union(unpack_row(cleaned, _RESULTS))
+    return unpack_row(cleaned, _RESULTS)
 
 
 def find_entities(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Column:
@@ -163,6 +164,12 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _words_outside_entities() -> Column:
+    """The words of `text` around the spans `pii`. An entity also ends a word that runs into it."""
+    around = bind(by_start(F.col("pii")), lambda spans: F.array_join(gaps(F.col("text"), spans)["text"], " "))
+    return _words(F.when(F.size("pii") > 0, around).otherwise(F.col("text")))
+
+
 def _cooccurrences(exposed: DataFrame, policy: Policy) -> DataFrame:
     """Per `entity` and `term`, how often they stand `together`, and in how many different `texts`."""
 
@@ -184,10 +191,20 @@ def _cooccurrences(exposed: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _term_spans(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
+def _join_by_row(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Join on the unique `row_no`, which needs no salts. The texts are not shuffled if `stored` is small."""
+    return rows.join(F.broadcast(stored) if is_small(stored) else stored, "row_no", how)
+
+
+def _term_spans(rows: DataFrame, revealing: DataFrame) -> DataFrame:
     """Per row, the spans of revealing terms outside its entities."""
+    # Locating words costs far more than listing them, so it is done only in the texts that hold a revealing one.
+    listed = rows.select("row_no", F.explode(_words_outside_entities()).alias("word"))
+    hits = lookup(listed.withColumn("term", F.lower("word")), revealing, ["term"], "row_no")
+    holders = materialize(hits.where(F.col("replacement").isNotNull()).select("row_no").distinct())
     words = (
-        exposed.select("row_no", F.inline(bind(by_start(F.col("pii")), lambda spans: gaps(F.col("text"), spans))))
+        _join_by_row(rows, holders, "left_semi")
+        .select("row_no", F.inline(bind(by_start(F.col("pii")), lambda spans: gaps(F.col("text"), spans))))
         .select("row_no", F.col("start").alias("offset"), "text")
         .select("row_no", "offset", F.inline(matches(F.col("text"), _WORD)))
         .withColumn("term", F.lower("value"))

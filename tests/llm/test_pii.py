@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airtally.llm import queries
 from airtally.llm.pii import DETECTORS, Detector, Policy, find_entities, revealing_terms, sanitize
 from airtally.llm.spans import listing
@@ -75,6 +76,16 @@ def test_revealing_terms_are_generalized_or_removed(spark, everywhere, lone_ment
     assert [row[1] for row in result[9:]] == [lone_mention, *["once Quillfeather [EMAIL]"] * 2, *village()[12:]]
 
 
+def test_the_query_and_the_pipeline_find_revealing_terms_in_all_documents(spark, tmp_path):
+    docs = numbered(spark, [*village(), "Xylander10.0.0.1"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = dict(rows_of(queries.personal_data_spans(spark, str(tmp_path)), "doc_id", "spans"))
+    texts = dict(rows_of(corpus_pipeline.sanitize_personal_data(spark, docs, str(tmp_path)), "doc_id", "text"))
+    alone, attached = village().index("Xylander alone"), len(village())
+    assert (spans[alone], texts[alone]) == ("term:0:8", "[REMOVED] alone")
+    assert (spans[attached], texts[attached]) == ("ip:8:16,term:0:8", "[REMOVED][IP]")
+
+
 def test_odd_rows(spark):
     runs = "x" * 300_000 + " @ " + "1" * 300_000 + " 1.2 +" + " a@b" + ".c" * 100_000
     rows = [
