@@ -1,9 +1,11 @@
 """An interpolated modified Kneser-Ney trigram model whose counts stay sharded over the cluster.
 
-Smoothing follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling". Words are
-hashed to 20 bits, so an n-gram is one integer and no vocabulary is built or cut off. N-grams travel in packets: rows
-that hold arrays of the keys and counts that one batch has for one shard. A shard has all counts that its contexts
-need, so scoring is one join of the documents' packets with the model's.
+Smoothing follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling". Words, contexts
+and n-grams are told apart by 64-bit hashes, and the vocabulary grows with the training text.
+
+A table is a matrix with a column per n-gram, which holds its words and, in the last row, its count. Tables travel in
+packets: rows that hold the part that one batch has for one shard. A shard has all counts that its contexts need,
+unigrams included, so scoring is one join of the documents' packets with the model's.
 """
 
 import math
@@ -14,96 +16,109 @@ from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airtally.llm.arrays import list_array, list_parts, offsets_of, run_bounds
+from airtally.llm.arrays import offsets_of, run_bounds
 from airtally.llm.tasks import prepare_workers, slices
 from airtally.llm.words import WHITESPACE, split_words
-from airtally.storage.scratch import Keep
+from airtally.storage.scratch import Keep, scratch_tables
 
-WORD_BITS = 20
-WORD_IDS = 2**WORD_BITS
-START, END = 0, 1
+WORD_IDS = 2**64
+# The start of a text where it is part of a context, and the end where it is predicted.
+BOUNDARY = 0
 
 _BUCKETS = 2**14
 _PACKET_ENTRIES = 2**12
+_UNPACKED_ENTRIES = 2**18
 _LEAST_SHARD_WORDS = 2**15
 _SHARDS_PER_CORE = 6
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Log probabilities are summed as integers, so that a document's total does not depend on the order of the shards.
 _UNITS_PER_NAT = 2**24
 _LONGS = pa.list_(pa.int64())
+# In place of a table, a packet may hold a tally: how many n-grams have the counts 1, 2, 3, 4 and more.
 _PACKET = pa.schema(
-    {"shard": pa.int64(), "kind": pa.int64(), "keys": _LONGS, "counts": _LONGS, "docs": _LONGS, "doc_sizes": _LONGS}
+    {"shard": pa.int64(), "kind": pa.int64(), "entries": pa.int64(), "table": pa.binary(), "tally": _LONGS}
 )
 _LOAD = pa.schema({"bucket": pa.int64(), "words": pa.int64()})
 _SUMS = pa.schema({"doc": pa.int64(), "log_units": pa.int64(), "tokens": pa.int64()})
-# A shard's packets arrive in this order. Tallies hold how many n-grams have each of the counts 1 to 4.
-_Kind = IntEnum("_Kind", "UNIGRAMS BIGRAM_TALLY TRIGRAM_TALLY BIGRAMS TRIGRAMS QUERIES")
+# A shard's packets arrive in this order. Suffixes become bigrams by gaining the count of their last word, which stands
+# before their own. Queries are trigrams with their document in front.
+_Kind = IntEnum("_Kind", "UNIGRAMS SUFFIXES BIGRAMS TRIGRAMS QUERIES")
+_ROWS = {_Kind.UNIGRAMS: 2, _Kind.SUFFIXES: 3, _Kind.BIGRAMS: 4, _Kind.TRIGRAMS: 4, _Kind.QUERIES: 5}
 
 Batches = Iterable[pa.RecordBatch]
+Tables = Iterable[tuple[_Kind, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Deals buckets of middle words over the shards by their frequency.
+    """Deals buckets of words over the shards by their frequency.
 
-    A frequent word spans several shards, among which its contexts are divided.
+    A frequent word spans several shards, among which its n-grams are divided by a neighbouring word.
     """
 
     shards: int
     borders: np.ndarray
 
-    def shard_of(self, words: np.ndarray, spread: np.ndarray | int) -> np.ndarray:
-        buckets = words % _BUCKETS
-        places = self.borders[buckets] + np.diff(self.borders)[buckets] * (spread / WORD_IDS)
+    def shard_of(self, words: np.ndarray, neighbours: np.ndarray | int) -> np.ndarray:
+        buckets = words & _BUCKETS - 1
+        places = self.borders[buckets] + np.diff(self.borders)[buckets] * ((neighbours >> 32 & 2**32 - 1) / 2**32)
         return np.minimum(places.astype(np.int64), self.shards - 1)
 
-    def trigram_shards(self, keys: np.ndarray) -> np.ndarray:
-        return self.shard_of(keys >> WORD_BITS, keys >> 2 * WORD_BITS)
+    def trigram_shards(self, trigrams: np.ndarray) -> np.ndarray:
+        return self.shard_of(trigrams[1], trigrams[0])
+
+    def copies(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shards and entries that result from copying each entry to all shards of its first word."""
+        first, last = (self.shard_of(table[0], neighbour) for neighbour in (0, WORD_IDS - 1))
+        copies = last - first + 1
+        targets = np.repeat(first - offsets_of(copies)[:-1], copies) + np.arange(copies.sum())
+        return targets, np.repeat(table, copies, axis=1)
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Stored packets of trigram and bigram counts, and the parts of fixed size that every task needs."""
+    """Stored packets of the counts of all three orders, and the parts of fixed size that every task needs."""
 
     packets: DataFrame
     layout: Layout
-    unigrams: Broadcast
-    discounts: dict[_Kind, np.ndarray]
+    tallies: dict[_Kind, np.ndarray]
 
 
 class Order:
-    """The discounted counts of one n-gram order, given as sorted keys whose low bits are the predicted word."""
+    """The discounted counts of one n-gram order, given as a column of words for each different n-gram."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        taken = discounts[np.minimum(counts, 3) - 1]
-        bounds = run_bounds(keys >> WORD_BITS)
-        totals = np.add.reduceat(counts, bounds[:-1])
-        self._direct = keys, (counts - taken) / np.repeat(totals, np.diff(bounds))
-        self._left_over = keys[bounds[:-1]] >> WORD_BITS, np.add.reduceat(taken, bounds[:-1]) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
+        classes = np.minimum(counts, 3) - 1
+        owners, contexts = pd.factorize(_keys(grams[:-1]))
+        totals = np.bincount(owners, counts)
+        taken = sum(discount * np.bincount(owners, classes == i) for i, discount in enumerate(discounts))
+        self._direct = _look_up(_keys(grams), (counts - discounts[classes]) / totals[owners], 0.0)
+        self._left_over = _look_up(contexts, taken / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The probabilities of these n-grams, given those of the next lower order."""
-        return _look_up(*self._direct, keys, 0.0) + _look_up(*self._left_over, keys >> WORD_BITS, 1.0) * lower
+        return self._direct(_keys(grams)) + self._left_over(_keys(grams[:-1])) * lower
 
 
 def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and ids of each text's words, split at white space with A to Z lower-cased, and of its `END`."""
+    """The offsets and ids of each text's words, split at white space with A to Z lower-cased, and of its end."""
     words = split_words(texts, WHITESPACE)
-    ids = np.maximum(words.hashes() >> np.uint64(64 - WORD_BITS), END + 1).astype(np.int64)
-    return offsets_of(words.counts + 1), np.insert(ids, words.offsets[1:], END)
+    return offsets_of(words.counts + 1), np.insert(words.hashes().view(np.int64), words.offsets[1:], BOUNDARY)
 
 
 def estimate_discounts(tally: np.ndarray) -> np.ndarray:
     """The discounts for counts of 1, 2 and more, from the numbers of n-grams with the counts 1 to 4."""
-    if tally.all():
+    if tally[:4].all():
         counts = np.arange(1, 4)
-        discounts = counts - (counts + 1) * tally[0] / (tally[0] + 2 * tally[1]) * tally[1:] / tally[:-1]
+        discounts = counts - (counts + 1) * tally[0] / (tally[0] + 2 * tally[1]) * tally[1:4] / tally[:3]
         if (discounts > 0).all():
             return discounts
     return np.array(_FALLBACK_DISCOUNTS)
@@ -121,22 +136,17 @@ def train(texts: DataFrame, keep: Keep, shard_words: int = 2**20) -> TrigramMode
     shards = math.ceil(max(words.sum() / shard_words, for_all_cores))
     layout = Layout(shards, np.concatenate([[0], np.cumsum(words)]) / words.sum() * shards)
 
+    sharded = F.col("entries") > 0
     trigrams = keep(_by_shard(_mapped(texts, partial(_count_trigrams, layout)), _merge_trigrams))
-    suffixes = _mapped(trigrams.where(F.col("kind") == int(_Kind.TRIGRAMS)), partial(_count_suffixes, layout))
-    packets = trigrams.union(keep(_by_shard(suffixes, partial(_merge_bigrams, layout))))
-
-    sharded = F.col("kind") >= int(_Kind.BIGRAMS)
-    entries = packets.where(~sharded).select("kind", F.inline(F.arrays_zip("keys", "counts")))
-    totals = entries.groupBy("kind", "keys").sum("counts").toArrow()
-    kinds, keys, counts = (column.to_numpy() for column in totals.columns)
-    discounts = {
-        kind: estimate_discounts(np.bincount(keys[kinds == tally], counts[kinds == tally], 4))
-        for kind, tally in ((_Kind.BIGRAMS, _Kind.BIGRAM_TALLY), (_Kind.TRIGRAMS, _Kind.TRIGRAM_TALLY))
-    }
-    words, continuations = _sum_by_key(keys[kinds == _Kind.UNIGRAMS], counts[kinds == _Kind.UNIGRAMS])
-    lowest = Order(words, continuations, estimate_discounts(_tally(continuations)))
-    unigrams = spark.sparkContext.broadcast(lowest.interpolate(np.arange(WORD_IDS), 1 / WORD_IDS))
-    return TrigramModel(packets.where(sharded), layout, unigrams, discounts)
+    with scratch_tables(spark, "suffixes") as keep_briefly:
+        suffixes = _mapped(trigrams.where(sharded), partial(_count_suffixes, layout))
+        merged = keep_briefly(_by_shard(suffixes, partial(_merge_suffixes, layout)))
+        packets = trigrams.union(keep(_by_shard(merged, partial(_join_unigrams, layout))))
+
+    tallies = {kind: np.zeros(5, np.int64) for kind in (_Kind.UNIGRAMS, _Kind.BIGRAMS, _Kind.TRIGRAMS)}
+    for kind, place, total in packets.select("kind", F.posexplode("tally")).groupBy("kind", "pos").sum("col").collect():
+        tallies[kind][place] = total
+    return TrigramModel(packets.where(sharded), layout, tallies)
 
 
 def cross_entropies(model: TrigramModel, docs: DataFrame, keep: Keep, passes: int = 1) -> DataFrame:
@@ -147,7 +157,7 @@ def cross_entropies(model: TrigramModel, docs: DataFrame, keep: Keep, passes: in
     document however often it occurs there.
     """
     passes = min(passes, model.layout.shards)
-    score = partial(_score_shard, model.unigrams, model.discounts)
+    score = partial(_score_shard, model.tallies)
     totals = [F.sum(name).alias(name) for name in ("log_units", "tokens")]
     sums = []
     for first, stop in pairwise(model.layout.shards * turn // passes for turn in range(passes + 1)):
@@ -162,8 +172,8 @@ def _mapped(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.
     return rows.mapInArrow(function, from_arrow_schema(schema))
 
 
-def _by_shard(packets: DataFrame, handle: Callable[[int, Batches], Batches], schema: pa.Schema = _PACKET) -> DataFrame:
-    """Stream each shard's packets through `handle`, in batches of one kind and in the order of the kinds."""
+def _by_shard(packets: DataFrame, handle: Callable[[int, Tables], Batches], schema: pa.Schema = _PACKET) -> DataFrame:
+    """Stream each shard's tables through `handle`, in the order of the kinds."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         uniform = (
@@ -172,7 +182,7 @@ def _by_shard(packets: DataFrame, handle: Callable[[int, Batches], Batches], sch
             for start, end in pairwise(run_bounds(batch["shard"].to_numpy(), batch["kind"].to_numpy()))
         )
         for shard, group in groupby(uniform, lambda batch: batch["shard"][0].as_py()):
-            yield from handle(shard, group)
+            yield from handle(shard, _unpack(group))
 
     return _mapped(packets.repartition("shard").sortWithinPartitions("shard", "kind"), run, schema)
 
@@ -182,126 +192,176 @@ def _text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets, keys = word_ids(texts)
-    earlier = keys
-    for distance in (1, 2):
-        earlier = np.roll(earlier, 1)
-        earlier[offsets[:-1]] = START
-        keys = keys | earlier << distance * WORD_BITS
-    return offsets, keys
+    """The offsets of the texts in a table that counts each occurrence of a trigram on its own."""
+    offsets, ids = word_ids(texts)
+    table = np.empty((_ROWS[_Kind.TRIGRAMS], len(ids)), np.int64)
+    table[2], table[3] = ids, 1
+    for row in (1, 0):
+        table[row, 1:] = table[row + 1, :-1]
+        table[row, offsets[:-1]] = BOUNDARY
+    return offsets, table
 
 
 def _bucket_load(batches: Batches) -> Iterator[pa.RecordBatch]:
     load = np.zeros(_BUCKETS, np.int64)
     for batch in _text_slices(batches):
-        load += np.bincount((_trigrams(batch["text"])[1] >> WORD_BITS) % _BUCKETS, minlength=_BUCKETS)
+        load += np.bincount(word_ids(batch["text"])[1] & _BUCKETS - 1, minlength=_BUCKETS)
     yield pa.record_batch([np.flatnonzero(load), load[load > 0]], _LOAD)
 
 
 def _count_trigrams(layout: Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in _text_slices(batches):
-        keys, counts = _count(_trigrams(batch["text"])[1])
-        yield _packets(_Kind.TRIGRAMS, layout.trigram_shards(keys), keys, counts)
+        table = _total(_trigrams(batch["text"])[1])
+        yield _packets(_Kind.TRIGRAMS, layout.trigram_shards(table), table)
 
 
-def _merge_trigrams(shard: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    keys, counts = _merge(batches)
-    yield _packets(_Kind.TRIGRAMS, shard, keys, counts)
-    yield _packets(_Kind.TRIGRAM_TALLY, shard, np.arange(4), _tally(counts))
+def _merge_trigrams(shard: int, tables: Tables) -> Iterator[pa.RecordBatch]:
+    table = _clustered(_merge(_Kind.TRIGRAMS, tables))
+    yield _packets(_Kind.TRIGRAMS, shard, table)
+    yield _tally(_Kind.TRIGRAMS, shard, table[-1])
 
 
 def _count_suffixes(layout: Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
     """A bigram's continuation count is the number of different trigrams that end in it."""
-    for batch in batches:
-        keys, counts = _count(list_parts(batch["keys"])[1] % WORD_IDS**2)
-        yield _packets(_Kind.BIGRAMS, layout.shard_of(keys >> WORD_BITS, keys % WORD_IDS), keys, counts)
-
-
-def _merge_bigrams(layout: Layout, shard: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Total the bigrams, and copy each to all shards that hold trigrams around its first word."""
-    keys, counts = _merge(batches)
-    yield _packets(_Kind.BIGRAM_TALLY, shard, np.arange(4), _tally(counts))
-    yield _packets(_Kind.UNIGRAMS, shard, *_count(keys % WORD_IDS))
-    first, last = (layout.shard_of(keys >> WORD_BITS, spread) for spread in (0, WORD_IDS - 1))
-    copies = last - first + 1
-    targets = np.repeat(first - offsets_of(copies)[:-1], copies) + np.arange(copies.sum())
-    yield _packets(_Kind.BIGRAMS, targets, np.repeat(keys, copies), np.repeat(counts, copies))
+    for _, trigrams in _unpack(batches):
+        table = _total(np.vstack([trigrams[1:3], np.ones_like(trigrams[0])]))
+        yield _packets(_Kind.SUFFIXES, layout.shard_of(table[1], table[0]), table)
+
+
+def _merge_suffixes(layout: Layout, shard: int, tables: Tables) -> Iterator[pa.RecordBatch]:
+    """Total the bigrams, and tell all shards of a word how many different ones end in it here."""
+    table = _clustered(_merge(_Kind.SUFFIXES, tables))
+    yield _packets(_Kind.SUFFIXES, shard, table)
+    yield _packets(_Kind.UNIGRAMS, *layout.copies(_total(np.vstack([table[1], np.ones_like(table[1])]))))
+
+
+def _join_unigrams(layout: Layout, shard: int, tables: Tables) -> Iterator[pa.RecordBatch]:
+    """Total the unigrams, give each bigram that of its last word, and copy it to all shards of its first word."""
+    for kind, group in groupby(tables, lambda pair: pair[0]):
+        if kind == _Kind.UNIGRAMS:
+            unigrams = _merge(kind, group)
+            count_of = _look_up(*unigrams, 0)
+            yield _packets(kind, shard, unigrams)
+            # A word that spans several shards is tallied in the first of them.
+            yield _tally(kind, shard, unigrams[1][layout.shard_of(unigrams[0], 0) == shard])
+            continue
+        for _, (first, last, counts) in group:
+            yield _packets(_Kind.BIGRAMS, *layout.copies(np.vstack([first, last, count_of(last), counts])))
+            yield _tally(_Kind.BIGRAMS, shard, counts)
 
 
 def _ask(layout: Layout, wanted: range, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Each document's different trigrams that belong to the wanted shards, with their counts."""
     for batch in _text_slices(batches):
-        offsets, keys = _trigrams(batch["text"])
-        shards = layout.trigram_shards(keys)
+        offsets, trigrams = _trigrams(batch["text"])
+        shards = layout.trigram_shards(trigrams)
         chosen = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
-        offsets, keys = np.searchsorted(chosen, offsets), keys[chosen]
-        for start, end in pairwise(offsets.tolist()):
-            keys[start:end].sort()
-        docs = np.repeat(batch["doc"].to_numpy(), np.diff(offsets))
-        bounds = run_bounds(docs, keys)
-        keys, docs = keys[bounds[:-1]], docs[bounds[:-1]]
-        yield _packets(_Kind.QUERIES, layout.trigram_shards(keys), keys, np.diff(bounds), docs)
-
-
-def _score_shard(
-    unigrams: Broadcast, discounts: dict[_Kind, np.ndarray], shard: int, batches: Batches
-) -> Iterator[pa.RecordBatch]:
-    orders = {kind: Order(*_merge([]), discounts[kind]) for kind in discounts}
-    for kind, group in groupby(batches, lambda batch: batch["kind"][0].as_py()):
+        docs = np.repeat(batch["doc"].to_numpy(), np.diff(np.searchsorted(chosen, offsets)))
+        table = _total(np.vstack([docs, trigrams.take(chosen, axis=1)]))
+        yield _packets(_Kind.QUERIES, layout.trigram_shards(table[1:]), table)
+
+
+def _score_shard(tallies: dict[_Kind, np.ndarray], shard: int, tables: Tables) -> Iterator[pa.RecordBatch]:
+    """Sum up the shard's part of each document's log probability.
+
+    A shard has the unigrams of its middle words, but of a last word only if the bigram was seen. Otherwise that unigram
+    is a mere factor of the probability. So each trigram is divided by the unigram probability of its last word and
+    multiplied by that of its middle word. A text's middle words are its last words again, so its product is unchanged.
+    """
+    model = {kind: _merge(kind, []) for kind in tallies}
+    for kind, group in groupby(tables, lambda pair: pair[0]):
         if kind != _Kind.QUERIES:
-            orders[kind] = Order(*_merge(group), discounts[kind])
+            model[kind] = np.hstack([table for _, table in group])
             continue
-        for batch in group:
-            keys, counts, docs, doc_sizes = (list_parts(column)[1] for column in batch.columns[2:])
-            probabilities = unigrams.value[keys % WORD_IDS]
-            for order, grams in ((orders[_Kind.BIGRAMS], keys % WORD_IDS**2), (orders[_Kind.TRIGRAMS], keys)):
-                # Searching in key order keeps the model in the processor's cache.
-                ascending = np.argsort(grams)
-                probabilities[ascending] = order.interpolate(grams[ascending], probabilities[ascending])
-            units = np.rint(np.log(probabilities) * _UNITS_PER_NAT).astype(np.int64)
-            sums = [np.add.reduceat(values, offsets_of(doc_sizes)[:-1]) for values in (units * counts, counts)]
-            yield pa.record_batch([docs, *sums], _SUMS)
-
-
-def _packets(
-    kind: _Kind, shards: np.ndarray | int, keys: np.ndarray, counts: np.ndarray, docs: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """Pack entries by shard. The first `doc_sizes[0]` entries of a packet are those of `docs[0]`, and so on."""
-    shards = np.broadcast_to(shards, keys.shape)
+        bigrams, trigrams = (
+            Order(model[order][:length], model[order][-1], estimate_discounts(tallies[order]))
+            for order, length in ((_Kind.BIGRAMS, 2), (_Kind.TRIGRAMS, 3))
+        )
+        of_middle = _unigram_probabilities(tallies, model[_Kind.UNIGRAMS])
+        of_last = _unigram_probabilities(tallies, model[_Kind.BIGRAMS][:-1])
+        model.clear()
+        for _, table in group:
+            docs, grams, counts = table[0], table[1:-1], table[-1]
+            lowest = of_last(_keys(grams[1:]))
+            gains = trigrams.interpolate(grams, bigrams.interpolate(grams[1:], lowest)) / lowest
+            units = np.rint(np.log(gains * of_middle(_keys(grams[1:2]))) * _UNITS_PER_NAT).astype(np.int64)
+            starts = run_bounds(docs)[:-1]
+            sums = [np.add.reduceat(values, starts) for values in (units * counts, counts)]
+            yield pa.record_batch([docs[starts], *sums], _SUMS)
+
+
+def _unigram_probabilities(tallies: dict[_Kind, np.ndarray], table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Look up the probabilities that belong to a table of unigram counts; a missing key gets that of an unknown word.
+
+    What the discounts take is shared evenly by the vocabulary and one unknown word. Without text all ids share it.
+    """
+    tally, total, counts = tallies[_Kind.UNIGRAMS], tallies[_Kind.BIGRAMS].sum(), table[-1]
+    discounts = estimate_discounts(tally)
+    taken = discounts @ [tally[0], tally[1], tally[2:].sum()]
+    unknown = taken / total / (tally.sum() + 1) if total else 1 / WORD_IDS
+    return _look_up(_keys(table[:-1]), (counts - discounts[np.minimum(counts, 3) - 1]) / total + unknown, unknown)
+
+
+def _packets(kind: _Kind, shards: np.ndarray | int, table: np.ndarray) -> pa.RecordBatch:
+    """Pack a table's entries by shard. They are compressed, since the same words come up again and again."""
+    shards = np.broadcast_to(shards, table[0].shape)
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, docs = shards[order], np.zeros_like(keys) if docs is None else docs[order]
     # Rows stay small, since Spark reads and buffers them by the thousand.
-    chunks = np.arange(len(keys)) // _PACKET_ENTRIES
-    bounds, runs = run_bounds(shards, chunks), run_bounds(shards, chunks, docs)
-    entries = [list_array(bounds, values[order]) for values in (keys, counts)]
-    owners = [list_array(np.searchsorted(runs, bounds), values) for values in (docs[runs[:-1]], np.diff(runs))]
-    return pa.record_batch([shards[bounds[:-1]], np.full(len(bounds) - 1, int(kind)), *entries, *owners], _PACKET)
+    bounds = run_bounds(shards[order], np.arange(len(order)) // _PACKET_ENTRIES)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parts = [compress(table.take(order[start:end], axis=1).tobytes()) for start, end in pairwise(bounds.tolist())]
+    labels = [shards[order[bounds[:-1]]], np.full(len(parts), int(kind)), np.diff(bounds)]
+    return pa.record_batch([*labels, parts, [None] * len(parts)], _PACKET)
 
 
-def _merge(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
-    keys = counts = np.empty(0, np.int64)
+def _unpack(batches: Batches) -> Iterator[tuple[_Kind, np.ndarray]]:
+    """The tables in batches of one kind each, a bounded number of entries at a time."""
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        more_keys, more_counts = (list_parts(batch[name])[1] for name in ("keys", "counts"))
-        keys, counts = _sum_by_key(np.concatenate([keys, more_keys]), np.concatenate([counts, more_counts]))
-    return keys, counts
+        for start, end in pairwise(run_bounds(offsets_of(batch["entries"].to_numpy())[:-1] // _UNPACKED_ENTRIES)):
+            kind = _Kind(batch["kind"][start].as_py())
+            parts = map(decompress, batch["table"][start:end].to_pylist())
+            yield kind, np.hstack([np.frombuffer(part, np.int64).reshape(_ROWS[kind], -1) for part in parts])
+
+
+def _tally(kind: _Kind, shard: int, counts: np.ndarray) -> pa.RecordBatch:
+    tally = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+    return pa.record_batch([[shard], [int(kind)], [0], [None], [tally.tolist()]], _PACKET)
+
+
+def _merge(kind: _Kind, tables: Tables) -> np.ndarray:
+    merged = np.empty((_ROWS[kind], 0), np.int64)
+    for _, table in tables:
+        merged = _total(np.hstack([merged, table]))
+    return merged
 
 
-def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+def _total(table: np.ndarray) -> np.ndarray:
+    """Add up the counts of equal entries, in the order of their first appearance."""
+    groups, keys = pd.factorize(_keys(table[:-1]))
+    members = np.empty(len(keys), np.int64)
+    members[groups] = np.arange(len(groups))
+    totals = table.take(members, axis=1)
+    totals[-1] = np.bincount(groups, table[-1])
+    return totals
 
 
-def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(keys, return_counts=True)
+def _clustered(table: np.ndarray) -> np.ndarray:
+    """Bring entries together by their second word and then their first, in which order they compress well."""
+    return table.take(np.argsort(table[1] << 32 | table[0] & 2**32 - 1), axis=1)
 
 
-def _tally(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each column. Every step can be undone, so columns that differ in one place never share it."""
+    keys, *later = grams.view(np.uint64)
+    for words in later:
+        keys = keys * _MIXER
+        keys ^= keys >> np.uint64(32)
+        keys += words
+    return keys
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _look_up(keys: np.ndarray, values: np.ndarray, default: float) -> Callable[[np.ndarray], np.ndarray]:
+    # A missing key has the place -1, where the default stands.
+    index, values = pd.Index(keys), np.append(values, default)
+    return lambda wanted: values[index.get_indexer(wanted)]

@@ -53,7 +53,6 @@ def judge_quality(
             with workspace(spark, "model") as keep_briefly:
                 model = kneser_ney.train(marked.where(F.col("trusted") & ~in_half), keep_briefly)
                 halves.append(keep(kneser_ney.cross_entropies(model, rows.where(in_half), keep_briefly, passes)))
-                model.unigrams.destroy()
         members = keep(marked.drop("text").withColumn("row", F.monotonically_increasing_id()))
         scored = materialize(salted_join(members, reduce(DataFrame.union, halves), ["doc"], "row"))
     scored = scored.withColumns({"step": F.ceil(F.col("cross_entropy") * _STEPS_PER_NAT), "group": F.array("language")})

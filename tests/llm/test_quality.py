@@ -1,6 +1,5 @@
 import math
 from collections import Counter, defaultdict
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.llm import kneser_ney, queries
-from airtally.llm.kneser_ney import START, WORD_IDS, Order, word_ids
+from airtally.llm.kneser_ney import WORD_IDS, Order, word_ids
 from airtally.llm.quality import half_of, judge_quality
 from airtally.llm.shuffles import workspace
 from tests.llm.support import numbered, prose, with_clashes
@@ -18,13 +17,13 @@ DOCS = "doc_id long, text string, lang string"
 
 
 def trigrams_of(texts: list[str]) -> list[list[tuple]]:
-    offsets, ids = word_ids(pa.array(texts, pa.string()))
-    padded = [[START, START, *ids[start:end].tolist()] for start, end in pairwise(offsets)]
+    padded = [["start", "start", *text.encode().lower().split(), "end"] for text in texts]
     return [list(zip(words, words[1:], words[2:])) for words in padded]
 
 
 def textbook_cross_entropies(training: list[str], texts: list[str]) -> list[float]:
     counts = Counter(gram for text in trigrams_of(training) for gram in text)
+    uniform = 1 / (len({gram[-1] for gram in counts}) + 1)
     direct, left_over = {}, defaultdict(float)
     for _ in range(3):
         n = Counter(counts.values())
@@ -36,7 +35,7 @@ def textbook_cross_entropies(training: list[str], texts: list[str]) -> list[floa
         counts = Counter(gram[1:] for gram in counts)
 
     def probability(gram: tuple) -> float:
-        return direct.get(gram, 0) + left_over.get(gram[:-1], 1) * probability(gram[1:]) if gram else 1 / WORD_IDS
+        return direct.get(gram, 0) + left_over.get(gram[:-1], 1) * probability(gram[1:]) if gram else uniform
 
     return [-sum(math.log(probability(gram)) for gram in text) / len(text) for text in trigrams_of(texts)]
 
@@ -52,11 +51,27 @@ def test_sharded_scores_match_the_textbook_model(spark):
     assert [score for _, score in scores] == pytest.approx(textbook_cross_entropies(training, texts))
 
 
+def test_more_than_a_million_words_all_have_their_own_id():
+    _, ids = word_ids(pa.array([" ".join(f"w{number}" for number in range(1_100_000))]))
+    assert len(np.unique(ids)) == len(ids) == 1_100_001
+
+
+def test_no_unseen_word_is_taken_for_a_trusted_one(spark):
+    training = [" ".join(f"seen{text}x{word}" for word in range(1000)) for text in range(50)]
+    texts = ["seen7x0", *(f"unseen{number}" for number in range(1000))]
+    with workspace(spark, "test") as keep:
+        model = kneser_ney.train(numbered(spark, training), keep)
+        scores = dict(rows_of(kneser_ney.cross_entropies(model, numbered(spark, texts).toDF("doc", "text"), keep)))
+    seen = scores.pop(0)
+    assert seen < min(scores.values()) == max(scores.values())
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
-    keys = np.array([5, 6, 9, WORD_IDS + 5])
-    order = Order(keys, np.array([1, 2, 7, 3]), kneser_ney.estimate_discounts(np.array([90, 30, 15, 9])))
+    grams, words = np.array([[0, 0, 0, 1], [5, 6, 9, 5]]), np.arange(2**20)
+    order = Order(grams, np.array([1, 2, 7, 3]), kneser_ney.estimate_discounts(np.array([90, 30, 15, 9])))
     for context in range(3):
-        assert order.interpolate(context * WORD_IDS + np.arange(WORD_IDS), 1 / WORD_IDS).sum() == pytest.approx(1)
+        followers = np.vstack([np.full_like(words, context), words])
+        assert order.interpolate(followers, 1 / len(words)).sum() == pytest.approx(1)
 
 
 def test_each_language_has_its_own_cutoff_and_odd_rows_have_their_results(spark):
