@@ -72,13 +72,14 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     A term co-occurs with an entity if it is among the `context_words` words on either side, up to the next entity.
-    It is revealing if that happens in `min_texts` different texts and it discloses `max_disclosure` or more. It then
-    becomes its `generalize`d form, or is removed if that form discloses as much.
+    It is revealing if it discloses `max_disclosure` or more. It then becomes its `generalize`d form, or is removed if
+    that form discloses as much. Every pair is judged, even one that occurs once. So that little evidence counts for
+    less, each term is given `smoothing` further occurrences that stand near the entity only by chance.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     context_words: int = 10
-    min_texts: int = 2
+    smoothing: float = 1.0
     max_disclosure: float = 0.9
     generalize: Callable[[Column], Column] = stem
 
@@ -93,8 +94,7 @@ def sanitize(
     all documents. Turning `everywhere` off leaves those without an entity as they are.
 
     Columns of those two names are replaced. Texts of any length are searched whole; a null text has no spans and
-    stays null. Repeated rows get equal results, and copies of a text count once towards `min_texts`. An empty table
-    gives an empty result.
+    stays null. Repeated rows get equal results, and each of them is counted. An empty table gives an empty result.
     """
     texts = docs.select(whole_row(docs), text_of(text_column).alias("text"))
     marked = with_fields(texts, F.struct(find_entities(F.col("text"), policy.detectors).alias("pii")))
@@ -135,17 +135,17 @@ def revealing_terms(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> Da
         total = vocabulary.agg(F.sum("occurrences")).first()[0] or 1
         pairs = keep(_cooccurrences(exposed, policy))
         reach = pairs.groupBy("entity").agg(F.sum("together").alias("reach"))
-        supported = pairs.where(F.col("texts") >= policy.min_texts)
-        measured = salted_join(keep(salted_join(supported, reach, ["entity"], "term")), vocabulary, ["term"], "entity")
+        measured = salted_join(keep(salted_join(pairs, reach, ["entity"], "term")), vocabulary, ["term"], "entity")
         general = policy.generalize(F.col("term")).alias("general")
-        disclosures = measured.select("entity", "term", "reach", general, _disclosure(total).alias("disclosure"))
+        disclosure = _disclosure(total, policy.smoothing)
+        disclosures = measured.select("entity", "term", "reach", general, disclosure.alias("disclosure"))
         revealing = keep(disclosures.where(F.col("disclosure") >= policy.max_disclosure))
 
         # A general form occurs wherever any of its terms does.
         near = pairs.groupBy("entity", general).agg(F.sum("together").alias("together"))
         anywhere = vocabulary.groupBy(general).agg(F.sum("occurrences").alias("occurrences"))
         widened = keep(salted_join(revealing, near, ["entity", "general"], "term"))
-        safe = F.bool_and(_disclosure(total) < policy.max_disclosure)
+        safe = F.bool_and(disclosure < policy.max_disclosure)
         replacement = F.when(safe, F.col("general")).otherwise("[REMOVED]")
         verdicts = salted_join(widened, anywhere, ["general"], "term").groupBy("term", "general")
         return materialize(
@@ -153,10 +153,10 @@ def revealing_terms(corpus: DataFrame, exposed: DataFrame, policy: Policy) -> Da
         )
 
 
-def _disclosure(total_words: int) -> Column:
+def _disclosure(total_words: int, smoothing: float) -> Column:
     """PMI over information content, where an entity's probability is that of a word standing near it."""
     prior = F.col("reach") / total_words
-    posterior = F.least(F.col("together") / F.col("occurrences"), F.lit(1.0))
+    posterior = (F.least("together", "occurrences") + smoothing * prior) / (F.col("occurrences") + smoothing)
     return F.when(prior < 1, F.log(posterior / prior) / -F.log(prior)).otherwise(0.0)
 
 
@@ -171,7 +171,7 @@ def _words_outside_entities() -> Column:
 
 
 def _cooccurrences(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """Per `entity` and `term`, how often they stand `together`, and in how many different `texts`."""
+    """Per `entity` and `term`, how often they stand `together`."""
 
     def contexts(spans: Column) -> Column:
         def context(between: Column, span: Column, i: Column) -> Column:
@@ -183,11 +183,11 @@ def _cooccurrences(exposed: DataFrame, policy: Policy) -> DataFrame:
         return bind(gap_words, lambda between: F.transform(spans, lambda span, i: context(between, span, i)))
 
     return (
-        exposed.select(F.xxhash64("text").alias("text_hash"), bind(by_start(F.col("pii")), contexts).alias("contexts"))
-        .select("text_hash", F.inline("contexts"))
-        .select("text_hash", "entity", F.explode("words").alias("word"))
+        exposed.select(bind(by_start(F.col("pii")), contexts).alias("contexts"))
+        .select(F.inline("contexts"))
+        .select("entity", F.explode("words").alias("word"))
         .groupBy("entity", F.lower("word").alias("term"))
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+        .agg(F.count("*").alias("together"))
     )
 
 

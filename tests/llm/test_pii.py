@@ -3,6 +3,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,34 @@ def plain_listing(text: str) -> str:
     )
 
 
+def plain_term_spans(texts: dict[int, str]) -> dict[int, list[str]]:
+    """Each text's spans of revealing terms, from counting all words and all contexts of entities."""
+    word = re.compile(r"[^\W_]+")
+    occurrences = Counter(term.lower() for text in texts.values() for term in word.findall(text))
+    together, reach, outside = Counter(), Counter(), {}
+    for doc_id, text in texts.items():
+        spans = [(kind, int(a), int(b)) for kind, a, b in re.findall(r"(\w+):(\d+):(\d+)", plain_listing(text))]
+        masked = text
+        for _, start, end in spans:
+            masked = masked[:start] + "\0" * (end - start) + masked[end:]
+        outside[doc_id] = masked
+        for kind, start, end in spans:
+            before, after = masked[:start].split("\0")[-1], masked[end:].split("\0")[0]
+            for term in word.findall(before)[-10:] + word.findall(after)[:10]:
+                together[(kind, text[start:end].lower()), term.lower()] += 1
+                reach[kind, text[start:end].lower()] += 1
+    revealing, total = set(), occurrences.total()
+    for (entity, term), count in together.items():
+        prior = reach[entity] / total
+        posterior = (min(count, occurrences[term]) + prior) / (occurrences[term] + 1)
+        if math.log(posterior / prior) / -math.log(prior) >= 0.9:
+            revealing.add(term)
+    return {
+        doc_id: [f"term:{hit.start()}:{hit.end()}" for hit in word.finditer(text) if hit[0].lower() in revealing]
+        for doc_id, text in outside.items()
+    }
+
+
 def village() -> list[str]:
     """Two rare words that go with one address, of which only the first has common relatives."""
     about = [f"the Marlinspike and Xylander {greeting} at ann@example.org and the end" for greeting in "abcdefghi"]
@@ -59,13 +88,26 @@ def test_entities_match_the_plain_patterns(spark):
 def test_disclosure_is_mutual_information_over_information_content(spark):
     docs = numbered(spark, village())
     terms = revealing_terms(docs, docs.withColumn("pii", find_entities(F.col("text"))), Policy())
-    prior = 9 * 9 / sum(len(re.findall(r"\w+", text)) for text in village())
+    total = sum(len(re.findall(r"\w+", text)) for text in village())
+
+    def disclosure(together: int, occurrences: int, reach: int) -> float:
+        prior = reach / total
+        return math.log((together + prior) / (occurrences + 1) / prior) / -math.log(prior)
+
     assert rows_of(terms) == [
-        ("marlinspike", pytest.approx(1.0), "ma*"),
-        ("xylander", pytest.approx(math.log(0.9 / prior) / -math.log(prior)), "[REMOVED]"),
+        ("marlinspike", pytest.approx(disclosure(9, 9, 81)), "ma*"),
+        ("once", pytest.approx(disclosure(2, 2, 4)), "[REMOVED]"),
+        ("quillfeather", pytest.approx(disclosure(2, 2, 4)), "[REMOVED]"),
+        ("xylander", pytest.approx(disclosure(9, 10, 81)), "[REMOVED]"),
     ]
 
 
+def test_an_entity_of_a_single_text_has_revealing_terms_too(spark):
+    texts = ["the Quillfeather at bob@example.org", *(f"at the {' '.join(prose(seed, 200))}" for seed in range(50))]
+    result = rows_of(sanitize(numbered(spark, texts)), "doc_id", "sanitized")
+    assert result == list(enumerate(["the [REMOVED] at [EMAIL]", *texts[1:]]))
+
+
 @pytest.mark.parametrize("everywhere, lone_mention", [(False, "Xylander alone"), (True, "[REMOVED] alone")])
 def test_revealing_terms_are_generalized_or_removed(spark, everywhere, lone_mention):
     result = rows_of(sanitize(numbered(spark, village()), everywhere=everywhere), "doc_id", "sanitized", "pii.value")
@@ -73,7 +115,7 @@ def test_revealing_terms_are_generalized_or_removed(spark, everywhere, lone_ment
         "the ma* and [REMOVED] a at [EMAIL] and the end",
         ["ann@example.org", "Marlinspike", "Xylander"],
     )
-    assert [row[1] for row in result[9:]] == [lone_mention, *["once Quillfeather [EMAIL]"] * 2, *village()[12:]]
+    assert [row[1] for row in result[9:]] == [lone_mention, *["[REMOVED] [REMOVED] [EMAIL]"] * 2, *village()[12:]]
 
 
 def test_the_query_and_the_pipeline_find_revealing_terms_in_all_documents(spark, tmp_path):
@@ -103,8 +145,8 @@ def test_odd_rows(spark):
         (1, None, "my term"),
         (2, "", "my term"),
         *[(3, "[NAME], [PHONE]", "my term")] * 2,
-        (4, runs[: runs.index("a@b")] + "[EMAIL]", "my term"),
-        (5, "é [IP]; " * 20_000, "my term"),
+        (4, "[REMOVED] @ [REMOVED] 1.2 + [EMAIL]", "my term"),
+        (5, "[REMOVED] [IP]; " * 20_000, "my term"),
     ]
 
 
@@ -118,8 +160,10 @@ def test_the_query_reports_the_plain_spans_without_python(spark, sample_dir, sto
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(stored_plans))
     report = spark.read.parquet(str(tmp_path / "report")).collect()
     assert sorted(row.doc_id for row in report) == sorted(texts)
+    terms = plain_term_spans(texts)
+    assert any(terms.values())
     for row in report:
         spans = plain_listing(texts[row.doc_id])
         assert row[1:5] == tuple(spans.count(kind) for kind, _, _ in PLAIN_DETECTORS)
         assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
-        assert row.spans.startswith(spans) and bool(row.spans) == bool(spans)
+        assert row.spans == ",".join(filter(None, [spans, *terms[row.doc_id]]))
