@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from airtally.functions.amounts import plain_numbers
@@ -52,6 +53,23 @@ def test_only_finished_days_are_compacted_and_late_messages_are_kept(spark, tmp_
     assert_archived_once(spark, data_dir, folder)
 
 
+def test_each_compacted_file_has_a_task_of_its_own_and_about_the_target_size(spark, tmp_path):
+    data_dir, folder = write_data(tmp_path / "data"), tmp_path / "archive"
+    # Made-up payloads, which add up to one, two and three times the target size on three days.
+    sendings = [(NOON + timedelta(days=day), "x" * 10) for day in range(3) for _ in range(250 * (day + 1))]
+    for batch in range(4):
+        add_rows(data_dir, "topup_messages", on_partition(sendings, batch * len(sendings)))
+        archive.Archiver(message_backlog(spark, data_dir), FolderStore(spark, str(folder))).catch_up()
+
+    report = archive.compact(spark, str(folder), "20170415", target_bytes=10_000)
+    files = list(folder.glob("messages/*/*.parquet"))
+    task_numbers = {file.name.split("-")[1] for file in files}
+    assert len(task_numbers) == len(files) == 6
+    assert rows_of(report, "sent_day", "files_after") == [("20170412", 1), ("20170413", 2), ("20170414", 3)]
+    assert [pq.read_metadata(file).num_rows for file in files] == pytest.approx([1000] * 6, rel=0.1)
+    assert_archived_once(spark, data_dir, folder)
+
+
 @pytest.mark.parametrize("fatal_rename", [0, 2])
 def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, fatal_rename):
     data_dir, folder = write_data(tmp_path / "data"), tmp_path / "archive"
