@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney trigram model whose counts stay sharded over the cluster.
 
 Smoothing follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling". Words, contexts
-and n-grams are told apart by 64-bit hashes, and the vocabulary grows with the training text.
+and n-grams are told apart by 64-bit hashes, and the vocabulary grows with the training text. Hashes do not compress, so
+common words swap theirs for small numbers, one to one.
 
 A table is a matrix with a column per n-gram, which holds its words and, in the last row, its count. Tables travel in
 packets: rows that hold the part that one batch has for one shard. A shard has all counts that its contexts need,
@@ -33,6 +34,8 @@ WORD_IDS = 2**64
 BOUNDARY = 0
 
 _BUCKETS = 2**14
+# A word's slot is given by the lowest bits of its id, which shortening leaves as they are.
+_SLOTS = 2**16
 _PACKET_ENTRIES = 2**12
 _UNPACKED_ENTRIES = 2**18
 _LEAST_SHARD_WORDS = 2**15
@@ -46,7 +49,7 @@ _LONGS = pa.list_(pa.int64())
 _PACKET = pa.schema(
     {"shard": pa.int64(), "kind": pa.int64(), "entries": pa.int64(), "table": pa.binary(), "tally": _LONGS}
 )
-_LOAD = pa.schema({"bucket": pa.int64(), "words": pa.int64()})
+_LOAD = pa.schema({"slot": pa.int64(), "words": pa.int64(), "leader": pa.int64(), "count": pa.int64()})
 _SUMS = pa.schema({"doc": pa.int64(), "log_units": pa.int64(), "tokens": pa.int64()})
 # A shard's packets arrive in this order. Suffixes become bigrams by gaining the count of their last word, which stands
 # before their own. Queries are trigrams with their document in front.
@@ -69,7 +72,7 @@ class Layout:
 
     def shard_of(self, words: np.ndarray, neighbours: np.ndarray | int) -> np.ndarray:
         buckets = words & _BUCKETS - 1
-        places = self.borders[buckets] + np.diff(self.borders)[buckets] * ((neighbours >> 32 & 2**32 - 1) / 2**32)
+        places = self.borders[buckets] + np.diff(self.borders)[buckets] * ((neighbours & _SLOTS - 1) / _SLOTS)
         return np.minimum(places.astype(np.int64), self.shards - 1)
 
     def trigram_shards(self, trigrams: np.ndarray) -> np.ndarray:
@@ -89,6 +92,7 @@ class TrigramModel:
 
     packets: DataFrame
     layout: Layout
+    common_words: np.ndarray
     tallies: dict[_Kind, np.ndarray]
 
 
@@ -114,6 +118,14 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets_of(words.counts + 1), np.insert(words.hashes().view(np.int64), words.offsets[1:], BOUNDARY)
 
 
+def shortened(ids: np.ndarray, common_words: np.ndarray) -> np.ndarray:
+    """Renumber ids one to one, so that the common words, at most one per slot, get the numbers of their slots."""
+    slots, high_bits = common_words & _SLOTS - 1, np.zeros(_SLOTS, np.int64)
+    high_bits[slots] = common_words ^ slots
+    high_bits[BOUNDARY] = 0
+    return ids ^ high_bits[ids & _SLOTS - 1]
+
+
 def estimate_discounts(tally: np.ndarray) -> np.ndarray:
     """The discounts for counts of 1, 2 and more, from the numbers of n-grams with the counts 1 to 4."""
     if tally[:4].all():
@@ -129,15 +141,18 @@ def train(texts: DataFrame, keep: Keep, shard_words: int = 2**20) -> TrigramMode
     spark = texts.sparkSession
     prepare_workers(spark)
     texts = texts.select("text")
-    load = _mapped(texts, _bucket_load, _LOAD).groupBy("bucket").sum("words").toArrow()
-    words = 1 + np.bincount(load[0].to_numpy(), load[1].to_numpy(), _BUCKETS)
+    totals = [F.sum(name).alias(name) for name in ("words", "count")]
+    leaders = _mapped(texts, _slot_load, _LOAD).groupBy("slot", "leader").agg(*totals)
+    load = keep(leaders.groupBy("slot").agg(totals[0], F.max_by("leader", "count").alias("leader"))).toArrow()
+    slots, slot_words, common_words = (column.to_numpy() for column in load.columns)
+    words = 1 + np.bincount(slots & _BUCKETS - 1, slot_words, _BUCKETS)
     # A small corpus is still spread over all cores, unless it is too small to be worth a task each.
     for_all_cores = min(words.sum() / _LEAST_SHARD_WORDS, _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
     shards = math.ceil(max(words.sum() / shard_words, for_all_cores))
     layout = Layout(shards, np.concatenate([[0], np.cumsum(words)]) / words.sum() * shards)
 
     sharded = F.col("entries") > 0
-    trigrams = keep(_by_shard(_mapped(texts, partial(_count_trigrams, layout)), _merge_trigrams))
+    trigrams = keep(_by_shard(_mapped(texts, partial(_count_trigrams, layout, common_words)), _merge_trigrams))
     with scratch_tables(spark, "suffixes") as keep_briefly:
         suffixes = _mapped(trigrams.where(sharded), partial(_count_suffixes, layout))
         merged = keep_briefly(_by_shard(suffixes, partial(_merge_suffixes, layout)))
@@ -146,7 +161,7 @@ def train(texts: DataFrame, keep: Keep, shard_words: int = 2**20) -> TrigramMode
     tallies = {kind: np.zeros(5, np.int64) for kind in (_Kind.UNIGRAMS, _Kind.BIGRAMS, _Kind.TRIGRAMS)}
     for kind, place, total in packets.select("kind", F.posexplode("tally")).groupBy("kind", "pos").sum("col").collect():
         tallies[kind][place] = total
-    return TrigramModel(packets.where(sharded), layout, tallies)
+    return TrigramModel(packets.where(sharded), layout, common_words, tallies)
 
 
 def cross_entropies(model: TrigramModel, docs: DataFrame, keep: Keep, passes: int = 1) -> DataFrame:
@@ -161,7 +176,8 @@ def cross_entropies(model: TrigramModel, docs: DataFrame, keep: Keep, passes: in
     totals = [F.sum(name).alias(name) for name in ("log_units", "tokens")]
     sums = []
     for first, stop in pairwise(model.layout.shards * turn // passes for turn in range(passes + 1)):
-        queries = _mapped(docs.select("doc", "text"), partial(_ask, model.layout, range(first, stop)))
+        ask = partial(_ask, model.layout, model.common_words, range(first, stop))
+        queries = _mapped(docs.select("doc", "text"), ask)
         counts = model.packets.where(F.col("shard").between(first, stop - 1))
         sums.append(keep(_by_shard(counts.union(queries), score, _SUMS).groupBy("doc").agg(*totals)))
     per_token = -F.col("log_units") / F.col("tokens") / _UNITS_PER_NAT
@@ -191,27 +207,32 @@ def _text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(texts: pa.Array, common_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets of the texts in a table that counts each occurrence of a trigram on its own."""
     offsets, ids = word_ids(texts)
     table = np.empty((_ROWS[_Kind.TRIGRAMS], len(ids)), np.int64)
-    table[2], table[3] = ids, 1
+    table[2], table[3] = shortened(ids, common_words), 1
     for row in (1, 0):
         table[row, 1:] = table[row + 1, :-1]
         table[row, offsets[:-1]] = BOUNDARY
     return offsets, table
 
 
-def _bucket_load(batches: Batches) -> Iterator[pa.RecordBatch]:
-    load = np.zeros(_BUCKETS, np.int64)
+def _slot_load(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Count the words of each slot, and follow the one that leads it. A poor leader costs room but changes no score."""
+    load, leaders = np.zeros(_SLOTS, np.int64), np.empty((2, 0), np.int64)
     for batch in _text_slices(batches):
-        load += np.bincount(word_ids(batch["text"])[1] & _BUCKETS - 1, minlength=_BUCKETS)
-    yield pa.record_batch([np.flatnonzero(load), load[load > 0]], _LOAD)
+        ids = word_ids(batch["text"])[1]
+        load += np.bincount(ids & _SLOTS - 1, minlength=_SLOTS)
+        rivals = _total(np.hstack([leaders, [ids, np.ones_like(ids)]]))
+        ranked = rivals.take(np.argsort(-rivals[1]), axis=1)
+        leaders = ranked.take(np.unique(ranked[0] & _SLOTS - 1, return_index=True)[1], axis=1)
+    yield pa.record_batch([np.flatnonzero(load), load[load > 0], *leaders], _LOAD)
 
 
-def _count_trigrams(layout: Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(layout: Layout, common_words: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in _text_slices(batches):
-        table = _total(_trigrams(batch["text"])[1])
+        table = _total(_trigrams(batch["text"], common_words)[1])
         yield _packets(_Kind.TRIGRAMS, layout.trigram_shards(table), table)
 
 
@@ -250,10 +271,10 @@ def _join_unigrams(layout: Layout, shard: int, tables: Tables) -> Iterator[pa.Re
             yield _tally(_Kind.BIGRAMS, shard, counts)
 
 
-def _ask(layout: Layout, wanted: range, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _ask(layout: Layout, common_words: np.ndarray, wanted: range, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Each document's different trigrams that belong to the wanted shards, with their counts."""
     for batch in _text_slices(batches):
-        offsets, trigrams = _trigrams(batch["text"])
+        offsets, trigrams = _trigrams(batch["text"], common_words)
         shards = layout.trigram_shards(trigrams)
         chosen = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
         docs = np.repeat(batch["doc"].to_numpy(), np.diff(np.searchsorted(chosen, offsets)))

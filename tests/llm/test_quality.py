@@ -66,6 +66,14 @@ def test_no_unseen_word_is_taken_for_a_trusted_one(spark):
     assert seen < min(scores.values()) == max(scores.values())
 
 
+def test_an_ngram_of_common_words_is_stored_in_under_five_bytes(spark):
+    training = [" ".join(prose(seed, 300, 5000)) for seed in range(200)]
+    with workspace(spark, "test") as keep:
+        packets = kneser_ney.train(numbered(spark, training), keep).packets
+        size, entries = packets.agg(F.sum(F.length("table")), F.sum("entries")).first()
+    assert size / entries < 5
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     grams, words = np.array([[0, 0, 0, 1], [5, 6, 9, 5]]), np.arange(2**20)
     order = Order(grams, np.array([1, 2, 7, 3]), kneser_ney.estimate_discounts(np.array([90, 30, 15, 9])))
