@@ -13,7 +13,8 @@ from airtally.streaming.job import StreamJob, Subscription
 from airtally.streaming.monitor import DayCounter, Monitor
 from airtally.streaming.totals import DistinctMinuteTotals
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import add_rows, notification, on_partition, write_data
+from tests.support.counters import counting
+from tests.support.tables import NOON, add_rows, notification, on_partition, write_data
 
 
 @pytest.fixture
@@ -38,6 +39,19 @@ class Stopwatch(StreamJob):
         self.times.append(time.monotonic())
 
 
+class Recorder(StreamJob):
+    """Notes the partition and offset of each batch's messages."""
+
+    name = "recorder"
+
+    def __init__(self, subscription, store):
+        super().__init__(subscription, store)
+        self.batches: list[list[tuple]] = []
+
+    def _process(self, batch, change):
+        self.batches.append(rows_of(batch, "partition_no", "msg_offset"))
+
+
 def limited(spark, data_dir: str, allowance: int | None, paced: bool = False) -> Subscription:
     return Subscription(message_backlog(spark, data_dir).broker, None, 1, allowance, paced)
 
@@ -53,6 +67,28 @@ def test_every_batch_takes_the_next_messages_of_each_partition(spark, backlog_di
     assert_matches_sql(live.topup_monitor(spark, backlog_dir, output), "topup_monitor", backlog_dir)
 
 
+def test_a_backlog_is_counted_queued_and_taken_in_one_pass_each(spark, tmp_path):
+    messages = [message for number in range(2) for message in on_partition(["{}"] * 40_000, partition_no=number)]
+    data_dir = write_data(tmp_path / "data", topup_messages=messages[::-1])
+    with counting(spark) as work:
+        job = Recorder(limited(spark, data_dir, 10_000), FolderStore(spark, str(tmp_path / "output"))).catch_up()
+    assert job.batches == [
+        [(number, offset) for number in range(2) for offset in range(first, first + 10_000)]
+        for first in range(0, 40_000, 10_000)
+    ]
+    assert len(messages) <= work.rows_read < 3.2 * len(messages)
+    assert work.rows_shuffled < 1.1 * len(messages)
+
+
+def test_copies_use_allowance_and_a_message_without_a_position_has_no_turn(spark, tmp_path):
+    # Made-up messages with repeated, negative, far apart and missing positions.
+    positions = [(0, 2**62), (0, 7), (0, 7), (0, 7), (0, -1), (0, 2**40), (1, 3), (1, None), (None, 4)]
+    messages = [("topup", *position, NOON, None) for position in positions] + [(None, 0, 5, NOON, None)]
+    data_dir = write_data(tmp_path / "data", topup_messages=messages)
+    job = Recorder(limited(spark, data_dir, 2), FolderStore(spark, str(tmp_path / "output"))).catch_up()
+    assert job.batches == [[(0, -1), (0, 7), (1, 3)], [(0, 7), (0, 7)], [(0, 2**40), (0, 2**62)]]
+
+
 def test_the_monitor_takes_topics_dictionary_interval_and_limit(spark, backlog_dir, tmp_path, monkeypatch):
     add_rows(backlog_dir, "topup_messages", on_partition([notification()], topic="other"))
     (tmp_path / "names.txt").write_text("1 Coast\n")
