stream_submit_notify_join: pair submits with one outer join

Symptom: Pairing went through the parsed batch six times and shuffled 14.4 million rows for 2.5 million messages.
Evidence: Every submit was doubled and salted, even if its request never repeats. Finding and joining the salts took 119 MB of shuffle, and a further join to find the unanswered submits 44 MB.
Fix: Salt only the crowded time slots of a request, and copy orders rather than submits to a neighbouring slot. One left join then gives both the pairs and the unanswered submits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 689 s, shuffle 3.96 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 6.77 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3549 -> 2767 s, shuffle 23.72 -> 11.31 GB, spill 0.14 -> 0.14 GB, read 44.02 -> 40.51 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 916 -> 813 s, shuffle 3.96 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 6.78 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import DAY_MS, MINUTE_MS, day_key, floor_to, sent_day, sent_ms
+from airtally.operators.lookup import lookup
 from airtally.records import notifications
 from airtally.session import run_together
+from airtally.storage.scratch import materialize, scratch_scope
 from airtally.storage.store import Change, Store
 from airtally.storage.table import Table
 from airtally.streaming.job import StreamJob, Subscription, cached
@@ -29,7 +31,12 @@ UNANSWERED_SUBMITS = Table(
 )
 
 _TICK_MS = 10 * MINUTE_MS
-_SALTS = 256
+_REQUEST_SLOT = ("request_id", "slot")
+# A slot is this many times the time allowed for an answer, so only one order in three reaches into a second slot.
+_WAITS_PER_SLOT = 6
+_PAIRS_PER_SALT = 2048
+# With two slots at most, an order has 256 copies at most.
+_MOST_SALTS_PER_SLOT = 128
 
 
 class SubmitPairing(StreamJob):
@@ -57,16 +64,18 @@ class SubmitPairing(StreamJob):
     def _process(self, batch: DataFrame, change: Change) -> None:
         tick = floor_to(sent_ms(), _TICK_MS).alias("tick_ms")
         events = notifications.orders_and_submits(batch).select("*", sent_day(), tick)
-        with cached(REQUEST_EVENTS.conform(events)) as new:
+        with scratch_scope(self.spark), cached(REQUEST_EVENTS.conform(events)) as new:
             days, ticks = self._reach(new)
             nearby = self.store.read(REQUEST_EVENTS, days).where(F.col("tick_ms").isin(ticks))
             earlier = nearby.join(new.select("request_id").distinct(), "request_id", "left_semi")
             pool = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-            with cached(self._new_matches(pool)) as matches:
-                waiting = partial(_without_answered, matches)
+            with cached(self._new_matches(pool)) as outcomes:
+                is_match, is_new_submit = F.col("notify_sent").isNotNull(), F.col("is_new_submit")
+                matches, unanswered = outcomes.where(is_match), outcomes.where(is_new_submit & ~is_match)
+                waiting = partial(_without_answered, matches.where(~is_new_submit))
                 writes = [
                     partial(self.store.append, ANSWERED_SUBMITS, matches, change),
-                    partial(self.store.merge, UNANSWERED_SUBMITS, _submits(new), waiting, change, days),
+                    partial(self.store.merge, UNANSWERED_SUBMITS, unanswered, waiting, change, days),
                 ]
                 run_together(self.spark, writes)
             # Coming last, the stored events never include a batch whose matches are still to be written.
@@ -79,38 +88,56 @@ class SubmitPairing(StreamJob):
         return tuple(ticks.agg(F.collect_set(day_key(F.col("tick_ms"))), F.collect_list("tick_ms")).first())
 
     def _new_matches(self, events: DataFrame) -> DataFrame:
-        """The pairs of which at least one half is new.
+        """The pairs of which at least one half is new, and with a null `notify_sent`, the submits without such a pair.
 
-        Joining on a time slot lets an often repeated request meet only its nearby repeats. Its submits are dealt over
-        salts, and its orders copied to just those salts, so that many tasks share the pairs.
+        Joining on a time slot lets an often repeated request meet only its nearby repeats. Where those crowd, the
+        submits are dealt over salts and the orders copied to each, so that many tasks share the pairs. A submit is
+        never copied, so one outer join also tells whether it has a match.
         """
-        width = 2 * self._within_ms
-        earliest = floor_to(F.unix_millis("submit_sent") - self._within_ms, width)
-        cell = ["request_id", "slot", "salt"]
-        submits = _submits(events).select(
+        width = _WAITS_PER_SLOT * self._within_ms
+        reach = F.when(F.col("is_submit"), 0).otherwise(self._within_ms)
+        slots = F.array_distinct(F.array(floor_to(sent_ms() - reach, width), floor_to(sent_ms() + reach, width)))
+        placed, salts = _with_salts(events.withColumn("slot", F.explode(slots))), F.col("salts")
+        submits = _submits(placed).select(
             *UNANSWERED_SUBMITS.schema.names,
             F.col("is_new").alias("is_new_submit"),
-            F.explode(F.array(earliest, earliest + width)).alias("slot"),
-            F.pmod(F.hash("msg_offset"), F.lit(_SALTS)).alias("salt"),
+            "slot",
+            F.pmod(F.hash("msg_offset"), salts).alias("salt"),
         )
-        slot = floor_to(sent_ms(), width).alias("slot")
-        orders = events.where(~F.col("is_submit")).select("request_id", slot, "sent_at", "is_success", "is_new")
-        copies = orders.join(submits.select(*cell).distinct(), ["request_id", "slot"])
+        copies = placed.where(~F.col("is_submit") & (salts > 0)).select(
+            *_REQUEST_SLOT, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), "sent_at", "is_success", "is_new"
+        )
+        cell, wait = [*_REQUEST_SLOT, "salt"], sent_ms() - F.unix_millis("submit_sent")
+        same_cell = [F.col(f"submits.{name}") == F.col(f"copies.{name}") for name in cell]
+        is_new_pair = (F.abs(wait) <= self._within_ms) & (F.col("is_new_submit") | F.col("is_new"))
         # Few rows can make many pairs, so the tasks must not be coalesced by the size of their input.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return (
             submits.repartition(tasks, *cell)
-            .join(copies.repartition(tasks, *cell), cell)
-            .withColumn("wait_ms", sent_ms() - F.unix_millis("submit_sent"))
-            .where((F.abs("wait_ms") <= self._within_ms) & (F.col("is_new_submit") | F.col("is_new")))
-            .select(*UNANSWERED_SUBMITS.schema.names, F.col("sent_at").alias("notify_sent"), "wait_ms", "is_success")
+            .alias("submits")
+            .join(copies.repartition(tasks, *cell).alias("copies"), [*same_cell, is_new_pair], "left")
+            .select("submits.*", F.col("sent_at").alias("notify_sent"), wait.alias("wait_ms"), "is_success")
+            .drop("slot", "salt")
         )
 
 
+def _with_salts(events: DataFrame) -> DataFrame:
+    """Add the number of `salts` that share each request's slot: 1 unless it is crowded, 0 for a crowd of orders only.
+
+    Only the crowded slots are stored and looked up.
+    """
+    submits, orders = F.count_if("is_submit"), F.count_if(~F.col("is_submit"))
+    pairs = F.greatest(submits, F.lit(1)) * F.greatest(orders, F.lit(1))
+    salts = F.least(F.ceil(pairs / _PAIRS_PER_SALT), submits, F.lit(_MOST_SALTS_PER_SLOT)).cast("int")
+    sizes = events.groupBy(*_REQUEST_SLOT).agg(pairs.alias("pairs"), salts.alias("salts"))
+    crowded = materialize(sizes.where(F.col("pairs") > _PAIRS_PER_SALT).drop("pairs"))
+    return lookup(events, crowded, _REQUEST_SLOT, spread_by="msg_offset").fillna({"salts": 1})
+
+
 def _submits(events: DataFrame) -> DataFrame:
     return events.where("is_submit").withColumnRenamed("sent_at", "submit_sent")
 
 
-def _without_answered(matches: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+def _without_answered(matches: DataFrame, stored: DataFrame, unanswered: DataFrame) -> DataFrame:
     keys = ["request_id", "submit_sent"]
-    return stored.unionByName(new).join(matches.select(*keys).distinct(), keys, "left_anti")
+    return stored.join(matches.select(*keys).distinct(), keys, "left_anti").unionByName(unanswered)

@@ -18,6 +18,7 @@ from airtally.streaming.pairing import ANSWERED_SUBMITS, UNANSWERED_SUBMITS, Sub
 from airtally.streaming.totals import CorrectedProvinceTotals, SlidingFailureRate
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.concurrency import side_by_side
+from tests.support.counters import counting
 from tests.support.streams import file_by_file, forget_last_commit, one_file_per_batch, wait_until_idle
 from tests.support.tables import NOON, add_rows, notification, on_partition, submit, write_data
 
@@ -154,6 +155,35 @@ def test_the_pairs_of_an_often_repeated_request_are_made_by_all_tasks(spark, tmp
     assert sum(pairs_per_task) == 90_000 and max(pairs_per_task) < 36_000
 
 
+def test_a_request_that_is_not_repeated_is_paired_by_one_join(spark, tmp_path):
+    requests = 1000
+    payloads = [half(serial=serial) for serial in range(requests) for half in (submit, notification)]
+    sendings = [(NOON + timedelta(seconds=9 * number), payload) for number, payload in enumerate(payloads)]
+    data_dir = write_data(tmp_path / "data", topup_messages=on_partition(sendings))
+    with counting(spark) as work:
+        pairs = live.stream_submit_notify_join(spark, data_dir)
+    assert rows_of(pairs, "wait_ms") == [(9000,)] * requests
+    # One row to count a request, two to join it and three to store it, and a few more at the ends of the slots.
+    assert requests <= work.rows_shuffled < 7 * requests
+
+
+def test_repeated_crowded_and_broken_halves_are_paired_across_batches(spark, tmp_path):
+    # Made-up traffic: a request that recurs for hours, three bursts, broken payloads and messages that come twice.
+    recurring = [
+        (NOON + timedelta(minutes=5 * step, microseconds=400 * (step % 4)), half())
+        for step in range(-15, 15)
+        for half in (submit, notification)
+    ]
+    bursts = [submit(serial=1), notification(serial=1)] * 100 + [submit(serial=2), notification(serial=3)] * 4000
+    broken = [None, "", "{", submit(requestId=None), notification(requestId=None), notification(bussinessRst=None)]
+    messages = on_partition(recurring + bursts + broken)
+    data_dir, output = write_data(tmp_path / "data"), str(tmp_path / "output")
+    for batch in (messages[::3] + messages[1::3] + messages[:2], [], messages[2::3]):
+        add_rows(data_dir, "topup_messages", batch)
+        pairs = live.stream_submit_notify_join(spark, data_dir, output)
+        assert_matches_sql(pairs, "stream_submit_notify_join", data_dir)
+
+
 def test_windows_that_cannot_be_kept_are_refused(spark, empty_dir, tmp_path):
     feed = message_backlog(spark, empty_dir), FolderStore(spark, str(tmp_path))
     with pytest.raises(ValueError, match="whole number of slides"):
